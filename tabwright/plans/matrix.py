@@ -1,0 +1,110 @@
+"""A table of numeric features with id, split and label, and the selection steps that several jobs run on one."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabwright.operators import selection
+from tabwright.operators.boruta import boruta_rank
+from tabwright.operators.columns import select_columns
+from tabwright.operators.impute import MedianImputer
+from tabwright.operators.information import mutual_information
+from tabwright.operators.lasso import cross_validated_lasso
+from tabwright.operators.rebalance import COPY_NO, adasyn
+from tabwright.operators.splitting import SPLIT, TRAIN, assign_folds, is_train
+from tabwright.plans import passengers as px
+from tabwright.session import concurrently
+from tabwright.sources.runs import Run
+from tabwright.sources.scratch import materialize
+
+KEY_COLUMNS = (px.ROW_ID, SPLIT, px.LABEL)
+# What tells rebalanced rows apart: a synthetic row shares the id of its source.
+REBALANCED_KEYS = (px.ROW_ID, COPY_NO)
+
+
+@dataclass(frozen=True)
+class FeatureMatrix:
+    """Rows with the :data:`KEY_COLUMNS`; every other column is a feature."""
+
+    rows: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> FeatureMatrix:
+        return cls(px.read(spark, data_dir, px.FEATURE_ROWS, KEY_COLUMNS))
+
+    @property
+    def features(self) -> list[str]:
+        return [name for name in self.rows.columns if name not in KEY_COLUMNS]
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(is_train())
+
+    @property
+    def held_out(self) -> DataFrame:
+        return self.rows.where(~is_train())
+
+    def filled(self) -> FeatureMatrix:
+        """The same rows, with the gaps of every split filled by the train medians."""
+        return FeatureMatrix(MedianImputer.fit(self.train, self.features, default=0.0).transform(self.rows))
+
+    def only(self, features: Sequence[str]) -> DataFrame:
+        """All splits with just these features, in this order."""
+        return select_columns(self.rows, features, keep=KEY_COLUMNS)
+
+    def with_train(self, rebalanced: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Like :meth:`only`, with ``rebalanced`` in place of the train rows. Real rows have a ``copy_no`` of 0."""
+        train = rebalanced.withColumn(SPLIT, F.lit(TRAIN))
+        rows = train.unionByName(self.held_out.withColumn(COPY_NO, F.lit(0)))
+        return select_columns(rows, features, keep=[*REBALANCED_KEYS, SPLIT, px.LABEL])
+
+    def rebalanced(self, run: Run, seed: int) -> DataFrame:
+        """The train rows with synthetic ones, computed once. Reports the class counts before and after."""
+        result = adasyn(self.train, self.features, px.LABEL, px.ROW_ID, seed=seed)
+        report_rebalancing(run, result.before, result.after)
+        return materialize(result.rows.drop("neighbour_id", "gap")).frame
+
+
+def report_rebalancing(run: Run, before: dict[int, int], after: dict[int, int]) -> None:
+    def named(counts: dict[int, int]) -> dict[str, int]:
+        return {"rows": sum(counts.values()), **{name: counts[value] for name, value in px.CLASS_NAMES.items()}}
+
+    run.report("class_counts", {"before": named(before), "after": named(after)})
+
+
+@dataclass(frozen=True)
+class Shortlist:
+    """Each feature's variance, and the information score of those that vary enough."""
+
+    variances: dict[str, float | None]
+    scores: dict[str, float]
+
+    @classmethod
+    def of(cls, rebalanced: DataFrame, features: Sequence[str], seed: int) -> Shortlist:
+        variances = selection.variances(rebalanced, features)
+        varying = selection.above_threshold(variances, px.MIN_VARIANCE)
+        return cls(variances, mutual_information(rebalanced, varying, px.LABEL, REBALANCED_KEYS, seed=seed))
+
+    @property
+    def selected(self) -> list[str]:
+        return selection.top_features(self.scores, px.TOP_FEATURES)
+
+
+def with_folds(rebalanced: DataFrame) -> DataFrame:
+    """Rebalanced rows with their folds, computed once. Synthetic rows come after the real ones."""
+    return materialize(assign_folds(rebalanced, px.LABEL, REBALANCED_KEYS, appended=F.col(COPY_NO) > 0)).frame
+
+
+def score_three_ways(folded: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+    """Mutual information, lasso weight and Boruta rank of each feature, on rows from :func:`with_folds`."""
+    scores = concurrently(
+        folded.sparkSession,
+        lambda: mutual_information(folded, features, px.LABEL, REBALANCED_KEYS, seed=seed),
+        lambda: cross_validated_lasso(folded, features, px.LABEL, "plain_fold").importances,
+        lambda: boruta_rank(folded, features, px.LABEL, REBALANCED_KEYS, seed=seed),
+    )
+    return selection.importance_table(folded.sparkSession, *scores)

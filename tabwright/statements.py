@@ -1,0 +1,12 @@
+"""The SQL that states what a job returns, where SQL can state it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def statement_for(job: Callable) -> str | None:
+    """The text of ``sql/<job>.sql`` in the job's package: DuckDB SQL over views named like the input tables."""
+    path = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return path.read_text() if path.is_file() else None
