@@ -74,7 +74,8 @@ def train_forest(
         seed=settings.seed,
     )
     forest = estimator.fit(rows.select(array_to_vector("values").alias("_features"), "label", "weight"))
-    return ForestModel(tuple(features), forest.setRawPredictionCol("").setPredictionCol(""), settings)
+    # A copy leaves the training summary behind, which would otherwise be shipped with every scoring task.
+    return ForestModel(tuple(features), forest.copy().setRawPredictionCol("").setPredictionCol(""), settings)
 
 
 _SETTINGS_TYPES = {"logistic": LogisticSettings, "forest": ForestSettings}

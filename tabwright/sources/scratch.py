@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from dataclasses import dataclass, field
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import SettingsError
@@ -21,7 +21,7 @@ class Materialized:
 
     frame: DataFrame
     rows: int
-    observed: dict[str, Any] = field(default_factory=dict)
+    observed: dict[str, int | None] = field(default_factory=dict)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -39,11 +39,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, **aggregates: Column) -> Materialized:
-    """Compute ``df`` once and cut its lineage. The row count and ``aggregates`` come from the same pass."""
+def materialize(df: DataFrame, **counts: Column) -> Materialized:
+    """Compute ``df`` once and cut its lineage. The row count and the integer aggregates ``counts`` cost no extra pass."""
     scratch_root(df.sparkSession)
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    frame = df.observe(observation, F.expr("count(1) as _rows"), *named).checkpoint()
-    observed = dict(observation.get)
+    name = f"sizes-{uuid.uuid4().hex}"
+    watched = df.observe(name, F.expr("count(1) as _rows"), *[count.alias(key) for key, count in counts.items()])
+    frame = watched.checkpoint()
+    # An Observation object would wait on the listener bus, which may drop events, and in Spark 4.1 it leaves the
+    # session unserializable, which breaks every MLlib model that carries a training summary.
+    observed = json.loads(watched._jdf.queryExecution().observedMetrics().apply(name).json())
     return Materialized(frame, observed.pop("_rows"), observed)
