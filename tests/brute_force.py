@@ -31,7 +31,7 @@ def digamma(n: np.ndarray) -> np.ndarray:
 
 
 def mutual_information(x: np.ndarray, y: np.ndarray, k: int = 3, seed: int = 0) -> float:
-    x = x / (x.std() or 1) + 1e-10 * np.random.default_rng(seed).normal(size=len(x))
+    x = x / (x.std() if np.ptp(x) else 1) + 1e-10 * np.random.default_rng(seed).normal(size=len(x))
     terms = []
     for index in range(len(x)):
         distances = np.abs(x - x[index])
