@@ -4,6 +4,7 @@
 ``sources``     reading tables, parsing uploaded sheets, writing a run's results
 ``operators``   column-parameterised steps from DataFrame to DataFrame
 ``kernels``     the NumPy arithmetic that some operators run inside their tasks
+``workflow``    the stages of a whole run, for any labelled table
 ``plans``       batch jobs on the passenger tables, composed from the operators
 ``streaming``   the same work on feeds, with Structured Streaming
 """

@@ -54,7 +54,7 @@ def _parser(catalogue: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to show")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter, such as seed=7"
+        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter, as in seed=7"
     )
     return parser
 

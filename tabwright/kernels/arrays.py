@@ -23,7 +23,8 @@ def to_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
 def to_blobs(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of ``records`` as binary values, which Spark shuffles far faster than one row per record."""
     offsets = np.concatenate([[0], np.cumsum(lengths) * records.itemsize]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
 def from_blobs(blobs: ArrowColumn, dtype: np.dtype) -> np.ndarray:

@@ -53,7 +53,7 @@ def settle_range(
         place, deep = np.arange(len(at)), np.full(len(at), 2 * k)
         depth = np.minimum(place if has_lower else deep, place[::-1] if has_upper else deep)
         centres, radii = at[depth >= k], kth_distance(at, k)[depth >= k]
-        closer = np.searchsorted(everyone, centres + radii, "left") - np.searchsorted(everyone, centres - radii, "right")
+        closer = everyone.searchsorted(centres + radii, "left") - everyone.searchsorted(centres - radii, "right")
         total += digamma(np.maximum(closer, 1)).sum()
         rim = np.empty(np.count_nonzero(depth < 2 * k), RIM_POINT)
         rim["at"], rim["label"], rim["open"] = at[depth < 2 * k], label, depth[depth < 2 * k] < k

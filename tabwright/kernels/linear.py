@@ -18,26 +18,16 @@ def gram_per_part(x: np.ndarray, y: np.ndarray, part: np.ndarray, parts: int) ->
     return np.stack([table[part == number].T @ table[part == number] for number in range(parts)])
 
 
-def log_loss_terms(
-    x: np.ndarray, y: np.ndarray, part: np.ndarray, coefficients: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """For each model, its weighted log loss, gradient and flattened Hessian, in one row.
-
-    ``coefficients[model]`` starts with the intercept, and a row weighs ``weights[model, part, label]``.
-    """
-    design = np.column_stack([np.ones(len(y)), x])
-    terms = []
-    for model_coefficients, model_weights in zip(coefficients, weights):
-        weight = model_weights[part, y]
-        used = weight > 0
-        rows, labels, weight = design[used], y[used], weight[used]
-        margin = rows @ model_coefficients
-        decay = np.exp(-np.abs(margin))
-        probability = np.where(margin > 0, 1, decay) / (1 + decay)
-        loss = weight @ (np.log1p(decay) + np.maximum(margin, 0) - labels * margin)
-        hessian = (rows.T * (weight * decay / (1 + decay) ** 2)) @ rows
-        terms.append(np.concatenate([[loss], (weight * (probability - labels)) @ rows, hessian.ravel()]))
-    return np.array(terms)
+def log_loss_terms(x: np.ndarray, y: np.ndarray, weight: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """The weighted log loss, its gradient and its flattened Hessian. ``coefficients`` start with the intercept."""
+    margin = coefficients[0] + x @ coefficients[1:]
+    decay = np.exp(-np.abs(margin))
+    loss = weight @ (np.log1p(decay) + np.maximum(margin, 0) - y * margin)
+    error = weight * (np.where(margin > 0, 1, decay) / (1 + decay) - y)
+    curvature = weight * decay / (1 + decay) ** 2
+    border = curvature @ x
+    hessian = np.block([[curvature.sum(), border], [border[:, None], (x.T * curvature) @ x]])
+    return np.concatenate([[loss, error.sum()], error @ x, hessian.ravel()])
 
 
 def minimise_quadratic(curvature: np.ndarray, target: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:

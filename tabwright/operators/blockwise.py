@@ -15,7 +15,7 @@ from tabwright.session import broadcast_bytes
 
 
 def block_sum(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of ``summarise`` over all record batches of ``df``, in one pass. Each task yields one array of ``shape``."""
+    """The sum of ``summarise`` over all record batches of ``df``, in one pass. A task yields one array."""
     size = math.prod(shape)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -23,7 +23,8 @@ def block_sum(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray],
         yield pa.record_batch({"total": to_lists(pa.array(total), np.array([size]))})
 
     partials = df.mapInArrow(sum_partition, "total array<double>")
-    if df.rdd.getNumPartitions() * size * 8 <= broadcast_bytes(df.sparkSession):
+    # Asking the frame that is fetched, rather than df, lets the fetch reuse any shuffle that the question runs.
+    if partials.rdd.getNumPartitions() * size * 8 <= broadcast_bytes(df.sparkSession):
         return partials.toArrow().column("total").combine_chunks().flatten().to_numpy().reshape(-1, *shape).sum(axis=0)
     # Too many partial sums to fetch, so Spark adds them up cell by cell first.
     cells = partials.select(F.posexplode("total")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()

@@ -79,12 +79,10 @@ def boruta_rank(
             if (status[active] == REJECTED).any() or not (status == TENTATIVE).any():
                 break
 
-    rejected = sorted(np.flatnonzero(status == REJECTED), key=lambda index: (-np.median(history[index]), features[index]))
-    ranks = {index: rank for rank, index in enumerate(rejected, 3)}
-    return {
-        name: Verdict(status[index], int(hits[index]), int(rounds[index]), ranks.get(index, 1 if status[index] == CONFIRMED else 2))
-        for index, name in enumerate(features)
-    }
+    weakness = {index: (-np.median(history[index]), features[index]) for index in np.flatnonzero(status == REJECTED)}
+    ranks = np.where(status == CONFIRMED, 1, 2)
+    ranks[sorted(weakness, key=weakness.get)] = np.arange(len(weakness)) + 3
+    return dict(zip(features, map(Verdict, status, hits.tolist(), rounds.tolist(), ranks.tolist())))
 
 
 @dataclass(frozen=True)
@@ -112,7 +110,10 @@ class _Forests:
 
         draw = seeded_hash(seed, "blocks", keys)
         dealt = df.select(
-            vector(features).alias("vector"), column(label).alias("label"), draw.alias("draw"), F.pmod(draw, F.lit(count)).alias("block")
+            vector(features).alias("vector"),
+            column(label).alias("label"),
+            draw.alias("draw"),
+            F.pmod(draw, F.lit(count)).alias("block"),
         )
         packed = dealt.groupBy("block").applyInArrow(pack, "block bigint, packed binary")
         # A table with few blocks has each of them worked on by several tasks, for different rounds.

@@ -45,6 +45,7 @@ class ForestModel:
 
 
 Classifier = LogisticModel | ForestModel
+ClassifierSettings = LogisticSettings | ForestSettings
 
 
 def train_forest(
@@ -81,7 +82,7 @@ def train_forest(
 _SETTINGS_TYPES = {"logistic": LogisticSettings, "forest": ForestSettings}
 
 
-def classifier_settings(model_type: str, **overrides) -> LogisticSettings | ForestSettings:
+def classifier_settings(model_type: str, **overrides) -> ClassifierSettings:
     """The default settings of ``logistic`` or ``forest``, with ``overrides``. Anything unknown is refused."""
     if model_type not in _SETTINGS_TYPES:
         raise SettingsError(f"unknown model type {model_type!r}; choose from {', '.join(_SETTINGS_TYPES)}")
@@ -92,10 +93,10 @@ def classifier_settings(model_type: str, **overrides) -> LogisticSettings | Fore
     return settings_type(**overrides)
 
 
-def train_classifier(
-    df: DataFrame, features: Sequence[str], label: str, settings: LogisticSettings | ForestSettings
-) -> Classifier:
+def train_classifier(df: DataFrame, features: Sequence[str], label: str, settings: ClassifierSettings) -> Classifier:
     """Fit the kind of model that ``settings`` describe."""
+    if not features:
+        raise InputError("fitting a classifier needs at least one feature")
     train = train_forest if isinstance(settings, ForestSettings) else train_logistic
     return train(df, features, label, settings)
 

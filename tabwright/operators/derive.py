@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.errors import SettingsError
 from tabwright.functions.columns import column, quoted
 from tabwright.functions.text import first_capture, prefix
 from tabwright.operators.lookup import LookupTable, lookup
+from tabwright.operators.profile import stack_text
 
 
 def extract_pattern(df: DataFrame, name: str, pattern: str, output: str) -> DataFrame:
@@ -30,6 +32,18 @@ def collapse_rare(df: DataFrame, name: str, keep: Sequence[str], other: str) ->
     return df.withColumn(name, F.when(column(name).isin(list(keep)), column(name)).otherwise(other))
 
 
+def common_values(df: DataFrame, names: Sequence[str], share: float) -> dict[str, list[str]]:
+    """Per column, the sorted values that hold ``share`` of its non-null rows. There are at most ``1 / share``."""
+    if not 0 < share <= 1:
+        raise SettingsError(f"the share must be above 0 and at most 1, got {share}")
+    if not names:
+        return {}
+    counts = stack_text(df, names).groupBy("column_name", "value").count()
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("total"))
+    found = counts.join(F.broadcast(totals), "column_name").where(F.col("count") >= share * F.col("total")).collect()
+    return {name: sorted(row.value for row in found if row.column_name == name) for name in names}
+
+
 def collapse_by_frequency(
     df: DataFrame, name: str, above: int, other: str, row_id: str, output: str = "frequency"
 ) -> tuple[DataFrame, DataFrame]:

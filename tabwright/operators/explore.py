@@ -84,7 +84,8 @@ class Explorer:
     def _prompt(self, rows: int, remaining: Mapping[str, Analysis]) -> str:
         menu = "\n".join(f"{name}: {analysis.purpose}" for name, analysis in remaining.items())
         return (
-            f"A table of {rows} rows is being prepared for a classifier. Its columns are {', '.join(self.df.columns)}.\n"
+            f"A table of {rows} rows is being prepared for a classifier.\n"
+            f"Its columns are {', '.join(self.df.columns)}.\n"
             f"These analyses have not been run yet:\n{menu}\n"
             f"Answer with the one word that names the most useful of them, or with {STOP} if none would help."
         )

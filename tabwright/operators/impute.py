@@ -72,7 +72,9 @@ class GroupMedianImputer:
     @classmethod
     def fit(cls, df: DataFrame, names: Sequence[str], keys: Sequence[str]) -> GroupMedianImputer:
         medians = Distribution.of_columns(df, names, keys).quantiles(MEDIAN)
-        picks = [f"max(if(column_name = {text_sql(name)}, median, null)) as {quoted('median_' + name)}" for name in names]
+        picks = [
+            f"max(if(column_name = {text_sql(name)}, median, null)) as {quoted('median_' + name)}" for name in names
+        ]
         table = medians.groupBy(*all_quoted(keys)).agg(*map(F.expr, picks))
         return cls(LookupTable.build(table, keys), tuple(names))
 

@@ -72,7 +72,9 @@ class NeighbourImputer:
         """An absolute ``tolerance`` rounds points onto a grid, so the search stops growing with the number of rows."""
         scaler = Scaler.fit(df, standard=features)
         donors = df.where(_is_known(name, default)).select(
-            column(row_id).cast("bigint").alias("id"), _point(scaler, tolerance).alias("vector"), column(name).alias("tag")
+            column(row_id).cast("bigint").alias("id"),
+            _point(scaler, tolerance).alias("vector"),
+            column(name).alias("tag"),
         )
         return cls(name, default, scaler, NeighbourIndex.build(donors, k), tolerance)
 
@@ -91,9 +93,9 @@ class NeighbourImputer:
         else:
             point = _point(self.scaler, self.tolerance)
             queries = materialize(df.where(unknown).select(point.alias("vector")).distinct())
-            votes = self.donors.search(queries, self.tolerance.relative).selectExpr(
-                "vector as _point", f"{_VOTE_SQL} as _vote", *(["sort_array(neighbours.id) as _donors"] if donor_ids else [])
-            )
+            listed = ["sort_array(neighbours.id) as _donors"] if donor_ids else []
+            found = self.donors.search(queries, self.tolerance.relative)
+            votes = found.selectExpr("vector as _point", f"{_VOTE_SQL} as _vote", *listed)
             voted = lookup(df.withColumn("_point", F.when(unknown, point)), votes, ["_point"])
         changes = {self.name: F.when(unknown, F.col("_vote")).otherwise(column(self.name))}
         changes |= {flag: unknown} if flag else {}

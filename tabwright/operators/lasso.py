@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabwright.errors import InputError
@@ -50,11 +51,12 @@ def cross_validated_lasso(
     # Any value of a column serves as its origin: it keeps the sums small, and those of a constant exactly zero.
     statistics = column_statistics(df, features, {"origin": "coalesce(min({x}), 0)"})
     origin = np.array([statistics[name]["origin"] for name in features])
-    per_fold = block_sum(
-        df.select(vector(features).alias("x"), column(label).cast("double").alias("y"), column(fold).alias("fold")),
-        lambda batch: gram_per_part(to_matrix(batch["x"]) - origin, batch["y"].to_numpy(), batch["fold"].to_numpy(), folds),
-        (folds, len(features) + 2, len(features) + 2),
-    )
+
+    def sum_products(batch: pa.RecordBatch) -> np.ndarray:
+        return gram_per_part(to_matrix(batch["x"]) - origin, batch["y"].to_numpy(), batch["fold"].to_numpy(), folds)
+
+    rows = df.select(vector(features), column(label).cast("double"), column(fold)).toDF("x", "y", "fold")
+    per_fold = block_sum(rows, sum_products, (folds, len(features) + 2, len(features) + 2))
     overall = per_fold.sum(axis=0)
     if not overall[0, 0]:
         raise InputError("there are no rows to fit the lasso on")
@@ -67,8 +69,9 @@ def cross_validated_lasso(
             residual = np.column_stack([-_path(overall - held_out, candidates), np.ones(alphas)])
             errors += np.einsum("ai,ij,aj->a", residual, held_out, residual) / held_out[0, 0]
     best = int(errors.argmin())
-    intercept, *coefficients = _path(overall, candidates[:best + 1])[-1].tolist()
-    return LassoFit(float(candidates[best]), float(intercept - origin @ coefficients), dict(zip(features, coefficients)))
+    at_origin, *coefficients = _path(overall, candidates[:best + 1])[-1].tolist()
+    intercept = float(at_origin - origin @ coefficients)
+    return LassoFit(float(candidates[best]), intercept, dict(zip(features, coefficients)))
 
 
 def _covariances(gram: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +71,11 @@ class LogisticModel:
 
 
 class Fit(NamedTuple):
-    """One model to fit, on the rows of the given parts."""
+    """One model to fit, on the rows of the given ``parts`` and on the given ``features``, or all of them."""
 
-    settings: LogisticSettings
+    settings: LogisticSettings = LogisticSettings()
     parts: Collection[int] = (0,)
+    features: Sequence[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -90,11 +92,6 @@ class TrainingRows:
     ) -> TrainingRows:
         part_number = column(part) if part else F.lit(0)
         rows = df.select(vector(features).alias("x"), column(label).alias("y"), part_number.alias("part"))
-        return cls.of_vectors(rows, features, parts)
-
-    @classmethod
-    def of_vectors(cls, rows: DataFrame, features: Sequence[str], parts: int) -> TrainingRows:
-        """From a frame that has the columns ``x``, ``y`` and ``part`` already."""
         cells = {
             f"{number}_{value}": F.expr(f"count_if(part = {number} and y = {value})")
             for number in range(parts)
@@ -118,27 +115,22 @@ def train_logistic(
     df: DataFrame, features: Sequence[str], label: str, settings: LogisticSettings | None = None
 ) -> LogisticModel:
     """Fit one model on all the given rows, whose features must hold no missing values."""
-    return fit_logistic_models(TrainingRows.of(df, features, label).spread_for(1), [Fit(settings or LogisticSettings())])[0]
+    rows = TrainingRows.of(df, features, label).spread_for(1)
+    return fit_logistic_models(rows, [Fit(settings or LogisticSettings())])[0]
 
 
 def fit_logistic_models(rows: TrainingRows, fits: Sequence[Fit]) -> list[LogisticModel]:
     """Fit several models together. Each pass serves all that have not converged yet."""
-    width = len(rows.features) + 1
-    weights = np.array([_row_weights(rows.counts, fit) for fit in fits])
-    searches = [_NewtonSearch(fit.settings.penalty, width) for fit in fits]
+    searches = [_NewtonSearch(rows, fit) for fit in fits]
     for _ in range(_MAX_PASSES):
-        unfinished = [index for index, search in enumerate(searches) if not search.converged]
+        unfinished = [search for search in searches if not search.converged]
         if not unfinished:
             break
-        trials = np.array([searches[index].trial for index in unfinished])
-        for index, terms in zip(unfinished, _loss_terms(rows.frame, trials, weights[unfinished])):
-            searches[index].advance(terms[0], terms[1:width + 1], terms[width + 1:].reshape(width, width))
+        for search, terms in zip(unfinished, _loss_terms(rows.frame, unfinished)):
+            search.advance(terms)
     else:
         logger.warning("logistic regression stopped after %d passes without converging", _MAX_PASSES)
-    return [
-        LogisticModel(rows.features, tuple(search.trial[1:].tolist()), float(search.trial[0]), fit.settings)
-        for search, fit in zip(searches, fits)
-    ]
+    return [search.model() for search in searches]
 
 
 def _row_weights(counts: np.ndarray, fit: Fit) -> np.ndarray:
@@ -151,34 +143,47 @@ def _row_weights(counts: np.ndarray, fit: Fit) -> np.ndarray:
     return fit.settings.c * np.outer(used, class_weights)
 
 
-def _loss_terms(frame: DataFrame, coefficients: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    models, width = coefficients.shape
-    terms = block_sum(
-        frame,
-        lambda batch: log_loss_terms(to_matrix(batch["x"]), batch["y"].to_numpy(), batch["part"].to_numpy(), coefficients, weights),
-        (models, 1 + width + width * width),
-    )
+def _loss_terms(frame: DataFrame, searches: Sequence[_NewtonSearch]) -> list[np.ndarray]:
+    """One pass over the rows: the loss, gradient and Hessian of each search at its trial point."""
+    trials = [(search.columns, search.weights, search.trial) for search in searches]
+    ends = np.cumsum([1 + len(trial) + len(trial) ** 2 for _, _, trial in trials])
+
+    def terms_of(batch: pa.RecordBatch) -> np.ndarray:
+        x, y, part = np.asfortranarray(to_matrix(batch["x"])), batch["y"].to_numpy(), batch["part"].to_numpy()
+        return np.concatenate([log_loss_terms(x[:, used], y, weights[part, y], at) for used, weights, at in trials])
+
+    terms = block_sum(frame, terms_of, (int(ends[-1]),))
     if not np.isfinite(terms).all():
         raise InputError("the features hold missing or infinite values; fill them before fitting")
-    return terms
+    return np.split(terms, ends[:-1])
 
 
 class _NewtonSearch:
     """One model's way to its optimum. ``trial`` is the point at which the next pass evaluates the loss."""
 
-    def __init__(self, penalty: str, width: int):
-        penalised = np.arange(width) > 0
-        self._l1, self._l2 = 1.0 * penalised * (penalty == "l1"), 1.0 * penalised * (penalty == "l2")
-        self._best, self._best_objective = np.zeros(width), math.inf
-        self.trial, self.converged = np.zeros(width), False
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def __init__(self, rows: TrainingRows, fit: Fit):
+        self._features, self._settings = tuple(fit.features or rows.features), fit.settings
+        self.columns = [rows.features.index(name) for name in self._features]
+        self.weights = _row_weights(rows.counts, fit)
+        penalised = np.array([0.0] + [1.0] * len(self._features))
+        self._l1, self._l2 = penalised * (fit.settings.penalty == "l1"), penalised * (fit.settings.penalty == "l2")
+        self._best, self._best_objective = np.zeros_like(penalised), math.inf
+        self.trial, self.converged = self._best, False
+
+    def model(self) -> LogisticModel:
+        return LogisticModel(self._features, tuple(self.trial[1:].tolist()), float(self.trial[0]), self._settings)
+
+    def advance(self, terms: np.ndarray) -> None:
+        """Step towards the minimum of the loss's quadratic model, or halfway back if the last step overshot."""
+        width = len(self.trial)
+        loss, gradient, hessian = terms[0], terms[1:width + 1], terms[width + 1:].reshape(width, width)
         objective = loss + self._l1 @ np.abs(self.trial) + self._l2 @ self.trial**2 / 2
         if objective > self._best_objective * (1 + 1e-12):
             self.trial = (self._best + self.trial) / 2
             return
         self._best, self._best_objective = self.trial, objective
-        self.trial = minimise_quadratic(hessian + np.diag(self._l2), hessian @ self._best - gradient, self._l1, self._best)
+        target = hessian @ self._best - gradient
+        self.trial = minimise_quadratic(hessian + np.diag(self._l2), target, self._l1, self._best)
         step = self.trial - self._best
         # The typical size of each column tells how far the step moves the margins, whatever the column's unit.
         typical = np.sqrt(np.diag(hessian) / max(hessian[0, 0], 1e-300))

@@ -81,7 +81,7 @@ def evaluate(
 
 
 def metrics_table(evaluation: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The result of :func:`evaluate` in long form: accuracy, area and class report as ``metric``, ``label``, ``value``."""
+    """The result of :func:`evaluate` in long form, with the columns ``metric``, ``label`` and ``value``."""
     figures = {"all": {"accuracy": "accuracy", "auc": "auc"}, **_report_sql()}
     rows = [
         f"struct('{metric}' as metric, '{name}' as label, double({sql}) as value)"
@@ -108,11 +108,18 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
     counts = (
         sketches.selectExpr(*all_quoted(by), "pos", "size", "explode(scores) as score")
         .groupBy(*all_quoted(by), "score")
-        .agg(*map(F.expr, ["sum(pos) as pos", "sum(1 - pos) as neg", "max(size * pos) as n_pos", "max(size * (1 - pos)) as n_neg"]))
+        .agg(
+            F.expr("sum(pos) as pos"),
+            F.expr("sum(1 - pos) as neg"),
+            F.expr("max(size * pos) as n_pos"),
+            F.expr("max(size * (1 - pos)) as n_neg"),
+        )
     )
     so_far = Window.partitionBy(*all_quoted(by)).orderBy("score")
     ranked = counts.withColumn("neg_before", F.sum("neg").over(so_far) - F.col("neg"))
-    return ranked.groupBy(*all_quoted(by)).agg(*map(F.expr, ["max(n_pos) as n_pos", "max(n_neg) as n_neg", f"{_AUC_SQL} as auc"]))
+    return ranked.groupBy(*all_quoted(by)).agg(
+        F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"), F.expr(f"{_AUC_SQL} as auc")
+    )
 
 
 def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -130,7 +137,10 @@ def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
         "struct(step_before as place, score as threshold,"
         " try_divide(neg_before + neg, neg_total) as fpr, try_divide(pos_before + pos, pos_total) as tpr)"
     )
-    origin = "struct(-1L as place, double(null) as threshold, try_divide(0, neg_total) as fpr, try_divide(0, pos_total) as tpr)"
+    origin = (
+        "struct(-1L as place, double(null) as threshold,"
+        " try_divide(0, neg_total) as fpr, try_divide(0, pos_total) as tpr)"
+    )
     points = materialize(
         corners.selectExpr(*all_quoted(by), f"inline(if(step_before = 0, array({origin}, {point}), array({point})))")
     )

@@ -1,15 +1,17 @@
 """The k nearest points of each query, exactly, without comparing all pairs.
 
 Space is cut into cells of bounded size. A query first meets the points of its own cell, which bounds how far its
-neighbours can be, and then visits only the cells within that reach. Few queries lie so near a border. Copies of one
-point are reduced to the ``k`` that could ever win, and a cell with many queries is salted over several tasks.
+neighbours can be, and then visits only the cells within that reach. Few queries lie so near a border.
+
+No task grows with a hot spot: copies of one point are reduced to the ``k`` that could ever win, a cell with too many
+points deals them into annexes, and a cell with many queries is salted over several tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,38 +29,47 @@ from tabwright.sources.scratch import Materialized, materialize
 
 _MAX_CELLS = 20_000
 _SAMPLED_PER_CELL = 40
+_CELLS_PER_TASK = 4
 _FEWEST_QUERIES_PER_TASK = 4000
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points with a unique bigint ``id``, a ``vector`` and any ``tag``, arranged for searches of up to ``k``."""
+    """Points with a unique bigint ``id``, a ``vector`` and any ``tag``, arranged for searches of up to ``k``.
+
+    ``annexes`` gives, for each overfull cell, the further cell numbers that share its points.
+    """
 
     points: DataFrame
     size: int
     k: int
-    cells: CellTree | None
+    cells: CellTree | None = None
+    annexes: dict[int, range] = field(default_factory=dict)
 
     @classmethod
     def build(cls, points: DataFrame, k: int) -> NeighbourIndex:
         # Spark applies this limit in each task before the shuffle, so a point with many copies is no hot key.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        kept = materialize(points.select("id", "vector", "tag", copy.alias("copy")).where(f"copy <= {k}").drop("copy"))
+        # The hash leads the sort, which then seldom has to compare arrays.
+        copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+        numbered = points.select("id", "vector", "tag", copy.alias("copy"))
+        kept = materialize(numbered.where(f"copy <= {k}").drop("copy"))
         return cls.of_reduced(kept.frame, kept.rows, k)
 
     @classmethod
     def of_reduced(cls, points: DataFrame, size: int, k: int) -> NeighbourIndex:
         """An index over the stored ``points`` of an earlier one."""
-        spark = points.sparkSession
-        cell_size = max(rows_per_task(spark) // 4, 4 * k)
-        if size <= cell_size:
-            return cls(points.withColumn("_cell", F.lit(0)), size, k, None)
         sampled_per_cell = max(_SAMPLED_PER_CELL, 4 * k)
+        cell_size = max(rows_per_task(points.sparkSession) // _CELLS_PER_TASK, sampled_per_cell)
+        if size <= cell_size:
+            return cls(points.withColumn("_cell", F.lit(0)), size, k)
         wanted_cells = min(_MAX_CELLS, math.ceil(size / cell_size))
         sample = bounded_sample(points.select("vector"), size, sampled_per_cell * wanted_cells).toArrow()
         # With k sampled points in every cell, each query finds k points in its own.
         cells = CellTree(to_matrix(sample["vector"]), k, sampled_per_cell, sample=True)
-        return cls(materialize(_with_cell(points, cells)).frame, size, k, cells)
+        placed = materialize(_with_cell(points, cells)).frame
+        room = _CELLS_PER_TASK * cell_size
+        placed, annexes = (placed, {}) if size <= room else _deal_into_annexes(placed, cells.size, room)
+        return cls(placed, size, k, cells, annexes)
 
     @property
     def stored_points(self) -> DataFrame:
@@ -91,7 +102,7 @@ class NeighbourIndex:
         self, queries: DataFrame, load: dict[int, int], slack: float, list_visits: bool = False
     ) -> DataFrame:
         """Search the ``_cell`` of each query. ``_visits`` lists the other cells that could hold a nearer point."""
-        spark, k, cells = queries.sparkSession, self.k, self.cells
+        k, cells, annexes = self.k, self.cells, self.annexes
         passed = [name for name in queries.columns if name != "_cell"]
         neighbour = StructType().add("distance", DoubleType()).add("id", LongType()).add(self.points.schema["tag"])
         added = [StructField("neighbours", ArrayType(neighbour))]
@@ -99,6 +110,15 @@ class NeighbourIndex:
         schema = StructType([*(queries.schema[name] for name in passed), *added]).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
+        def visits_of(vectors: np.ndarray, distances: np.ndarray) -> pa.Array:
+            reach = distances[:, -1] + (2 * RESOLUTION if distances.shape[1] == k else np.inf)
+            visits = list(cells.within_reach(vectors, reach, slack))
+            home = (cells.locate(vectors[:1])[0], np.arange(len(vectors)))
+            visits += [(annex, visitors) for cell, visitors in [home, *visits] for annex in annexes.get(cell, ())]
+            who = np.concatenate([np.empty(0, int), *(visitors for _, visitors in visits)])
+            where = np.repeat([cell for cell, _ in visits], [len(visitors) for _, visitors in visits])
+            return to_lists(where[np.argsort(who)].astype(np.int32), np.bincount(who, minlength=len(vectors)))
+
         def search_block(block: pa.Table, points: pa.Table) -> pa.Table:
             if not block.num_rows or not points.num_rows:
                 return arrow_schema.empty_table()
@@ -107,19 +127,23 @@ class NeighbourIndex:
             tags = points["point_tag"].combine_chunks().take(found.ravel())
             flat = pa.StructArray.from_arrays([distances.ravel(), ids[found.ravel()], tags], ["distance", "id", "tag"])
             columns = [*(block[name] for name in passed), to_lists(flat, np.full(len(found), found.shape[1]))]
-            if list_visits:
-                visits = list(cells.within_reach(vectors, distances[:, -1] + 2 * RESOLUTION, slack))
-                who = np.concatenate([np.empty(0, int), *(visitors for _, visitors in visits)])
-                where = np.repeat([cell for cell, _ in visits], [len(visitors) for _, visitors in visits])
-                columns.append(to_lists(where[np.argsort(who)].astype(np.int32), np.bincount(who, minlength=len(found))))
+            columns += [visits_of(vectors, distances)] if list_visits else []
             return pa.Table.from_arrays(columns, schema=arrow_schema)
 
-        block_size = min(rows_per_task(spark), max(_FEWEST_QUERIES_PER_TASK, sum(load.values()) // task_slots(spark) + 1))
-        salts = [math.ceil(load.get(cell, 0) / block_size) for cell in range(cells.size if cells else 1)]
-        first_block = f"array({', '.join(map(str, np.cumsum([0, *salts[:-1]])))})[_cell]"
-        blocks = f"array({', '.join(map(str, salts))})[_cell]"
+        query_blocks, point_blocks = self._in_blocks(queries, load)
+        return query_blocks.groupBy("_block").cogroup(point_blocks.groupBy("_block")).applyInArrow(search_block, schema)
+
+    def _in_blocks(self, queries: DataFrame, load: dict[int, int]) -> list[DataFrame]:
+        """Queries and points by ``_block``, one block per task: a cell's points with a share of its queries."""
+        spark = queries.sparkSession
+        even_share = sum(load.values()) // task_slots(spark) + 1
+        block_size = min(rows_per_task(spark), max(_FEWEST_QUERIES_PER_TASK, even_share))
+        cell_count = (self.cells.size if self.cells else 1) + sum(map(len, self.annexes.values()))
+        salts = [math.ceil(load.get(cell, 0) / block_size) for cell in range(cell_count)]
+        first_block, blocks = _of_cell_sql(np.cumsum([0, *salts[:-1]])), _of_cell_sql(salts)
+        passed = all_quoted(name for name in queries.columns if name != "_cell")
         query_blocks = queries.selectExpr(
-            *all_quoted(passed), f"int({first_block} + pmod(xxhash64({', '.join(all_quoted(passed))}), {blocks})) as _block"
+            *passed, f"int({first_block} + pmod(xxhash64({', '.join(passed)}), {blocks})) as _block"
         )
         point_blocks = self.points.where(f"{blocks} > 0").selectExpr(
             "id as point_id",
@@ -128,9 +152,7 @@ class NeighbourIndex:
             f"explode(sequence({first_block}, {first_block} + {blocks} - 1)) as _block",
         )
         # The work per block is out of proportion to its bytes, so adaptive execution must not merge blocks.
-        tasks = 1 if sum(salts) <= 1 else 2 * sum(salts)
-        by_block = [side.repartition(tasks, "_block").groupBy("_block") for side in (query_blocks, point_blocks)]
-        return by_block[0].cogroup(by_block[1]).applyInArrow(search_block, schema)
+        return [side.repartitionById(max(1, sum(salts)), "_block") for side in (query_blocks, point_blocks)]
 
 
 def _with_cell(df: DataFrame, cells: CellTree) -> DataFrame:
@@ -142,5 +164,22 @@ def _with_cell(df: DataFrame, cells: CellTree) -> DataFrame:
     return df.mapInArrow(place, StructType([*df.schema, StructField("_cell", IntegerType())]))
 
 
+def _deal_into_annexes(points: DataFrame, cells: int, room: int) -> tuple[DataFrame, dict[int, range]]:
+    """Share each cell of over ``room`` points evenly between itself and new cell numbers."""
+    sizes = _rows_per_cell(points)
+    extra = [(sizes.get(cell, 1) - 1) // room for cell in range(cells)]
+    starts = np.cumsum([cells, *extra]).tolist()
+    annexes = {cell: range(starts[cell], starts[cell + 1]) for cell in range(cells) if extra[cell]}
+    if not annexes:
+        return points, annexes
+    share = f"pmod(xxhash64(id), {_of_cell_sql(extra)} + 1)"
+    dealt = F.expr(f"int(if({share} = 0, _cell, {_of_cell_sql(starts)} + {share} - 1))")
+    return points.withColumn("_cell", dealt), annexes
+
+
+def _of_cell_sql(numbers: Sequence[int]) -> str:
+    return f"array({', '.join(map(str, numbers))})[_cell]"
+
+
 def _rows_per_cell(df: DataFrame) -> dict[int, int]:
     return dict(df.groupBy("_cell").count().collect())

@@ -90,7 +90,8 @@ def repeat_rows(df: DataFrame, times: str, output: str, largest: int) -> DataFra
     """
     spark = df.sparkSession
     count = f"bigint({quoted(times)})"
-    runs = df.where(f"{count} > 0").withColumn("_run", F.expr(f"explode(sequence(0L, ({count} - 1) div {_NUMBERS_PER_RUN}))"))
+    last_run = f"({count} - 1) div {_NUMBERS_PER_RUN}"
+    runs = df.where(f"{count} > 0").withColumn("_run", F.expr(f"explode(sequence(0L, {last_run}))"))
     if largest > rows_per_task(spark):
         runs = runs.repartition(2 * task_slots(spark))
     numbers = f"sequence(_run * {_NUMBERS_PER_RUN} + 1, least((_run + 1) * {_NUMBERS_PER_RUN}, {count}))"

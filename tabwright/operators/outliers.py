@@ -57,8 +57,11 @@ class Bounds:
 
     def remove(self, df: DataFrame, among: Column | None = None) -> DataFrame:
         """Keep the rows that are known to lie within the bounds, and all rows outside ``among``."""
-        inside = number(self.name).between(*self._ends())
-        return df.where(inside if among is None else inside | ~F.coalesce(among, F.lit(False)))
+        return df.where(self.contains() if among is None else self.contains() | ~F.coalesce(among, F.lit(False)))
+
+    def contains(self) -> Column:
+        """Whether the value lies within the bounds; null if it is missing."""
+        return number(self.name).between(*self._ends())
 
     def _ends(self) -> tuple[Column, Column]:
         return F.lit(self.lower).cast("double"), F.lit(self.upper).cast("double")

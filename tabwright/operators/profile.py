@@ -16,6 +16,8 @@ from tabwright.operators.quantiles import MEDIAN, QUARTILES, Distribution
 from tabwright.sources.scratch import materialize
 
 SUMMARY = {"n": "count({x})", "mean": "avg({x})", "std": "stddev_samp({x})", "min": "min({x})", "max": "max({x})"}
+# Spark generates no code for a much wider aggregation, so beyond this the columns are stacked into one.
+_AGGREGATES_SIDE_BY_SIDE = 32
 
 
 def per_column(
@@ -34,8 +36,14 @@ def per_column(
 
 
 def column_statistics(df: DataFrame, names: Sequence[str], metrics: Mapping[str, str]) -> dict[str, dict]:
-    """:func:`per_column` over the whole frame, as a dictionary by column and metric."""
-    return {row.column_name: row.asDict() for row in per_column(df, names, metrics).collect()} if names else {}
+    """SQL aggregates of ``{x}``, each column as a number, as a dictionary by column and metric. Takes one scan."""
+    if len(names) * len(metrics) <= _AGGREGATES_SIDE_BY_SIDE:
+        return {row.column_name: row.asDict() for row in per_column(df, names, metrics).collect()} if names else {}
+    stacked = df.selectExpr(f"posexplode(array({', '.join(map(number_sql, names))})) as (slot, value)")
+    # A missing value per column changes no aggregate, and gives an empty table its rows.
+    blanks = df.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) as slot", "double(null) as value")
+    found = per_column(stacked.unionByName(blanks), ["value"], metrics, ["slot"]).collect()
+    return {names[row.slot]: {metric: row[metric] for metric in metrics} for row in found}
 
 
 def table_shape(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -208,6 +216,7 @@ def pair_density(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFra
     cells = [
         f"struct({x} as x, {y} as y, bin_{x} as bin_x, bin_{y} as bin_y)" for x, y in combinations(range(len(names)), 2)
     ]
-    counts = binned.selectExpr(f"inline(array({', '.join(cells)}))").dropna().groupBy("x", "y", "bin_x", "bin_y").count()
+    placed = binned.selectExpr(f"inline(array({', '.join(cells)}))").dropna()
+    counts = placed.groupBy("x", "y", "bin_x", "bin_y").count()
     labels = f"array({', '.join(map(text_sql, names))})"
     return counts.selectExpr(f"{labels}[x] as column_x", f"{labels}[y] as column_y", "bin_x", "bin_y", "count as n")

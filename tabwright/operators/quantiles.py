@@ -73,5 +73,7 @@ def column_quantiles(
     df: DataFrame, names: Sequence[str], levels: Mapping[str, float]
 ) -> dict[str, dict[str, float | None]]:
     """The named quantiles of each column, ``None`` for a column without values."""
+    if not names:
+        return {}
     found = {row.column_name: row for row in Distribution.of_columns(df, names).quantiles(levels).collect()}
     return {name: {level: found[name][level] if name in found else None for level in levels} for name in names}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -50,11 +50,12 @@ def adasyn(
     about equal. Give it the train rows alone, without missing values. ``slack`` allows neighbours that much further
     away than the true ones, for a cheaper search.
     """
-    points = materialize(df.select(column(row_id).cast("bigint").alias("id"), vector(features).alias("vector"), column(label).alias("tag"))).frame
-    before = class_counts(points.select(F.col("tag").alias(label)), label)
+    spark = df.sparkSession
+    packed = df.select(column(row_id).cast("bigint"), vector(features), column(label)).toDF("id", "vector", "tag")
+    points, before = concurrently(spark, lambda: materialize(packed).frame, lambda: class_counts(df, label))
     minority, majority = sorted(CLASSES, key=before.get)
 
-    def named(rows: DataFrame, copy_no: str, neighbour_id: str, gap: str, values: str) -> DataFrame:
+    def unpacked(rows: DataFrame, copy_no: str, neighbour_id: str, gap: str, values: str) -> DataFrame:
         return rows.selectExpr(
             f"id as {quoted(row_id)}",
             f"int({copy_no}) as {COPY_NO}",
@@ -64,7 +65,7 @@ def adasyn(
             *[f"{values.format(index)} as {quoted(name)}" for index, name in enumerate(features)],
         )
 
-    real = named(points, "0", "null", "null", "vector[{0}]")
+    real = unpacked(points, "0", "null", "null", "vector[{0}]")
     shortfall = before[majority] - before[minority]
     if not shortfall or before[minority] <= k:
         logger.warning("adasyn: nothing to add to classes of sizes %s", before)
@@ -72,35 +73,52 @@ def adasyn(
 
     sources = Materialized(points.where(f"tag = {minority}"), before[minority])
     # Every row finds itself among its neighbours, so one more is asked for.
-    everyone, kin = concurrently(
-        points.sparkSession,
-        lambda: NeighbourIndex.build(points, k + 1),
+    (contested, rows_by_rivals), kin = concurrently(
+        spark,
+        lambda: _contested(sources, NeighbourIndex.build(points, k + 1), slack),
         lambda: NeighbourIndex.build(sources.frame.withColumn("tag", F.col("vector")), k + 1),
     )
-    others = f"slice(filter(neighbours, neighbour -> neighbour.id != id), 1, {k})"
-    hardness = everyone.search(sources, slack).selectExpr(
-        "id", "vector", "tag", f"size(filter({others}, neighbour -> neighbour.tag = {majority})) as rivals"
-    )
-    levels = range(1, k + 1)
-    hard = materialize(hardness.where("rivals > 0"), **{str(level): F.expr(f"count_if(rivals = {level})") for level in levels})
-    all_rivals = sum(level * hard.observed[str(level)] for level in levels)
+    all_rivals = sum(rivals * rows for rivals, rows in rows_by_rivals.items())
     if not all_rivals:
         logger.warning("adasyn: no minority row has a majority row among its %d nearest", k)
         return Rebalanced(real, real.limit(0), before, before)
 
-    yields = {level: round(Fraction(shortfall * level, all_rivals)) for level in levels}
-    yield_sql = f"array({', '.join(f'{yields[level]}L' for level in levels)})[rivals - 1]"
-    parents = Materialized(hard.frame.where(f"{yield_sql} > 0"), sum(hard.observed[str(n)] for n in levels if yields[n]))
-    with_kin = kin.search(parents, slack).selectExpr("id", "vector", "tag", f"{yield_sql} as yield", f"{others} as kin")
+    yields = {rivals: round(Fraction(shortfall * rivals, all_rivals)) for rivals in rows_by_rivals}
+    parents = sum(rows for rivals, rows in rows_by_rivals.items() if yields[rivals])
+    drawn = _draw_neighbours(contested, parents, yields, kin, seed, slack)
+    between = "vector[{0}] + gap * (neighbour.tag[{0}] - vector[{0}])"
+    added = sum(yields[rivals] * rows for rivals, rows in rows_by_rivals.items())
+    after = {**before, minority: before[minority] + added}
+    return Rebalanced(real, unpacked(drawn, COPY_NO, "neighbour.id", "gap", between), before, after)
+
+
+def _contested(sources: Materialized, everyone: NeighbourIndex, slack: float) -> tuple[DataFrame, dict[int, int]]:
+    """The sources with ``rivals`` of the other class among their neighbours, and how many have each number."""
+    rivals = f"size(filter({_others_sql(everyone)}, neighbour -> neighbour.tag != tag)) as rivals"
+    counted = everyone.search(sources, slack).selectExpr("id", "vector", "tag", rivals)
+    tallies = {str(number): F.count_if(F.col("rivals") == number) for number in range(1, everyone.k)}
+    kept = materialize(counted.where("rivals > 0"), **tallies)
+    return kept.frame, {int(number): kept.observed[number] for number in tallies}
+
+
+def _draw_neighbours(
+    contested: DataFrame, parents: int, yields: Mapping[int, int], kin: NeighbourIndex, seed: int, slack: float
+) -> DataFrame:
+    """One row per synthetic row: its source, its number, and the ``neighbour`` and ``gap`` drawn for it."""
+    yield_sql = f"array({', '.join(f'{count}L' for count in yields.values())})[rivals - 1]"
+    found = kin.search(Materialized(contested.where(f"{yield_sql} > 0"), parents), slack)
+    with_kin = found.selectExpr("id", "vector", "tag", f"{yield_sql} as yield", f"{_others_sql(kin)} as kin")
     draw_keys = ["id", COPY_NO]
-    drawn = repeat_rows(with_kin, "yield", COPY_NO, max(yields.values())).select(
+    choice = F.pmod(seeded_hash(seed, "neighbour", draw_keys), F.lit(kin.k - 1)).cast("int")
+    return repeat_rows(with_kin, "yield", COPY_NO, max(yields.values())).select(
         "id",
         "vector",
         "tag",
         COPY_NO,
-        F.col("kin")[F.pmod(seeded_hash(seed, "neighbour", draw_keys), F.lit(k)).cast("int")].alias("neighbour"),
+        F.col("kin")[choice].alias("neighbour"),
         seeded_uniform(seed, "gap", draw_keys).alias("gap"),
     )
-    synthetic = named(drawn, COPY_NO, "neighbour.id", "gap", "vector[{0}] + gap * (neighbour.tag[{0}] - vector[{0}])")
-    added = sum(yields[level] * hard.observed[str(level)] for level in levels)
-    return Rebalanced(real, synthetic, before, {**before, minority: before[minority] + added})
+
+
+def _others_sql(index: NeighbourIndex) -> str:
+    return f"slice(filter(neighbours, neighbour -> neighbour.id != id), 1, {index.k - 1})"

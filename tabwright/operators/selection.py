@@ -10,6 +10,9 @@ from tabwright.operators.boruta import Verdict
 from tabwright.operators.profile import column_statistics
 from tabwright.sources.tables import report_frame
 
+MIN_VARIANCE = 0.01
+TOP_FEATURES = 15
+
 
 def variances(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """Population variances. MLlib's selector uses the sample variance, which can pass a feature that this does not."""
@@ -18,7 +21,7 @@ def variances(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]
 
 
 def above_threshold(
-    scores: Mapping[str, float | None], threshold: float = 0.01, exempt: Sequence[str] = ()
+    scores: Mapping[str, float | None], threshold: float = MIN_VARIANCE, exempt: Sequence[str] = ()
 ) -> list[str]:
     """The features that score strictly above ``threshold``, and the ``exempt`` ones."""
     return [name for name, score in scores.items() if name in exempt or (score is not None and score > threshold)]
@@ -29,7 +32,7 @@ def rank_features(scores: Mapping[str, float]) -> dict[str, int]:
     return {name: rank for rank, name in enumerate(sorted(scores, key=lambda name: (-scores[name], name)), 1)}
 
 
-def top_features(scores: Mapping[str, float], count: int = 15) -> list[str]:
+def top_features(scores: Mapping[str, float], count: int = TOP_FEATURES) -> list[str]:
     """The best ``count`` features, best first."""
     return list(rank_features(scores))[:count]
 

@@ -39,8 +39,8 @@ def approx_frequent_values(df: DataFrame, names: Sequence[str], share: float = 0
 
     Counts are off by less than a tenth of ``share``, times those rows.
     """
-    cutoff = 0.75 * share
-    top = f"approx_top_k(string({{c}}), {math.ceil(2 / share)}, {math.ceil(40 / share)}) filter (where {{c}} is not null)"
+    cutoff, listed, tracked = 0.75 * share, math.ceil(2 / share), math.ceil(40 / share)
+    top = f"approx_top_k(string({{c}}), {listed}, {tracked}) filter (where {{c}} is not null)"
     return (
         per_column(df, names, {"n": "count({c})", "top": top})
         .selectExpr("column_name", "n", "inline(top)")

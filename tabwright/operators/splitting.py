@@ -6,19 +6,20 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, compress
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError, SettingsError
-from tabwright.functions.columns import all_quoted, column, quoted
+from tabwright.functions.columns import column, quoted
 from tabwright.functions.numeric import seeded_hash
 from tabwright.operators.ordering import running_totals
 
 SPLIT = "split"
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 CLASSES = (0, 1)
+PLAIN_FOLD, STRATIFIED_FOLD = "plain_fold", "stratified_fold"
 
 
 def is_train() -> Column:
@@ -88,39 +89,36 @@ def stratified_split(
 
 
 def assign_folds(
-    df: DataFrame, label: str, order: Sequence[str], folds: int = 5, appended: Column | None = None
+    df: DataFrame,
+    label: str,
+    order: Sequence[str],
+    folds: int = 5,
+    appended: Column | None = None,
+    seed: int | None = None,
 ) -> DataFrame:
-    """Add ``plain_fold`` and ``stratified_fold``, from 0. Nothing is shuffled: folds are runs of rows in ``order``.
+    """Add ``plain_fold`` and ``stratified_fold``, from 0. Folds are runs of rows by the integer columns ``order``.
 
     Plain folds cut all rows into runs of nearly equal length. Stratified folds cut each class, in lengths that keep
     both the folds and their class shares nearly equal. Rows that meet ``appended``, such as synthetic ones, come after
-    all the others.
+    all the others. With a ``seed``, the rows are taken in a repeatable random order instead.
+
+    Only the keys are ranked, to find the rows at which the runs start. The table itself is never shuffled.
     """
     if folds < 2:
         raise SettingsError(f"cross-validation needs at least 2 folds, got {folds}")
-    marked = df.withColumn("_appended", F.lit(False) if appended is None else appended)
-    positive = f"if({quoted(label)} = 1, 1, 0)"
-    rows, positives, leading_rows, leading_positives, first_class = marked.selectExpr(
-        "count(1)",
-        f"count_if({positive} = 1)",
-        "count_if(not _appended)",
-        f"count_if(not _appended and {positive} = 1)",
-        f"min_by({positive}, if(_appended, null, {quoted(order[0])}))",
-    ).first()
-    first_count = positives if first_class == 1 else rows - positives
-
-    ranked = running_totals(marked, rows, ["_appended"], order, {"_rows": "1", "_positives": positive})
-    rank = f"(_rows_before + if(_appended, {leading_rows}L, 0L))"
-    positive_rank = f"(_positives_before + if(_appended, {leading_positives}L, 0L))"
-    class_rank = f"if({positive} = 1, {positive_rank}, {rank} - {positive_rank})"
-    first_runs = _dealt(first_count, folds)
-    second_runs = [whole - first for whole, first in zip(_dealt(rows, folds), first_runs)]
-    return ranked.selectExpr(
-        *all_quoted(df.columns),
-        f"{_run_number_sql(rank, _dealt(rows, folds))} as plain_fold",
-        f"if({positive} = {first_class or 0}, {_run_number_sql(class_rank, first_runs)},"
-        f" {_run_number_sql(class_rank, second_runs)}) as stratified_fold",
-    )
+    positive = column(label).eqNullSafe(1)
+    keys = [column(name).cast("bigint") for name in order]
+    keys = keys if seed is None else [seeded_hash(seed, "folds", order), *keys]
+    keys = {"late": F.lit(False) if appended is None else appended, **{f"key_{n}": key for n, key in enumerate(keys)}}
+    place = F.struct(*[key.alias(name) for name, key in keys.items()])
+    starts = _run_starts(df.select(place.alias("place"), positive.cast("int").alias("label")), folds)
+
+    def run_number(sequence: str) -> Column:
+        reached = [place >= F.struct(*[F.lit(start[name]).alias(name) for name in keys]) for start in starts[sequence]]
+        return sum((flag.cast("int") for flag in reached), F.lit(0))
+
+    stratified = F.when(positive, run_number("ones")).otherwise(run_number("zeros"))
+    return df.withColumns({PLAIN_FOLD: run_number("rows"), STRATIFIED_FOLD: stratified})
 
 
 def _kept_per_class(counts: Mapping[int, int], held_share: float) -> dict[int, int]:
@@ -143,10 +141,33 @@ def _draws_at_ranks(draws: DataFrame, rows: int, ranks: Mapping[int, Sequence[in
     return {(row.label, row.n_before): row.draw for row in found.collect()}
 
 
+def _run_starts(places: DataFrame, folds: int) -> dict[str, list[Row]]:
+    """The ``place`` at which each fold after the first starts, among all ``rows``, the ``zeros`` and the ``ones``."""
+    members = {"rows": "1", "zeros": "1 - label", "ones": "label"}
+    sizes = places.selectExpr(
+        "min_by(label, place) as first_class",
+        *[f"count_if({member} = 1) as {name}" for name, member in members.items()],
+        *[f"count_if({member} = 1 and not place.late) as early_{name}" for name, member in members.items()],
+    ).first()
+    first, second = ("ones", "zeros") if sizes.first_class == 1 else ("zeros", "ones")
+    lengths = {name: _dealt(sizes[name], folds) for name in ("rows", first)}
+    lengths[second] = [whole - taken for whole, taken in zip(lengths["rows"], lengths[first])]
+
+    holds_start = {
+        (name, fold): f"{rank}L - if(late, {sizes['early_' + name]}L, 0L) - {name}_before between 0 and {name} - 1"
+        for name in members
+        for fold, rank in enumerate(accumulate(lengths[name][:-1]))
+    }
+    keys = places.select("place.*").drop("late").columns
+    wanted = F.expr(" or ".join(holds_start.values()))
+    ranked = running_totals(places.select("place", "place.*", "label"), sizes.rows, ["late"], keys, members, wanted)
+    starts = {name: [] for name in members}
+    for place, holds in ranked.selectExpr("place", f"array({', '.join(holds_start.values())})").collect():
+        for name, _ in compress(holds_start, holds):
+            starts[name].append(place)
+    return starts
+
+
 def _dealt(rows: int, folds: int) -> list[int]:
     """How many rows each fold gets when they are dealt out in turn."""
     return [rows // folds + (fold < rows % folds) for fold in range(folds)]
-
-
-def _run_number_sql(rank: str, lengths: Sequence[int]) -> str:
-    return " + ".join(f"int({rank} >= {start}L)" for start in accumulate(lengths[:-1]))

@@ -1,36 +1,43 @@
-"""The two whole runs, from the raw passenger sheet to an evaluated classifier.
+"""The whole runs, from the raw passenger sheet to an evaluated classifier.
 
 Each stage's outcome is appended to the run's ``actions`` log, and a failed stage stops the run. Running again in the
-same output folder resumes it: the split, the features and the model are read back if they are there. The folder then
-holds ``preparation`` and ``model``, which ``Scorer.load`` applies to new passengers.
+same output folder resumes it: the split, the features and the model are read back if they are there. Every run
+returns each labelled passenger's split, probability and prediction, and writes ``splits``, ``preparation``,
+``features``, ``model``, ``predictions`` and ``metrics``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators import metrics, profile, selection, tuning
-from tabwright.operators.classifiers import PROBABILITY, Classifier, load_classifier, predict, save_classifier
+from tabwright.operators.classifiers import PROBABILITY, classifier_settings
 from tabwright.operators.columns import drop_columns
 from tabwright.operators.correlation import Correlations
+from tabwright.operators.encode import OneHotEncoder
 from tabwright.operators.impute import impute_cohort_mean
-from tabwright.operators.logistic import train_logistic
+from tabwright.operators.logistic import LogisticSettings
 from tabwright.operators.metrics import PREDICTION
 from tabwright.operators.normality import normality_test
-from tabwright.operators.splitting import SPLIT, is_train
+from tabwright.operators.splitting import SPLIT, STRATIFIED_FOLD, is_train
 from tabwright.plans import passengers as px
 from tabwright.plans.exploration import SHEET_NUMBERS, SPREAD_COLUMNS, explorer
 from tabwright.plans.ingestion import load_passengers
-from tabwright.plans.matrix import FeatureMatrix, Shortlist, score_three_ways, with_folds
 from tabwright.plans.preparation import Preparation, prepare
-from tabwright.plans.selection import PAIRS_SCHEMA
-from tabwright.plans.splits import keep_split
-from tabwright.session import concurrently
 from tabwright.sources.runs import Run
 from tabwright.sources.tables import report_frame
+from tabwright.workflow import stages
+from tabwright.workflow.matrix import BalancedTrain, FeatureMatrix
+from tabwright.workflow.table import TableSpec, classify_table
+
+_PLAIN_COLUMNS = TableSpec(
+    px.ROLES,
+    standardised=("age", "fare"),
+    range_scaled=("pclass", "sibsp", "parch"),
+    categories=("sex", "embarked", "home_dest"),
+)
 
 
 def classify_passengers(
@@ -38,35 +45,36 @@ def classify_passengers(
 ) -> DataFrame:
     """Explore, split, prepare, rebalance, select 15 features, fit the logistic model and evaluate it.
 
-    Returns every labelled passenger's split, probability and prediction. Writes ``splits``, ``preparation``,
-    ``features``, ``model``, ``predictions`` and ``metrics``, and reports the exploration and the selected features.
+    Reports the exploration and the selected features. ``Scorer.load`` applies the output folder to new passengers.
     """
     run = Run(spark, "classify_passengers", output_dir, data_dir=data_dir, seed=seed)
     with run.stage("load"):
         sheet = load_passengers(spark, data_dir)
-    return classify_sheet(run, sheet, seed)
-
-
-def classify_sheet(run: Run, sheet: DataFrame, seed: int) -> DataFrame:
-    """The stages of :func:`classify_passengers` that follow loading."""
     with run.stage("explore"):
-        run.report("exploration", [finding._asdict() for finding in explorer(sheet).all_findings()])
+        run.keep_document("exploration", lambda: [finding._asdict() for finding in explorer(sheet).all_findings()])
     with run.stage("split"):
-        splits = keep_split(run, drop_columns(sheet, px.LEAKING), seed)
+        splits = stages.keep_split(run, drop_columns(sheet, px.LEAKING), px.ROLES, seed)
     with run.stage("prepare"):
-        matrix = _keep_features(run, splits, sheet)
-    if not run.has("model"):
-        with run.stage("select"):
-            rebalanced = matrix.rebalanced(run, seed)
-            features = Shortlist.of(rebalanced, matrix.features, seed).selected
-            run.report("selected_features", features)
-        with run.stage("train"):
-            model = train_logistic(rebalanced, features, px.LABEL)
-            run.save("model", lambda path: save_classifier(run.spark, model, path))
-    with run.stage("evaluate"):
-        predictions = _keep_predictions(run, matrix, load_classifier(run.spark, run.path("model")))
-        run.keep_table("metrics", lambda: _held_out_metrics(predictions))
-    return predictions
+        matrix = stages.keep_features(run, px.ROLES, lambda: prepare(splits, sheet))
+    return stages.select_train_evaluate(run, matrix, LogisticSettings(), seed)
+
+
+def classify_plain_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = px.SEED,
+    model_type: str = "logistic",
+) -> DataFrame:
+    """The run for any table, on the sheet's columns as they are: the baseline that derived features must beat.
+
+    With the same seed it has the split of :func:`classify_passengers`, so their ``metrics`` can be compared.
+    """
+    settings = classifier_settings(model_type)
+    run = Run(spark, "classify_plain_columns", output_dir, data_dir=data_dir)
+    with run.stage("load"):
+        sheet = px.read(spark, data_dir, px.SHEET)
+    return classify_table(run, sheet, _PLAIN_COLUMNS, settings, seed)
 
 
 def classify_with_tuning(
@@ -75,91 +83,85 @@ def classify_with_tuning(
     """The analyst's study: profile, prepare, rebalance, score the features three ways, tune, train and evaluate.
 
     Missing fares are estimated from a cohort, and the model uses eleven hand-picked features; the scores and the grid
-    search only inform. As the search runs on rebalanced rows, synthetic rows cross its folds and flatter it.
-
-    Returns every labelled passenger's split, probability and prediction. Writes what :func:`classify_passengers`
-    writes, and each stage's tables under ``reports``.
+    search only inform. As the search runs on rebalanced rows, synthetic rows cross its folds and flatter it. Each
+    stage's tables are written under ``reports``.
     """
     run = Run(spark, "classify_with_tuning", output_dir, data_dir=data_dir, seed=seed)
     with run.stage("load"):
         sheet = drop_columns(load_passengers(spark, data_dir), px.LEAKING)
     with run.stage("profile"):
-        _keep_reports(run, {
-            "numeric_summary": lambda: profile.describe_numeric(sheet, SHEET_NUMBERS),
-            "box_figures": lambda: profile.box_stats(sheet, SPREAD_COLUMNS),
-            "nulls": lambda: profile.null_report(sheet, sheet.drop(px.ROW_ID).columns),
-        })
+        _report_sheet(run, sheet)
     with run.stage("split"):
-        splits = keep_split(run, sheet, seed)
+        splits = stages.keep_split(run, sheet, px.ROLES, seed)
     with run.stage("prepare"):
-        matrix = _keep_features(run, impute_cohort_mean(splits, "fare", px.fare_cohort(), [SPLIT]), sheet)
-        encoder = Preparation.load(spark, run.path("preparation")).encoder
+        matrix = stages.keep_features(
+            run, px.ROLES, lambda: prepare(impute_cohort_mean(splits, "fare", px.fare_cohort(), [SPLIT]), sheet)
+        )
     with run.stage("compare_splits"):
-        _keep_reports(run, {
-            "class_balance": lambda: profile.class_balance(splits, px.LABEL, px.CLASS_NAMES, SPLIT),
-            "split_statistics": lambda: profile.summarise(px.with_ticket_count(splits, sheet), px.NUMERIC_FEATURES, [SPLIT]),
-            # W does not change with the linear scaling that the features have had.
-            "normality": lambda: normality_test(matrix.train, px.NUMERIC_FEATURES),
-        })
-    if not run.has("model"):
-        # A category that has no indicator would be a column of zeros, which changes no fit.
-        indicators = [encoder.output_for(source, value) for source, value in px.CHOSEN_CATEGORIES]
-        chosen = [*px.NUMERIC_FEATURES, *filter(None, indicators)]
+        _report_splits(run, sheet, splits, matrix)
+    if not run.has(stages.MODEL):
+        chosen = _chosen_features(Preparation.load_encoder(spark, run.path(stages.PREPARATION)))
         with run.stage("rebalance"):
-            folded = with_folds(matrix.rebalanced(run, seed))
+            train = matrix.balanced(run, seed).with_folds()
         with run.stage("score_and_tune"):
-            _keep_reports(run, {
-                "variances": lambda: report_frame(
-                    spark, selection.variances(folded, matrix.features).items(), "feature string, variance double"
-                ),
-                "correlated_pairs": lambda: report_frame(
-                    spark, Correlations.fit(folded, matrix.features).strong_pairs(px.STRONG_CORRELATION), PAIRS_SCHEMA
-                ),
-                "importance": lambda: score_three_ways(folded, matrix.features, seed),
-                "grid_search": lambda: _tune(run, folded, chosen),
-            })
+            _report_scores_and_tuning(run, train, chosen)
         with run.stage("train"):
-            model = train_logistic(folded, chosen, px.LABEL)
-            run.report("selected_features", chosen)
-            run.save("model", lambda path: save_classifier(spark, model, path))
+            stages.keep_model(run, train, chosen, LogisticSettings())
     with run.stage("evaluate"):
-        predictions = _keep_predictions(run, matrix, load_classifier(spark, run.path("model")))
-        held_out = predictions.where(~is_train())
-        _keep_reports(run, {
-            "confusion_matrix": lambda: metrics.confusion_matrix(held_out, px.LABEL, PREDICTION, [SPLIT]),
-            "roc_curve": lambda: metrics.roc_curve(held_out, px.LABEL, PROBABILITY, [SPLIT]),
-            "class_report": lambda: metrics.classification_report(held_out, px.LABEL, PREDICTION, [SPLIT]),
-        })
-        run.keep_table("metrics", lambda: _held_out_metrics(predictions))
+        predictions = stages.keep_predictions(run, matrix)
+        _report_quality(run, predictions.where(~is_train()))
     return predictions
 
 
-def _keep_features(run: Run, splits: DataFrame, sheet: DataFrame) -> FeatureMatrix:
-    """The prepared features of all splits. They are written last, so they imply a saved preparation."""
+def _chosen_features(encoder: OneHotEncoder) -> list[str]:
+    """A category that has no indicator is left out. It would be a column of zeros, which changes no fit."""
+    indicators = [encoder.output_for(source, value) for source, value in px.CHOSEN_CATEGORIES]
+    return [*px.NUMERIC_FEATURES, *filter(None, indicators)]
+
+
+def _report_sheet(run: Run, sheet: DataFrame) -> None:
+    stages.keep_reports(run, {
+        "numeric_summary": lambda: profile.describe_numeric(sheet, SHEET_NUMBERS),
+        "box_figures": lambda: profile.box_stats(sheet, SPREAD_COLUMNS),
+        "nulls": lambda: profile.null_report(sheet, sheet.drop(px.ROW_ID).columns),
+    })
 
-    def build() -> DataFrame:
-        preparation, rows = prepare(splits, sheet)
-        run.save("preparation", lambda path: preparation.save(run.spark, path))
-        return rows
 
-    return FeatureMatrix(run.keep_table("features", build))
+def _report_splits(run: Run, sheet: DataFrame, splits: DataFrame, matrix: FeatureMatrix) -> None:
+    def statistics() -> DataFrame:
+        return profile.summarise(px.with_ticket_count(splits, sheet), px.NUMERIC_FEATURES, [SPLIT])
 
+    stages.keep_reports(run, {
+        "class_balance": lambda: profile.class_balance(splits, px.LABEL, px.ROLES.classes, SPLIT),
+        "split_statistics": statistics,
+        # W does not change with the linear scaling that the features have had.
+        "normality": lambda: normality_test(matrix.train, px.NUMERIC_FEATURES),
+    })
 
-def _keep_predictions(run: Run, matrix: FeatureMatrix, model: Classifier) -> DataFrame:
-    scored = predict(model, matrix.rows).select(px.ROW_ID, px.LABEL, SPLIT, PROBABILITY, PREDICTION)
-    return run.write_table("predictions", scored)
 
+def _report_scores_and_tuning(run: Run, train: BalancedTrain, chosen: list[str]) -> None:
+    spark, features = run.spark, train.matrix.features
 
-def _held_out_metrics(predictions: DataFrame) -> DataFrame:
-    return metrics.metrics_table(metrics.evaluate(predictions.where(~is_train()), px.LABEL, PROBABILITY, [SPLIT]), [SPLIT])
+    def variances() -> DataFrame:
+        return report_frame(spark, selection.variances(train.rows, features).items(), "feature string, variance double")
 
+    def grid_search() -> DataFrame:
+        result = tuning.grid_search(train.rows, chosen, px.LABEL, STRATIFIED_FOLD, tuning.settings_grid(px.C_GRID))
+        best = result.best.settings
+        run.report("best_setting", {**asdict(best), "mean_accuracy": result.accuracies[best]})
+        return result.table(spark)
 
-def _keep_reports(run: Run, reports: Mapping[str, Callable[[], DataFrame]]) -> None:
-    concurrently(run.spark, *[lambda name=name: run.keep_table(f"reports/{name}", reports[name]) for name in reports])
+    stages.keep_reports(run, {
+        "variances": variances,
+        "correlated_pairs": lambda: Correlations.fit(train.rows, features).strong_pairs_table(spark),
+        "importance": train.importance_table,
+        "grid_search": grid_search,
+    })
 
 
-def _tune(run: Run, folded: DataFrame, features: list[str]) -> DataFrame:
-    result = tuning.grid_search(folded, features, px.LABEL, "stratified_fold", tuning.settings_grid(px.C_GRID))
-    best = result.best.settings
-    run.report("best_setting", {**asdict(best), "mean_accuracy": result.accuracies[best]})
-    return result.table(run.spark)
+def _report_quality(run: Run, held_out: DataFrame) -> None:
+    stages.keep_reports(run, {
+        "confusion_matrix": lambda: metrics.confusion_matrix(held_out, px.LABEL, PREDICTION, [SPLIT]),
+        "roc_curve": lambda: metrics.roc_curve(held_out, px.LABEL, PROBABILITY, [SPLIT]),
+        "class_report": lambda: metrics.classification_report(held_out, px.LABEL, PREDICTION, [SPLIT]),
+    })

@@ -12,9 +12,9 @@ from tabwright.operators.outliers import Bounds
 from tabwright.operators.splitting import SPLIT, is_train
 from tabwright.plans import passengers as px
 from tabwright.plans.preparation import FILLED_COLUMNS, fit_deck_imputer, impute_splits
-from tabwright.plans.splits import keep_split
 from tabwright.sources.runs import Run
-from tabwright.sources.scratch import materialize
+from tabwright.sources.scratch import materialize, scratch_table
+from tabwright.workflow.stages import keep_split
 
 # An approximate donor may be 8% further away than the true one, plus 0.008 standard deviations.
 _DONOR_TOLERANCE = Tolerance(relative=0.08, absolute=0.008)
@@ -105,7 +105,7 @@ def split_and_impute(
     """
     run = Run(spark, "split_and_impute", output_dir, data_dir=data_dir, seed=seed)
     sheet = px.read(spark, data_dir, px.SHEET, [px.ROW_ID, px.LABEL])
-    splits = keep_split(run, columns.drop_columns(sheet, px.LEAKING), seed)
+    splits = keep_split(run, columns.drop_columns(sheet, px.LEAKING), px.ROLES, seed)
     filled = run.keep_table("filled", lambda: impute_splits(splits), partition_by=[SPLIT])
     return filled.select(px.ROW_ID, px.LABEL, SPLIT, *FILLED_COLUMNS)
 
@@ -139,4 +139,4 @@ def _fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decks_with_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = px.with_deck(px.read(spark, data_dir, px.SPLIT_SHEET)).select(px.ROW_ID, SPLIT, "deck", *px.DECK_PREDICTORS)
-    return materialize(impute.impute_median(rows, px.DECK_PREDICTORS, [SPLIT], default=0.0)).frame
+    return scratch_table(impute.impute_median(rows, px.DECK_PREDICTORS, [SPLIT], default=0.0))

@@ -1,27 +1,40 @@
-"""Jobs that test whether another way of preparing the data gives a better classifier, all else being equal."""
+"""Jobs that test whether another way of preparing the data gives a better classifier, all else being equal.
+
+The variants share one table, in which each adds only the columns that it changes, and are fitted in the same passes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import vector
 from tabwright.operators import metrics, outliers
 from tabwright.operators.classifiers import PROBABILITY
 from tabwright.operators.encode import OneHotEncoder
 from tabwright.operators.impute import impute_constant
 from tabwright.operators.impute_similar import ClusterImputer
-from tabwright.operators.logistic import Fit, LogisticSettings, TrainingRows, fit_logistic_models
+from tabwright.operators.logistic import Fit, TrainingRows, fit_logistic_models
 from tabwright.operators.outliers import Bounds
 from tabwright.operators.quantiles import QUARTILES, column_quantiles
+from tabwright.operators.scale import Scaler
 from tabwright.operators.splitting import SPLIT, VAL, is_train
 from tabwright.plans import passengers as px
-from tabwright.plans.preparation import Preparation, clean, fit_scaler
+from tabwright.plans.preparation import Preparation, clean
 from tabwright.session import concurrently
-from tabwright.sources.scratch import materialize
+
+_WITHIN_FENCES, _BEYOND_FENCES = 0, 1
+# The numeric features that each treatment changes. Removing rows moves the scaling of all of them.
+_CHANGED_BY = {
+    "none": (),
+    "log": ("fare",),
+    "winsorize": ("fare",),
+    "clip": ("fare",),
+    "remove": px.NUMERIC_FEATURES,
+    "robust": ("fare",),
+}
 
 
 def compare_outlier_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,77 +44,88 @@ def compare_outlier_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     rows only, and the scaling is learned again after each treatment.
     """
     cleaned = clean(px.read(spark, data_dir, px.SPLIT_SHEET))
-    preparation = Preparation.fit(cleaned)
-    rows, fares = concurrently(
-        spark,
-        lambda: materialize(preparation.encoder.transform(preparation.decks.transform(cleaned.rows))).frame,
-        lambda: column_quantiles(cleaned.rows.where(is_train()), ["fare"], {"low": 0.05, **QUARTILES, "high": 0.95})["fare"],
-    )
-    fences = Bounds("fare", fares["q1"], fares["q3"]).widened(1.5)
-    treated = {
-        "log": impute_constant(outliers.log_transform(rows, ["fare"]), {"fare": 0.0}),
-        "winsorize": Bounds("fare", fares["low"], fares["high"]).cap(rows, is_train()),
-        "clip": fences.cap(rows, is_train()),
-        "remove": fences.remove(rows, is_train()),
-    }
-    scalers = concurrently(spark, *[lambda df=df: fit_scaler(df.where(is_train())) for df in treated.values()])
-    robust = preparation.scaler.with_column("fare", fares["median"], fares["q3"] - fares["q1"])
-    variants = {
-        "none": preparation.scaler.transform(rows),
-        **{name: scaler.transform(df) for (name, df), scaler in zip(treated.items(), scalers)},
-        "robust": robust.transform(rows),
+    preparation, treated = concurrently(spark, lambda: Preparation.fit(cleaned), lambda: _with_treatments(cleaned.rows))
+    fits = {
+        treatment: Fit(
+            features=[f"{name}_{treatment}" if name in changed else name for name in preparation.features],
+            parts=[_WITHIN_FENCES] if treatment == "remove" else [_WITHIN_FENCES, _BEYOND_FENCES],
+        )
+        for treatment, changed in _CHANGED_BY.items()
     }
-    results = _evaluate_variants(variants, preparation.features)
+    rows = preparation.finish(treated)
+    train = TrainingRows.of(rows.where(is_train()), _all_features(fits), px.LABEL, "fare_side", parts=2)
+    results = _evaluate_variants(train, rows.where(~is_train()), fits)
     return results.selectExpr("variant as treatment", SPLIT, "n_train", "n_rows", "accuracy", "auc")
 
 
 def compare_deck_imputers(spark: SparkSession, data_dir: str, seed: int = px.SEED) -> DataFrame:
     """Accuracy and ROC area on validation when unknown decks are filled by ``neighbours`` or by ``clusters``."""
     cleaned = clean(px.read(spark, data_dir, px.SPLIT_SHEET))
-    train = cleaned.rows.where(is_train())
-
-    def by_neighbours() -> tuple[Preparation, DataFrame]:
-        preparation = Preparation.fit(cleaned)
-        return preparation, preparation.decks.transform(cleaned.rows)
-
-    (preparation, voted), clusters, (n_imputed, n_val) = concurrently(
+    preparation, (clustered, cluster_decks), (n_imputed, n_val) = concurrently(
         spark,
-        by_neighbours,
-        lambda: ClusterImputer.fit(train, "deck", px.DECK_PREDICTORS, default=px.UNKNOWN, seed=seed),
+        lambda: Preparation.fit(cleaned),
+        lambda: _with_cluster_decks(cleaned.rows, seed),
         lambda: cleaned.rows.agg(F.count_if(F.col("deck").isNull()), F.count_if(F.col(SPLIT) == VAL)).first(),
     )
-    clustered = clusters.transform(cleaned.rows)
-    # A cluster without known decks fills in a category of its own, so this variant learns its own indicators.
-    cluster_encoder = OneHotEncoder.fit(clustered.where(is_train()), px.CATEGORY_FEATURES)
-    variants = {"neighbours": preparation.encoder.transform(voted), "clusters": cluster_encoder.transform(clustered)}
-    features = list(dict.fromkeys([*preparation.features, *cluster_encoder.outputs]))
-    results = _evaluate_variants({name: preparation.scaler.transform(df) for name, df in variants.items()}, features)
-    methods = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(variants))).alias("variant"))
-    return methods.join(results.where(F.col(SPLIT) == VAL), "variant", "left").selectExpr(
+    others = [indicator.output for indicator in preparation.encoder.indicators if indicator.source != "deck"]
+    fits = {
+        "neighbours": Fit(features=preparation.features),
+        "clusters": Fit(features=[*px.NUMERIC_FEATURES, *others, *cluster_decks]),
+    }
+    rows = preparation.finish(clustered.where(is_train() | (F.col(SPLIT) == VAL)))
+    train = TrainingRows.of(rows.where(is_train()), _all_features(fits), px.LABEL)
+    results = _evaluate_variants(train, rows.where(~is_train()), fits)
+    methods = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(fits))).alias("variant"))
+    return methods.join(results, "variant", "left").selectExpr(
         "variant as method", f"{n_imputed}L as n_imputed", f"{n_val}L as n_val", "accuracy", "auc"
     )
 
 
-def _evaluate_variants(variants: Mapping[str, DataFrame], features: Sequence[str]) -> DataFrame:
-    """Fit the logistic model on each variant's train rows, all in the same passes, and evaluate its other rows.
+def _with_treatments(rows: DataFrame) -> DataFrame:
+    """Add the scaled ``<feature>_<treatment>`` of each changed feature, and the ``fare_side`` of the fences."""
+    fare = column_quantiles(rows.where(is_train()), ["fare"], {"low": 0.05, **QUARTILES, "high": 0.95})["fare"]
+    fences = Bounds("fare", fare["q1"], fare["q3"]).widened(1.5)
+    copies = {f"{name}_{treatment}": F.col(name) for treatment, changed in _CHANGED_BY.items() for name in changed}
+    side = F.when(fences.contains(), _WITHIN_FENCES).otherwise(_BEYOND_FENCES)
+    rows = rows.withColumns({**copies, "fare_side": side})
+    rows = impute_constant(outliers.log_transform(rows, ["fare_log"]), {"fare_log": 0.0})
+    rows = Bounds("fare_winsorize", fare["low"], fare["high"]).cap(rows, is_train())
+    rows = replace(fences, name="fare_clip").cap(rows, is_train())
 
-    A feature that a variant lacks is 0 there, which leaves its fit as it would be without the feature.
-    """
-    completed = [df.withColumns({name: F.lit(0.0) for name in features if name not in df.columns}) for df in variants.values()]
-    stacked = reduce(DataFrame.unionByName, [
-        df.select(vector(features).alias("x"), F.col(px.LABEL).alias("y"), F.lit(part).alias("part"), SPLIT)
-        for part, df in enumerate(completed)
-    ])
-    rows = TrainingRows.of_vectors(stacked.where(is_train()).drop(SPLIT), features, len(variants)).spread_for(1)
-    models = fit_logistic_models(rows, [Fit(LogisticSettings(), [part]) for part in range(len(variants))])
-    scored = reduce(DataFrame.unionByName, [
-        df.where(~is_train()).select(
-            F.lit(name).alias("variant"),
-            F.lit(int(counts.sum())).cast("bigint").alias("n_train"),
-            SPLIT,
-            px.LABEL,
+    train = rows.where(is_train())
+    standard, minmax = ([f"{name}_remove" for name in names] for names in (px.STANDARDISED, px.RANGE_SCALED))
+    on_all_rows, on_kept_rows = concurrently(
+        rows.sparkSession,
+        lambda: Scaler.fit(train, standard=["fare_log", "fare_winsorize", "fare_clip"]),
+        lambda: Scaler.fit(fences.remove(train), standard, minmax),
+    )
+    on_all_rows = on_all_rows.with_column("fare_robust", fare["median"], fare["q3"] - fare["q1"])
+    return on_kept_rows.transform(on_all_rows.transform(rows))
+
+
+def _with_cluster_decks(rows: DataFrame, seed: int) -> tuple[DataFrame, Sequence[str]]:
+    """Add the indicators of the decks as clusters fill them, and name these. A cluster may fill in a new category."""
+    rows = rows.withColumn("cluster_deck", F.col("deck"))
+    train = rows.where(is_train())
+    imputer = ClusterImputer.fit(train, "cluster_deck", px.DECK_PREDICTORS, default=px.UNKNOWN, seed=seed)
+    encoder = OneHotEncoder.fit(imputer.transform(train), ["cluster_deck"])
+    return encoder.transform(imputer.transform(rows)), encoder.outputs
+
+
+def _all_features(fits: Mapping[str, Fit]) -> list[str]:
+    return list(dict.fromkeys(name for fit in fits.values() for name in fit.features))
+
+
+def _evaluate_variants(train: TrainingRows, held_out: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:
+    """Fit each variant's logistic model, and evaluate it per held-out split."""
+    models = fit_logistic_models(train.spread_for(len(fits)), list(fits.values()))
+    scores = [
+        F.struct(
+            F.lit(variant).alias("variant"),
+            F.lit(int(train.counts[list(fit.parts)].sum())).cast("bigint").alias("n_train"),
             model.probability().alias(PROBABILITY),
         )
-        for name, df, model, counts in zip(variants, completed, models, rows.counts)
-    ])
+        for (variant, fit), model in zip(fits.items(), models)
+    ]
+    scored = held_out.select(SPLIT, px.LABEL, F.inline(F.array(*scores)))
     return metrics.evaluate(scored, px.LABEL, PROBABILITY, ["variant", "n_train", SPLIT])

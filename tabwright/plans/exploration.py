@@ -19,7 +19,7 @@ _TEXT_COLUMNS = ("name", "sex", "ticket", "cabin", "embarked", "boat", "home_des
 
 
 def explorer(sheet: DataFrame) -> Explorer:
-    return Explorer(sheet.drop(px.ROW_ID), px.LABEL, px.CLASS_NAMES, "fare")
+    return Explorer(sheet.drop(px.ROW_ID), px.LABEL, px.ROLES.classes, "fare")
 
 
 def explore_passengers(spark: SparkSession, data_dir: str) -> DataFrame:

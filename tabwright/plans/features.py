@@ -46,17 +46,22 @@ def collapse_rare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_by_frequency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill destinations from tickets, then group the rare ones by frequency instead of a list. Writes ``kept_values``."""
+    """Fill destinations from tickets, then group the rare ones by frequency instead of a list.
+
+    Writes ``kept_values``.
+    """
     run = Run(spark, "collapse_by_frequency", output_dir, data_dir=data_dir)
     rows = px.read(spark, data_dir, px.SHEET).select(px.ROW_ID, "ticket", "home_dest")
     filled = impute.impute_from_key(rows, "home_dest", "ticket", px.ROW_ID, px.UNKNOWN).drop("ticket")
-    collapsed, kept = derive.collapse_by_frequency(filled, "home_dest", _RARE_DESTINATION_ROWS, px.OTHER_DESTINATION, px.ROW_ID)
+    collapsed, kept = derive.collapse_by_frequency(
+        filled, "home_dest", _RARE_DESTINATION_ROWS, px.OTHER_DESTINATION, px.ROW_ID
+    )
     run.write_table("kept_values", kept)
     return collapsed
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the leaking columns, fill destinations from tickets, and replace name and ticket by title and ticket count."""
+    """Drop the leaking columns, fill destinations from tickets, replace name and ticket by title and ticket count."""
     sheet = px.read(spark, data_dir, px.SHEET, ["name", "ticket", "home_dest"])
     return derive_features(sheet, ticket_table(sheet))
 

@@ -11,6 +11,7 @@ from tabwright.operators.columns import cohort
 from tabwright.operators.derive import collapse_rare, extract_pattern, extract_prefix, key_frequency
 from tabwright.sources.sheets import SheetColumn, SheetLayout
 from tabwright.sources.tables import read_table
+from tabwright.workflow.matrix import FeatureMatrix, Roles
 
 # The tables of a data folder.
 SHEET = "passengers"
@@ -24,7 +25,7 @@ MODEL_RUNS = "model_runs"
 ROW_ID = "row_id"
 BOARDING_ID = "boarding_id"
 LABEL = "survived"
-CLASS_NAMES = {"died": 0, "survived": 1}
+ROLES = Roles(ROW_ID, LABEL, class_names=("died", "survived"))
 SEED = 42
 
 MANIFEST_LAYOUT = SheetLayout(
@@ -70,10 +71,7 @@ OTHER_DESTINATION = "Other"
 UNKNOWN = "Unknown"
 USUAL_PORT = "S"
 
-# Feature selection and tuning: the thresholds, the hand-picked indicators of the tuned model, its grid and its goal.
-MIN_VARIANCE = 0.01
-TOP_FEATURES = 15
-STRONG_CORRELATION = 0.8
+# Selection and tuning: the worst rank kept, the hand-picked indicators of the tuned model, its grid and its goal.
 BORUTA_MAX_RANK = 4
 CHOSEN_CATEGORIES = (("sex", "male"), ("title", "Mr"), ("deck", "B"), ("deck", "G"), ("home_dest", "Montreal, PQ"))
 CHOSEN_INDICATORS = ("sex_male", "title_mr", "deck_b", "deck_g", "dest_montreal")
@@ -87,6 +85,10 @@ def read(spark: SparkSession, data_dir: str, table: str, required: Sequence[str]
     return df
 
 
+def read_features(spark: SparkSession, data_dir: str) -> FeatureMatrix:
+    return FeatureMatrix(read(spark, data_dir, FEATURE_ROWS, ROLES.key_columns), ROLES)
+
+
 def fare_cohort() -> Column:
     """Older men travelling alone in third class from the usual port, whose fares stand in for a missing one."""
     return cohort({"pclass": 3, "sex": "male", "sibsp": 0, "parch": 0, "embarked": USUAL_PORT}, above={"age": 60})

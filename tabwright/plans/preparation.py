@@ -26,7 +26,7 @@ from tabwright.operators.splitting import SPLIT, TRAIN, is_train
 from tabwright.plans import passengers as px
 from tabwright.session import concurrently
 from tabwright.sources import files
-from tabwright.sources.scratch import materialize
+from tabwright.sources.scratch import materialize, scratch_table
 
 FILLED_COLUMNS = ("pclass", "age", "fare", "embarked", "deck")
 _FILLED_PER_SPLIT = ("pclass", "age", "fare")
@@ -82,7 +82,7 @@ def fit_deck_imputer(filled: DataFrame, tolerance: Tolerance = EXACT) -> Neighbo
 
 def impute_splits(rows: DataFrame) -> DataFrame:
     """Fill the :data:`FILLED_COLUMNS` of rows that have their split."""
-    filled = materialize(GapFiller.fit(rows).transform(rows)).frame
+    filled = scratch_table(GapFiller.fit(rows).transform(rows))
     return fit_deck_imputer(filled).transform(filled)
 
 
@@ -100,15 +100,14 @@ def clean(rows: DataFrame, sheet: DataFrame | None = None) -> Cleaned:
     """Derive and fill the features of rows that have their split. Tickets are counted on ``sheet``, if given."""
     require_columns(rows, [px.ROW_ID, SPLIT, px.LABEL, *px.DETAILS], "preparing features")
     rows = rows.select(px.ROW_ID, SPLIT, px.LABEL, *px.DETAILS)
+    if rows.where(is_train()).isEmpty():
+        raise InputError(f"preparing features needs rows whose {SPLIT} is {TRAIN!r}, and there are none")
     tickets, gaps = concurrently(
         rows.sparkSession, lambda: ticket_table(rows if sheet is None else sheet), lambda: GapFiller.fit(rows)
     )
     medians = gaps.by_split.of_group(is_train(), default=0.0)
     filled = medians.transform(gaps.transform(px.with_common_destinations(derive_features(rows, tickets))))
-    kept = materialize(filled, train_rows=F.count_if(is_train()))
-    if not kept.observed["train_rows"]:
-        raise InputError(f"preparing features needs rows whose {SPLIT} is {TRAIN!r}, and there are none")
-    return Cleaned(kept.frame, tickets, gaps.by_age_group, medians)
+    return Cleaned(scratch_table(filled), tickets, gaps.by_age_group, medians)
 
 
 def fit_scaler(train: DataFrame) -> Scaler:
@@ -154,11 +153,12 @@ class Preparation:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write into a new folder. What grows with the data is kept as tables, and the rest as JSON."""
-        tables = {"tickets": self.tickets.frame, "ages": self.ages.medians.frame, "donors": self.decks.donors.stored_points}
+        ages, donors = self.ages.medians, self.decks.donors
+        tables = {"tickets": self.tickets.frame, "ages": ages.frame, "donors": donors.stored_points}
         concurrently(spark, *[lambda name=name: tables[name].write.parquet(f"{folder}/{name}") for name in tables])
         files.write_json(spark, f"{folder}/preparation.json", {
-            "sizes": {"tickets": self.tickets.size, "ages": self.ages.medians.size, "donors": self.decks.donors.size},
-            "neighbours": self.decks.donors.k,
+            "sizes": {"tickets": self.tickets.size, "ages": ages.size, "donors": donors.size},
+            "neighbours": donors.k,
             "medians": self.medians.medians,
             "deck_scaler": asdict(self.decks.scaler),
             "encoder": asdict(self.encoder),
@@ -169,7 +169,7 @@ class Preparation:
     def load(cls, spark: SparkSession, folder: str) -> Preparation:
         stored = files.read_json(spark, f"{folder}/preparation.json")
         sizes = stored["sizes"]
-        tickets, ages, donors = concurrently(spark, *[lambda name=name: spark.read.parquet(f"{folder}/{name}") for name in sizes])
+        tickets, ages, donors = (spark.read.parquet(f"{folder}/{name}") for name in ("tickets", "ages", "donors"))
         index = NeighbourIndex.of_reduced(donors, sizes["donors"], stored["neighbours"])
         return cls(
             tickets=LookupTable(tickets, ("ticket",), sizes["tickets"]),
@@ -180,6 +180,11 @@ class Preparation:
             scaler=Scaler(**stored["scaler"]),
         )
 
+    @staticmethod
+    def load_encoder(spark: SparkSession, folder: str) -> OneHotEncoder:
+        """Only the categories of a saved preparation, without reading its tables."""
+        return OneHotEncoder.from_dict(files.read_json(spark, f"{folder}/preparation.json")["encoder"])
+
 
 def prepare(rows: DataFrame, sheet: DataFrame | None = None) -> tuple[Preparation, DataFrame]:
     """Fit the preparation on rows that have their split, and return it with their features."""

@@ -8,23 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators import boruta, information, rebalance, selection
-from tabwright.operators.columns import select_columns
 from tabwright.operators.correlation import Correlations
 from tabwright.operators.lasso import cross_validated_lasso
-from tabwright.operators.splitting import assign_folds
+from tabwright.operators.splitting import PLAIN_FOLD, assign_folds
 from tabwright.plans import passengers as px
-from tabwright.plans.matrix import (
-    KEY_COLUMNS,
-    FeatureMatrix,
-    Shortlist,
-    report_rebalancing,
-    score_three_ways,
-    with_folds,
-)
 from tabwright.sources.runs import Run
 from tabwright.sources.tables import report_frame
 
-PAIRS_SCHEMA = "feature_a string, feature_b string, r double"
 # An approximate neighbour may be this share further away than the true one.
 _NEIGHBOUR_SLACK = 0.2
 
@@ -35,16 +25,14 @@ def adasyn(spark: SparkSession, data_dir: str, output_dir: str | None = None, se
     Reports the class counts before and after.
     """
     run = Run(spark, "adasyn", output_dir, data_dir=data_dir, seed=seed)
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
-    result = rebalance.adasyn(matrix.train, matrix.features, px.LABEL, px.ROW_ID, seed=seed)
-    report_rebalancing(run, result.before, result.after)
-    return result.rows
+    return px.read_features(spark, data_dir).filled().oversample(run, seed).rows
 
 
 def approx_adasyn(spark: SparkSession, data_dir: str, seed: int = px.SEED) -> DataFrame:
     """Only the synthetic rows, from neighbours that may be a fifth further away than the true ones."""
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
-    return rebalance.adasyn(matrix.train, matrix.features, px.LABEL, px.ROW_ID, seed=seed, slack=_NEIGHBOUR_SLACK).synthetic
+    matrix = px.read_features(spark, data_dir).filled()
+    result = rebalance.adasyn(matrix.train, matrix.features, px.LABEL, px.ROW_ID, seed=seed, slack=_NEIGHBOUR_SLACK)
+    return result.synthetic
 
 
 def variance_select(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,27 +41,26 @@ def variance_select(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``features``: all splits with only the kept features.
     """
     run = Run(spark, "variance_select", output_dir, data_dir=data_dir)
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
+    matrix = px.read_features(spark, data_dir).filled()
     variances = selection.variances(matrix.train, matrix.features)
-    kept = selection.above_threshold(variances, px.MIN_VARIANCE)
+    kept = selection.above_threshold(variances)
     indicators = [name for name in matrix.features if name not in px.NUMERIC_FEATURES]
-    spared = selection.above_threshold(variances, px.MIN_VARIANCE, exempt=indicators)
-    run.write_table("features", matrix.only(kept))
+    spared = selection.above_threshold(variances, exempt=indicators)
+    run.write_table("features", matrix.only(kept).rows)
     rows = [(name, variance, name in kept, name in spared) for name, variance in variances.items()]
     return report_frame(spark, rows, "feature string, variance double, kept boolean, kept_sparing_indicators boolean")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two features, over the train rows that have both. Nothing is filled."""
-    matrix = FeatureMatrix.read(spark, data_dir)
+    matrix = px.read_features(spark, data_dir)
     return Correlations.fit(matrix.train, matrix.features).matrix(spark)
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of features so strongly correlated that one may be redundant. Nothing is filled."""
-    matrix = FeatureMatrix.read(spark, data_dir)
-    pairs = Correlations.fit(matrix.train, matrix.features).strong_pairs(px.STRONG_CORRELATION)
-    return report_frame(spark, pairs, PAIRS_SCHEMA)
+    matrix = px.read_features(spark, data_dir)
+    return Correlations.fit(matrix.train, matrix.features).strong_pairs_table(spark)
 
 
 def prune_correlated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,10 +69,10 @@ def prune_correlated(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``features``: all splits with only the kept features.
     """
     run = Run(spark, "prune_correlated", output_dir, data_dir=data_dir)
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
+    matrix = px.read_features(spark, data_dir).filled()
     correlations = Correlations.fit(matrix.train, [*matrix.features, px.LABEL])
-    dropped = correlations.redundant(px.NUMERIC_FEATURES, px.LABEL, px.STRONG_CORRELATION)
-    run.write_table("features", matrix.only([name for name in matrix.features if name not in dropped]))
+    dropped = correlations.redundant(px.NUMERIC_FEATURES, px.LABEL)
+    run.write_table("features", matrix.only([name for name in matrix.features if name not in dropped]).rows)
     rows = [(name, correlations.r(name, px.LABEL), name not in dropped) for name in matrix.features]
     return report_frame(spark, rows, "feature string, label_r double, kept boolean")
 
@@ -98,30 +85,29 @@ def mutual_information(
     Writes ``features``: all splits with only the selected features, best first.
     """
     run = Run(spark, "mutual_information", output_dir, data_dir=data_dir, seed=seed)
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
+    matrix = px.read_features(spark, data_dir).filled()
     scores = information.mutual_information(matrix.train, matrix.features, px.LABEL, [px.ROW_ID], seed=seed)
-    selected = selection.top_features(scores, px.TOP_FEATURES)
-    run.write_table("features", matrix.only(selected))
+    selected = selection.top_features(scores)
+    run.write_table("features", matrix.only(selected).rows)
     rows = [(name, scores[name], rank, name in selected) for name, rank in selection.rank_features(scores).items()]
     return report_frame(spark, rows, "feature string, score double, rank int, selected boolean")
 
 
 def top_features(spark: SparkSession, data_dir: str, seed: int = px.SEED) -> DataFrame:
     """All splits with only the 15 features that tell most about survival, best first."""
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
+    matrix = px.read_features(spark, data_dir).filled()
     scores = information.mutual_information(matrix.train, matrix.features, px.LABEL, [px.ROW_ID], seed=seed)
-    return matrix.only(selection.top_features(scores, px.TOP_FEATURES))
+    return matrix.only(selection.top_features(scores)).rows
 
 
 def select_chosen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All splits with only the eleven hand-picked features of the tuned model. Nothing is filled."""
-    rows = FeatureMatrix.read(spark, data_dir).rows
-    return select_columns(rows, [*px.NUMERIC_FEATURES, *px.CHOSEN_INDICATORS], keep=KEY_COLUMNS)
+    return px.read_features(spark, data_dir).only([*px.NUMERIC_FEATURES, *px.CHOSEN_INDICATORS]).rows
 
 
 def boruta_rank(spark: SparkSession, data_dir: str, seed: int = px.SEED) -> DataFrame:
     """Rank the features by how often they beat shuffled copies of themselves in random forests."""
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
+    matrix = px.read_features(spark, data_dir).filled()
     verdicts = boruta.boruta_rank(matrix.train, matrix.features, px.LABEL, [px.ROW_ID], seed=seed)
     rows = [(name, *verdict, verdict.rank <= px.BORUTA_MAX_RANK) for name, verdict in verdicts.items()]
     return report_frame(spark, rows, "feature string, status string, hits int, rounds int, rank int, selected boolean")
@@ -129,10 +115,12 @@ def boruta_rank(spark: SparkSession, data_dir: str, seed: int = px.SEED) -> Data
 
 def lasso_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the features by a lasso regression on the label, with the penalty chosen by cross-validation."""
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
-    fit = cross_validated_lasso(assign_folds(matrix.train, px.LABEL, [px.ROW_ID]), matrix.features, px.LABEL, "plain_fold")
+    matrix = px.read_features(spark, data_dir).filled()
+    folded = assign_folds(matrix.train, px.LABEL, [px.ROW_ID])
+    fit = cross_validated_lasso(folded, matrix.features, px.LABEL, PLAIN_FOLD)
     rows = [(name, value, abs(value), fit.alpha, fit.intercept) for name, value in fit.coefficients.items()]
-    return report_frame(spark, rows, "feature string, coefficient double, importance double, alpha double, intercept double")
+    schema = "feature string, coefficient double, importance double, alpha double, intercept double"
+    return report_frame(spark, rows, schema)
 
 
 def importance_table(
@@ -140,8 +128,7 @@ def importance_table(
 ) -> DataFrame:
     """Three scores of every feature side by side, all on the same rebalanced rows, for the final choice."""
     run = Run(spark, "importance_table", output_dir, data_dir=data_dir, seed=seed)
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
-    return score_three_ways(with_folds(matrix.rebalanced(run, seed)), matrix.features, seed)
+    return px.read_features(spark, data_dir).filled().balanced(run, seed).importance_table()
 
 
 def select_features(
@@ -153,13 +140,13 @@ def select_features(
     held-out rows with only the selected features, best first.
     """
     run = Run(spark, "select_features", output_dir, data_dir=data_dir, seed=seed)
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
-    rebalanced = matrix.rebalanced(run, seed)
-    shortlist = Shortlist.of(rebalanced, matrix.features, seed)
-    run.write_table("features", matrix.with_train(rebalanced, shortlist.selected))
+    train = px.read_features(spark, data_dir).filled().balanced(run, seed)
+    shortlist = train.shortlist()
+    run.write_table("features", train.with_held_out(shortlist.selected))
     ranks = selection.rank_features(shortlist.scores)
     rows = [
         (name, variance, name in ranks, shortlist.scores.get(name), ranks.get(name), name in shortlist.selected)
         for name, variance in shortlist.variances.items()
     ]
-    return report_frame(spark, rows, "feature string, variance double, passed boolean, score double, rank int, selected boolean")
+    schema = "feature string, variance double, passed boolean, score double, rank int, selected boolean"
+    return report_frame(spark, rows, schema)

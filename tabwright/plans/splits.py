@@ -8,22 +8,12 @@ from tabwright.operators import normality, profile, splitting
 from tabwright.operators.splitting import SPLIT, is_train
 from tabwright.plans import passengers as px
 from tabwright.sources.runs import Run
+from tabwright.workflow.stages import keep_split
 
 # The keys of each grouping, and the measure that is summarised by them.
 _GROUPINGS = ((("pclass",), "age"), (("sex",), "age"), (("embarked",), "age"), (("embarked", "pclass"), "fare"))
 
 
-def keep_split(run: Run, sheet: DataFrame, seed: int) -> DataFrame:
-    """The labelled rows with their split, as the run's table ``splits``. A restart reads it instead of drawing again."""
-
-    def draw() -> DataFrame:
-        split = splitting.stratified_split(sheet, px.LABEL, px.ROW_ID, seed=seed)
-        run.report("split_sizes", {**split.sizes, "left_out": split.left_out})
-        return split.rows
-
-    return run.keep_table("splits", draw, partition_by=[SPLIT])
-
-
 def stratified_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = px.SEED
 ) -> DataFrame:
@@ -33,7 +23,7 @@ def stratified_split(
     """
     run = Run(spark, "stratified_split", output_dir, data_dir=data_dir, seed=seed)
     sheet = px.read(spark, data_dir, px.SHEET, [px.ROW_ID, px.LABEL])
-    return keep_split(run, sheet, seed).select(px.ROW_ID, px.LABEL, SPLIT)
+    return keep_split(run, sheet, px.ROLES, seed).select(px.ROW_ID, px.LABEL, SPLIT)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +43,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and class shares of each split and of the whole table."""
-    return profile.class_balance(px.read(spark, data_dir, px.SPLIT_SHEET), px.LABEL, px.CLASS_NAMES, SPLIT)
+    return profile.class_balance(px.read(spark, data_dir, px.SPLIT_SHEET), px.LABEL, px.ROLES.classes, SPLIT)
 
 
 def compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +54,11 @@ def compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and count of age by class, sex and port, and of fare by port and class, in each split."""
-    groupings = [
-        f"""struct('{"|".join(keys)}' as grouped_by, {" || '|' || ".join(f"string({key})" for key in keys)} as group_value,"""
-        f" '{measure}' as measure, double({measure}) as amount)"
-        for keys, measure in _GROUPINGS
-    ]
+    groupings = []
+    for keys, measure in _GROUPINGS:
+        value = " || '|' || ".join(f"string({key})" for key in keys)
+        group = f"'{'|'.join(keys)}' as grouped_by, {value} as group_value"
+        groupings.append(f"struct({group}, '{measure}' as measure, double({measure}) as amount)")
     stacked = px.read(spark, data_dir, px.SPLIT_SHEET).selectExpr(SPLIT, f"inline(array({', '.join(groupings)}))")
     return profile.group_stats(stacked, [SPLIT, "grouped_by", "group_value", "measure"], "amount")
 

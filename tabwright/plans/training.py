@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.operators import classifiers, metrics, tuning
 from tabwright.operators.classifiers import PROBABILITY, Classifier, classifier_settings, save_classifier
 from tabwright.operators.metrics import PREDICTION
-from tabwright.operators.splitting import SPLIT, assign_folds
+from tabwright.operators.splitting import SPLIT, STRATIFIED_FOLD, assign_folds
 from tabwright.plans import passengers as px
-from tabwright.plans.matrix import KEY_COLUMNS, FeatureMatrix
 from tabwright.sources.runs import Run
 from tabwright.sources.tables import report_frame
+from tabwright.workflow.matrix import FeatureMatrix
+from tabwright.workflow.stages import MODEL
 
 
 def train_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None, **overrides) -> DataFrame:
@@ -51,10 +52,10 @@ def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     run = Run(spark, "grid_search", output_dir, data_dir=data_dir)
     features = [*px.NUMERIC_FEATURES, *px.CHOSEN_INDICATORS]
-    matrix = FeatureMatrix(FeatureMatrix.read(spark, data_dir).only(features)).filled()
+    matrix = px.read_features(spark, data_dir).only(features).filled()
     folded = assign_folds(matrix.train, px.LABEL, [px.ROW_ID])
-    result = tuning.grid_search(folded, features, px.LABEL, "stratified_fold", tuning.settings_grid(px.C_GRID))
-    run.save("model", lambda path: save_classifier(spark, result.best, path))
+    result = tuning.grid_search(folded, features, px.LABEL, STRATIFIED_FOLD, tuning.settings_grid(px.C_GRID))
+    run.save(MODEL, lambda path: save_classifier(spark, result.best, path))
     return result.table(spark)
 
 
@@ -64,13 +65,13 @@ def _fit(
     """The filled features and the model that is saved for them, with its feature order and settings."""
     settings = classifier_settings(model_type, **overrides)
     run = Run(spark, job, output_dir, data_dir=data_dir, model_type=model_type, **overrides)
-    matrix = FeatureMatrix.read(spark, data_dir).filled()
-    if run.has("model"):
-        return matrix, classifiers.load_classifier(spark, run.path("model"))
+    matrix = px.read_features(spark, data_dir).filled()
+    if run.has(MODEL):
+        return matrix, classifiers.load_classifier(spark, run.path(MODEL))
     model = classifiers.train_classifier(matrix.train, matrix.features, px.LABEL, settings)
-    run.save("model", lambda path: save_classifier(spark, model, path))
+    run.save(MODEL, lambda path: save_classifier(spark, model, path))
     return matrix, model
 
 
 def _held_out_predictions(matrix: FeatureMatrix, model: Classifier) -> DataFrame:
-    return classifiers.predict(model, matrix.held_out).select(*KEY_COLUMNS, PROBABILITY, PREDICTION)
+    return classifiers.predict(model, matrix.held_out).select(*px.ROLES.key_columns, PROBABILITY, PREDICTION)

@@ -1,9 +1,10 @@
-"""Session settings, and the two size limits that choose between execution strategies."""
+"""Session settings, among them the two size limits that choose between execution strategies."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tabwright.rowsPerTask"
 BROADCAST_BYTES = "spark.tabwright.broadcastBytes"
+TRIGGER_INTERVAL = "spark.tabwright.triggerInterval"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +39,24 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def trigger_interval(spark: SparkSession) -> str | None:
+    """How often a stream looks for new files, such as ``30 seconds``. Without it, a stream ends once it catches up."""
+    return spark.conf.get(TRIGGER_INTERVAL, None)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those ``settings`` that the session has not made itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

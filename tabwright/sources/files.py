@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Small file operations on any file system that Spark can reach. Nothing that exists already is changed."""
 
 from __future__ import annotations
 
@@ -41,6 +41,15 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise FileExistsError(f"{path} was written by another job; this job's copy is in {draft}")
 
 
+def write_temporary(spark: SparkSession, parent: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder inside ``parent``, which lasts until the application ends. Returns its path."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    write(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     def write(draft: str) -> None:
         file_system, location = _locate(spark, draft)

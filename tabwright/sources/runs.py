@@ -32,13 +32,17 @@ class Run:
         self.spark = spark
         self.job = job
         self.folder = (folder or new_folder(spark, job)).rstrip("/")
-        identity = json.loads(json.dumps({"job": job, **settings}))
-        if not self.has("run.json"):
-            files.write_json(spark, self.path("run.json"), identity)
-        elif (earlier := self.read_document("run")) != identity:
-            raise SettingsError(f"{self.folder} holds the run {earlier}; use another folder for {identity}")
+        self.insist_on("run", {"job": job, **settings})
         logger.info("%s: outputs are in %s", job, self.folder)
 
+    def insist_on(self, name: str, settings: Any) -> None:
+        """Keep ``settings`` as ``<name>.json``, and refuse a folder that was started with others."""
+        wanted = json.loads(json.dumps(settings))
+        if not self.has(f"{name}.json"):
+            files.write_json(self.spark, self.path(f"{name}.json"), wanted)
+        elif (earlier := self.read_document(name)) != wanted:
+            raise SettingsError(f"{self.folder} holds the {name} {earlier}; use another folder for {wanted}")
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

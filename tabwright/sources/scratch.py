@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import SettingsError
+from tabwright.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -39,8 +40,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into Parquet. That is several times smaller than a checkpoint and can be read by column."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(files.write_temporary(spark, scratch_root(spark), df.write.parquet))
+
+
 def materialize(df: DataFrame, **counts: Column) -> Materialized:
-    """Compute ``df`` once and cut its lineage. The row count and the integer aggregates ``counts`` cost no extra pass."""
+    """Compute ``df`` once, into a checkpoint. The row count and the integer aggregates ``counts`` cost no pass."""
     scratch_root(df.sparkSession)
     name = f"sizes-{uuid.uuid4().hex}"
     watched = df.observe(name, F.expr("count(1) as _rows"), *[count.alias(key) for key, count in counts.items()])

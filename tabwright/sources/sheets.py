@@ -52,7 +52,7 @@ def read_headers(lines: DataFrame, layout: SheetLayout) -> DataFrame:
     missing = f"if(names is null, null, nullif(concat_ws(',', {', '.join(lacking) or 'null'}), ''))"
     return _header_names(lines).selectExpr(
         "file_id",
-        f"case when names is null then '{NO_HEADER}' when {missing} is null then '{OK}' else '{MISSING_COLUMNS}' end as status",
+        f"if(names is null, '{NO_HEADER}', if({missing} is null, '{OK}', '{MISSING_COLUMNS}')) as status",
         f"{missing} as missing",
         "array_size(names) as n_columns",
         f"array({', '.join(positions)}) as positions",
@@ -79,7 +79,10 @@ def check_lines(lines: DataFrame, headers: LookupTable, layout: SheetLayout) ->
         "line",
         "status",
         "fits_header",
-        *[f"nullif({unquoted_sql(f'field_{index}')}, '') as {quoted(item.name)}" for index, item in enumerate(layout.columns)],
+        *[
+            f"nullif({unquoted_sql(f'field_{index}')}, '') as {quoted(item.name)}"
+            for index, item in enumerate(layout.columns)
+        ],
     )
     bad_numbers = [
         f"when not {quoted(item.name)} rlike {text_sql(_VALID[item.type])} then {text_sql('bad_number:' + item.name)}"
@@ -114,7 +117,8 @@ def quarantine(checked: DataFrame, header_lines: DataFrame, headers: DataFrame)
     """The checked lines that cannot be loaded and the header lines of refused files, each with its ``reason``."""
     refused = headers.where(f"status != '{OK}'").selectExpr("file_id", "concat_ws(':', status, missing) as reason")
     columns = [*LINE_KEYS, "line", "reason"]
-    return checked.where("reason is not null").select(columns).unionByName(header_lines.join(refused, "file_id").select(columns))
+    refused_headers = header_lines.join(refused, "file_id").select(columns)
+    return checked.where("reason is not null").select(columns).unionByName(refused_headers)
 
 
 def validate_sheets(lines: DataFrame, layout: SheetLayout) -> DataFrame:
@@ -161,7 +165,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "file_id",
         "slot + 1 as position",
         "column_name",
-        "case when has_text then 'string' when not has_point and n_missing = 0 then 'bigint' else 'double' end as inferred_type",
+        "if(has_text, 'string', if(not has_point and n_missing = 0, 'bigint', 'double')) as inferred_type",
         "coalesce(n_values, 0) as n_values",
         "coalesce(n_missing, 0) as n_missing",
     )

@@ -1,8 +1,10 @@
 """Jobs on feeds that arrive as files, with Structured Streaming.
 
 A job processes whatever has arrived, returns its table as it then stands, and carries on from there when it is run
-again with the same ``output_dir``. Results do not depend on the order of arrival or on batch borders. Since a row
-may be late or repeated without limit there are no watermarks: the ids seen so far stay in the state store.
+again with the same ``output_dir``. With ``spark.tabwright.triggerInterval`` set, it keeps running instead.
+
+Results do not depend on the order of arrival or on batch borders. Since a row may be late or repeated without limit
+there are no watermarks: the ids seen so far stay in the state store, which is RocksDB unless the session names one.
 
 ``sql`` states the jobs' final results in DuckDB's SQL, which the tests compare them with.
 """

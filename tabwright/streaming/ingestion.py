@@ -15,7 +15,7 @@ from tabwright.sources.runs import Run
 from tabwright.sources.scratch import materialize
 from tabwright.sources.sheets import SheetLayout
 from tabwright.sources.tables import stream_table
-from tabwright.streaming.sinks import AppendTable, process_available
+from tabwright.streaming.sinks import AppendTable, run_stream
 
 _LINE_FIELDS = "file_id bigint, line_no int, line string"
 
@@ -43,23 +43,26 @@ class SheetLoader:
             "quarantine": f"{_LINE_FIELDS}, reason string",
             "waiting": f"{_LINE_FIELDS}, reason string",
         }
-        tables = {name: AppendTable(run.spark, run.path(name), StructType.fromDDL(ddl)) for name, ddl in schemas.items()}
+        tables = {name: AppendTable.at(run, name, StructType.fromDDL(ddl)) for name, ddl in schemas.items()}
         return cls(layout, **tables)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         """Suits ``foreachBatch``. Only earlier batches are read, so a replay gives the same outcome."""
         arrivals = materialize(batch).frame
         new_headers = arrivals.where("line_no = 1")
-        old_headers = self.headers.read([number for number in self.headers.batches() if number < batch_id])
-        headers = LookupTable.build(sheets.read_headers(old_headers.unionByName(new_headers), self.layout), ["file_id"])
-        waited = self.waiting.read([number for number in self.waiting.batches() if number < batch_id][-1:])
+        waited = self.waiting.read(self.waiting.batches(before=batch_id)[-1:])
         lines = waited.drop("reason").unionByName(arrivals.where("line_no > 1"))
+        # A waiting line had no header so far, so only the files of this batch can have an earlier one.
+        earlier_headers = self.headers.read(self.headers.batches(before=batch_id))
+        known = earlier_headers.join(arrivals.select("file_id").distinct(), "file_id", "semi")
+        headers = LookupTable.build(sheets.read_headers(known.unionByName(new_headers), self.layout), ["file_id"])
         checked = materialize(sheets.check_lines(lines, headers, self.layout)).frame
+        refused = sheets.quarantine(checked.where("has_header"), new_headers, headers.frame)
         concurrently(
             batch.sparkSession,
             lambda: self.headers.append(batch_id, lambda: new_headers),
             lambda: self.rows.append(batch_id, lambda: sheets.good_rows(checked, self.layout)),
-            lambda: self.quarantine.append(batch_id, lambda: sheets.quarantine(checked.where("has_header"), new_headers, headers.frame)),
+            lambda: self.quarantine.append(batch_id, lambda: refused),
             lambda: self.waiting.append(batch_id, lambda: checked.where("not has_header")),
         )
 
@@ -79,5 +82,5 @@ def stream_load_manifests(
     run = Run(spark, "stream_load_manifests", output_dir, data_dir=data_dir)
     loader = SheetLoader.at(run, px.MANIFEST_LAYOUT)
     lines = stream_table(spark, data_dir, px.MANIFEST_LINES, files_per_batch).select(*sheets.LINE_KEYS, "line")
-    process_available(run, lines.dropDuplicates(sheets.LINE_KEYS).writeStream.foreachBatch(loader.load))
+    run_stream(run, lines.dropDuplicates(sheets.LINE_KEYS).writeStream.foreachBatch(loader.load))
     return loader.rows.read()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import double_sql, text_sql
@@ -17,7 +18,7 @@ from tabwright.plans.evaluation import PER_RUN, SCORE
 from tabwright.plans.preparation import summarise_tickets
 from tabwright.sources.runs import Run
 from tabwright.sources.tables import stream_table
-from tabwright.streaming.sinks import keep_up_to_date, process_available
+from tabwright.streaming.sinks import keep_up_to_date, run_stream
 
 # There is a row per ticket, far more than a batch changes, so the whole table is rewritten only now and then.
 _BATCHES_PER_TICKET_SNAPSHOT = 20
@@ -28,7 +29,9 @@ def stream_null_report(
 ) -> DataFrame:
     """Track the missing values of the passenger feed per day and column, in the table ``report``."""
     run = Run(spark, "stream_null_report", output_dir, data_dir=data_dir)
-    counts = profile.null_counts(_daily_boardings(spark, data_dir, files_per_batch), px.DETAILS, ["day"])
+    # Only the presence of a value matters, so no text has to be shuffled to find the repeated rows.
+    presence = [F.when(F.col(name).isNotNull(), True).alias(name) for name in px.DETAILS]
+    counts = profile.null_counts(_daily_boardings(spark, data_dir, files_per_batch, presence), px.DETAILS, ["day"])
     report = counts.withColumn("null_pct", F.expr("null_count / n_rows * 100"))
     return keep_up_to_date(run, "report", report, ["day", "column_name"])
 
@@ -46,7 +49,7 @@ def stream_feature_stats(
         entries = [f"{text_sql(name)}, {double_sql(figures[metric])}" for name, figures in baseline.items()]
         return f"map({', '.join(entries)})[feature] as train_{metric}"
 
-    daily = profile.summarise(_daily_boardings(spark, data_dir, files_per_batch), px.MEASURES, ["day"])
+    daily = profile.summarise(_daily_boardings(spark, data_dir, files_per_batch, px.MEASURES), px.MEASURES, ["day"])
     report = daily.withColumnRenamed("column_name", "feature").selectExpr("*", of_train("mean"), of_train("std"))
     return keep_up_to_date(run, "report", report, ["day", "feature"])
 
@@ -60,7 +63,7 @@ def stream_fare_outliers(
     fares = stream_table(spark, data_dir, px.BOARDINGS, files_per_batch).select(px.BOARDING_ID, "boarded_at", "fare")
     # Copies are exact, so filtering first is safe, and only the ids of outliers have to be remembered.
     flagged = fences.outliers(fares).dropDuplicates([px.BOARDING_ID])
-    process_available(run, flagged.writeStream.format("parquet").option("path", run.path("flagged")))
+    run_stream(run, flagged.writeStream.format("parquet").option("path", run.path("flagged")))
     return spark.read.schema(flagged.schema).parquet(run.path("flagged"))
 
 
@@ -81,15 +84,19 @@ def stream_model_accuracy(
 ) -> DataFrame:
     """Track each model run's confusion counts and accuracy per split and day, in the table ``metrics``."""
     run = Run(spark, "stream_model_accuracy", output_dir, data_dir=data_dir)
-    scores = stream_table(spark, data_dir, px.MODEL_SCORES, files_per_batch).withColumn("day", utc_day(F.col("scored_at")))
+    scores = stream_table(spark, data_dir, px.MODEL_SCORES, files_per_batch)
+    daily = metrics.with_prediction(scores, SCORE).withColumn("day", utc_day(F.col("scored_at")))
     keys = [*PER_RUN, "day"]
-    counts = metrics.confusion_counts(metrics.with_prediction(scores, SCORE), px.LABEL, metrics.PREDICTION, keys)
+    counts = metrics.confusion_counts(daily, px.LABEL, metrics.PREDICTION, keys)
     return keep_up_to_date(run, "metrics", counts.withColumn("accuracy", F.expr(metrics.ACCURACY_SQL)), keys)
 
 
-def _daily_boardings(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    boardings = stream_table(spark, data_dir, px.BOARDINGS, files_per_batch).dropDuplicates([px.BOARDING_ID])
-    return boardings.withColumn("day", utc_day(F.coalesce("boarded_at", "sent_at")))
+def _daily_boardings(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None, columns: Sequence[Column | str]
+) -> DataFrame:
+    day = utc_day(F.coalesce("boarded_at", "sent_at")).alias("day")
+    boardings = stream_table(spark, data_dir, px.BOARDINGS, files_per_batch)
+    return boardings.select(px.BOARDING_ID, day, *columns).dropDuplicates([px.BOARDING_ID])
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:

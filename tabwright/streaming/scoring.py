@@ -12,7 +12,7 @@ from tabwright.plans.scoring import saved_scorer
 from tabwright.sources.runs import Run
 from tabwright.sources.scratch import materialize
 from tabwright.sources.tables import stream_table
-from tabwright.streaming.sinks import AppendTable, process_available
+from tabwright.streaming.sinks import AppendTable, run_stream
 
 _KEPT = (px.BOARDING_ID, "boarded_at")
 
@@ -28,12 +28,12 @@ def stream_score_boardings(
     run = Run(spark, "stream_score_boardings", output_dir, data_dir=data_dir)
     scorer = saved_scorer(run, data_dir)
     boardings = stream_table(spark, data_dir, px.BOARDINGS, files_per_batch).dropDuplicates([px.BOARDING_ID])
-    schema = StructType([boardings.schema[name] for name in _KEPT]).add(PROBABILITY, "double").add(PREDICTION, "integer")
-    scores = AppendTable(spark, run.path("scores"), schema)
+    kept = StructType([boardings.schema[name] for name in _KEPT])
+    scores = AppendTable.at(run, "scores", kept.add(PROBABILITY, "double").add(PREDICTION, "integer"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         arrivals = materialize(batch).frame
         scores.append(batch_id, lambda: scorer.score(arrivals, _KEPT))
 
-    process_available(run, boardings.writeStream.foreachBatch(score))
+    run_stream(run, boardings.writeStream.foreachBatch(score))
     return scores.read()

@@ -6,6 +6,7 @@ rows after a failure, so a partition that exists already is simply kept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,22 +16,38 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import all_quoted
+from tabwright.session import trigger_interval, unless_set
 from tabwright.sources import files
 from tabwright.sources.runs import Run
 from tabwright.sources.scratch import materialize
 
 _BATCH = "batch"
+# The state holds every id seen so far, which the default store would keep on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
 class AppendTable:
+    """A table that grows by one partition per micro-batch."""
+
     spark: SparkSession
     folder: str
     schema: StructType
 
-    def batches(self) -> list[int]:
+    @classmethod
+    def at(cls, run: Run, name: str, schema: StructType) -> AppendTable:
+        return cls(run.spark, run.path(name), schema)
+
+    def batches(self, before: float = math.inf) -> list[int]:
         names = files.child_names(self.spark, self.folder)
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}="))
+        numbers = [int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}=")]
+        return sorted(number for number in numbers if number < before)
 
     def append(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
         path = f"{self.folder}/{_BATCH}={batch_id}"
@@ -62,7 +79,7 @@ class UpsertTable:
 
     @classmethod
     def at(cls, run: Run, name: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 1) -> UpsertTable:
-        snapshots, changes = (AppendTable(run.spark, run.path(f"{name}/{part}"), schema) for part in ("snapshots", "changes"))
+        snapshots, changes = (AppendTable.at(run, f"{name}/{part}", schema) for part in ("snapshots", "changes"))
         return cls(snapshots, changes, tuple(keys), snapshot_every)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
@@ -72,7 +89,7 @@ class UpsertTable:
         if batch_id % self.snapshot_every:
             self.changes.append(batch_id, lambda: changed)
         elif self.snapshots.batches():
-            self.snapshots.append(batch_id, lambda: self.read().join(changed, list(self.keys), "anti").unionByName(changed))
+            self.snapshots.append(batch_id, lambda: self._merged(self.read(), changed))
         else:
             self.snapshots.append(batch_id, lambda: changed)
 
@@ -84,12 +101,21 @@ class UpsertTable:
             return snapshot
         newest = F.max_by(F.struct(*all_quoted(snapshot.columns)), _BATCH).alias("newest")
         changed = self.changes.read(later, numbered=True).groupBy(*all_quoted(self.keys)).agg(newest).select("newest.*")
-        return snapshot.join(changed, list(self.keys), "anti").unionByName(changed).select(all_quoted(snapshot.columns))
+        return self._merged(snapshot, changed)
 
+    def _merged(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return rows.join(changed, list(self.keys), "anti").unionByName(changed).select(all_quoted(rows.columns))
 
-def process_available(run: Run, writer: DataStreamWriter) -> None:
-    """Run the stream over everything that has arrived, from where the run's checkpoint left off."""
-    query = writer.option("checkpointLocation", run.path("checkpoint")).trigger(availableNow=True).start()
+
+def run_stream(run: Run, writer: DataStreamWriter) -> None:
+    """Process everything that has arrived since the run's checkpoint.
+
+    With ``spark.tabwright.triggerInterval`` set, go on at that interval until the query is stopped.
+    """
+    interval = trigger_interval(run.spark)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with unless_set(run.spark, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", run.path("checkpoint")).start()
     try:
         query.awaitTermination()
     finally:
@@ -101,5 +127,5 @@ def keep_up_to_date(
 ) -> DataFrame:
     """Upsert a streaming aggregation into the run's table ``name``, and return that table."""
     table = UpsertTable.at(run, name, aggregates.schema, keys, snapshot_every)
-    process_available(run, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
+    run_stream(run, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
     return table.read()

@@ -42,7 +42,9 @@ _HEADERLESS_FILE = 8
 
 def write_awkward_tables(source: Path, target: Path) -> None:
     chance = random.Random(5)
-    for name in ("passengers", "split_passengers", "boardings", "model_scores", "model_runs", "feature_rows", "manifest_lines"):
+    for name in (
+        "passengers", "split_passengers", "boardings", "model_scores", "model_runs", "feature_rows", "manifest_lines"
+    ):
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
         if name == "manifest_lines":
@@ -59,11 +61,13 @@ def write_awkward_tables(source: Path, target: Path) -> None:
 
 
 def _odd_row(row: dict, chance: random.Random) -> dict:
-    """A third of the rows share one ticket, one point in space and one run with one score; a tenth of the values are odd."""
+    """A third of the rows share one ticket, one point and one run with one score. A tenth of the values are odd."""
     if chance.random() < 1 / 3:
         hot = {"ticket": "hot", "pclass": 3, "age": 30.0, "fare": 8.0, "run_id": 1, "score": 0.25}
         row = row | {name: value for name, value in hot.items() if name in row}
-    return row | {name: chance.choice(odd) for name, odd in _ODD_VALUES.items() if name in row and chance.random() < 0.1}
+    return row | {
+        name: chance.choice(odd) for name, odd in _ODD_VALUES.items() if name in row and chance.random() < 0.1
+    }
 
 
 def _odd_features(row: dict, chance: random.Random) -> dict:

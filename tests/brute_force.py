@@ -46,7 +46,9 @@ def balanced_weights(y: np.ndarray) -> np.ndarray:
     return len(y) / (2 * np.bincount(y)[y])
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, penalty: str = "l2", balanced: bool = True) -> np.ndarray:
+def logistic_fit(
+    x: np.ndarray, y: np.ndarray, c: float = 1.0, penalty: str = "l2", balanced: bool = True
+) -> np.ndarray:
     """The intercept and coefficients, by accelerated proximal gradient steps with restarts."""
     centre = x.mean(axis=0)
     design = np.column_stack([np.ones(len(y)), x - centre])

@@ -49,7 +49,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             found, wanted = found.drop_null().to_numpy(), wanted.drop_null().to_numpy()
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, equal_nan=False, err_msg=name)
         else:
-            np.testing.assert_array_equal(np.array(found.to_pylist(), object), np.array(wanted.to_pylist(), object), name)
+            np.testing.assert_array_equal(
+                np.array(found.to_pylist(), object), np.array(wanted.to_pylist(), object), name
+            )
 
 
 def values(df: DataFrame, name: str, order: str = "id") -> list:

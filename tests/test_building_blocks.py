@@ -81,19 +81,24 @@ def test_lookup_keeps_every_row_once(spark):
     keys = [["hot", None, f"key {id_ % 50}"][id_ % 3] for id_ in range(1500)]
     table = {"hot": 1, "key 2": 2, "unused": 3}
     entries = spark.createDataFrame([*table.items(), (None, 4)], "x string, found int")
-    assert values(lookup(column_frame(spark, keys, "string"), entries, ["x"]), "found") == [table.get(key) for key in keys]
+    assert values(
+        lookup(column_frame(spark, keys, "string"), entries, ["x"]), "found"
+    ) == [table.get(key) for key in keys]
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("key", ["1L", "bigint(null)"])
 def test_lookup_spreads_a_hot_key(spark, key):
     with session_settings(spark, NO_MERGING):
-        joined = lookup(spark.range(6000).selectExpr("id", f"{key} as x"), spark.range(9).selectExpr("id as x", "-id as y"), ["x"])
+        joined = lookup(
+            spark.range(6000).selectExpr("id", f"{key} as x"), spark.range(9).selectExpr("id as x", "-id as y"), ["x"]
+        )
         assert largest_partition_share(joined) < 0.5
 
 
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark):
-    rows, entries = column_frame(spark, ["a"], "string"), spark.range(1).selectExpr("'a' as x", "repeat('y', 5000) as y")
+    rows = column_frame(spark, ["a"], "string")
+    entries = spark.range(1).selectExpr("'a' as x", "repeat('y', 5000) as y")
     table = LookupTable.build(entries, ["x"])
     assert 5000 < table.size < 5200
     assert "SortMergeJoin" not in physical_plan(table.attach(rows))

@@ -63,7 +63,8 @@ def test_histogram_edges(spark):
 
 def test_sketches_keep_their_error_bounds(spark):
     df = spark.range(0, 200_000, 1, 5).selectExpr(
-        "double(id % 150000) as x", "case when id % 100 = 0 then '' when id % 250 = 1 then 'rare' when id % 2 = 1 then string(id) end as t"
+        "double(id % 150000) as x",
+        "case when id % 100 = 0 then '' when id % 250 = 1 then 'rare' when id % 2 = 1 then string(id) end as t"
     )
     data = np.sort(np.arange(200_000) % 150_000)
     for row in sketches.approx_quantiles(df, ["x"], [5, 50, 95]).collect():
@@ -170,7 +171,9 @@ def test_shapiro_wilk_matches_published_results(spark, data, w, p_value):
 
 @pytest.mark.usefixtures("at_any_size")
 def test_shapiro_wilk_on_many_values(spark):
-    df = spark.range(6000).selectExpr("randn(1) as bell", "id % 2 as coin", "1 as constant", "if(id < 2, id, null) as few")
+    df = spark.range(6000).selectExpr(
+        "randn(1) as bell", "id % 2 as coin", "1 as constant", "if(id < 2, id, null) as few"
+    )
     rows = {row.feature: row for row in normality_test(df, df.columns).collect()}
     assert rows["bell"].w > 0.999 and not rows["bell"].p_reliable
     assert rows["coin"].w == pytest.approx(2 / math.pi, abs=1e-3) and not rows["coin"].is_normal
@@ -198,3 +201,12 @@ def test_adviser_chooses_the_analyses_without_seeing_rows(spark, answers, sectio
     findings = Explorer(df, "label", {"no": 0, "yes": 1}, "x").guided_findings(adviser)
     assert {finding.section for finding in findings} == {"shape", *sections}
     assert len(prompts) == len(answers) and "label, x, text" in prompts[0] and "hidden" not in "".join(prompts)
+
+
+@pytest.mark.parametrize("width", [2, 60])
+def test_statistics_of_narrow_and_wide_tables(spark, width):
+    df = spark.range(4).selectExpr(*[f"if(id = 3, double('nan'), id * {n}) as `x.{n}`" for n in range(width)])
+    metrics = {"n": "count({x})", "mean": "avg({x})"}
+    found, empty = (profile.column_statistics(rows, df.columns, metrics) for rows in (df, df.limit(0)))
+    assert [(found[name]["n"], found[name]["mean"]) for name in df.columns] == [(3, n) for n in range(width)]
+    assert [(empty[name]["n"], empty[name]["mean"]) for name in df.columns] == [(0, None)] * width

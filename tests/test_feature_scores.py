@@ -84,7 +84,9 @@ def test_lasso_equals_a_search_on_the_rows(spark, planted):
 
     largest = np.abs((x - x.mean(axis=0)).T @ (y - y.mean())).max() / 900
     assert fit.alpha == pytest.approx(min(largest * np.geomspace(1, 1e-3, 12), key=validation_error))
-    assert [fit.intercept, *fit.coefficients.values()] == pytest.approx(brute_force.lasso_fit(x, y, fit.alpha), rel=1e-6)
+    assert [fit.intercept, *fit.coefficients.values()] == pytest.approx(
+        brute_force.lasso_fit(x, y, fit.alpha), rel=1e-6
+    )
     assert fit.coefficients["x4"] == 0
 
 
@@ -97,7 +99,12 @@ def test_lasso_with_a_duplicate_column_or_a_constant_label(spark, planted):
 
 
 def test_correlations_use_the_rows_that_both_columns_have(spark):
-    rows = [(1.0, 1e9 + 2, 0.1, 1.0, 0), (2.0, 1e9 + 4, 0.1, 2.0, 0), (4.0, 1e9 + 8, 0.1, 4.0, 1), (None, 1e9, 7.0, float("nan"), 1)]
+    rows = [
+        (1.0, 1e9 + 2, 0.1, 1.0, 0),
+        (2.0, 1e9 + 4, 0.1, 2.0, 0),
+        (4.0, 1e9 + 8, 0.1, 4.0, 1),
+        (None, 1e9, 7.0, float("nan"), 1),
+    ]
     df = spark.createDataFrame(rows, "a double, b double, c double, `a.copy` double, y int")
     correlations = Correlations.fit(df, df.columns)
     assert correlations.r("a", "b") == pytest.approx(1) and correlations.counts[0].tolist() == [3] * 5

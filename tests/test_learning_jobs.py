@@ -51,7 +51,9 @@ def test_split_is_written_whole_and_reused(spark, awkward_tables, tmp_path):
 
 def test_filling_a_new_split_equals_filling_a_given_one(spark, awkward_tables, tmp_path):
     filled = cleaning.split_and_impute(spark, awkward_tables, str(tmp_path / "out"))
-    spark.read.parquet(str(tmp_path / "out" / "splits")).write.parquet(str(tmp_path / "data" / "split_passengers.parquet"))
+    spark.read.parquet(str(tmp_path / "out" / "splits")).write.parquet(
+        str(tmp_path / "data" / "split_passengers.parquet")
+    )
     expected = run_sql(statement_for(cleaning.impute_existing_splits), str(tmp_path / "data"))
     assert_same_rows(filled.select(expected.column_names).toArrow(), expected)
 
@@ -112,7 +114,8 @@ def test_selection_writes_rebalanced_train_and_real_held_out_rows(spark, awkward
 def test_three_scores_agree_on_the_plain_signals(spark, tables):
     table = selection.importance_table(spark, tables).toPandas().set_index("feature")
     assert sorted(table.position) == list(range(1, 26)) and not table.isna().any().any()
-    assert table.position[["sex_male", "title_mr"]].min() <= 5 and table.boruta_rank[["sex_male", "title_mr"]].min() == 1
+    assert table.position[["sex_male", "title_mr"]].min() <= 5
+    assert table.boruta_rank[["sex_male", "title_mr"]].min() == 1
     assert table.lasso_weight["pclass"] > 0 and table.boruta_rank["deck_t"] > 2
 
 
@@ -174,7 +177,8 @@ def test_new_rows_get_the_exact_fit(spark, small_tables):
 def test_comparisons_equal_separate_fits(spark, small_tables):
     rows = prepared_by_sql(features.prepare_features, small_tables).set_index("row_id")
     names, train, val = list(rows.columns[2:]), rows.split == "train", rows.split == "val"
-    fare = run_sql(statement_for(cleaning.impute_existing_splits), small_tables).to_pandas().set_index("row_id").fare[rows.index]
+    filled = run_sql(statement_for(cleaning.impute_existing_splits), small_tables).to_pandas()
+    fare = filled.set_index("row_id").fare[rows.index]
     low, q1, median, q3, high = fare[train].quantile([0.05, 0.25, 0.5, 0.75, 0.95])
     fences = (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
 
@@ -195,11 +199,14 @@ def test_comparisons_equal_separate_fits(spark, small_tables):
         "remove": validation_auc(fare, train & fare.between(*fences)),
         "robust": validation_auc(fare, robust=True),
     }
-    found = comparisons.compare_outlier_treatments(spark, small_tables).toPandas().query("split == 'val'").set_index("treatment")
+    found = comparisons.compare_outlier_treatments(spark, small_tables).toPandas()
+    found = found.query("split == 'val'").set_index("treatment")
     assert found.auc.to_dict() == pytest.approx(wanted, abs=1e-9)
     assert found.n_train["remove"] == (train & fare.between(*fences)).sum()
     methods = comparisons.compare_deck_imputers(spark, small_tables).toPandas().set_index("method")
-    assert methods.auc.to_dict() == {"neighbours": pytest.approx(wanted["none"]), "clusters": pytest.approx(wanted["none"], abs=0.05)}
+    assert methods.auc.to_dict() == {
+        "neighbours": pytest.approx(wanted["none"]), "clusters": pytest.approx(wanted["none"], abs=0.05)
+    }
 
 
 def test_main_run_reaches_its_target_and_resumes(spark, tables, tmp_path):
@@ -210,7 +217,8 @@ def test_main_run_reaches_its_target_and_resumes(spark, tables, tmp_path):
     assert written["val", "auc", "all"] == pytest.approx(held_out_auc(val))
     assert written["val", "accuracy", "all"] == pytest.approx((val.prediction == val.survived).mean())
     scorer = Scorer.load(spark, str(tmp_path))
-    assert list(scorer.model.features) == read_report(tmp_path, "selected_features") and len(scorer.model.features) == 15
+    assert list(scorer.model.features) == read_report(tmp_path, "selected_features")
+    assert len(scorer.model.features) == 15
 
     again = classification.classify_passengers(spark, tables, str(tmp_path))
     assert_same_rows(again.toArrow(), pa.Table.from_pandas(predictions))
@@ -221,7 +229,10 @@ def test_main_run_reaches_its_target_and_resumes(spark, tables, tmp_path):
 def test_leaking_columns_and_held_out_labels_do_not_reach_the_model(spark, small_tables, tmp_path):
     first = classification.classify_passengers(spark, small_tables, str(tmp_path / "first"))
     (tmp_path / "data").mkdir()
-    pq.write_table(pq.read_table(f"{small_tables}/passengers.parquet").drop_columns(list(px.LEAKING)), tmp_path / "data" / "passengers.parquet")
+    pq.write_table(
+        pq.read_table(f"{small_tables}/passengers.parquet").drop_columns(list(px.LEAKING)),
+        tmp_path / "data" / "passengers.parquet",
+    )
     flipped = spark.read.parquet(str(tmp_path / "first" / "splits")).selectExpr(
         "* except (survived)", "if(split = 'train', survived, 1 - survived) as survived"
     )
@@ -231,10 +242,14 @@ def test_leaking_columns_and_held_out_labels_do_not_reach_the_model(spark, small
 
 
 def test_no_stage_runs_after_a_failed_one(spark, small_tables, tmp_path):
-    pq.write_table(pq.read_table(f"{small_tables}/passengers.parquet").drop_columns("fare"), tmp_path / "passengers.parquet")
+    pq.write_table(
+        pq.read_table(f"{small_tables}/passengers.parquet").drop_columns("fare"), tmp_path / "passengers.parquet"
+    )
     with pytest.raises(InputError, match="fare"):
         classification.classify_passengers(spark, str(tmp_path), str(tmp_path / "out"))
-    assert [(row.stage, row.outcome) for row in spark.read.json(str(tmp_path / "out" / "actions")).collect()] == [("load", "failed")]
+    assert [
+        (row.stage, row.outcome) for row in spark.read.json(str(tmp_path / "out" / "actions")).collect()
+    ] == [("load", "failed")]
 
 
 def test_preparation_needs_train_rows(spark, small_tables, tmp_path):

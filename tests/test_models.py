@@ -23,7 +23,12 @@ def sample():
 
 @pytest.mark.parametrize(
     "settings",
-    [LogisticSettings(), LogisticSettings(100, "l2", False), LogisticSettings(0.05, "l1"), LogisticSettings(0.001, "l1", False)],
+    [
+        LogisticSettings(),
+        LogisticSettings(100, "l2", False),
+        LogisticSettings(0.05, "l1"),
+        LogisticSettings(0.001, "l1", False),
+    ],
     ids=str,
 )
 def test_logistic_fit_is_the_optimum(spark, sample, settings):
@@ -32,13 +37,17 @@ def test_logistic_fit_is_the_optimum(spark, sample, settings):
     model = train_logistic(df, features, "y", settings)
     wanted = brute_force.logistic_fit(x, y, settings.c, settings.penalty, settings.balanced)
     assert [model.intercept, *model.coefficients] == pytest.approx(wanted, abs=1e-4)
-    assert values(classifiers.predict(model, df), "probability") == pytest.approx(brute_force.probabilities(x, wanted), abs=1e-5)
+    assert values(classifiers.predict(model, df), "probability") == pytest.approx(
+        brute_force.probabilities(x, wanted), abs=1e-5
+    )
 
 
 def test_logistic_fit_agrees_with_mllib(spark, sample):
     df, features = matrix_frame(spark, sample[0][:, :4], sample[1], weight=brute_force.balanced_weights(sample[1]))
     vectors = df.select(array_to_vector(F.array(*features)).alias("features"), F.col("y").alias("label"), "weight")
-    wanted = LogisticRegression(regParam=1 / 600, standardization=False, weightCol="weight", tol=1e-12).fit(vectors.coalesce(1))
+    wanted = LogisticRegression(
+        regParam=1 / 600, standardization=False, weightCol="weight", tol=1e-12
+    ).fit(vectors.coalesce(1))
     assert train_logistic(df, features, "y").coefficients == pytest.approx(wanted.coefficients.toArray(), abs=1e-4)
     assert wanted.transform(vectors).where("prediction = label").count() > 400
 
@@ -56,17 +65,25 @@ def test_grid_search_equals_separate_fits(spark, sample):
     result = tuning.grid_search(df, features, "y", "fold", tuning.settings_grid([0.01, 1]), folds=3)
     for settings, accuracy in result.accuracies.items():
         fits = [brute_force.logistic_fit(x[fold != n], y[fold != n], settings.c, settings.penalty, settings.balanced) for n in range(3)]
-        wanted = np.mean([(brute_force.probabilities(x[fold == n], fit) > 0.5) == y[fold == n] for n, fit in enumerate(fits)])
+        wanted = np.mean(
+            [(brute_force.probabilities(x[fold == n], fit) > 0.5) == y[fold == n] for n, fit in enumerate(fits)]
+        )
         assert accuracy == pytest.approx(wanted)
     assert result.accuracies[result.best.settings] == max(result.accuracies.values())
-    assert result.best.coefficients == pytest.approx(train_logistic(df, features, "y", result.best.settings).coefficients)
+    assert result.best.coefficients == pytest.approx(
+        train_logistic(df, features, "y", result.best.settings).coefficients
+    )
 
 
-@pytest.mark.parametrize(("model_type", "overrides"), [("logistic", {"c": 0.5}), ("forest", {"trees": 10, "max_depth": 4})])
+@pytest.mark.parametrize(
+    ("model_type", "overrides"), [("logistic", {"c": 0.5}), ("forest", {"trees": 10, "max_depth": 4})]
+)
 def test_a_saved_model_scores_as_the_fitted_one(spark, sample, tmp_path, model_type, overrides):
     df, features = matrix_frame(spark, *sample)
     df, features = df.withColumnRenamed("x0", "home.dest_Paris, France"), ["home.dest_Paris, France", *features[1:]]
-    model = classifiers.train_classifier(df.where("id < 400"), features, "y", classifiers.classifier_settings(model_type, **overrides))
+    model = classifiers.train_classifier(
+        df.where("id < 400"), features, "y", classifiers.classifier_settings(model_type, **overrides)
+    )
     classifiers.save_classifier(spark, model, str(tmp_path / "model"))
     loaded = classifiers.load_classifier(spark, str(tmp_path / "model"))
     scores = values(classifiers.predict(model, df), "probability")
@@ -88,14 +105,18 @@ def test_training_refuses_missing_features(spark, sample):
         train_logistic(df.withColumn("x0", F.expr("if(id = 5, null, x0)")), features, "y")
 
 
-@pytest.mark.parametrize(("model_type", "overrides"), [("boosting", {}), ("logistic", {"trees": 5}), ("logistic", {"c": 0})])
+@pytest.mark.parametrize(
+    ("model_type", "overrides"), [("boosting", {}), ("logistic", {"trees": 5}), ("logistic", {"c": 0})]
+)
 def test_unknown_models_and_settings_are_refused(model_type, overrides):
     with pytest.raises(SettingsError):
         classifiers.classifier_settings(model_type, **overrides)
 
 
 def test_metrics_by_hand(spark):
-    df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9), (9, 0.9), (1, float("nan"))], "y int, score double")
+    df = spark.createDataFrame(
+        [(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9), (9, 0.9), (1, float("nan"))], "y int, score double"
+    )
     assert tuple(metrics.roc_auc(df, "y", "score").first()) == (2, 2, 0.875)
     curve = sorted(map(tuple, metrics.roc_curve(df, "y", "score").collect()))
     assert curve == [(0, None, 0, 0), (1, 0.9, 0, 0.5), (2, 0.5, 0.5, 1), (3, 0.1, 1, 1)]
@@ -104,7 +125,8 @@ def test_metrics_by_hand(spark):
 
 
 def test_approximate_area_keeps_its_bound_whatever_the_scale(spark):
-    df = spark.range(0, 120_000, 1, 4).selectExpr("id % 4 as g", "int(rand(1) < 0.3) as y", "randn(2) as noise").selectExpr(
+    draws = spark.range(0, 120_000, 1, 4).selectExpr("id % 4 as g", "int(rand(1) < 0.3) as y", "randn(2) as noise")
+    df = draws.selectExpr(
         "g",
         "if(g = 3, 1, y) as y",
         "case g when 0 then 0.5 + 1e-9 * (y + noise) when 1 then round(y + noise) else 0.4 end as score",

@@ -6,6 +6,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tabwright.kernels.neighbours import nearest
+from tabwright.operators import neighbours
 from tabwright.operators.impute_similar import ClusterImputer, NeighbourImputer
 from tabwright.operators.neighbours import NeighbourIndex
 from tabwright.operators.rebalance import adasyn
@@ -16,7 +17,9 @@ from tests.support import matrix_frame, values
 
 def awkward_points(random: np.random.Generator, count: int) -> np.ndarray:
     """Ties on a grid, an indicator, a third of the rows on one point, and far outliers."""
-    points = np.column_stack([random.integers(0, 8, count) / 10, random.normal(size=count).round(1), random.random(count) < 0.2])
+    points = np.column_stack(
+        [random.integers(0, 8, count) / 10, random.normal(size=count).round(1), random.random(count) < 0.2]
+    )
     points[:count // 3] = [0.3, 0.0, 0]
     points[-3:, 1] = [1e4, -3e3, 50]
     return points
@@ -24,7 +27,12 @@ def awkward_points(random: np.random.Generator, count: int) -> np.ndarray:
 
 @settings(deadline=None, max_examples=40, database=None)
 @given(
-    arrays(np.float64, st.tuples(st.integers(1, 400), st.just(3)), elements=st.integers(-6, 6).map(lambda n: n / 4), fill=st.nothing()),
+    arrays(
+        np.float64,
+        st.tuples(st.integers(1, 400), st.just(3)),
+        elements=st.integers(-6, 6).map(lambda n: n / 4),
+        fill=st.nothing(),
+    ),
     st.integers(1, 7),
 )
 def test_search_within_a_cell_equals_brute_force(points, k):
@@ -38,7 +46,9 @@ def test_search_within_a_cell_equals_brute_force(points, k):
 def test_distributed_search_equals_brute_force(spark, slack):
     random = np.random.default_rng(2)
     points, queries, ids = awkward_points(random, 900), awkward_points(random, 600), random.permutation(900)
-    index = NeighbourIndex.build(spark.createDataFrame(zip(ids.tolist(), points.tolist(), ids.tolist()), ["id", "vector", "tag"]), 5)
+    index = NeighbourIndex.build(
+        spark.createDataFrame(zip(ids.tolist(), points.tolist(), ids.tolist()), ["id", "vector", "tag"]), 5
+    )
     asked = materialize(spark.createDataFrame(enumerate(queries.tolist()), ["id", "vector"]))
     for query, found in zip(queries, values(index.search(asked, slack), "neighbours"), strict=True):
         wanted_ids, wanted_distances = brute_force.nearest(points, ids, query, 5)
@@ -87,10 +97,14 @@ def test_adasyn_follows_its_definition(spark, minority):
     synthetic = result.synthetic.toPandas()
     yields, kin = brute_force.adasyn_yields(x, y, np.arange(500))
 
-    assert sorted(zip(synthetic.id, synthetic.copy_no)) == [(id_, n + 1) for id_ in sorted(yields) for n in range(yields[id_])]
+    assert sorted(zip(synthetic.id, synthetic.copy_no)) == [
+        (id_, n + 1) for id_ in sorted(yields) for n in range(yields[id_])
+    ]
     assert all(row.neighbour_id in kin[row.id][0] for row in synthetic.itertuples())
     source, neighbour = x[synthetic.id], x[synthetic.neighbour_id]
-    np.testing.assert_array_equal(synthetic[features], source + synthetic.gap.to_numpy()[:, None] * (neighbour - source))
+    np.testing.assert_array_equal(
+        synthetic[features], source + synthetic.gap.to_numpy()[:, None] * (neighbour - source)
+    )
     assert set(synthetic.y) == {minority}
     assert 0 <= synthetic.gap.min() and synthetic.gap.max() < 1 and abs(synthetic.gap.mean() - 0.5) < 0.06
     assert result.after == dict(result.rows.groupBy("y").count().collect())
@@ -117,3 +131,18 @@ def test_adasyn_adds_nothing_where_it_cannot(spark, labels):
     result = adasyn(df, features, "y", "id")
     assert result.before == result.after
     assert values(result.rows, "copy_no") == [0] * 20
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_overfull_cells_are_shared_out_and_still_searched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_CELLS", 2)
+    random = np.random.default_rng(11)
+    points, queries = random.normal(size=(1200, 3)).round(1), awkward_points(random, 200)
+    rows = spark.createDataFrame(enumerate(points.tolist()), ["id", "vector"]).withColumn("tag", F.lit(0))
+    index = NeighbourIndex.build(rows, 5)
+    assert index.annexes and index.points.groupBy("_cell").count().agg(F.max("count")).first()[0] < 220
+    found = values(
+        index.search(materialize(spark.createDataFrame(enumerate(queries.tolist()), ["id", "vector"]))), "neighbours"
+    )
+    wanted = [brute_force.nearest(points, np.arange(1200), query, 5)[0].tolist() for query in queries]
+    assert [[item.id for item in row] for row in found] == wanted

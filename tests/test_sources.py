@@ -7,7 +7,7 @@ from tabwright.errors import InputError, SettingsError
 from tabwright.plans import ingestion
 from tabwright.sources import files
 from tabwright.sources.runs import Run
-from tabwright.sources.scratch import materialize, scratch_root
+from tabwright.sources.scratch import materialize, scratch_root, scratch_table
 from tabwright.sources.tables import load_table
 from tests.support import column_frame, read_report, values
 
@@ -69,6 +69,14 @@ def test_every_uploaded_line_is_loaded_or_quarantined(spark, awkward_tables, tmp
     assert rows.count() + quarantine.where("line_no > 1").count() == lines.count()
     assert read_report(tmp_path, "loaded")["rows"] == rows.count()
     reasons = {(row.file_id, row.line_no): row.reason for row in quarantine.collect()}
-    assert [reasons.get((1, line)) for line in range(4, 9)] == [None, "bad_number:age", "field_count", "bad_quoting", "bad_quoting"]
+    assert [reasons.get((1, line)) for line in range(4, 9)] == [
+        None, "bad_number:age", "field_count", "bad_quoting", "bad_quoting"
+    ]
     assert (reasons[3, 1], reasons[3, 2]) == ("missing_columns:survived,fare,home.dest", "missing_columns")
     assert reasons[4, 2] == reasons[8, 2] == "no_header"
+
+
+def test_scratch_tables_go_to_the_shared_folder(spark):
+    kept = scratch_table(spark.range(7).selectExpr("id as `a.b, c`"))
+    assert (kept.columns, kept.count(), scratch_table(kept.limit(0)).count()) == (["a.b, c"], 7, 0)
+    assert all(scratch_root(spark) in path for path in kept.inputFiles())

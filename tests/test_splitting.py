@@ -41,7 +41,9 @@ def test_split_is_random_repeatable_and_shuffles_nothing(spark):
 @pytest.mark.usefixtures("at_any_size")
 def test_appended_rows_fill_the_last_folds(spark):
     real = spark.range(300).selectExpr("id", "0 as copy", "int(id % 3 = 0) as x")
-    folded = assign_folds(real.union(real.where("x = 1").withColumn("copy", F.lit(1))), "x", ["id", "copy"], 4, F.col("copy") > 0)
+    folded = assign_folds(
+        real.union(real.where("x = 1").withColumn("copy", F.lit(1))), "x", ["id", "copy"], 4, F.col("copy") > 0
+    )
     rows = sorted(folded.collect(), key=lambda row: (row.copy, row.id))
     assert [row.plain_fold for row in rows] == [fold for fold in range(4) for _ in range(100)]
     for label in (0, 1):
@@ -51,3 +53,21 @@ def test_appended_rows_fill_the_last_folds(spark):
 def test_labels_other_than_0_and_1_are_refused(spark):
     with pytest.raises(InputError, match="2 rows"):
         class_counts(column_frame(spark, [0, 1, 9, None], "int"), "x")
+
+
+def test_seeded_folds_have_the_same_sizes_in_a_random_order(spark):
+    df = spark.range(1000).selectExpr("id", "int(id % 4 = 0) as x")
+    folded = assign_folds(df, "x", ["id"], seed=3)
+    sizes = {(row.x, row["count"]) for row in folded.groupBy("x", "stratified_fold").count().collect()}
+    drawn = values(folded, "plain_fold")
+    assert sizes == {(0, 150), (1, 50)} and sorted(drawn) == [id_ // 200 for id_ in range(1000)]
+    assert all(25 < drawn[:200].count(fold) < 55 for fold in range(5))
+    assert drawn == values(assign_folds(df.repartition(7), "x", ["id"], seed=3), "plain_fold")
+
+
+@pytest.mark.parametrize(
+    ("labels", "stratified"), [([], []), ([1], [0]), ([1, 0, 1], [0, 2, 1]), ([0, 1, 1], [0, 1, 2])]
+)
+def test_fewer_rows_than_folds(spark, labels, stratified):
+    folded = assign_folds(column_frame(spark, labels, "int"), "x", ["id"])
+    assert (values(folded, "plain_fold"), values(folded, "stratified_fold")) == (list(range(len(labels))), stratified)

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,10 +14,11 @@ from tabwright.catalogue import statement_for
 from tabwright.plans import ingestion as batch_ingestion
 from tabwright.plans import passengers as px
 from tabwright.plans.scoring import Scorer
+from tabwright.session import TRIGGER_INTERVAL
 from tabwright.sources.runs import Run
 from tabwright.streaming import ingestion, monitors, scoring
 from tabwright.streaming.sinks import AppendTable, UpsertTable
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, session_settings
 
 FEEDS = {
     ingestion.stream_load_manifests: px.MANIFEST_LINES,
@@ -40,7 +43,9 @@ class Feed:
 
     def deliver(self, *numbers: int) -> None:
         for number in numbers:
-            pq.write_table(self._parts[number], self._target / f"{number}.parquet")
+            # A running stream must never see a file that is only partly written.
+            pq.write_table(self._parts[number], self._target / "_arriving")
+            (self._target / "_arriving").rename(self._target / f"{number}.parquet")
 
 
 def crash_after_writing(monkeypatch) -> None:
@@ -64,7 +69,9 @@ def test_stream_resumes_to_the_batch_result(spark, awkward_tables, tmp_path, job
     assert_same_rows(result.toArrow(), run_sql(statement_for(job), awkward_tables))
 
 
-@pytest.mark.parametrize("job", [ingestion.stream_load_manifests, monitors.stream_ticket_features], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [ingestion.stream_load_manifests, monitors.stream_ticket_features], ids=lambda job: job.__name__
+)
 def test_a_replayed_batch_doubles_nothing(spark, awkward_tables, tmp_path, monkeypatch, job):
     feed, output = Feed(awkward_tables, FEEDS[job], tmp_path / "data"), str(tmp_path / "out")
     feed.deliver(0, 1)
@@ -80,7 +87,9 @@ def test_stream_sets_aside_what_the_batch_job_does(spark, awkward_tables, tmp_pa
     feed.deliver(0, 1, 2)
     ingestion.stream_load_manifests(spark, feed.data_dir, output, files_per_batch=2)
     batch_ingestion.load_manifests(spark, awkward_tables, str(tmp_path / "batch"))
-    loader = ingestion.SheetLoader.at(Run(spark, "stream_load_manifests", output, data_dir=feed.data_dir), px.MANIFEST_LAYOUT)
+    loader = ingestion.SheetLoader.at(
+        Run(spark, "stream_load_manifests", output, data_dir=feed.data_dir), px.MANIFEST_LAYOUT
+    )
     assert_same_rows(loader.set_aside().toArrow(), spark.read.parquet(str(tmp_path / "batch" / "quarantine")).toArrow())
 
 
@@ -109,3 +118,27 @@ def test_upserts_keep_one_row_per_key_across_snapshots(spark, tmp_path):
         table.upsert(spark.createDataFrame(changed.items(), schema), batch_id)
         expected |= changed
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_tables, tmp_path):
+    job, feed = monitors.stream_model_accuracy, Feed(awkward_tables, px.MODEL_SCORES, tmp_path / "data")
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "out" / "checkpoint" / "commits" / str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    feed.deliver(0, 1)
+    with session_settings(spark, {TRIGGER_INTERVAL: "200 milliseconds"}), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, feed.data_dir, str(tmp_path / "out"))
+        try:
+            wait_for_batch(0)
+            feed.deliver(2)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().toArrow(), run_sql(statement_for(job), awkward_tables))
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
