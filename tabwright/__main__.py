@@ -1,4 +1,4 @@
-"""The command line: ``python -m tabwright JOB DATA_DIR``, or the same through ``spark-submit``."""
+"""The command line: ``python -m tabwright JOB DATA_DIR``."""
 
 from __future__ import annotations
 

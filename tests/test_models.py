@@ -1,3 +1,5 @@
+from dataclasses import asdict
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -64,7 +66,7 @@ def test_grid_search_equals_separate_fits(spark, sample):
     df, features = matrix_frame(spark, x, y, fold=fold)
     result = tuning.grid_search(df, features, "y", "fold", tuning.settings_grid([0.01, 1]), folds=3)
     for settings, accuracy in result.accuracies.items():
-        fits = [brute_force.logistic_fit(x[fold != n], y[fold != n], settings.c, settings.penalty, settings.balanced) for n in range(3)]
+        fits = [brute_force.logistic_fit(x[fold != n], y[fold != n], **asdict(settings)) for n in range(3)]
         wanted = np.mean(
             [(brute_force.probabilities(x[fold == n], fit) > 0.5) == y[fold == n] for n, fit in enumerate(fits)]
         )
@@ -131,7 +133,8 @@ def test_approximate_area_keeps_its_bound_whatever_the_scale(spark):
         "if(g = 3, 1, y) as y",
         "case g when 0 then 0.5 + 1e-9 * (y + noise) when 1 then round(y + noise) else 0.4 end as score",
     )
-    exact, quick = ({row.g: row for row in area(df, "y", "score", ["g"]).collect()} for area in (metrics.roc_auc, metrics.approx_roc_auc))
+    areas = (metrics.roc_auc, metrics.approx_roc_auc)
+    exact, quick = ({row.g: row for row in area(df, "y", "score", ["g"]).collect()} for area in areas)
     for group in (0, 1):
         assert quick[group] == pytest.approx(exact[group], abs=0.0014)
     assert (quick[2], quick[3]) == (exact[2], exact[3]) and (quick[2].auc, quick[3].auc) == (0.5, None)
