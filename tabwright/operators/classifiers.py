@@ -17,6 +17,7 @@ from tabwright.operators.metrics import with_prediction
 from tabwright.operators.splitting import balanced_weights, class_counts
 from tabwright.session import task_slots
 from tabwright.sources import files
+from tabwright.sources.scratch import materialize
 
 PROBABILITY = "probability"
 _FOREST_ROWS_PER_TASK = 5000
@@ -57,7 +58,7 @@ def train_forest(
         raise InputError(f"fitting a classifier needs rows of both classes, but the train rows have {counts}")
     weights = balanced_weights(counts) if settings.balanced else dict.fromkeys(counts, 1.0)
     rows = df.select(
-        vector(features).alias("values"),
+        array_to_vector(vector(features)).alias("_features"),
         column(label).cast("double").alias("label"),
         F.when(column(label) == 1, weights[1]).otherwise(weights[0]).alias("weight"),
     )
@@ -74,7 +75,8 @@ def train_forest(
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
     )
-    forest = estimator.fit(rows.select(array_to_vector("values").alias("_features"), "label", "weight"))
+    # MLlib plans its input anew for each of its preparatory passes, and rereads it after the loss of an executor.
+    forest = estimator.fit(materialize(rows).frame)
     # A copy leaves the training summary behind, which would otherwise be shipped with every scoring task.
     return ForestModel(tuple(features), forest.copy().setRawPredictionCol("").setPredictionCol(""), settings)
 

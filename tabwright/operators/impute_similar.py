@@ -16,18 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
-from tabwright.functions.columns import column, double_sql
+from tabwright.functions.columns import all_quoted, column, double_sql
 from tabwright.operators.lookup import lookup
 from tabwright.operators.neighbours import NeighbourIndex
 from tabwright.operators.scale import Scaler
 from tabwright.sources.scratch import materialize
 
 _FEWEST_DONORS = 2
-_VOTE_SQL = """
-    array_min(transform(
-        neighbours.tag, tag -> named_struct('against', -size(filter(neighbours.tag, other -> other = tag)), 'tag', tag)
-    )).tag
-"""
 
 
 @dataclass(frozen=True)
@@ -78,9 +73,10 @@ class NeighbourImputer:
         )
         return cls(name, default, scaler, NeighbourIndex.build(donors, k), tolerance)
 
-    def possible_fill(self) -> str:
-        """Some category that a vote can give. Any other that it can give is among the fitted rows already."""
-        return self.default if self.donors.size < _FEWEST_DONORS else self.donors.points.first().tag
+    @property
+    def can_vote(self) -> bool:
+        """Whether there are enough donors. A vote only ever gives a category that the fitted rows have already."""
+        return self.donors.size >= _FEWEST_DONORS
 
     def transform(self, df: DataFrame, flag: str | None = None, donor_ids: str | None = None) -> DataFrame:
         """``flag`` names a column that marks the filled rows, ``donor_ids`` one that lists their donors in order.
@@ -88,19 +84,23 @@ class NeighbourImputer:
         Each distinct point is searched once. ``df`` is read twice.
         """
         unknown = ~_is_known(self.name, self.default)
-        if self.donors.size < _FEWEST_DONORS:
-            voted = df.withColumns({"_vote": F.lit(self.default), "_donors": F.array().cast("array<bigint>")})
+        # Spark generates code to group and join by plain numbers, but not by an array of them.
+        axes = {f"_axis_{index}": F.expr(sql) for index, sql in enumerate(_axes_sql(self.scaler, self.tolerance))}
+        if self.can_vote:
+            placed = df.withColumns({axis: F.when(unknown, at) for axis, at in axes.items()})
+            points = placed.where(unknown).select(*axes).distinct().select(F.array(*axes).alias("vector"))
+            votes = self.donors.search(materialize(points), self.tolerance.relative).selectExpr(
+                *[f"vector[{index}] as {axis}" for index, axis in enumerate(axes)],
+                f"{_vote_sql(min(self.donors.k, self.donors.size))} as _vote",
+                *(["sort_array(neighbours.id) as _donors"] if donor_ids else []),
+            )
+            voted = lookup(placed, votes, list(axes))
         else:
-            point = _point(self.scaler, self.tolerance)
-            queries = materialize(df.where(unknown).select(point.alias("vector")).distinct())
-            listed = ["sort_array(neighbours.id) as _donors"] if donor_ids else []
-            found = self.donors.search(queries, self.tolerance.relative)
-            votes = found.selectExpr("vector as _point", f"{_VOTE_SQL} as _vote", *listed)
-            voted = lookup(df.withColumn("_point", F.when(unknown, point)), votes, ["_point"])
+            voted = df.withColumns({"_vote": F.lit(self.default), "_donors": F.array().cast("array<bigint>")})
         changes = {self.name: F.when(unknown, F.col("_vote")).otherwise(column(self.name))}
         changes |= {flag: unknown} if flag else {}
         changes |= {donor_ids: F.when(unknown, F.col("_donors"))} if donor_ids else {}
-        return voted.withColumns(changes).drop("_point", "_vote", "_donors")
+        return voted.withColumns(changes).drop(*axes, "_vote", "_donors")
 
 
 @dataclass(frozen=True)
@@ -125,11 +125,11 @@ class ClusterImputer:
     ) -> ClusterImputer:
         scaler = Scaler.fit(df, standard=features)
         # K-means reads its input many times, so equal points are merged into one of greater weight.
-        points = materialize(df.groupBy(_point(scaler).alias("point")).count())
+        merged = df.groupBy(*all_quoted(features)).agg(F.expr("double(count(1)) as _weight"))
+        points = materialize(merged.select(array_to_vector(_point(scaler)).alias("features"), "_weight"))
         if not points.rows:
             raise InputError(f"there are no rows to cluster for filling {name}")
-        weighted = points.frame.select(array_to_vector("point").alias("features"), F.expr("double(count) as weight"))
-        model = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(weighted)
+        model = KMeans(k=clusters, seed=seed, weightCol="_weight", maxIter=100, tol=1e-3).fit(points.frame)
         centres = tuple(tuple(centre.tolist()) for centre in model.clusterCenters())
         modes = (
             df.where(_is_known(name, default))
@@ -154,12 +154,22 @@ def _is_known(name: str, default: str) -> Column:
     return column(name).isNotNull() & (column(name) != default)
 
 
-def _point(scaler: Scaler, tolerance: Tolerance = EXACT) -> Column:
+def _axes_sql(scaler: Scaler, tolerance: Tolerance = EXACT) -> list[str]:
     coordinates = [scaler.scaled_sql(name) for name in scaler.centres]
-    if tolerance.absolute:
-        grid = double_sql(tolerance.grid(len(coordinates)))
-        coordinates = [f"rint({coordinate} / {grid}) * {grid}" for coordinate in coordinates]
-    return F.expr(f"array({', '.join(coordinates)})")
+    if not tolerance.absolute:
+        return coordinates
+    grid = double_sql(tolerance.grid(len(coordinates)))
+    return [f"rint({coordinate} / {grid}) * {grid}" for coordinate in coordinates]
+
+
+def _point(scaler: Scaler, tolerance: Tolerance = EXACT) -> Column:
+    return F.expr(f"array({', '.join(_axes_sql(scaler, tolerance))})")
+
+
+def _vote_sql(voters: int) -> str:
+    """The commonest ``tag`` of the ``neighbours``, and the smallest of those that are equally common."""
+    votes = " + ".join(f"int(neighbours[{index}].tag = tag)" for index in range(voters))
+    return f"array_min(transform(neighbours.tag, tag -> named_struct('against', -({votes}), 'tag', tag))).tag"
 
 
 def _nearest_centre(scaler: Scaler, centres: Sequence[Sequence[float]]) -> Column:

@@ -14,25 +14,20 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError, SettingsError
-from tabwright.functions.columns import column, double_sql, number_sql, vector
-from tabwright.kernels.arrays import to_matrix
+from tabwright.functions.columns import double_sql, number_sql
 from tabwright.kernels.linear import log_loss_terms, minimise_quadratic
-from tabwright.operators.blockwise import block_sum
 from tabwright.operators.splitting import CLASSES, balanced_weights
-from tabwright.session import task_slots
-from tabwright.sources.scratch import materialize
+from tabwright.operators.training_rows import TrainingRows
 
 logger = logging.getLogger("tabwright")
 
 _MAX_PASSES = 100
 # Newton's method converges quadratically, so the error after a step this small is far smaller still.
 _FINAL_STEP = 2e-3
-_ROW_FITS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -78,39 +73,6 @@ class Fit(NamedTuple):
     features: Sequence[str] | None = None
 
 
-@dataclass(frozen=True)
-class TrainingRows:
-    """Features ``x`` and label ``y`` in numbered parts, such as folds, checkpointed for repeated passes."""
-
-    frame: DataFrame
-    features: tuple[str, ...]
-    counts: np.ndarray
-
-    @classmethod
-    def of(
-        cls, df: DataFrame, features: Sequence[str], label: str, part: str | None = None, parts: int = 1
-    ) -> TrainingRows:
-        part_number = column(part) if part else F.lit(0)
-        rows = df.select(vector(features).alias("x"), column(label).alias("y"), part_number.alias("part"))
-        cells = {
-            f"{number}_{value}": F.expr(f"count_if(part = {number} and y = {value})")
-            for number in range(parts)
-            for value in CLASSES
-        }
-        kept = materialize(rows, **cells)
-        counts = np.array([kept.observed[cell] for cell in cells]).reshape(parts, len(CLASSES))
-        if counts.sum() != kept.rows:
-            raise InputError(f"the label must be 0 or 1, but {kept.rows - counts.sum()} rows hold something else")
-        return cls(kept.frame.selectExpr("x", "int(y) as y", "part"), tuple(features), counts)
-
-    def spread_for(self, fits: int) -> TrainingRows:
-        """The same rows in more partitions, if there are too few to keep the cluster busy with ``fits`` models."""
-        tasks = min(task_slots(self.frame.sparkSession), int(self.counts.sum()) * fits // _ROW_FITS_PER_TASK)
-        if tasks < 2 * self.frame.rdd.getNumPartitions():
-            return self
-        return TrainingRows(materialize(self.frame.repartition(tasks)).frame, self.features, self.counts)
-
-
 def train_logistic(
     df: DataFrame, features: Sequence[str], label: str, settings: LogisticSettings | None = None
 ) -> LogisticModel:
@@ -126,7 +88,7 @@ def fit_logistic_models(rows: TrainingRows, fits: Sequence[Fit]) -> list[Logisti
         unfinished = [search for search in searches if not search.converged]
         if not unfinished:
             break
-        for search, terms in zip(unfinished, _loss_terms(rows.frame, unfinished)):
+        for search, terms in zip(unfinished, _loss_terms(rows, unfinished)):
             search.advance(terms)
     else:
         logger.warning("logistic regression stopped after %d passes without converging", _MAX_PASSES)
@@ -143,16 +105,15 @@ def _row_weights(counts: np.ndarray, fit: Fit) -> np.ndarray:
     return fit.settings.c * np.outer(used, class_weights)
 
 
-def _loss_terms(frame: DataFrame, searches: Sequence[_NewtonSearch]) -> list[np.ndarray]:
+def _loss_terms(rows: TrainingRows, searches: Sequence[_NewtonSearch]) -> list[np.ndarray]:
     """One pass over the rows: the loss, gradient and Hessian of each search at its trial point."""
     trials = [(search.columns, search.weights, search.trial) for search in searches]
     ends = np.cumsum([1 + len(trial) + len(trial) ** 2 for _, _, trial in trials])
 
-    def terms_of(batch: pa.RecordBatch) -> np.ndarray:
-        x, y, part = np.asfortranarray(to_matrix(batch["x"])), batch["y"].to_numpy(), batch["part"].to_numpy()
+    def terms_of(x: np.ndarray, y: np.ndarray, part: np.ndarray) -> np.ndarray:
         return np.concatenate([log_loss_terms(x[:, used], y, weights[part, y], at) for used, weights, at in trials])
 
-    terms = block_sum(frame, terms_of, (int(ends[-1]),))
+    terms = rows.sum(terms_of, (int(ends[-1]),))
     if not np.isfinite(terms).all():
         raise InputError("the features hold missing or infinite values; fill them before fitting")
     return np.split(terms, ends[:-1])

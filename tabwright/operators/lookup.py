@@ -68,7 +68,8 @@ class LookupTable:
             marked = df.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
             return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-        spread = with_salt(rows, F.pmod(F.xxhash64(F.lit("salt"), *all_quoted(spread_by)), salts).cast("int"))
+        drawn = F.pmod(F.xxhash64(F.lit("salt"), *all_quoted(spread_by)), salts).cast("int")
+        spread = with_salt(rows, F.when(salts > 1, drawn).otherwise(0))
         repeated = with_salt(self.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(repeated, [*self.keys, "_salt"], "left")
 

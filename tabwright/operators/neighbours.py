@@ -48,16 +48,12 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, points: DataFrame, k: int) -> NeighbourIndex:
-        # Spark applies this limit in each task before the shuffle, so a point with many copies is no hot key.
-        # The hash leads the sort, which then seldom has to compare arrays.
-        copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-        numbered = points.select("id", "vector", "tag", copy.alias("copy"))
-        kept = materialize(numbered.where(f"copy <= {k}").drop("copy"))
+        kept = materialize(reduce_copies(points, k))
         return cls.of_reduced(kept.frame, kept.rows, k)
 
     @classmethod
     def of_reduced(cls, points: DataFrame, size: int, k: int) -> NeighbourIndex:
-        """An index over the stored ``points`` of an earlier one."""
+        """An index over ``size`` stored ``points`` that have been through :func:`reduce_copies`."""
         sampled_per_cell = max(_SAMPLED_PER_CELL, 4 * k)
         cell_size = max(rows_per_task(points.sparkSession) // _CELLS_PER_TASK, sampled_per_cell)
         if size <= cell_size:
@@ -155,6 +151,18 @@ class NeighbourIndex:
         return [side.repartitionById(max(1, sum(salts)), "_block") for side in (query_blocks, point_blocks)]
 
 
+def reduce_copies(points: DataFrame, k: int, per_tag: bool = False) -> DataFrame:
+    """Of equal points, the ``k`` with the lowest ids, since no other could be among the ``k`` nearest of any query.
+
+    With ``per_tag``, each tag keeps its own, so that the points of one tag can be searched alone too.
+    """
+    # Spark applies this limit in each task before the shuffle, so a point with many copies is no hot key.
+    # The hash leads the sort, which then seldom has to compare arrays.
+    copies = Window.partitionBy(F.xxhash64("vector"), "vector", *(["tag"] if per_tag else [])).orderBy("id")
+    numbered = points.select("id", "vector", "tag", F.row_number().over(copies).alias("copy"))
+    return numbered.where(f"copy <= {k}").drop("copy")
+
+
 def _with_cell(df: DataFrame, cells: CellTree) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,6 +21,7 @@ from tabwright.session import rows_per_task, task_slots
 _MAX_RANGES = 50_000
 _SAMPLED_PER_RANGE = 20
 _NUMBERS_PER_RUN = 4096
+_TOLERATED_GROWTH = 4
 
 
 def running_totals(
@@ -83,16 +84,17 @@ def with_next(df: DataFrame, by: Sequence[str], rank: str, names: Sequence[str])
     )
 
 
-def repeat_rows(df: DataFrame, times: str, output: str, largest: int) -> DataFrame:
-    """One row per number from 1 to the column ``times``, whose values are at most ``largest``.
+def repeat_rows(df: DataFrame, times: str, output: str, burst: int) -> DataFrame:
+    """One row per number from 1 to the column ``times``.
 
-    A row that multiplies beyond the size of a task is cut into runs that are shuffled before they are expanded.
+    ``burst`` bounds the rows that any one task of ``df`` would grow to. If that is more than a task should hold, the
+    rows are cut into runs that are shuffled before they are expanded.
     """
     spark = df.sparkSession
     count = f"bigint({quoted(times)})"
     last_run = f"({count} - 1) div {_NUMBERS_PER_RUN}"
     runs = df.where(f"{count} > 0").withColumn("_run", F.expr(f"explode(sequence(0L, {last_run}))"))
-    if largest > rows_per_task(spark):
+    if burst > _TOLERATED_GROWTH * rows_per_task(spark):
         runs = runs.repartition(2 * task_slots(spark))
     numbers = f"sequence(_run * {_NUMBERS_PER_RUN} + 1, least((_run + 1) * {_NUMBERS_PER_RUN}, {count}))"
     return runs.withColumn(output, F.expr(f"explode({numbers})")).drop("_run")

@@ -24,12 +24,15 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 @dataclass(frozen=True)
 class Distribution:
-    """How often each ``value`` occurs in each group: ``by``, ``value`` (null for missing) and ``n``."""
+    """How often each ``value`` occurs in each group: ``by``, ``value`` (null for missing) and ``n``.
+
+    ``size`` is the number of these counts, and ``total`` their sum.
+    """
 
     counts: DataFrame
     by: tuple[str, ...]
     size: int
-    largest_count: int
+    total: int
 
     @classmethod
     def of(cls, df: DataFrame, name: str, by: Sequence[str] = ()) -> Distribution:
@@ -47,8 +50,8 @@ class Distribution:
 
     @classmethod
     def _computed(cls, counts: DataFrame, by: Sequence[str]) -> Distribution:
-        kept = materialize(counts, largest=F.max("n"))
-        return cls(kept.frame, tuple(by), kept.rows, kept.observed["largest"] or 0)
+        kept = materialize(counts, total=F.sum("n"))
+        return cls(kept.frame, tuple(by), kept.rows, kept.observed["total"] or 0)
 
     def ranked(self, wanted: Column | None = None) -> DataFrame:
         """The known values with ``n_before`` and ``n_total``, the rows below them and in their group."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, quoted, vector
 from tabwright.functions.numeric import seeded_hash, seeded_uniform
-from tabwright.operators.neighbours import NeighbourIndex
+from tabwright.operators.neighbours import NeighbourIndex, reduce_copies
 from tabwright.operators.ordering import repeat_rows
 from tabwright.operators.splitting import CLASSES, class_counts
-from tabwright.session import concurrently
+from tabwright.session import concurrently, rows_per_task
 from tabwright.sources.scratch import Materialized, materialize
 
 logger = logging.getLogger("tabwright")
@@ -73,10 +73,12 @@ def adasyn(
 
     sources = Materialized(points.where(f"tag = {minority}"), before[minority])
     # Every row finds itself among its neighbours, so one more is asked for.
+    candidates = materialize(reduce_copies(points, k + 1, per_tag=True), kin=F.expr(f"count_if(tag = {minority})"))
+    kin_points = candidates.frame.where(f"tag = {minority}").withColumn("tag", F.col("vector"))
     (contested, rows_by_rivals), kin = concurrently(
         spark,
-        lambda: _contested(sources, NeighbourIndex.build(points, k + 1), slack),
-        lambda: NeighbourIndex.build(sources.frame.withColumn("tag", F.col("vector")), k + 1),
+        lambda: _contested(sources, NeighbourIndex.of_reduced(candidates.frame, candidates.rows, k + 1), slack),
+        lambda: NeighbourIndex.of_reduced(kin_points, candidates.observed["kin"], k + 1),
     )
     all_rivals = sum(rivals * rows for rivals, rows in rows_by_rivals.items())
     if not all_rivals:
@@ -84,10 +86,14 @@ def adasyn(
         return Rebalanced(real, real.limit(0), before, before)
 
     yields = {rivals: round(Fraction(shortfall * rivals, all_rivals)) for rivals in rows_by_rivals}
-    parents = sum(rows for rivals, rows in rows_by_rivals.items() if yields[rivals])
-    drawn = _draw_neighbours(contested, parents, yields, kin, seed, slack)
-    between = "vector[{0}] + gap * (neighbour.tag[{0}] - vector[{0}])"
     added = sum(yields[rivals] * rows for rivals, rows in rows_by_rivals.items())
+    yield_sql = f"array({', '.join(f'{count}L' for count in yields.values())})[rivals - 1] as yield"
+    parents = Materialized(
+        contested.selectExpr("id", "vector", "tag", yield_sql).where("yield > 0"),
+        sum(rows for rivals, rows in rows_by_rivals.items() if yields[rivals]),
+    )
+    drawn = _draw_neighbours(parents, max(yields.values()), kin, seed, slack)
+    between = "vector[{0}] + gap * (neighbour.tag[{0}] - vector[{0}])"
     after = {**before, minority: before[minority] + added}
     return Rebalanced(real, unpacked(drawn, COPY_NO, "neighbour.id", "gap", between), before, after)
 
@@ -101,16 +107,13 @@ def _contested(sources: Materialized, everyone: NeighbourIndex, slack: float) ->
     return kept.frame, {int(number): kept.observed[number] for number in tallies}
 
 
-def _draw_neighbours(
-    contested: DataFrame, parents: int, yields: Mapping[int, int], kin: NeighbourIndex, seed: int, slack: float
-) -> DataFrame:
-    """One row per synthetic row: its source, its number, and the ``neighbour`` and ``gap`` drawn for it."""
-    yield_sql = f"array({', '.join(f'{count}L' for count in yields.values())})[rivals - 1]"
-    found = kin.search(Materialized(contested.where(f"{yield_sql} > 0"), parents), slack)
-    with_kin = found.selectExpr("id", "vector", "tag", f"{yield_sql} as yield", f"{_others_sql(kin)} as kin")
+def _draw_neighbours(parents: Materialized, most: int, kin: NeighbourIndex, seed: int, slack: float) -> DataFrame:
+    """Each parent's ``yield`` of numbered rows, ``most`` at most, with the ``neighbour`` and ``gap`` drawn for each."""
+    burst = most * min(parents.rows, rows_per_task(parents.frame.sparkSession))
+    with_kin = kin.search(parents, slack).selectExpr("id", "vector", "tag", "yield", f"{_others_sql(kin)} as kin")
     draw_keys = ["id", COPY_NO]
     choice = F.pmod(seeded_hash(seed, "neighbour", draw_keys), F.lit(kin.k - 1)).cast("int")
-    return repeat_rows(with_kin, "yield", COPY_NO, max(yields.values())).select(
+    return repeat_rows(with_kin, "yield", COPY_NO, burst).select(
         "id",
         "vector",
         "tag",

@@ -16,11 +16,12 @@ from tabwright.operators.classifiers import PROBABILITY
 from tabwright.operators.encode import OneHotEncoder
 from tabwright.operators.impute import impute_constant
 from tabwright.operators.impute_similar import ClusterImputer
-from tabwright.operators.logistic import Fit, TrainingRows, fit_logistic_models
+from tabwright.operators.logistic import Fit, fit_logistic_models
 from tabwright.operators.outliers import Bounds
 from tabwright.operators.quantiles import QUARTILES, column_quantiles
 from tabwright.operators.scale import Scaler
 from tabwright.operators.splitting import SPLIT, VAL, is_train
+from tabwright.operators.training_rows import TrainingRows
 from tabwright.plans import passengers as px
 from tabwright.plans.preparation import Preparation, clean
 from tabwright.session import concurrently

@@ -16,7 +16,7 @@ from tabwright.errors import InputError
 from tabwright.functions.columns import require_columns
 from tabwright.operators.columns import drop_columns
 from tabwright.operators.derive import summarise_keys
-from tabwright.operators.encode import OneHotEncoder
+from tabwright.operators.encode import OneHotEncoder, category_counts
 from tabwright.operators.impute import GroupMedianImputer, MedianImputer, impute_constant
 from tabwright.operators.impute_similar import EXACT, NeighbourImputer, Tolerance
 from tabwright.operators.lookup import LookupTable
@@ -110,10 +110,6 @@ def clean(rows: DataFrame, sheet: DataFrame | None = None) -> Cleaned:
     return Cleaned(scratch_table(filled), tickets, gaps.by_age_group, medians)
 
 
-def fit_scaler(train: DataFrame) -> Scaler:
-    return Scaler.fit(train, standard=px.STANDARDISED, minmax=px.RANGE_SCALED)
-
-
 @dataclass(frozen=True)
 class Preparation:
     """Everything that turns a raw passenger into the features of the table it was fitted on."""
@@ -128,9 +124,17 @@ class Preparation:
     @classmethod
     def fit(cls, cleaned: Cleaned) -> Preparation:
         train = cleaned.rows.where(is_train())
-        decks, scaler = concurrently(train.sparkSession, lambda: fit_deck_imputer(train), lambda: fit_scaler(train))
+        decks, scaler, categories = concurrently(
+            train.sparkSession,
+            lambda: fit_deck_imputer(train),
+            lambda: Scaler.fit(train, standard=px.STANDARDISED, minmax=px.RANGE_SCALED),
+            lambda: category_counts(train, px.CATEGORY_FEATURES),
+        )
         # Votes bring in no new deck, so the categories are known without running the neighbour search.
-        encoder = OneHotEncoder.fit(impute_constant(train, {"deck": decks.possible_fill()}), px.CATEGORY_FEATURES)
+        unknown_decks = categories.pop(("deck", None), 0)
+        if unknown_decks and not decks.can_vote:
+            categories["deck", decks.default] = unknown_decks
+        encoder = OneHotEncoder.from_counts(categories, px.CATEGORY_FEATURES, train.columns)
         return cls(cleaned.tickets, cleaned.ages, cleaned.train_medians, decks, encoder, scaler)
 
     @property

@@ -20,12 +20,22 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole run generates several hundred classes and comes back to them; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # An isolated session looks up each class name in generated code remotely. These jobs add no classes to isolate.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# On a cluster, the JVM's options and the executors' folders are the operator's choice.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to this library. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("tabwright").config(map={**_SESSION_SETTINGS, **(settings or {})})
+    local = _SINGLE_MACHINE_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tabwright").config(map={**_SESSION_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

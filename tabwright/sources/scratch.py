@@ -50,9 +50,12 @@ def materialize(df: DataFrame, **counts: Column) -> Materialized:
     """Compute ``df`` once, into a checkpoint. The row count and the integer aggregates ``counts`` cost no pass."""
     scratch_root(df.sparkSession)
     name = f"sizes-{uuid.uuid4().hex}"
-    watched = df.observe(name, F.expr("count(1) as _rows"), *[count.alias(key) for key, count in counts.items()])
+    sizes = [F.expr("count(1) as _rows"), F.expr("max(spark_partition_id()) as _last_partition")]
+    watched = df.observe(name, *sizes, *[count.alias(key) for key, count in counts.items()])
     frame = watched.checkpoint()
     # An Observation object would wait on the listener bus, which may drop events, and in Spark 4.1 it leaves the
     # session unserializable, which breaks every MLlib model that carries a training summary.
     observed = json.loads(watched._jdf.queryExecution().observedMetrics().apply(name).json())
+    # A result that came out as one partition needs no shuffle to be grouped, but the planner has to be told.
+    frame = frame.coalesce(1) if observed.pop("_last_partition") == 0 else frame
     return Materialized(frame, observed.pop("_rows"), observed)

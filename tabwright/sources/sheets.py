@@ -67,22 +67,21 @@ def check_lines(lines: DataFrame, headers: LookupTable, layout: SheetLayout) ->
     """
     split = headers.attach(lines, ["line_no"]).withColumn("fields", csv_fields(F.col("line")))
     # A position of 0 marks a column that the file lacks, and get() finds nothing before the first field.
+    # One loop serves all columns: spelled out per column, the generated method grows too long for the JVM to compile.
+    wanted = "transform(positions, position -> get(fields, position - 1))"
     picked = split.selectExpr(
         *LINE_KEYS,
         "line",
         "status",
         "array_size(fields) = n_columns as fits_header",
-        *[f"get(fields, positions[{index}] - 1) as field_{index}" for index in range(len(layout.columns))],
+        f"transform({wanted}, field -> {unquoted_sql('field')}) as texts",
     )
     texts = picked.selectExpr(
         *LINE_KEYS,
         "line",
         "status",
         "fits_header",
-        *[
-            f"nullif({unquoted_sql(f'field_{index}')}, '') as {quoted(item.name)}"
-            for index, item in enumerate(layout.columns)
-        ],
+        *[f"nullif(texts[{index}], '') as {quoted(item.name)}" for index, item in enumerate(layout.columns)],
     )
     bad_numbers = [
         f"when not {quoted(item.name)} rlike {text_sql(_VALID[item.type])} then {text_sql('bad_number:' + item.name)}"
