@@ -7,7 +7,7 @@ chain of ``Column`` calls.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,12 @@ def double_sql(value: float | None) -> str:
     return "double(null)" if value is None else f"({float(value)!r}D)"
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """The sum as a balanced tree. Planning a chain takes time quadratic in its length, and may overflow the stack."""
+    half = len(terms) // 2
+    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})" if half else f"({terms[0]})"
+
+
 def number_sql(name: str) -> str:
     """The column as a double, with NaN as null."""
     return f"nanvl(double({quoted(name)}), null)"

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import vector
 from tabwright.kernels.arrays import to_lists
+from tabwright.operators.profile import column_statistics
 from tabwright.session import broadcast_bytes
 
+_ROWS_FOR_ORIGIN = 100
+
 
 def block_sum(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``summarise`` over all record batches of ``df``, in one pass. A task yields one array."""
@@ -29,3 +33,15 @@ def block_sum(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray],
     # Too many partial sums to fetch, so Spark adds them up cell by cell first.
     cells = partials.select(F.posexplode("total")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
     return np.bincount(cells["pos"].to_numpy(), cells["total"].to_numpy(), size).reshape(shape)
+
+
+def origin_of(df: DataFrame, names: Sequence[str]) -> np.ndarray:
+    """An actual value of each column. Sums of products around it keep their digits, and those of a constant are zero.
+
+    Which value it is changes no result, so the first rows serve. Only a column that they all lack costs a scan.
+    """
+    first = np.array([values for values, in df.select(vector(names)).take(_ROWS_FOR_ORIGIN)], float)
+    known = {name: np.sort(values[~np.isnan(values)]) for name, values in zip(names, first.reshape(-1, len(names)).T)}
+    origin = {name: values[len(values) // 2] for name, values in known.items() if len(values)}
+    scanned = column_statistics(df, [name for name in names if name not in origin], {"min": "coalesce(min({x}), 0)"})
+    return np.array([origin[name] if name in origin else scanned[name]["min"] for name in names])

@@ -17,8 +17,7 @@ from tabwright.errors import InputError
 from tabwright.functions.columns import column, vector
 from tabwright.kernels.arrays import to_matrix
 from tabwright.kernels.linear import gram_per_part, minimise_quadratic
-from tabwright.operators.blockwise import block_sum
-from tabwright.operators.profile import column_statistics
+from tabwright.operators.blockwise import block_sum, origin_of
 
 
 @dataclass(frozen=True)
@@ -48,9 +47,7 @@ def cross_validated_lasso(
     The candidates fall evenly in logarithm from the least alpha that zeroes every coefficient to ``smallest_share``
     of it. The features are used as they are, and must hold no missing values.
     """
-    # Any value of a column serves as its origin: it keeps the sums small, and those of a constant exactly zero.
-    statistics = column_statistics(df, features, {"origin": "coalesce(min({x}), 0)"})
-    origin = np.array([statistics[name]["origin"] for name in features])
+    origin = origin_of(df, features)
 
     def sum_products(batch: pa.RecordBatch) -> np.ndarray:
         return gram_per_part(to_matrix(batch["x"]) - origin, batch["y"].to_numpy(), batch["fold"].to_numpy(), folds)

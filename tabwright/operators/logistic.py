@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError, SettingsError
-from tabwright.functions.columns import double_sql, number_sql
+from tabwright.functions.columns import double_sql, quoted, sum_sql
 from tabwright.kernels.linear import log_loss_terms, minimise_quadratic
 from tabwright.operators.splitting import CLASSES, balanced_weights
 from tabwright.operators.training_rows import TrainingRows
@@ -57,9 +57,9 @@ class LogisticModel:
     settings: LogisticSettings
 
     def probability(self) -> Column:
-        """The probability of class 1."""
-        terms = [f"{double_sql(weight)} * {number_sql(name)}" for name, weight in zip(self.features, self.coefficients)]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([double_sql(self.intercept), *terms])})))")
+        """The probability of class 1; null if a feature is missing."""
+        terms = [f"{double_sql(weight)} * {quoted(name)}" for name, weight in zip(self.features, self.coefficients)]
+        return F.expr(f"nanvl(1 / (1 + exp(-{sum_sql([double_sql(self.intercept), *terms])})), null)")
 
     def with_probability(self, df: DataFrame, output: str) -> DataFrame:
         return df.withColumn(output, self.probability())

@@ -30,7 +30,8 @@ from tabwright.sources.scratch import Materialized, materialize
 _MAX_CELLS = 20_000
 _SAMPLED_PER_CELL = 40
 _CELLS_PER_TASK = 4
-_FEWEST_QUERIES_PER_TASK = 4000
+_FEWEST_QUERIES_PER_TASK = 8000
+_POINTS_PER_QUERY = 6
 
 
 @dataclass(frozen=True)
@@ -56,15 +57,14 @@ class NeighbourIndex:
         """An index over ``size`` stored ``points`` that have been through :func:`reduce_copies`."""
         sampled_per_cell = max(_SAMPLED_PER_CELL, 4 * k)
         cell_size = max(rows_per_task(points.sparkSession) // _CELLS_PER_TASK, sampled_per_cell)
-        if size <= cell_size:
+        room = _CELLS_PER_TASK * cell_size
+        if size <= room:
             return cls(points.withColumn("_cell", F.lit(0)), size, k)
         wanted_cells = min(_MAX_CELLS, math.ceil(size / cell_size))
         sample = bounded_sample(points.select("vector"), size, sampled_per_cell * wanted_cells).toArrow()
         # With k sampled points in every cell, each query finds k points in its own.
         cells = CellTree(to_matrix(sample["vector"]), k, sampled_per_cell, sample=True)
-        placed = materialize(_with_cell(points, cells)).frame
-        room = _CELLS_PER_TASK * cell_size
-        placed, annexes = (placed, {}) if size <= room else _deal_into_annexes(placed, cells.size, room)
+        placed, annexes = _deal_into_annexes(materialize(_with_cell(points, cells)).frame, cells.size, room)
         return cls(placed, size, k, cells, annexes)
 
     @property
@@ -132,9 +132,11 @@ class NeighbourIndex:
     def _in_blocks(self, queries: DataFrame, load: dict[int, int]) -> list[DataFrame]:
         """Queries and points by ``_block``, one block per task: a cell's points with a share of its queries."""
         spark = queries.sparkSession
-        even_share = sum(load.values()) // task_slots(spark) + 1
-        block_size = min(rows_per_task(spark), max(_FEWEST_QUERIES_PER_TASK, even_share))
         cell_count = (self.cells.size if self.cells else 1) + sum(map(len, self.annexes.values()))
+        even_share = sum(load.values()) // task_slots(spark) + 1
+        # Each block gets its own copy of the cell's points, which pays only if it has enough queries to answer.
+        worthwhile = max(_FEWEST_QUERIES_PER_TASK, self.size // cell_count // _POINTS_PER_QUERY)
+        block_size = min(rows_per_task(spark), max(worthwhile, even_share))
         salts = [math.ceil(load.get(cell, 0) / block_size) for cell in range(cell_count)]
         first_block, blocks = _of_cell_sql(np.cumsum([0, *salts[:-1]])), _of_cell_sql(salts)
         passed = all_quoted(name for name in queries.columns if name != "_cell")

@@ -13,7 +13,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators import metrics, profile, selection, tuning
-from tabwright.operators.classifiers import PROBABILITY, classifier_settings
+from tabwright.operators.classifiers import PROBABILITY, ClassifierSettings, classifier_settings
 from tabwright.operators.columns import drop_columns
 from tabwright.operators.correlation import Correlations
 from tabwright.operators.encode import OneHotEncoder
@@ -24,9 +24,10 @@ from tabwright.operators.normality import normality_test
 from tabwright.operators.splitting import SPLIT, STRATIFIED_FOLD, is_train
 from tabwright.plans import passengers as px
 from tabwright.plans.exploration import SHEET_NUMBERS, SPREAD_COLUMNS, explorer
-from tabwright.plans.ingestion import load_passengers
+from tabwright.plans.ingestion import keep_uploads, load_passengers
 from tabwright.plans.preparation import Preparation, prepare
 from tabwright.sources.runs import Run
+from tabwright.sources.sheets import LINE_KEYS, with_positions
 from tabwright.sources.tables import report_frame
 from tabwright.workflow import stages
 from tabwright.workflow.matrix import BalancedTrain, FeatureMatrix
@@ -41,22 +42,43 @@ _PLAIN_COLUMNS = TableSpec(
 
 
 def classify_passengers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = px.SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = px.SEED,
+    model_type: str = "logistic",
+    **overrides,
 ) -> DataFrame:
     """Explore, split, prepare, rebalance, select 15 features, fit the logistic model and evaluate it.
 
     Reports the exploration and the selected features. ``Scorer.load`` applies the output folder to new passengers.
+    ``model_type`` may be ``forest`` instead, and ``overrides`` replace the model's default settings.
     """
-    run = Run(spark, "classify_passengers", output_dir, data_dir=data_dir, seed=seed)
+    settings = classifier_settings(model_type, **overrides)
+    run = Run(spark, "classify_passengers", output_dir, data_dir=data_dir, seed=seed, model=asdict(settings))
     with run.stage("load"):
         sheet = load_passengers(spark, data_dir)
-    with run.stage("explore"):
-        run.keep_document("exploration", lambda: [finding._asdict() for finding in explorer(sheet).all_findings()])
-    with run.stage("split"):
-        splits = stages.keep_split(run, drop_columns(sheet, px.LEAKING), px.ROLES, seed)
-    with run.stage("prepare"):
-        matrix = stages.keep_features(run, px.ROLES, lambda: prepare(splits, sheet))
-    return stages.select_train_evaluate(run, matrix, LogisticSettings(), seed)
+    return _classify_sheet(run, sheet, settings, seed)
+
+
+def classify_manifests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = px.SEED,
+    model_type: str = "logistic",
+    **overrides,
+) -> DataFrame:
+    """The main run straight from uploaded sheets, with each prediction traced to its file and line.
+
+    Besides the outputs of :func:`classify_passengers`, it writes the loaded ``rows`` and their ``quarantine``.
+    """
+    settings = classifier_settings(model_type, **overrides)
+    run = Run(spark, "classify_manifests", output_dir, data_dir=data_dir, seed=seed, model=asdict(settings))
+    with run.stage("load"):
+        sheet = with_positions(keep_uploads(run, data_dir), px.ROW_ID)
+    predictions = _classify_sheet(run, sheet.drop(*LINE_KEYS), settings, seed)
+    return sheet.select(*LINE_KEYS, px.ROW_ID).join(predictions, px.ROW_ID).drop(px.ROW_ID)
 
 
 def classify_plain_columns(
@@ -113,6 +135,16 @@ def classify_with_tuning(
     return predictions
 
 
+def _classify_sheet(run: Run, sheet: DataFrame, settings: ClassifierSettings, seed: int) -> DataFrame:
+    with run.stage("explore"):
+        run.keep_document("exploration", lambda: [finding._asdict() for finding in explorer(sheet).all_findings()])
+    with run.stage("split"):
+        splits = stages.keep_split(run, drop_columns(sheet, px.LEAKING), px.ROLES, seed)
+    with run.stage("prepare"):
+        matrix = stages.keep_features(run, px.ROLES, lambda: prepare(splits, sheet))
+    return stages.select_train_evaluate(run, matrix, settings, seed)
+
+
 def _chosen_features(encoder: OneHotEncoder) -> list[str]:
     """A category that has no indicator is left out. It would be a column of zeros, which changes no fit."""
     indicators = [encoder.output_for(source, value) for source, value in px.CHOSEN_CATEGORIES]

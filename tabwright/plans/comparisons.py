@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import text_sql
 from tabwright.operators import metrics, outliers
 from tabwright.operators.classifiers import PROBABILITY
 from tabwright.operators.encode import OneHotEncoder
@@ -120,13 +121,11 @@ def _all_features(fits: Mapping[str, Fit]) -> list[str]:
 def _evaluate_variants(train: TrainingRows, held_out: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:
     """Fit each variant's logistic model, and evaluate it per held-out split."""
     models = fit_logistic_models(train.spread_for(len(fits)), list(fits.values()))
-    scores = [
-        F.struct(
-            F.lit(variant).alias("variant"),
-            F.lit(int(train.counts[list(fit.parts)].sum())).cast("bigint").alias("n_train"),
-            model.probability().alias(PROBABILITY),
-        )
-        for (variant, fit), model in zip(fits.items(), models)
+    variants = [
+        f"struct({text_sql(name)} as variant, {train.counts[list(fit.parts)].sum()}L as n_train)"
+        for name, fit in fits.items()
     ]
-    scored = held_out.select(SPLIT, px.LABEL, F.inline(F.array(*scores)))
-    return metrics.evaluate(scored, px.LABEL, PROBABILITY, ["variant", "n_train", SPLIT])
+    probabilities = F.array(*[model.probability() for model in models])
+    scored = held_out.select(SPLIT, px.LABEL, F.posexplode(probabilities).alias("slot", PROBABILITY))
+    evaluation = metrics.evaluate(scored, px.LABEL, PROBABILITY, ["slot", SPLIT])
+    return evaluation.selectExpr("*", f"inline(slice(array({', '.join(variants)}), slot + 1, 1))")

@@ -21,6 +21,8 @@ MANIFEST_LINES = "manifest_lines"
 BOARDINGS = "boardings"
 MODEL_SCORES = "model_scores"
 MODEL_RUNS = "model_runs"
+# A folder of comma-separated files, which can stand in for the table of their lines.
+MANIFEST_FILES = "manifests"
 
 ROW_ID = "row_id"
 BOARDING_ID = "boarding_id"

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import SettingsError
+from tabwright.session import rows_per_task
 from tabwright.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -56,6 +57,7 @@ def materialize(df: DataFrame, **counts: Column) -> Materialized:
     # An Observation object would wait on the listener bus, which may drop events, and in Spark 4.1 it leaves the
     # session unserializable, which breaks every MLlib model that carries a training summary.
     observed = json.loads(watched._jdf.queryExecution().observedMetrics().apply(name).json())
-    # A result that came out as one partition needs no shuffle to be grouped, but the planner has to be told.
-    frame = frame.coalesce(1) if observed.pop("_last_partition") == 0 else frame
-    return Materialized(frame, observed.pop("_rows"), observed)
+    rows, last_partition = observed.pop("_rows"), observed.pop("_last_partition")
+    # A small result that came out as one partition needs no shuffle to be grouped, but the planner has to be told.
+    is_small = last_partition == 0 and rows <= rows_per_task(df.sparkSession) // 4
+    return Materialized(frame.coalesce(1) if is_small else frame, rows, observed)

@@ -9,12 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import all_quoted, quoted, text_sql
 from tabwright.functions.text import csv_fields, unquoted_sql
 from tabwright.operators.lookup import LookupTable, lookup
+from tabwright.operators.ordering import running_totals
+from tabwright.sources.scratch import materialize, scratch_table
 
 LINE_KEYS = ["file_id", "line_no"]
 OK, NO_HEADER, MISSING_COLUMNS = "ok", "no_header", "missing_columns"
@@ -40,6 +42,38 @@ class SheetLayout:
     required: tuple[str, ...]
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of a folder of text files, with their ``file_name``; ``file_id`` is a hash of that name.
+
+    Long files are read in blocks like any other. A line's number is its place in its block plus the lines of the
+    file's earlier blocks, so no file is sorted.
+    """
+    placed = scratch_table(
+        spark.read.text(folder).selectExpr(
+            "_metadata.file_name",
+            "xxhash64(_metadata.file_name) as file_id",
+            "_metadata.file_block_start as block",
+            "monotonically_increasing_id() as serial",
+            "value as line",
+        )
+    )
+    sizes = placed.groupBy("file_id", "block").agg(F.expr("count(1) as lines"), F.expr("min(serial) as first_serial"))
+    blocks = materialize(sizes)
+    shifts = running_totals(blocks.frame, blocks.rows, ["file_id"], ["block"], {"lines": "lines"}).selectExpr(
+        "file_id", "block", "lines_before + 1 - first_serial as shift"
+    )
+    shifted = lookup(placed, shifts, ["file_id", "block"], ["serial"])
+    return shifted.selectExpr("file_name", "file_id", "int(serial + shift) as line_no", "line")
+
+
+def with_positions(rows: DataFrame, output: str) -> DataFrame:
+    """Add a unique bigint that rises with ``file_id`` and then ``line_no``, as if the files were one sheet."""
+    lengths = materialize(rows.groupBy("file_id").agg(F.max("line_no").alias("lines")))
+    starts = running_totals(lengths.frame, lengths.rows, [], ["file_id"], {"lines": "lines"})
+    placed = lookup(rows, starts.select("file_id", "lines_before"), ["file_id"], ["line_no"])
+    return placed.withColumn(output, F.expr("lines_before + line_no")).drop("lines_before")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop the copies that restarted uploads leave. Copies are exact, so this needs no sort."""
     return lines.select(*LINE_KEYS, "line").distinct()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabwright.operators.lookup import LookupTable
+from tabwright.operators.lookup import LookupTable, lookup
 from tabwright.plans import passengers as px
 from tabwright.session import concurrently
 from tabwright.sources import sheets
@@ -24,7 +24,7 @@ _LINE_FIELDS = "file_id bigint, line_no int, line string"
 class SheetLoader:
     """Loads micro-batches of distinct lines.
 
-    A line that arrives before its header is kept in the table ``waiting``, and every batch tries those lines again.
+    A line that arrives before its header is written once to the table ``waiting``, and loaded with that header.
     A stream-to-stream join would instead hold every line in its state for good, and a long file in a single task.
     """
 
@@ -50,12 +50,14 @@ class SheetLoader:
         """Suits ``foreachBatch``. Only earlier batches are read, so a replay gives the same outcome."""
         arrivals = materialize(batch).frame
         new_headers = arrivals.where("line_no = 1")
-        waited = self.waiting.read(self.waiting.batches(before=batch_id)[-1:])
-        lines = waited.drop("reason").unionByName(arrivals.where("line_no > 1"))
-        # A waiting line had no header so far, so only the files of this batch can have an earlier one.
-        earlier_headers = self.headers.read(self.headers.batches(before=batch_id))
-        known = earlier_headers.join(arrivals.select("file_id").distinct(), "file_id", "semi")
-        headers = LookupTable.build(sheets.read_headers(known.unionByName(new_headers), self.layout), ["file_id"])
+        lines, known = arrivals.where("line_no > 1"), new_headers
+        if earlier := self.headers.batches(before=batch_id):
+            # A header arrives once, so the lines that waited for it are released by exactly one batch.
+            released = _flag_files(self.waiting.read(earlier), new_headers).where("has_header")
+            lines = lines.unionByName(released.select(lines.columns))
+            arrived_files = arrivals.select("file_id").distinct()
+            known = known.unionByName(self.headers.read(earlier).join(arrived_files, "file_id", "semi"))
+        headers = LookupTable.build(sheets.read_headers(known, self.layout), ["file_id"])
         checked = materialize(sheets.check_lines(lines, headers, self.layout)).frame
         refused = sheets.quarantine(checked.where("has_header"), new_headers, headers.frame)
         concurrently(
@@ -68,7 +70,8 @@ class SheetLoader:
 
     def set_aside(self) -> DataFrame:
         """Every line that is not loaded, with its reason: the quarantined ones and those still without a header."""
-        return self.quarantine.read().unionByName(self.waiting.read(self.waiting.batches()[-1:]))
+        unclaimed = _flag_files(self.waiting.read(), self.headers.read()).where("has_header is null")
+        return self.quarantine.read().unionByName(unclaimed.drop("has_header"))
 
 
 def stream_load_manifests(
@@ -76,11 +79,16 @@ def stream_load_manifests(
 ) -> DataFrame:
     """Append the good lines of uploaded sheets to the typed table ``rows``, whatever order they arrive in.
 
-    Bad lines and refused files go to ``quarantine`` with a reason. The latest batch of ``waiting`` holds the lines
-    whose header has not arrived.
+    Bad lines and refused files go to ``quarantine`` with a reason, and lines that came before their header to
+    ``waiting``. :meth:`SheetLoader.set_aside` lists all that are not loaded so far.
     """
     run = Run(spark, "stream_load_manifests", output_dir, data_dir=data_dir)
     loader = SheetLoader.at(run, px.MANIFEST_LAYOUT)
     lines = stream_table(spark, data_dir, px.MANIFEST_LINES, files_per_batch).select(*sheets.LINE_KEYS, "line")
     run_stream(run, lines.dropDuplicates(sheets.LINE_KEYS).writeStream.foreachBatch(loader.load))
     return loader.rows.read()
+
+
+def _flag_files(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
+    """Add ``has_header``: true for the lines of the files that these headers belong to, else null."""
+    return lookup(lines, header_lines.selectExpr("file_id", "true as has_header"), ["file_id"], ["line_no"])

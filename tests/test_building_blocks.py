@@ -55,6 +55,12 @@ def test_rows_are_repeated_exactly(spark):
     assert sorted(map(tuple, summary.collect())) == [(n, n, n, 1, n) for n in (1, 4096, 9000)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_modest_counts_are_not_expanded_by_one_task(spark):
+    counts = spark.range(0, 100, 1, 1).withColumn("times", F.lit(100))
+    assert largest_partition_share(repeat_rows(counts, "times", "copy", 100 * 100)) < 0.5
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_quantiles_equal_numpy(spark):
     data = np.concatenate([np.random.default_rng(1).lognormal(size=600), np.full(300, 1.0), [0.0, -0.0]])

@@ -113,6 +113,12 @@ def test_correlations_use_the_rows_that_both_columns_have(spark):
     assert correlations.redundant(["b", "a"], "y") == {"b"}
 
 
+def test_correlation_of_a_far_column_that_the_first_rows_lack(spark):
+    df = spark.range(0, 1000, 1, 2).selectExpr("double(id) as a", "if(id < 700, null, 1e12D - id) as b")
+    assert Correlations.fit(df, ["a", "b"]).r("a", "b") == pytest.approx(-1, abs=1e-12)
+    assert Correlations.fit(df.limit(0), ["a", "b"]).r("a", "b") is None
+
+
 def test_selection_by_scores(spark):
     variances = selection.variances(column_frame(spark, [1.0, 2.0, 4.0, 10.0]), ["x"])
     assert variances == {"x": pytest.approx(12.1875)}

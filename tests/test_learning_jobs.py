@@ -11,7 +11,9 @@ from tabwright.catalogue import statement_for
 from tabwright.errors import InputError, SettingsError
 from tabwright.plans import classification, cleaning, comparisons, features, scoring, selection, splits, training
 from tabwright.plans import passengers as px
+from tabwright.plans.ingestion import load_manifests
 from tabwright.plans.scoring import Scorer
+from tabwright.sources.sheets import LINE_KEYS
 from tests import brute_force
 from tests.support import assert_same_rows, read_report, run_sql
 
@@ -241,6 +243,19 @@ def test_leaking_columns_and_held_out_labels_do_not_reach_the_model(spark, small
     assert_same_rows(second.drop("survived").toArrow(), first.drop("survived").toArrow())
 
 
+def test_run_from_uploads_equals_the_run_on_the_loaded_sheet(spark, awkward_tables, tmp_path):
+    loaded = run_sql(statement_for(load_manifests), awkward_tables)
+    sheet = loaded.sort_by([(key, "ascending") for key in LINE_KEYS])
+    starts = sheet.to_pandas().groupby("file_id").line_no.max().cumsum().shift(fill_value=0)
+    row_ids = starts[sheet["file_id"].to_numpy()].to_numpy() + sheet["line_no"].to_numpy()
+    sheet = sheet.append_column("row_id", pa.array(row_ids, pa.int64()))
+    pq.write_table(sheet.drop_columns(LINE_KEYS), tmp_path / "passengers.parquet")
+    predictions = classification.classify_passengers(spark, str(tmp_path), c=0.5).toArrow()
+    expected = sheet.select([*LINE_KEYS, "row_id"]).join(predictions, "row_id", join_type="inner")
+    found = classification.classify_manifests(spark, awkward_tables, c=0.5)
+    assert_same_rows(found.toArrow(), expected.drop_columns("row_id"))
+
+
 def test_no_stage_runs_after_a_failed_one(spark, small_tables, tmp_path):
     pq.write_table(
         pq.read_table(f"{small_tables}/passengers.parquet").drop_columns("fare"), tmp_path / "passengers.parquet"

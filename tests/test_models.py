@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import InputError, SettingsError
 from tabwright.operators import classifiers, metrics, tuning
-from tabwright.operators.logistic import LogisticSettings, train_logistic
+from tabwright.operators.logistic import LogisticModel, LogisticSettings, train_logistic
 from tests import brute_force
 from tests.support import matrix_frame, values
 
@@ -101,6 +101,22 @@ def test_training_needs_both_classes(spark, sample, model_type):
         classifiers.train_classifier(df.where("y = 0"), features, "y", classifiers.classifier_settings(model_type))
 
 
+@pytest.mark.parametrize("label", ["null", "2", "-1"])
+def test_training_refuses_other_labels(spark, sample, label):
+    df, features = matrix_frame(spark, *sample)
+    with pytest.raises(InputError, match="0 or 1"):
+        train_logistic(df.withColumn("y", F.expr(f"if(id = 5, {label}, y)")), features, "y")
+
+
+def test_a_wide_model_scores_and_leaves_missing_features_unscored(spark):
+    x = np.random.default_rng(12).normal(size=(4, 600))
+    df, features = matrix_frame(spark, x, np.zeros(4))
+    model = LogisticModel(tuple(features), (0.01,) * 600, -0.5, LogisticSettings())
+    scored = classifiers.predict(model, df.withColumn("x7", F.expr("if(id = 3, double('nan'), x7)")))
+    *known, missing = values(scored.select("id", "probability"), "probability")
+    assert known == pytest.approx(1 / (1 + np.exp(0.5 - 0.01 * x[:3].sum(axis=1)))) and missing is None
+
+
 def test_training_refuses_missing_features(spark, sample):
     df, features = matrix_frame(spark, *sample)
     with pytest.raises(InputError, match="missing"):

@@ -5,11 +5,11 @@ import pytest
 
 from tabwright.errors import InputError, SettingsError
 from tabwright.plans import ingestion
-from tabwright.sources import files
+from tabwright.sources import files, sheets
 from tabwright.sources.runs import Run
 from tabwright.sources.scratch import materialize, scratch_root, scratch_table
 from tabwright.sources.tables import load_table
-from tests.support import column_frame, read_report, values
+from tests.support import column_frame, read_report, session_settings, values
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
@@ -80,3 +80,29 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     kept = scratch_table(spark.range(7).selectExpr("id as `a.b, c`"))
     assert (kept.columns, kept.count(), scratch_table(kept.limit(0)).count()) == (["a.b, c"], 7, 0)
     assert all(scratch_root(spark) in path for path in kept.inputFiles())
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_lines_of_files_are_numbered_across_blocks(spark, tmp_path):
+    texts = {"long.csv": [f"line {number}" * (number % 4) for number in range(1, 900)], "short.csv": ["a", "", "Üb"]}
+    (tmp_path / "long.csv").write_text("\n".join(texts["long.csv"]) + "\n")
+    (tmp_path / "short.csv").write_bytes("\r\n".join(texts["short.csv"]).encode("utf-8-sig"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}):
+        lines = sheets.read_lines(spark, str(tmp_path))
+    assert sorted(map(tuple, lines.select("file_name", "line_no", "line").collect())) == [
+        (name, number, line) for name in texts for number, line in enumerate(texts[name], 1)
+    ]
+    placed = sheets.with_positions(lines, "position").select("file_id", "line_no", "position").collect()
+    assert [row.position for row in sorted(placed)] == list(range(1, 903))
+
+
+def test_a_folder_of_files_stands_in_for_the_table_of_lines(spark, tmp_path):
+    # The passenger is made up for the test.
+    (tmp_path / "manifests").mkdir()
+    (tmp_path / "manifests" / "sheet.csv").write_text(
+        'pclass,survived,name,age,ticket,fare,home.dest\n3,1,"Kor, Mr. Tal",,T 1,7.5,London\n3,1,cut off\n'
+    )
+    for _ in ("first run", "restart"):
+        (row,) = ingestion.load_manifests(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        assert (row.line_no, row.survived, row.name, row.age, row.home_dest) == (2, 1, "Kor, Mr. Tal", None, "London")
+    assert ingestion.validate_manifests(spark, str(tmp_path)).first().n_bad == 1
