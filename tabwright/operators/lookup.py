@@ -43,6 +43,15 @@ class LookupTable:
         """The table, marked for broadcast if it is small enough. For joins whose keys are known not to be hot."""
         return F.broadcast(self.frame) if self._is_small() else self.frame
 
+    def narrowed_to(self, rows: DataFrame) -> LookupTable:
+        """A table that serves ``rows`` just as well. If they have few keys, this one is scanned but never shuffled."""
+        if self._is_small():
+            return self
+        wanted = LookupTable.build(rows.select(all_quoted(self.keys)).distinct(), self.keys)
+        if not wanted._is_small():
+            return self
+        return LookupTable.build(self.frame.join(wanted.join_side(), list(self.keys), "semi"), self.keys)
+
     def attach(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
         """Add the table's other columns to ``rows``. A null key matches nothing.
 

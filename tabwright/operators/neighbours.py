@@ -58,13 +58,14 @@ class NeighbourIndex:
         sampled_per_cell = max(_SAMPLED_PER_CELL, 4 * k)
         cell_size = max(rows_per_task(points.sparkSession) // _CELLS_PER_TASK, sampled_per_cell)
         room = _CELLS_PER_TASK * cell_size
-        if size <= room:
+        if size <= room // 2:
             return cls(points.withColumn("_cell", F.lit(0)), size, k)
         wanted_cells = min(_MAX_CELLS, math.ceil(size / cell_size))
         sample = bounded_sample(points.select("vector"), size, sampled_per_cell * wanted_cells).toArrow()
         # With k sampled points in every cell, each query finds k points in its own.
         cells = CellTree(to_matrix(sample["vector"]), k, sampled_per_cell, sample=True)
-        placed, annexes = _deal_into_annexes(materialize(_with_cell(points, cells)).frame, cells.size, room)
+        placed = materialize(_with_cell(points, cells)).frame
+        placed, annexes = (placed, {}) if size <= room else _deal_into_annexes(placed, cells.size, room)
         return cls(placed, size, k, cells, annexes)
 
     @property

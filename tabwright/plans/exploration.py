@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,13 @@ def explore_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, explorer(px.read(spark, data_dir, px.SHEET)).all_findings(), FINDINGS_SCHEMA)
 
 
-def guided_exploration(spark: SparkSession, data_dir: str, adviser: Adviser | None = None) -> DataFrame:
+def guided_exploration(spark: SparkSession, data_dir: str, adviser: Adviser | str | None = None) -> DataFrame:
     """Let a language model pick up to three analyses from the sheet's shape and column names, and run them.
 
-    ``adviser`` is any function from a prompt to the model's answer. Without one, every applicable analysis is run.
+    ``adviser`` is any function from a prompt to the model's answer, or its name as ``module:function``. Without one,
+    every applicable analysis is run.
     """
+    adviser = pkgutil.resolve_name(adviser) if isinstance(adviser, str) else adviser
     return report_frame(spark, explorer(px.read(spark, data_dir, px.SHEET)).guided_findings(adviser), FINDINGS_SCHEMA)
 
 

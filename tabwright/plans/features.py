@@ -13,6 +13,7 @@ from tabwright.operators.scale import Scaler
 from tabwright.operators.splitting import SPLIT, is_train
 from tabwright.plans import passengers as px
 from tabwright.plans.preparation import Preparation, clean, derive_features, prepare, ticket_table
+from tabwright.session import concurrently
 from tabwright.sources.runs import Run
 
 # A destination is kept as a category of its own if more passengers than this share it.
@@ -118,8 +119,11 @@ def prepare_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     def fit_and_save(path: str) -> None:
         Preparation.fit(clean(px.read(spark, data_dir, px.SPLIT_SHEET))).save(spark, path)
 
-    preparation = Preparation.load(spark, run.save("preparation", fit_and_save))
-    boardings = px.read(spark, data_dir, px.BOARDINGS, [px.BOARDING_ID, *px.DETAILS]).distinct()
+    preparation, boardings = concurrently(
+        spark,
+        lambda: Preparation.load(spark, run.save("preparation", fit_and_save)),
+        lambda: px.distinct_boardings(spark, data_dir),
+    )
     features = preparation.transform(boardings, [px.BOARDING_ID])
     return _with_indicator_list(features, preparation.encoder, [px.BOARDING_ID, *px.NUMERIC_FEATURES])
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tabwright.functions.columns import require_columns
 from tabwright.operators.columns import cohort
 from tabwright.operators.derive import collapse_rare, extract_pattern, extract_prefix, key_frequency
+from tabwright.sources.scratch import materialize
 from tabwright.sources.sheets import SheetColumn, SheetLayout
 from tabwright.sources.tables import read_table
 from tabwright.workflow.matrix import FeatureMatrix, Roles
@@ -91,6 +92,12 @@ def read_features(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     return FeatureMatrix(read(spark, data_dir, FEATURE_ROWS, ROLES.key_columns), ROLES)
 
 
+def distinct_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new passenger once, as a checkpoint. Repeated records are exact copies."""
+    columns = [BOARDING_ID, *DETAILS]
+    return materialize(read(spark, data_dir, BOARDINGS, columns).select(columns).distinct()).frame
+
+
 def fare_cohort() -> Column:
     """Older men travelling alone in third class from the usual port, whose fares stand in for a missing one."""
     return cohort({"pclass": 3, "sex": "male", "sibsp": 0, "parch": 0, "embarked": USUAL_PORT}, above={"age": 60})

@@ -149,9 +149,13 @@ class Preparation:
         return self.encoder.transform(scaled.select(*others, *px.NUMERIC_FEATURES))
 
     def transform(self, newcomers: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Give new passengers the features that a train row would get. None affects another."""
+        """Give new passengers the features that a train row would get. None affects another.
+
+        ``newcomers`` may be read several times, so it should be a table or a checkpoint.
+        """
         require_columns(newcomers, [*keep, *px.DETAILS], "preparing new passengers")
-        derived = derive_features(newcomers.select(*keep, *px.DETAILS), self.tickets, newcomers=True)
+        tickets = self.tickets.narrowed_to(newcomers)
+        derived = derive_features(newcomers.select(*keep, *px.DETAILS), tickets, newcomers=True)
         aged = self.ages.transform(px.with_common_destinations(derived).withColumn(SPLIT, F.lit(TRAIN))).drop(SPLIT)
         return self.finish(materialize(_with_port_and_deck(self.medians.transform(aged))).frame)
 

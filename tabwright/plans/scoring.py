@@ -13,6 +13,7 @@ from tabwright.operators.metrics import PREDICTION
 from tabwright.operators.splitting import is_train
 from tabwright.plans import passengers as px
 from tabwright.plans.preparation import Preparation, clean
+from tabwright.session import concurrently
 from tabwright.sources.runs import Run
 
 SCORER = "scorer"
@@ -60,5 +61,11 @@ def score_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``scorer``, which holds preparation and model, and ``scores``.
     """
     run = Run(spark, "score_new_rows", output_dir, data_dir=data_dir)
-    boardings = px.read(spark, data_dir, px.BOARDINGS, [px.BOARDING_ID, *px.DETAILS]).distinct()
-    return run.keep_table("scores", lambda: saved_scorer(run, data_dir).score(boardings, [px.BOARDING_ID]))
+
+    def score() -> DataFrame:
+        scorer, boardings = concurrently(
+            spark, lambda: saved_scorer(run, data_dir), lambda: px.distinct_boardings(spark, data_dir)
+        )
+        return scorer.score(boardings, [px.BOARDING_ID])
+
+    return run.keep_table("scores", score)

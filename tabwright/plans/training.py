@@ -1,4 +1,7 @@
-"""Jobs that fit, tune and apply classifiers on a feature table. Missing features take the train median."""
+"""Jobs that fit, tune and apply classifiers on a feature table.
+
+Missing features take the train medians, which are kept as ``medians.json`` beside the model.
+"""
 
 from __future__ import annotations
 
@@ -52,7 +55,7 @@ def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     run = Run(spark, "grid_search", output_dir, data_dir=data_dir)
     features = [*px.NUMERIC_FEATURES, *px.CHOSEN_INDICATORS]
-    matrix = px.read_features(spark, data_dir).only(features).filled()
+    matrix = px.read_features(spark, data_dir).only(features).filled(run)
     folded = assign_folds(matrix.train, px.LABEL, [px.ROW_ID])
     result = tuning.grid_search(folded, features, px.LABEL, STRATIFIED_FOLD, tuning.settings_grid(px.C_GRID))
     run.save(MODEL, lambda path: save_classifier(spark, result.best, path))
@@ -65,7 +68,7 @@ def _fit(
     """The filled features and the model that is saved for them, with its feature order and settings."""
     settings = classifier_settings(model_type, **overrides)
     run = Run(spark, job, output_dir, data_dir=data_dir, model_type=model_type, **overrides)
-    matrix = px.read_features(spark, data_dir).filled()
+    matrix = px.read_features(spark, data_dir).filled(run)
     if run.has(MODEL):
         return matrix, classifiers.load_classifier(spark, run.path(MODEL))
     model = classifiers.train_classifier(matrix.train, matrix.features, px.LABEL, settings)

@@ -25,11 +25,8 @@ _SESSION_SETTINGS = {
     # An isolated session looks up each class name in generated code remotely. These jobs add no classes to isolate.
     "spark.sql.artifact.isolation.enabled": "false",
 }
-# On a cluster, the JVM's options and the executors' folders are the operator's choice.
-_SINGLE_MACHINE_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
-    "spark.python.unix.domain.socket.enabled": "true",
-}
+# Suited to throughput and to the long methods generated for wide tables. On a cluster they are the operator's choice.
+_SINGLE_MACHINE_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -83,13 +83,20 @@ class Run:
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
-        """Append the block's outcome to the action log. A failure is raised again, so no later stage runs."""
-        started = time.monotonic()
+        """Append the block's outcome to the action log. A failure is raised again, so no later stage runs.
+
+        The block's Spark jobs carry the stage's name, by which they can be found in the event log.
+        """
+        started, context = time.monotonic(), self.spark.sparkContext
+        description = context.getLocalProperty("spark.job.description")
+        context.setJobDescription(f"{self.job}: {name}")
         try:
             yield
         except Exception as error:
             self._log_action(name, "failed", f"{type(error).__name__}: {error}", started)
             raise
+        finally:
+            context.setJobDescription(description)
         self._log_action(name, "done", None, started)
 
     def actions(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stages of a whole run, for any table with a unique id and a 0/1 label.
 
 ``table.classify_table`` takes such a table to an evaluated classifier. The passenger jobs in ``plans`` run the same
-``stages`` around a preparation that knows about names, tickets and cabins.
+``stages`` around a preparation that knows about names, tickets and cabins. ``mllib`` offers the general preparation
+as a stage for MLlib's own learners.
 """

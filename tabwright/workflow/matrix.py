@@ -57,9 +57,17 @@ class FeatureMatrix:
     def held_out(self) -> DataFrame:
         return self.rows.where(~is_train())
 
-    def filled(self) -> FeatureMatrix:
-        """The same rows, with the gaps of every split filled by the train medians."""
-        return replace(self, rows=MedianImputer.fit(self.train, self.features, default=0.0).transform(self.rows))
+    def filled(self, run: Run | None = None) -> FeatureMatrix:
+        """The same rows, with the gaps of every split filled by the train medians.
+
+        A ``run`` keeps the ``medians``, which its model needs in order to score other rows with gaps.
+        """
+
+        def fit() -> dict[str, float]:
+            return MedianImputer.fit(self.train, self.features, default=0.0).medians
+
+        medians = run.keep_document("medians", fit) if run else fit()
+        return replace(self, rows=MedianImputer(medians).transform(self.rows))
 
     def only(self, features: Sequence[str]) -> FeatureMatrix:
         """All splits with just these features, in this order."""

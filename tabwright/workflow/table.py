@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,23 +27,21 @@ MISSING_CATEGORY = "Unknown"
 RARE_CATEGORY = "Other"
 
 
-@dataclass(frozen=True)
-class TableSpec:
+@dataclass(frozen=True, kw_only=True)
+class FeatureSpec:
     """Numbers to standardise, numbers to scale to their range, and categories. Other columns are ignored.
 
     Categories with under ``rare_share`` of the train rows are merged, which bounds the number of indicators.
     """
 
-    roles: Roles
-    standardised: tuple[str, ...] = ()
-    range_scaled: tuple[str, ...] = ()
-    categories: tuple[str, ...] = ()
+    standardised: Sequence[str] = ()
+    range_scaled: Sequence[str] = ()
+    categories: Sequence[str] = ()
     rare_share: float = 0.005
 
     def __post_init__(self):
-        named = [self.roles.row_id, self.roles.label, *self.inputs]
-        if not self.inputs or len(set(named)) < len(named):
-            raise SettingsError(f"name at least one feature, and no column twice; got {', '.join(named)}")
+        if not self.inputs or len(set(self.columns)) < len(self.columns):
+            raise SettingsError(f"name at least one feature, and no column twice; got {', '.join(self.columns)}")
 
     @property
     def numbers(self) -> list[str]:
@@ -52,6 +51,21 @@ class TableSpec:
     def inputs(self) -> list[str]:
         return [*self.numbers, *self.categories]
 
+    @property
+    def columns(self) -> list[str]:
+        return self.inputs
+
+
+@dataclass(frozen=True)
+class TableSpec(FeatureSpec):
+    """The features, together with the table's id and label."""
+
+    roles: Roles
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.roles.row_id, self.roles.label, *self.inputs]
+
 
 @dataclass(frozen=True)
 class TablePreparation:
@@ -63,7 +77,7 @@ class TablePreparation:
     encoder: OneHotEncoder
 
     @classmethod
-    def fit(cls, train: DataFrame, spec: TableSpec) -> TablePreparation:
+    def fit(cls, train: DataFrame, spec: FeatureSpec) -> TablePreparation:
         def fit_numbers() -> tuple[MedianImputer, Scaler]:
             medians = MedianImputer.fit(train, spec.numbers, default=0.0)
             return medians, Scaler.fit(medians.transform(train), spec.standardised, spec.range_scaled)
@@ -76,6 +90,11 @@ class TablePreparation:
         numbers, categories = concurrently(train.sparkSession, fit_numbers, fit_categories)
         return cls(*numbers, *categories)
 
+    @property
+    def features(self) -> list[str]:
+        """The names of the feature columns, in order."""
+        return [*self.medians.medians, *self.encoder.outputs]
+
     def transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, [*self.medians.medians, *self.common], "preparing features")
         return self.encoder.transform(self.scaler.transform(self.medians.transform(_grouped(df, self.common))))
@@ -85,7 +104,10 @@ class TablePreparation:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TablePreparation:
-        stored = files.read_json(spark, f"{folder}/preparation.json")
+        return cls.from_dict(files.read_json(spark, f"{folder}/preparation.json"))
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> TablePreparation:
         encoder = OneHotEncoder.from_dict(stored["encoder"])
         return cls(MedianImputer(**stored["medians"]), Scaler(**stored["scaler"]), stored["common"], encoder)
 
@@ -100,7 +122,7 @@ def classify_table(
     settings, roles = settings or LogisticSettings(), spec.roles
     run.insist_on("spec", {**asdict(spec), "model": asdict(settings), "seed": seed})
     with run.stage("split"):
-        splits = stages.keep_split(run, select_columns(df, spec.inputs, keep=[roles.row_id, roles.label]), roles, seed)
+        splits = stages.keep_split(run, select_columns(df, spec.columns), roles, seed)
 
     def prepare() -> tuple[TablePreparation, DataFrame]:
         preparation = TablePreparation.fit(splits.where(is_train()), spec)
@@ -111,7 +133,7 @@ def classify_table(
     return stages.select_train_evaluate(run, matrix, settings, seed)
 
 
-def _as_categories(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
+def _as_categories(df: DataFrame, names: Sequence[str]) -> DataFrame:
     text = df.withColumns({name: column(name).cast("string") for name in names})
     return impute_constant(text, dict.fromkeys(names, MISSING_CATEGORY))
 

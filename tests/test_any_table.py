@@ -3,6 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import TrainValidationSplit
 
 from tabwright.errors import InputError, SettingsError
 from tabwright.operators.classifiers import ForestSettings, load_classifier, predict
@@ -10,9 +14,10 @@ from tabwright.operators.derive import common_values
 from tabwright.plans import classification
 from tabwright.sources.runs import Run
 from tabwright.workflow.matrix import Roles
+from tabwright.workflow.mllib import TablePreparer
 from tabwright.workflow.table import TablePreparation, TableSpec, classify_table
 from tests import brute_force
-from tests.support import assert_same_rows, column_frame, read_report
+from tests.support import assert_same_rows, column_frame, read_report, values
 
 ROLES = Roles("account.id", "has left", ("stayed", "left"))
 SPEC = TableSpec(ROLES, standardised=("monthly.spend",), range_scaled=("calls",), categories=("plan", "town", "trial"))
@@ -55,6 +60,24 @@ def test_run_learns_and_its_saved_parts_score_alike(spark, accounts, tmp_path, s
         classify_table(Run(spark, "churn", str(tmp_path)), accounts, SPEC, settings, seed=1)
 
 
+def test_preparation_is_tuned_and_saved_as_an_mllib_stage(spark, accounts, tmp_path):
+    labelled = accounts.withColumnRenamed("has left", "label").dropna(subset="label").coalesce(1)
+    preparer = TablePreparer(standardised=["monthly.spend"], categories=["plan"])
+    search = TrainValidationSplit(
+        estimator=Pipeline(stages=[preparer, LogisticRegression(maxIter=10)]),
+        estimatorParamMaps=[{preparer.rareShare: share} for share in (0.9, 0.01)],
+        evaluator=BinaryClassificationEvaluator(),
+        seed=1,
+    ).fit(labelled)
+    # Merging all plans into one loses their signal.
+    assert search.validationMetrics[0] < search.validationMetrics[1] > 0.8
+    search.bestModel.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert len(loaded.stages[0].preparation.features) == loaded.stages[1].numFeatures == 4
+    scores = [values(model.transform(labelled), "probability", "account.id") for model in (search.bestModel, loaded)]
+    assert scores[0] == scores[1]
+
+
 def test_preparation_by_hand(spark):
     schema = "id int, x double, kind string"
     train = spark.createDataFrame(

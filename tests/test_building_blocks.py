@@ -112,6 +112,16 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark):
         assert "SortMergeJoin" in physical_plan(table.attach(rows))
 
 
+def test_a_large_table_is_narrowed_to_few_rows_instead_of_shuffled(spark):
+    table = LookupTable.build(spark.range(1000).selectExpr("id as x", "-id as y"), ["x"])
+    few = column_frame(spark, [7, 7, None, 5000], "bigint")
+    with session_settings(spark, {"spark.tabwright.broadcastBytes": 4000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = table.narrowed_to(few).attach(few)
+        assert "SortMergeJoin" not in physical_plan(joined)
+        assert values(joined, "y") == [-7, -7, None, None]
+        assert table.narrowed_to(table.frame) is table
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_block_sum_covers_every_partition(spark):
     def summarise(batch):

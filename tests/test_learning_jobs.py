@@ -142,6 +142,7 @@ def test_training_jobs_give_the_exact_fit(spark, awkward_tables, tmp_path):
     terms = dict(training.train_logistic(spark, awkward_tables, str(tmp_path)).collect())
     assert [terms[name] for name in ["intercept", *names]] == pytest.approx(fit, abs=1e-4)
     assert read_report(tmp_path / "model", "model")["features"] == names
+    assert read_report(tmp_path, "medians") == pytest.approx(train[names].median().to_dict())
 
     wanted = brute_force.probabilities(val[names].to_numpy(), fit)
     predicted = training.predict(spark, awkward_tables).toPandas().set_index("row_id")
@@ -274,6 +275,17 @@ def test_preparation_needs_train_rows(spark, small_tables, tmp_path):
         features.prepare_features(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("donors", [0, 1, 3])
+def test_preparation_with_hardly_any_known_deck(spark, small_tables, tmp_path, donors):
+    rows = pq.read_table(f"{small_tables}/split_passengers.parquet")
+    train = np.flatnonzero(rows["split"].to_numpy() == "train")
+    known = dict(zip(train[:donors].tolist(), ["B1", "C2", "C3"]))
+    cabins = pa.array([known.get(place) for place in range(rows.num_rows)], pa.string())
+    pq.write_table(rows.drop_columns("cabin").append_column("cabin", cabins), tmp_path / "split_passengers.parquet")
+    job = features.prepare_features
+    assert_same_rows(job(spark, str(tmp_path)).toArrow(), run_sql(statement_for(job), str(tmp_path)))
+
+
 def test_study_writes_every_report(spark, awkward_tables, tmp_path):
     assert held_out_auc(classification.classify_with_tuning(spark, awkward_tables, str(tmp_path)).toPandas()) >= 0.7
     assert {path.name for path in (tmp_path / "reports").iterdir()} == {
@@ -284,6 +296,17 @@ def test_study_writes_every_report(spark, awkward_tables, tmp_path):
     assert read_report(tmp_path, "best_setting")["c"] in px.C_GRID
 
 
+def choose_target(prompt: str) -> str:
+    """Stands in for a language model; the answers are made up for the test."""
+    return "target" if "target:" in prompt else "stop"
+
+
+def test_command_line_takes_an_adviser_by_name(spark, small_tables, tmp_path):
+    adviser, result = f"adviser={__name__}:choose_target", str(tmp_path / "result")
+    assert main(["guided_exploration", small_tables, "--set", adviser, "--result", result]) == 0
+    assert set(pd.read_parquet(result).section) == {"shape", "missing", "target"}
+
+
 def test_command_line(spark, small_tables, tmp_path, capsys):
     assert main(["stratified_split", small_tables, "--set", "seed=7", "--result", str(tmp_path / "result")]) == 0
     assert set(pd.read_parquet(tmp_path / "result").split) == {"train", "val", "test"}
