@@ -129,8 +129,13 @@ class ClusterImputer:
         points = materialize(merged.select(array_to_vector(_point(scaler)).alias("features"), "_weight"))
         if not points.rows:
             raise InputError(f"there are no rows to cluster for filling {name}")
-        model = KMeans(k=clusters, seed=seed, weightCol="_weight", maxIter=100, tol=1e-3).fit(points.frame)
-        centres = tuple(tuple(centre.tolist()) for centre in model.clusterCenters())
+        if points.rows <= clusters:
+            # Each point is then a cluster of its own, and MLlib would fail on a single one.
+            found = sorted(row.features.toArray().tolist() for row in points.frame.collect())
+        else:
+            k_means = KMeans(k=clusters, seed=seed, weightCol="_weight", maxIter=100, tol=1e-3)
+            found = [centre.tolist() for centre in k_means.fit(points.frame).clusterCenters()]
+        centres = tuple(map(tuple, found))
         modes = (
             df.where(_is_known(name, default))
             .groupBy(_nearest_centre(scaler, centres).alias("cluster"), column(name).alias("category"))

@@ -1,8 +1,9 @@
+-- The outer join gives an empty table one blank row, so that every column is still reported.
 WITH sheet AS (
     SELECT * REPLACE (if(isnan(age), NULL, age) AS age, if(isnan(fare), NULL, fare) AS fare) FROM passengers
 ), numbers AS (
     SELECT column_name, value
-    FROM (SELECT COLUMNS(['age', 'fare', 'sibsp', 'parch'])::double FROM sheet)
+    FROM (SELECT COLUMNS(['age', 'fare', 'sibsp', 'parch'])::double FROM sheet RIGHT JOIN (SELECT 1) ON true)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (age, fare, sibsp, parch))
 ), boxes AS (
     SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,

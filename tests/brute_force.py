@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 
 
@@ -42,6 +44,18 @@ def mutual_information(x: np.ndarray, y: np.ndarray, k: int = 3, seed: int = 0)
     return max(0.0, digamma(len(x)) + orders - sizes - closer)
 
 
+def shapiro_wilk(x: np.ndarray) -> float:
+    """W for six or more values, with Royston's corrections to the two outermost weights."""
+    n, u = len(x), len(x) ** -0.5
+    scores = np.array([NormalDist().inv_cdf((rank - 0.375) / (n + 0.25)) for rank in range(1, n + 1)])
+    outer = scores[-2:] / np.linalg.norm(scores) + [
+        0.042981 * u - 0.293762 * u**2 - 1.752461 * u**3 + 5.682633 * u**4 - 3.582633 * u**5,
+        0.221157 * u - 0.147981 * u**2 - 2.071190 * u**3 + 4.434685 * u**4 - 2.706056 * u**5,
+    ]
+    inner = scores[2:-2] / np.linalg.norm(scores[2:-2]) * np.sqrt(1 - 2 * outer @ outer)
+    return float((np.concatenate([-outer[::-1], inner, outer]) @ np.sort(x)) ** 2 / (n * x.var()))
+
+
 def balanced_weights(y: np.ndarray) -> np.ndarray:
     return len(y) / (2 * np.bincount(y)[y])
 

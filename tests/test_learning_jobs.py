@@ -43,6 +43,11 @@ def held_out_auc(predictions: pd.DataFrame) -> float:
     return brute_force.auc(held_out.survived.to_numpy(), held_out.probability.to_numpy())
 
 
+@pytest.fixture(params=["small_tables", "awkward_tables"])
+def any_tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def test_split_is_written_whole_and_reused(spark, awkward_tables, tmp_path):
     drawn = splits.stratified_split(spark, awkward_tables, str(tmp_path)).toPandas()
     sheet = pd.read_parquet(f"{awkward_tables}/passengers.parquet")
@@ -60,10 +65,10 @@ def test_filling_a_new_split_equals_filling_a_given_one(spark, awkward_tables, t
     assert_same_rows(filled.select(expected.column_names).toArrow(), expected)
 
 
-def test_approximate_donors_are_nearly_nearest(spark, small_tables):
-    rows, points = standardised_predictors(small_tables)
+def test_approximate_donors_are_nearly_nearest(spark, any_tables):
+    rows, points = standardised_predictors(any_tables)
     is_donor = ((rows.split == "train") & rows.deck.notna()).to_numpy()
-    result = cleaning.approx_impute_knn(spark, small_tables).collect()
+    result = cleaning.approx_impute_knn(spark, any_tables).collect()
     assert sorted(row.row_id for row in result) == sorted(rows.index[rows.deck.isna()])
     for row in result:
         donors, query = [int(id_) for id_ in row.donor_ids.split(",")], points[rows.index.get_loc(row.row_id)]
@@ -86,15 +91,15 @@ def test_clusters_are_settled_and_fill_their_mode(spark, tables):
     assert result.deck.tolist() == rows.deck.fillna(result.cluster.map(modes)).tolist()
 
 
-def test_rebalancing_jobs(spark, small_tables, tmp_path):
-    rows, names = filled_features(small_tables)
+def test_rebalancing_jobs(spark, any_tables, tmp_path):
+    rows, names = filled_features(any_tables)
     train = rows[rows.split == "train"]
     yields, kin = brute_force.adasyn_yields(train[names].to_numpy(), train.survived.to_numpy(), train.row_id.to_numpy())
-    exact = selection.adasyn(spark, small_tables, str(tmp_path)).toPandas()
+    exact = selection.adasyn(spark, any_tables, str(tmp_path)).toPandas()
     assert exact.groupby("row_id").size().to_dict() == {id_: 1 + yields.get(id_, 0) for id_ in train.row_id}
     assert read_report(tmp_path, "class_counts")["after"]["survived"] == exact.survived.sum()
 
-    quick = selection.approx_adasyn(spark, small_tables).toPandas()
+    quick = selection.approx_adasyn(spark, any_tables).toPandas()
     counts, points = quick.groupby("row_id").size(), train.set_index("row_id")[names]
     assert np.mean([counts.get(id_, 0) == wanted for id_, wanted in yields.items()]) > 0.9
     distances = np.linalg.norm(points.loc[quick.row_id].to_numpy() - points.loc[quick.neighbour_id].to_numpy(), axis=1)

@@ -86,6 +86,12 @@ def test_cluster_fills_with_its_own_mode(spark):
     assert values(filled, "deck") == ["B", "A", "A", "C", "D", "D", "D", "Unknown"]
 
 
+@pytest.mark.parametrize(("last", "expected"), [(1.0, "A"), (2.0, "Unknown")])
+def test_clusters_of_fewer_points_than_asked_for(spark, last, expected):
+    df = spark.createDataFrame([(0, 1.0, "A"), (1, 1.0, None), (2, last, None)], "id bigint, x double, deck string")
+    assert values(ClusterImputer.fit(df, "deck", ["x"]).transform(df), "deck") == ["A", "A", expected]
+
+
 @pytest.mark.usefixtures("at_any_size")
 @pytest.mark.parametrize("minority", [0, 1])
 def test_adasyn_follows_its_definition(spark, minority):
