@@ -15,63 +15,69 @@ from tabwright.sources.runs import Run
 from tabwright.sources.scratch import materialize
 from tabwright.sources.sheets import SheetLayout
 from tabwright.sources.tables import stream_table
-from tabwright.streaming.sinks import AppendTable, run_stream
+from tabwright.streaming.sinks import AppendTable, CompactedTable, run_stream
 
 _LINE_FIELDS = "file_id bigint, line_no int, line string"
+_BATCHES_PER_SNAPSHOT = 20
 
 
 @dataclass(frozen=True)
 class SheetLoader:
     """Loads micro-batches of distinct lines.
 
-    A line that arrives before its header is written once to the table ``waiting``, and loaded with that header.
-    A stream-to-stream join would instead hold every line in its state for good, and a long file in a single task.
+    A line that arrives before its header goes to the table ``waiting``, is loaded with that header, and leaves the
+    table at its next snapshot. A stream-to-stream join would instead hold every line in its state for good, and a long
+    file in a single task.
     """
 
     layout: SheetLayout
-    headers: AppendTable
+    headers: CompactedTable
     rows: AppendTable
     quarantine: AppendTable
-    waiting: AppendTable
+    waiting: CompactedTable
 
     @classmethod
     def at(cls, run: Run, layout: SheetLayout) -> SheetLoader:
         typed = ", ".join(f"`{column.name}` {column.type}" for column in layout.columns)
-        schemas = {
-            "headers": _LINE_FIELDS,
-            "rows": f"file_id bigint, line_no int, {typed}",
-            "quarantine": f"{_LINE_FIELDS}, reason string",
-            "waiting": f"{_LINE_FIELDS}, reason string",
-        }
-        tables = {name: AppendTable.at(run, name, StructType.fromDDL(ddl)) for name, ddl in schemas.items()}
-        return cls(layout, **tables)
+        line, unloaded = StructType.fromDDL(_LINE_FIELDS), StructType.fromDDL(f"{_LINE_FIELDS}, reason string")
+        row = StructType.fromDDL(f"file_id bigint, line_no int, {typed}")
+        return cls(
+            layout,
+            headers=CompactedTable.at(run, "headers", line, _BATCHES_PER_SNAPSHOT),
+            rows=AppendTable.at(run, "rows", row),
+            quarantine=AppendTable.at(run, "quarantine", unloaded),
+            waiting=CompactedTable.at(run, "waiting", unloaded, _BATCHES_PER_SNAPSHOT),
+        )
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         """Suits ``foreachBatch``. Only earlier batches are read, so a replay gives the same outcome."""
         arrivals = materialize(batch).frame
         new_headers = arrivals.where("line_no = 1")
         lines, known = arrivals.where("line_no > 1"), new_headers
-        if earlier := self.headers.batches(before=batch_id):
+        if batch_id:
             # A header arrives once, so the lines that waited for it are released by exactly one batch.
-            released = _flag_files(self.waiting.read(earlier), new_headers).where("has_header")
+            released = _flag_files(self.waiting.read(before=batch_id), new_headers).where("has_header")
             lines = lines.unionByName(released.select(lines.columns))
             arrived_files = arrivals.select("file_id").distinct()
-            known = known.unionByName(self.headers.read(earlier).join(arrived_files, "file_id", "semi"))
+            known = known.unionByName(self.headers.read(before=batch_id).join(arrived_files, "file_id", "semi"))
         headers = LookupTable.build(sheets.read_headers(known, self.layout), ["file_id"])
         checked = materialize(sheets.check_lines(lines, headers, self.layout)).frame
         refused = sheets.quarantine(checked.where("has_header"), new_headers, headers.frame)
+
+        def still_waiting(waiting: DataFrame) -> DataFrame:
+            return _without_header(waiting, self.headers.read(before=batch_id).unionByName(new_headers))
+
         concurrently(
             batch.sparkSession,
-            lambda: self.headers.append(batch_id, lambda: new_headers),
+            lambda: self.headers.add(batch_id, new_headers),
             lambda: self.rows.append(batch_id, lambda: sheets.good_rows(checked, self.layout)),
             lambda: self.quarantine.append(batch_id, lambda: refused),
-            lambda: self.waiting.append(batch_id, lambda: checked.where("not has_header")),
+            lambda: self.waiting.add(batch_id, checked.where("not has_header"), still_waiting),
         )
 
     def set_aside(self) -> DataFrame:
         """Every line that is not loaded, with its reason: the quarantined ones and those still without a header."""
-        unclaimed = _flag_files(self.waiting.read(), self.headers.read()).where("has_header is null")
-        return self.quarantine.read().unionByName(unclaimed.drop("has_header"))
+        return self.quarantine.read().unionByName(_without_header(self.waiting.read(), self.headers.read()))
 
 
 def stream_load_manifests(
@@ -92,3 +98,7 @@ def stream_load_manifests(
 def _flag_files(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
     """Add ``has_header``: true for the lines of the files that these headers belong to, else null."""
     return lookup(lines, header_lines.selectExpr("file_id", "true as has_header"), ["file_id"], ["line_no"])
+
+
+def _without_header(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
+    return _flag_files(lines, header_lines).where("has_header is null").drop("has_header")

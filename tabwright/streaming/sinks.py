@@ -65,6 +65,36 @@ class AppendTable:
         return rows if numbered else rows.drop(_BATCH)
 
 
+@dataclass(frozen=True)
+class CompactedTable:
+    """A table that a stream adds to and reads back in every batch.
+
+    Now and then a batch folds the rows that are still needed into a ``snapshot``. Readers take the latest one and the
+    ``changes`` after it, so they open a bounded number of partitions however long the stream has run.
+    """
+
+    snapshots: AppendTable
+    changes: AppendTable
+    snapshot_every: int
+
+    @classmethod
+    def at(cls, run: Run, name: str, schema: StructType, snapshot_every: int) -> CompactedTable:
+        return cls(*_snapshots_and_changes(run, name, schema), snapshot_every)
+
+    def add(self, batch_id: int, rows: DataFrame, needed: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+        """``needed`` picks the rows that a snapshot keeps. Until then, readers see the others too."""
+        rows = rows.select(all_quoted(self.changes.schema.names))
+        if (batch_id + 1) % self.snapshot_every:
+            self.changes.append(batch_id, lambda: rows)
+        else:
+            self.snapshots.append(batch_id, lambda: needed(self.read(before=batch_id).unionByName(rows)))
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a batch."""
+        latest, later = _current_batches(self.snapshots, self.changes, before)
+        return self.snapshots.read(latest).unionByName(self.changes.read(later))
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key. A batch writes only its changed rows, and now and then a whole ``snapshot``.
@@ -79,8 +109,7 @@ class UpsertTable:
 
     @classmethod
     def at(cls, run: Run, name: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 1) -> UpsertTable:
-        snapshots, changes = (AppendTable.at(run, f"{name}/{part}", schema) for part in ("snapshots", "changes"))
-        return cls(snapshots, changes, tuple(keys), snapshot_every)
+        return cls(*_snapshots_and_changes(run, name, schema), tuple(keys), snapshot_every)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Suits ``foreachBatch`` in update mode."""
@@ -94,9 +123,8 @@ class UpsertTable:
             self.snapshots.append(batch_id, lambda: changed)
 
     def read(self) -> DataFrame:
-        latest = self.snapshots.batches()[-1:]
+        latest, later = _current_batches(self.snapshots, self.changes)
         snapshot = self.snapshots.read(latest)
-        later = [number for number in self.changes.batches() if number > max(latest, default=-1)]
         if not later:
             return snapshot
         newest = F.max_by(F.struct(*all_quoted(snapshot.columns)), _BATCH).alias("newest")
@@ -104,7 +132,9 @@ class UpsertTable:
         return self._merged(snapshot, changed)
 
     def _merged(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return rows.join(changed, list(self.keys), "anti").unionByName(changed).select(all_quoted(rows.columns))
+        # An aggregation has a group for null too, and structs compare null fields as equal.
+        key = F.struct(*all_quoted(self.keys))
+        return rows.join(changed.select(key.alias("_key")), key == F.col("_key"), "anti").unionByName(changed)
 
 
 def run_stream(run: Run, writer: DataStreamWriter) -> None:
@@ -129,3 +159,15 @@ def keep_up_to_date(
     table = UpsertTable.at(run, name, aggregates.schema, keys, snapshot_every)
     run_stream(run, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
     return table.read()
+
+
+def _snapshots_and_changes(run: Run, name: str, schema: StructType) -> list[AppendTable]:
+    return [AppendTable.at(run, f"{name}/{part}", schema) for part in ("snapshots", "changes")]
+
+
+def _current_batches(
+    snapshots: AppendTable, changes: AppendTable, before: float = math.inf
+) -> tuple[list[int], list[int]]:
+    """The batch of the latest snapshot, if there is one, and those of the changes after it."""
+    latest = snapshots.batches(before)[-1:]
+    return latest, [number for number in changes.batches(before) if number > max(latest, default=-1)]

@@ -93,6 +93,24 @@ def test_stream_sets_aside_what_the_batch_job_does(spark, awkward_tables, tmp_pa
     assert_same_rows(loader.set_aside().toArrow(), spark.read.parquet(str(tmp_path / "batch" / "quarantine")).toArrow())
 
 
+def test_snapshots_forget_loaded_lines_and_survive_a_replay(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingestion, "_BATCHES_PER_SNAPSHOT", 2)
+    job, output = ingestion.stream_load_manifests, str(tmp_path / "out")
+    feed = Feed(awkward_tables, px.MANIFEST_LINES, tmp_path / "data")
+    loader = ingestion.SheetLoader.at(Run(spark, job.__name__, output, data_dir=feed.data_dir), px.MANIFEST_LAYOUT)
+    feed.deliver(0)
+    job(spark, feed.data_dir, output)
+    feed.deliver(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        crash_after_writing(patch)
+        job(spark, feed.data_dir, output)
+    assert loader.waiting.read(before=1).join(loader.headers.read(), "file_id").count() > 0
+    assert loader.waiting.read().join(loader.headers.read(), "file_id").count() == 0 < loader.waiting.read().count()
+    assert all("/snapshots/batch=1/" in path for path in loader.waiting.read().inputFiles())
+    feed.deliver(2)
+    assert_same_rows(job(spark, feed.data_dir, output).toArrow(), run_sql(statement_for(job), awkward_tables))
+
+
 def test_stream_scores_as_the_saved_model_does_in_a_batch(spark, awkward_tables, tmp_path):
     feed, output = Feed(awkward_tables, px.BOARDINGS, tmp_path / "data"), tmp_path / "out"
     feed.deliver(0)
@@ -120,6 +138,14 @@ def test_upserts_keep_one_row_per_key_across_snapshots(spark, tmp_path):
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
 
 
+def test_upserts_replace_the_row_of_a_null_key(spark, tmp_path):
+    schema = spark.createDataFrame([], "key string, n int").schema
+    table = UpsertTable.at(Run(spark, "job", str(tmp_path)), "table", schema, ["key"])
+    for batch_id, changed in enumerate([[(None, 1), ("a", 1)], [(None, 2)]]):
+        table.upsert(spark.createDataFrame(changed, schema), batch_id)
+    assert table.read().orderBy("n").collect() == [("a", 1), (None, 2)]
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_tables, tmp_path):
     job, feed = monitors.stream_model_accuracy, Feed(awkward_tables, px.MODEL_SCORES, tmp_path / "data")
 
