@@ -13,6 +13,7 @@ from tabwright.kernels.arrays import groups
 RESOLUTION = 1e-9
 _LEAF_SIZE = 128
 _QUERIES_AT_ONCE = 4096
+_SPARE_CANDIDATES = 1_000_000
 
 
 class _Cut(NamedTuple):
@@ -89,6 +90,38 @@ class CellTree:
                     pending.append((self._nodes[child], members, distance + (_squared_gap(x, *span) - current)))
 
 
+class _Candidates:
+    """Pairs of a query and a point that may be among its ``k`` nearest.
+
+    Any number of points can tie at the resolution of distances, so the pairs are thinned out whenever they pile up.
+    ``reach`` is the caller's shrinking bound on each query's squared distance to its k-th nearest point.
+    """
+
+    def __init__(self, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, reach: np.ndarray):
+        self._points, self._ids, self._queries, self._k, self._reach = points, ids, queries, k, reach
+        self._pairs, self._count = [], 0
+
+    def add(self, query: np.ndarray, point: np.ndarray, at_least: np.ndarray) -> None:
+        """Take pairs of positions, with a lower bound on each pair's squared distance."""
+        self._pairs.append((query, point, at_least))
+        self._count += len(query)
+        if self._count > 4 * self._k * len(self._queries) + _SPARE_CANDIDATES:
+            query, point, distance = self.best()
+            self._pairs, self._count = [(query, point, distance - RESOLUTION)], len(query)
+
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Up to ``k`` pairs per query with their rounded squared distance, by query, then distance, then id."""
+        query, point, at_least = (np.concatenate(part) for part in zip(*self._pairs))
+        in_reach = at_least <= self._reach[query]
+        query, point = query[in_reach], point[in_reach]
+        exact = sum((asked[query] - stored[point]) ** 2 for asked, stored in zip(self._queries.T, self._points.T))
+        distance = np.floor(exact / RESOLUTION + 0.5) * RESOLUTION
+        order = np.lexsort((self._ids[point], distance, query))
+        first = np.searchsorted(query[order], np.arange(len(self._queries)))
+        chosen = order[np.arange(len(order)) - first[query[order]] < self._k]
+        return query[chosen], point[chosen], distance[chosen]
+
+
 def nearest(
     points: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, slack: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +133,7 @@ def nearest(
     tree = CellTree(points, k, max(_LEAF_SIZE, 2 * k))
     leaves = dict(groups(tree.locate(points)))
     smallest, reach = np.full((len(queries), k), np.inf), np.full(len(queries), np.inf)
-    candidates = []
+    candidates = _Candidates(points, ids, queries, k, reach)
 
     def scan(leaf: int, visitors: np.ndarray) -> None:
         for start in range(0, len(visitors), _QUERIES_AT_ONCE):
@@ -111,20 +144,14 @@ def nearest(
             smallest[who] = np.partition(np.hstack([smallest[who], estimate + error]), k - 1, axis=1)[:, :k]
             reach[who] = smallest[who, -1] + 2 * RESOLUTION
             rows, columns = np.nonzero(estimate <= reach[who, None] + error)
-            candidates.append((who[rows], leaves[leaf][columns], estimate[rows, columns] - error[rows, 0]))
+            candidates.add(who[rows], leaves[leaf][columns], estimate[rows, columns] - error[rows, 0])
 
     for leaf, visitors in groups(tree.locate(queries)):
         scan(leaf, visitors)
     for leaf, visitors in tree.within_reach(queries, reach, slack):
         scan(leaf, visitors)
-
-    query, point, at_least = (np.concatenate(part) for part in zip(*candidates))
-    query, point = query[at_least <= reach[query]], point[at_least <= reach[query]]
-    exact = sum((queries[query, axis] - points[point, axis]) ** 2 for axis in range(points.shape[1]))
-    distance = np.floor(exact / RESOLUTION + 0.5) * RESOLUTION
-    order = np.lexsort((ids[point], distance, query))
-    chosen = order[np.searchsorted(query[order], np.arange(len(queries)))[:, None] + np.arange(k)]
-    return point[chosen], distance[chosen]
+    _, found, distances = candidates.best()
+    return found.reshape(len(queries), k), distances.reshape(len(queries), k)
 
 
 def _middle_gap(points: np.ndarray, members: np.ndarray, fewest: int) -> tuple[int, float, float] | None:

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -41,6 +43,20 @@ def test_search_within_a_cell_equals_brute_force(points, k):
     assert ids[found].tolist() == [brute_force.nearest(points, ids, query, k)[0].tolist() for query in queries]
 
 
+def test_points_that_differ_by_float_noise_tie_without_all_pairs_being_held():
+    random = np.random.default_rng(12)
+    points = np.vstack([1 + 1e-7 * random.normal(size=(3000, 2)), random.normal(size=(500, 2))])
+    ids = random.permutation(len(points))
+    tracemalloc.start()
+    try:
+        found, _ = nearest(points, ids, points, 5, slack=0.0)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids[found[::7]].tolist() == [brute_force.nearest(points, ids, query, 5)[0].tolist() for query in points[::7]]
+    assert peak_bytes < 3000 * 3000 * 24
+
+
 @pytest.mark.usefixtures("at_any_size")
 @pytest.mark.parametrize("slack", [0.0, 0.5])
 def test_distributed_search_equals_brute_force(spark, slack):
