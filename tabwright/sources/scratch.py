@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -15,6 +16,7 @@ from tabwright.session import rows_per_task
 from tabwright.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_CHOOSING_FOLDER = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,21 @@ class Materialized:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may go without one; it gets a temporary folder."""
+    """The session's shared folder, to which checkpoints are directed even if other code has sent them elsewhere.
+
+    Only a single-machine session may go without one; it gets a temporary folder.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise SettingsError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tabwright-"))
+    with _CHOOSING_FOLDER:
+        current = context.getCheckpointDir()
+        if configured:
+            if not current or not current.startswith(f"{files.qualified(spark, configured).rstrip('/')}/"):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
+                raise SettingsError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

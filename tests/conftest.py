@@ -22,7 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Far from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
