@@ -125,14 +125,22 @@ class _Candidates:
 def nearest(
     points: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, slack: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the positions and squared distances of its ``k`` nearest points; ties go to the lower id.
+    """For each query, the positions and squared distances of its ``k`` nearest points; ties go to the lower id."""
+    _, found, distances = nearest_within(points, ids, queries, np.full(len(queries), np.inf), k, slack)
+    return found.reshape(len(queries), -1), distances.reshape(len(queries), -1)
+
+
+def nearest_within(
+    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int, slack: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``k`` nearest points within each query's squared distance ``bounds``: query, point and squared distance.
 
     A query scans its own leaf of a small tree, then only the leaves that could still hold something nearer.
     """
     k = min(k, len(points))
     tree = CellTree(points, k, max(_LEAF_SIZE, 2 * k))
     leaves = dict(groups(tree.locate(points)))
-    smallest, reach = np.full((len(queries), k), np.inf), np.full(len(queries), np.inf)
+    smallest, reach = np.repeat(bounds[:, None], k, axis=1), bounds + 2 * RESOLUTION
     candidates = _Candidates(points, ids, queries, k, reach)
 
     def scan(leaf: int, visitors: np.ndarray) -> None:
@@ -150,8 +158,7 @@ def nearest(
         scan(leaf, visitors)
     for leaf, visitors in tree.within_reach(queries, reach, slack):
         scan(leaf, visitors)
-    _, found, distances = candidates.best()
-    return found.reshape(len(queries), k), distances.reshape(len(queries), k)
+    return candidates.best()
 
 
 def _middle_gap(points: np.ndarray, members: np.ndarray, fewest: int) -> tuple[int, float, float] | None:

@@ -1,7 +1,8 @@
 """The k nearest points of each query, exactly, without comparing all pairs.
 
 Space is cut into cells of bounded size. A query first meets the points of its own cell, which bounds how far its
-neighbours can be, and then visits only the cells within that reach. Few queries lie so near a border.
+neighbours can be, and then visits only the cells within that reach. Few queries lie so near a border, and a visit
+brings back only the points that could displace a neighbour found at home.
 
 No task grows with a hot spot: copies of one point are reduced to the ``k`` that could ever win, a cell with too many
 points deals them into annexes, and a cell with many queries is salted over several tasks.
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from tabwright.functions.columns import all_quoted
 from tabwright.kernels.arrays import to_lists, to_matrix
-from tabwright.kernels.neighbours import RESOLUTION, CellTree, nearest
+from tabwright.kernels.neighbours import RESOLUTION, CellTree, nearest_within
 from tabwright.operators.ordering import bounded_sample
 from tabwright.session import rows_per_task, task_slots
 from tabwright.sources.scratch import Materialized, materialize
@@ -84,7 +85,8 @@ class NeighbourIndex:
         keys = all_quoted(queries.frame.columns)
         placed = materialize(_with_cell(queries.frame, self.cells)).frame
         at_home = materialize(self._search_cells(placed, _rows_per_cell(placed), slack, list_visits=True)).frame
-        visitors = at_home.select(*keys, F.explode("_visits").alias("_cell"))
+        reach = f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf')) as _reach"
+        visitors = at_home.selectExpr(*keys, reach, "explode(_visits) as _cell")
         abroad = self._search_cells(visitors, _rows_per_cell(visitors), slack)
         merged = (
             at_home.where("size(_visits) > 0")
@@ -98,9 +100,12 @@ class NeighbourIndex:
     def _search_cells(
         self, queries: DataFrame, load: dict[int, int], slack: float, list_visits: bool = False
     ) -> DataFrame:
-        """Search the ``_cell`` of each query. ``_visits`` lists the other cells that could hold a nearer point."""
+        """Search the ``_cell`` of each query. ``_visits`` lists the other cells that could hold a nearer point.
+
+        A query with a ``_reach`` looks no further than that squared distance, and gives no row if nothing is so near.
+        """
         k, cells, annexes = self.k, self.cells, self.annexes
-        passed = [name for name in queries.columns if name != "_cell"]
+        passed = [name for name in queries.columns if name not in ("_cell", "_reach")]
         neighbour = StructType().add("distance", DoubleType()).add("id", LongType()).add(self.points.schema["tag"])
         added = [StructField("neighbours", ArrayType(neighbour))]
         added += [StructField("_visits", ArrayType(IntegerType()))] if list_visits else []
@@ -120,12 +125,15 @@ class NeighbourIndex:
             if not block.num_rows or not points.num_rows:
                 return arrow_schema.empty_table()
             vectors, ids = to_matrix(block["vector"]), points["point_id"].to_numpy()
-            found, distances = nearest(to_matrix(points["point_vector"]), ids, vectors, k, slack)
-            tags = points["point_tag"].combine_chunks().take(found.ravel())
-            flat = pa.StructArray.from_arrays([distances.ravel(), ids[found.ravel()], tags], ["distance", "id", "tag"])
-            columns = [*(block[name] for name in passed), to_lists(flat, np.full(len(found), found.shape[1]))]
-            columns += [visits_of(vectors, distances)] if list_visits else []
-            return pa.Table.from_arrays(columns, schema=arrow_schema)
+            bounds = block["_reach"].to_numpy() if "_reach" in block.column_names else np.full(len(vectors), np.inf)
+            asker, found, distances = nearest_within(to_matrix(points["point_vector"]), ids, vectors, bounds, k, slack)
+            tags = points["point_tag"].combine_chunks().take(found)
+            flat = pa.StructArray.from_arrays([distances, ids[found], tags], ["distance", "id", "tag"])
+            counts = np.bincount(asker, minlength=len(vectors))
+            columns = [*(block[name] for name in passed), to_lists(flat, counts)]
+            columns += [visits_of(vectors, distances.reshape(len(vectors), -1))] if list_visits else []
+            answers = pa.Table.from_arrays(columns, schema=arrow_schema)
+            return answers if counts.all() else answers.take(np.flatnonzero(counts))
 
         query_blocks, point_blocks = self._in_blocks(queries, load)
         return query_blocks.groupBy("_block").cogroup(point_blocks.groupBy("_block")).applyInArrow(search_block, schema)

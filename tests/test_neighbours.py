@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from tabwright.kernels.neighbours import nearest
+from tabwright.kernels.neighbours import nearest, nearest_within
 from tabwright.operators import neighbours
 from tabwright.operators.impute_similar import ClusterImputer, NeighbourImputer
 from tabwright.operators.neighbours import NeighbourIndex
@@ -43,6 +43,14 @@ def test_search_within_a_cell_equals_brute_force(points, k):
     assert ids[found].tolist() == [brute_force.nearest(points, ids, query, k)[0].tolist() for query in queries]
 
 
+def test_a_bounded_search_keeps_ties_on_the_bound_and_nothing_beyond():
+    points, ids = np.array([[0.0], [1.0], [-1.0], [2.0], [5.0]]), np.array([4, 3, 2, 1, 0])
+    queries, bounds = np.array([[0.0], [3.5], [9.0]]), np.array([1.0, 2.0, np.inf])
+    asker, found, distances = nearest_within(points, ids, queries, bounds, 4, slack=0.0)
+    assert list(zip(asker, ids[found])) == [(0, 4), (0, 2), (0, 3), (2, 0), (2, 1), (2, 3), (2, 4)]
+    assert distances == pytest.approx([0, 1, 1, 16, 49, 64, 81])
+
+
 def test_points_that_differ_by_float_noise_tie_without_all_pairs_being_held():
     random = np.random.default_rng(12)
     points = np.vstack([1 + 1e-7 * random.normal(size=(3000, 2)), random.normal(size=(500, 2))])
