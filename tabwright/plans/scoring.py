@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.errors import InputError
 from tabwright.operators.classifiers import PROBABILITY, Classifier, load_classifier, predict, save_classifier
 from tabwright.operators.logistic import train_logistic
 from tabwright.operators.metrics import PREDICTION
@@ -14,6 +15,7 @@ from tabwright.operators.splitting import is_train
 from tabwright.plans import passengers as px
 from tabwright.plans.preparation import Preparation, clean
 from tabwright.session import concurrently
+from tabwright.sources import files
 from tabwright.sources.runs import Run
 
 SCORER = "scorer"
@@ -45,26 +47,34 @@ class Scorer:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorer:
         """Load a saved scorer. The output folder of a classification job holds one too."""
+        if not all(files.exists(spark, f"{folder}/{part}") for part in ("preparation/tickets", "model")):
+            raise InputError(f"{folder} holds no saved passenger preparation and model")
         return cls(Preparation.load(spark, f"{folder}/preparation"), load_classifier(spark, f"{folder}/model"))
 
 
-def saved_scorer(run: Run, data_dir: str) -> Scorer:
-    """The run's scorer as loaded from storage. It is fitted on the labelled sheet only the first time."""
+def saved_scorer(run: Run, data_dir: str, model_dir: str | None = None) -> Scorer:
+    """The scorer in ``model_dir``, or else the run's own, which is fitted on the labelled sheet only the first time."""
     spark = run.spark
-    folder = run.save(SCORER, lambda path: Scorer.fit(px.read(spark, data_dir, px.SPLIT_SHEET)).save(spark, path))
-    return Scorer.load(spark, folder)
 
+    def fit(path: str) -> None:
+        Scorer.fit(px.read(spark, data_dir, px.SPLIT_SHEET)).save(spark, path)
 
-def score_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return Scorer.load(spark, model_dir or run.save(SCORER, fit))
+
+
+def score_new_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Train on the labelled sheet, and score each new passenger with the saved and reloaded model.
 
-    Writes ``scorer``, which holds preparation and model, and ``scores``.
+    Writes ``scorer``, which holds preparation and model, and ``scores``. With ``model_dir``, such as the output folder
+    of ``classify_passengers``, the model saved there is used and nothing is trained.
     """
-    run = Run(spark, "score_new_rows", output_dir, data_dir=data_dir)
+    run = Run(spark, "score_new_rows", output_dir, data_dir=data_dir, model_dir=model_dir)
 
     def score() -> DataFrame:
         scorer, boardings = concurrently(
-            spark, lambda: saved_scorer(run, data_dir), lambda: px.distinct_boardings(spark, data_dir)
+            spark, lambda: saved_scorer(run, data_dir, model_dir), lambda: px.distinct_boardings(spark, data_dir)
         )
         return scorer.score(boardings, [px.BOARDING_ID])
 

@@ -18,15 +18,20 @@ _KEPT = (px.BOARDING_ID, "boarded_at")
 
 
 def stream_score_boardings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score each new passenger once, and append the result to the table ``scores``.
 
-    The ``scorer`` is fitted and saved before the stream first starts, and every restart loads that same one. Each
-    micro-batch goes through the batch scoring code, so the two give the same scores.
+    The ``scorer`` is fitted and saved before the stream first starts, and every restart loads that same one. With
+    ``model_dir``, the model that an earlier job saved there is used instead. Each micro-batch goes through the batch
+    scoring code, so the two give the same scores.
     """
-    run = Run(spark, "stream_score_boardings", output_dir, data_dir=data_dir)
-    scorer = saved_scorer(run, data_dir)
+    run = Run(spark, "stream_score_boardings", output_dir, data_dir=data_dir, model_dir=model_dir)
+    scorer = saved_scorer(run, data_dir, model_dir)
     boardings = stream_table(spark, data_dir, px.BOARDINGS, files_per_batch).dropDuplicates([px.BOARDING_ID])
     kept = StructType([boardings.schema[name] for name in _KEPT])
     scores = AppendTable.at(run, "scores", kept.add(PROBABILITY, "double").add(PREDICTION, "integer"))

@@ -1,5 +1,7 @@
 """Jobs that SQL cannot state, checked against brute force, their own laws and held-out quality."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +16,7 @@ from tabwright.plans import passengers as px
 from tabwright.plans.ingestion import load_manifests
 from tabwright.plans.scoring import Scorer
 from tabwright.sources.sheets import LINE_KEYS
+from tabwright.streaming.scoring import stream_score_boardings
 from tests import brute_force
 from tests.support import assert_same_rows, read_report, run_sql
 
@@ -234,6 +237,19 @@ def test_main_run_reaches_its_target_and_resumes(spark, tables, tmp_path):
     assert (stages.count("evaluate"), stages.count("train")) == (2, 1)
 
 
+def test_a_finished_run_scores_new_rows_without_the_labelled_sheets(spark, small_tables, tmp_path):
+    model_dir, arrivals = str(tmp_path / "run"), tmp_path / "arrivals"
+    classification.classify_passengers(spark, small_tables, model_dir)
+    arrivals.mkdir()
+    shutil.copy(f"{small_tables}/boardings.parquet", arrivals)
+    expected = Scorer.load(spark, model_dir).score(px.distinct_boardings(spark, small_tables), [px.BOARDING_ID])
+    for job in (scoring.score_new_rows, stream_score_boardings):
+        scores = job(spark, str(arrivals), model_dir=model_dir)
+        assert_same_rows(scores.select(expected.columns).toArrow(), expected.toArrow())
+    with pytest.raises(InputError, match="no saved passenger preparation"):
+        scoring.score_new_rows(spark, str(arrivals), model_dir=str(arrivals))
+
+
 def test_leaking_columns_and_held_out_labels_do_not_reach_the_model(spark, small_tables, tmp_path):
     first = classification.classify_passengers(spark, small_tables, str(tmp_path / "first"))
     (tmp_path / "data").mkdir()
