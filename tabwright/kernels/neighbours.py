@@ -122,14 +122,6 @@ class _Candidates:
         return query[chosen], point[chosen], distance[chosen]
 
 
-def nearest(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, slack: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the positions and squared distances of its ``k`` nearest points; ties go to the lower id."""
-    _, found, distances = nearest_within(points, ids, queries, np.full(len(queries), np.inf), k, slack)
-    return found.reshape(len(queries), -1), distances.reshape(len(queries), -1)
-
-
 def nearest_within(
     points: np.ndarray, ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int, slack: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -33,6 +33,10 @@ class ForestSettings:
     balanced: bool = True
     seed: int = 42
 
+    def __post_init__(self):
+        if self.trees < 1 or not 0 <= self.max_depth <= 30 or self.max_bins < 2:
+            raise SettingsError(f"a forest needs at least 1 tree and 2 bins, and a depth from 0 to 30; got {self}")
+
 
 @dataclass(frozen=True)
 class ForestModel:

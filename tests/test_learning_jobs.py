@@ -166,6 +166,13 @@ def test_forest_ranks_held_out_rows_well(spark, tables):
     assert held_out_auc(training.train_forest(spark, tables).toPandas()) >= 0.8
 
 
+@pytest.mark.parametrize("overrides", [{"trees": 0}, {"max_depth": 31}, {"max_bins": 1}])
+def test_impossible_forests_are_refused_before_any_work(spark, small_tables, tmp_path, overrides):
+    with pytest.raises(SettingsError, match="a forest needs"):
+        training.train_forest(spark, small_tables, str(tmp_path), **overrides)
+    assert not list(tmp_path.iterdir())
+
+
 def test_grid_search_delivers_its_best_setting(spark, small_tables, tmp_path):
     table = training.grid_search(spark, small_tables, str(tmp_path)).toPandas()
     (best,) = table[table.best].itertuples()

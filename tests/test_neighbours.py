@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from tabwright.kernels.neighbours import nearest, nearest_within
+from tabwright.kernels.neighbours import nearest_within
 from tabwright.operators import neighbours
 from tabwright.operators.impute_similar import ClusterImputer, NeighbourImputer
 from tabwright.operators.neighbours import NeighbourIndex
@@ -27,6 +27,11 @@ def awkward_points(random: np.random.Generator, count: int) -> np.ndarray:
     return points
 
 
+def nearest_ids(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int) -> list[list[int]]:
+    _, found, _ = nearest_within(points, ids, queries, np.full(len(queries), np.inf), k, slack=0.0)
+    return ids[found].reshape(len(queries), -1).tolist()
+
+
 @settings(deadline=None, max_examples=40, database=None)
 @given(
     arrays(
@@ -39,8 +44,8 @@ def awkward_points(random: np.random.Generator, count: int) -> np.ndarray:
 )
 def test_search_within_a_cell_equals_brute_force(points, k):
     ids, queries = np.arange(len(points))[::-1], np.vstack([points[:20], [[9, 9, 9], [0.125, 0, 0]]])
-    found, _ = nearest(points, ids, queries, k, slack=0.0)
-    assert ids[found].tolist() == [brute_force.nearest(points, ids, query, k)[0].tolist() for query in queries]
+    found = nearest_ids(points, ids, queries, k)
+    assert found == [brute_force.nearest(points, ids, query, k)[0].tolist() for query in queries]
 
 
 def test_a_bounded_search_keeps_ties_on_the_bound_and_nothing_beyond():
@@ -57,11 +62,11 @@ def test_points_that_differ_by_float_noise_tie_without_all_pairs_being_held():
     ids = random.permutation(len(points))
     tracemalloc.start()
     try:
-        found, _ = nearest(points, ids, points, 5, slack=0.0)
+        found = nearest_ids(points, ids, points, 5)
         _, peak_bytes = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
-    assert ids[found[::7]].tolist() == [brute_force.nearest(points, ids, query, 5)[0].tolist() for query in points[::7]]
+    assert found[::7] == [brute_force.nearest(points, ids, query, 5)[0].tolist() for query in points[::7]]
     assert peak_bytes < 3000 * 3000 * 24
 
 
