@@ -14,8 +14,8 @@ from tabwright.errors import InputError, SettingsError
 from tabwright.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    catalogue = jobs()
+def main(arguments: Sequence[str] | None = None, catalogue: dict[str, Job] | None = None) -> int:
+    catalogue = catalogue or jobs()
     parser = _parser(catalogue)
     options = parser.parse_args(arguments)
     job = catalogue[options.job]
@@ -43,7 +43,7 @@ def _parser(catalogue: dict[str, Job]) -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in catalogue.items())
     parser = argparse.ArgumentParser(
         prog="tabwright",
-        description="Run one job on a folder of passenger tables.",
+        description="Run one job on a folder of tables.",
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

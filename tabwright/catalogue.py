@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,8 +30,12 @@ _JOB_MODULES = (
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of the job modules that starts with the parameters ``spark`` and ``data_dir``."""
-    modules = [import_module(f"tabwright.{name}") for name in _JOB_MODULES]
+    """The batch and streaming jobs on the passenger tables."""
+    return jobs_in(*[import_module(f"tabwright.{name}") for name in _JOB_MODULES])
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of ``modules`` that starts with the parameters ``spark`` and ``data_dir``."""
     return {
         name: member
         for module in modules

@@ -34,11 +34,6 @@ class LookupTable:
         table = materialize(df, size=_total_bytes(df))
         return cls(table.frame, tuple(keys), table.observed["size"])
 
-    @classmethod
-    def stored(cls, df: DataFrame, keys: Sequence[str]) -> LookupTable:
-        """Measure a table that is on storage already."""
-        return cls(df, tuple(keys), df.agg(_total_bytes(df)).first()[0])
-
     def join_side(self) -> DataFrame:
         """The table, marked for broadcast if it is small enough. For joins whose keys are known not to be hot."""
         return F.broadcast(self.frame) if self._is_small() else self.frame
@@ -62,26 +57,12 @@ class LookupTable:
         if self._is_small():
             joined = rows.join(F.broadcast(self.frame), list(self.keys), "left")
         else:
-            joined = self._salted_join(rows, spread_by or rows.columns)
+            joined = salted_join(rows, self.frame, self.keys, spread_by or rows.columns)
         return joined.select(all_quoted([*rows.columns, *added]))
 
     def _is_small(self) -> bool:
         return self.size <= broadcast_bytes(self.frame.sparkSession)
 
-    def _salted_join(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        key_hash = F.xxhash64(*all_quoted(self.keys))
-        hot = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key_hash"))))
-        salts = F.coalesce("_salts", F.lit(1))
-
-        def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-            marked = df.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
-            return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
-
-        drawn = F.pmod(F.xxhash64(F.lit("salt"), *all_quoted(spread_by)), salts).cast("int")
-        spread = with_salt(rows, F.when(salts > 1, drawn).otherwise(0))
-        repeated = with_salt(self.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(repeated, [*self.keys, "_salt"], "left")
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None
@@ -90,6 +71,22 @@ def lookup(
     return LookupTable.build(table, keys).attach(rows, spread_by)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A shuffled left join in which the rows of each hot key are dealt over several tasks by ``spread_by``."""
+    key_hash = F.xxhash64(*all_quoted(keys))
+    hot = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key_hash"))))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+        marked = df.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    drawn = F.pmod(F.xxhash64(F.lit("salt"), *all_quoted(spread_by)), salts).cast("int")
+    spread = with_salt(rows, F.when(salts > 1, drawn).otherwise(0))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+
 def _hot_keys(hashes: DataFrame) -> DataFrame:
     """Key hashes with too many rows for one task, and their salt counts. The sample only steers the routing."""
     limit = rows_per_task(hashes.sparkSession)

@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing that exists already is changed."""
+"""Small file operations on any file system that Spark can reach. Nothing that a run finds is changed."""
 
 from __future__ import annotations
 
@@ -47,13 +47,17 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise FileExistsError(f"{path} was written by another job; this job's copy is in {draft}")
 
 
-def write_temporary(spark: SparkSession, parent: str, write: Callable[[str], None]) -> str:
-    """Have ``write`` fill a new folder inside ``parent``, which lasts until the application ends. Returns its path."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    write(folder)
-    file_system, location = _locate(spark, folder)
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
-    return folder
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application made and has finished with."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

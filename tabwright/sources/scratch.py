@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive any executor."""
+"""Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive any executor.
+
+Those made inside :func:`scratch_scope` are removed when the scope ends.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +9,21 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import SettingsError
-from tabwright.session import rows_per_task
+from tabwright.session import rows_per_task, shuffle_partitions
 from tabwright.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CHOOSING_FOLDER = threading.Lock()
+_SCOPE_FOLDERS: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
 @dataclass(frozen=True)
@@ -51,10 +58,36 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Own the checkpoints and scratch tables made in a block. No frame that reads them may be used after it."""
+    folders: list[str] = []
+    outer = _SCOPE_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDERS.reset(outer)
+        for folder in folders:
+            files.remove(spark, folder)
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into Parquet. That is several times smaller than a checkpoint and can be read by column."""
     spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(files.write_temporary(spark, scratch_root(spark), df.write.parquet))
+    return spark.read.schema(df.schema).parquet(_write_temporary(spark, df.write.parquet))
+
+
+def bucketed_table(df: DataFrame, key: str) -> DataFrame:
+    """A scratch table that is stored by ``key``, so that joining or grouping on that key does not shuffle it."""
+    spark = df.sparkSession
+    name = f"tabwright_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = df.write.bucketBy(buckets, key)
+    _write_temporary(spark, lambda folder: writer.saveAsTable(name, "parquet", path=folder, compression="zstd"))
+    table = spark.table(name)
+    # The frame now knows the layout. The table is external, so dropping it takes only its name out of the catalogue.
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def materialize(df: DataFrame, **counts: Column) -> Materialized:
@@ -64,6 +97,7 @@ def materialize(df: DataFrame, **counts: Column) -> Materialized:
     sizes = [F.expr("count(1) as _rows"), F.expr("max(spark_partition_id()) as _last_partition")]
     watched = df.observe(name, *sizes, *[count.alias(key) for key, count in counts.items()])
     frame = watched.checkpoint()
+    _hand_to_scope(frame._jdf.logicalPlan().rdd().getCheckpointFile().get())
     # An Observation object would wait on the listener bus, which may drop events, and in Spark 4.1 it leaves the
     # session unserializable, which breaks every MLlib model that carries a training summary.
     observed = json.loads(watched._jdf.queryExecution().observedMetrics().apply(name).json())
@@ -71,3 +105,18 @@ def materialize(df: DataFrame, **counts: Column) -> Materialized:
     # A small result that came out as one partition needs no shuffle to be grouped, but the planner has to be told.
     is_small = last_partition == 0 and rows <= rows_per_task(df.sparkSession) // 4
     return Materialized(frame.coalesce(1) if is_small else frame, rows, observed)
+
+
+def _write_temporary(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder, which lasts until its scope or the application ends. Returns its path."""
+    folder = new_folder(spark, "temporary")
+    write(folder)
+    files.remove_at_exit(spark, folder)
+    _hand_to_scope(folder)
+    return folder
+
+
+def _hand_to_scope(own_folder: str) -> None:
+    folders = _SCOPE_FOLDERS.get()
+    if folders is not None:
+        folders.append(own_folder)
