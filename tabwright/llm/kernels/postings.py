@@ -12,7 +12,7 @@ from tabwright.llm.kernels.terms import Vectors
 _BLOCK_ROWS = 128
 _QUERIES_PER_BATCH = 512
 # Keeps the weight of a neighbour at distance 0 finite.
-_SMALLEST_DISTANCE = 0.05
+_SMALLEST_DISTANCE = 0.1
 
 
 class BlockMaxIndex:

@@ -27,11 +27,13 @@ from tabwright.sources.scratch import materialize, scratch_scope, scratch_table
 from tabwright.sources.tables import report_frame
 
 _FOLDS = 4
-# A marker is at least this much more frequent among toxic examples, with a G statistic beyond the 0.1% level.
+# A marker is this many times as frequent among toxic examples, and gains this much by Schwarz's information criterion.
 _MIN_LIFT = 5
-_MIN_G = 10.83
-# The intercept and slope that calibration is drawn towards when examples are few: an even vote means even odds.
-_PRIOR_CALIBRATION = (-3.0, 6.0)
+_MIN_STRENGTH = 2
+# The intercept and slope that calibration is drawn towards when examples are few: a vote is taken at face value.
+_PRIOR_CALIBRATION = (0.0, 1.0)
+# Keeps the log odds of a unanimous vote finite.
+_DISSENT = 0.01
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class ToxicityModel:
         id_col: str = "doc_id",
         text_col: str = "text",
         label_col: str = "toxic",
-        neighbours: int = 7,
+        neighbours: int = 15,
         max_examples: int = 50_000,
         max_markers: int = 4096,
     ) -> ToxicityModel:
@@ -100,7 +102,7 @@ class ToxicityModel:
             voted, is_marker = votes.example >= 0, counts.terms < len(markers)
             voters = [ids.take(votes.example[voted]), votes.cosine[voted], votes.label[voted]]
             fields = [
-                1 / (1 + np.exp(-intercept - slope * votes.share)),
+                1 / (1 + np.exp(-intercept - slope * _log_odds(votes.share))),
                 to_lists(markers.take(counts.terms[is_marker]), reduce_runs(np.add, is_marker, counts.lengths)),
                 to_lists(pa.StructArray.from_arrays(voters, ["example", "cosine", "toxic"]), voted.sum(axis=1)),
             ]
@@ -152,13 +154,13 @@ def _markers(examples: DataFrame, max_markers: int) -> tuple[pa.Array, np.ndarra
         margins = [all_clean, all_toxic, f"{clean} + {toxic}", f"{all_clean + all_toxic} - {clean} - {toxic}"]
         gained, lost = (" + ".join(f"({n}) * ln(greatest({n}, 1))" for n in part) for part in (inner, margins))
         is_lifted = f"{toxic} * {all_clean} >= {_MIN_LIFT} * {clean} * {all_toxic}"
-        return f"if({is_lifted}, 2 * ({gained} - ({lost})), 0)"
+        return f"if({is_lifted}, 2 * ({gained} - ({lost})) - ln({all_clean + all_toxic + 1}), 0)"
 
     strengths = F.expr("array({})".format(", ".join(strength_sql(without) for without in range(_FOLDS + 1))))
     tested = terms.select("term", strengths.alias("strengths")).withColumn("strength", F.array_max("strengths"))
     strongest = tested.orderBy(F.desc("strength"), "term").limit(max_markers).collect()
-    chosen = [row for row in strongest if row.strength >= _MIN_G]
-    is_marker = np.array([row.strengths for row in chosen]).reshape(-1, _FOLDS + 1).T >= _MIN_G
+    chosen = [row for row in strongest if row.strength >= _MIN_STRENGTH]
+    is_marker = np.array([row.strengths for row in chosen]).reshape(-1, _FOLDS + 1).T >= _MIN_STRENGTH
     return pa.array([row.term for row in chosen], pa.string()), is_marker
 
 
@@ -199,9 +201,13 @@ def _narrowed(counts: Vectors, idf: np.ndarray, is_marker: np.ndarray) -> tuple[
     return narrowed, np.append(idf[is_marker], 1.0)
 
 
+def _log_odds(votes: np.ndarray) -> np.ndarray:
+    return np.log((votes + _DISSENT) / (1 - votes + _DISSENT))
+
+
 def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """A logistic regression of the labels on the votes (Platt, 1999). A higher vote never means a lower score."""
-    design, prior = np.column_stack([np.ones(len(votes)), votes]), np.array(_PRIOR_CALIBRATION)
+    design, prior = np.column_stack([np.ones(len(votes)), _log_odds(votes)]), np.array(_PRIOR_CALIBRATION)
     fitted, step = np.zeros(2), np.ones(2)
     while np.abs(step).max() > 1e-9:
         chance = 1 / (1 + np.exp(-design @ fitted))
