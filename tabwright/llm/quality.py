@@ -43,9 +43,12 @@ class Rule:
         return f"case when {self.bad or 'false'} then -1 when {self.good or 'false'} then 1 else 0 end"
 
 
+# A word that only repeats the one before it is no sign of prose.
+_PLAIN, _STOP = "n_plain_words - n_doubled_words", "n_stop_words - n_doubled_words"
+
 RULES = (
-    Rule("plain_words", bad="n_plain_words < 0.6 * n_words", good="n_plain_words > 0.8 * n_words"),
-    Rule("stop_words", bad="n_words >= 50 and n_stop_words < 0.02 * n_words", good="n_stop_words > 0.1 * n_words"),
+    Rule("plain_words", bad=f"{_PLAIN} < 0.65 * n_words", good=f"{_PLAIN} > 0.8 * n_words"),
+    Rule("stop_words", bad=f"n_words >= 50 and {_STOP} < 0.02 * n_words", good=f"{_STOP} > 0.1 * n_words"),
     Rule("sentences", bad="n_sentence_lines < 0.2 * n_lines", good="n_sentence_lines > 0.6 * n_lines"),
     Rule("punctuation", bad="n_punctuation > 0.2 * word_chars", good="n_punctuation < 0.1 * word_chars"),
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
