@@ -112,20 +112,21 @@ def judge_urls(
     classifier: UrlClassifier,
     rules: Sequence[UrlRule] = (),
     url_col: str = "url",
-    threshold: float = 0.5,
+    threshold: float = 2 / 3,
 ) -> DataFrame:
     """Add ``host``, ``path``, the fitting ``rule`` or null, ``block_probability`` and the ``verdict``.
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a URL is blocked if its
-    probability is above ``threshold``. A null URL, or one without ``://``, has an empty host and path, and fits no rule.
-    URLs of any length are read whole, and each row on its own. Columns named like the new ones are replaced, and the
-    table may be empty.
+    probability is above ``threshold``; by default, losing a good page counts twice as much as keeping a bad one.
+
+    A null URL, or one without ``://``, has an empty host and path, and is allowed. URLs of any length are read whole,
+    and each row on its own. Columns named like the new ones are replaced, and the table may be empty.
     """
     host, path = F.col("host"), F.col("path")
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     names = [F.when(rule.fits(host, path), rule.host + rule.path) for rule in longest_first]
     verdicts = [F.when(rule.fits(host, path), rule.verdict) for rule in longest_first]
-    predicted = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
+    predicted = F.when((F.col("block_probability") > threshold) & (host != ""), BLOCK).otherwise(ALLOW)
     return (
         pages.withColumns({"host": url_host(url_col), "path": url_path(url_col)})
         .withColumn("rule", F.coalesce(*names, F.lit(None).cast("string")))
