@@ -2,6 +2,7 @@
 
 Merging pairs is the costly step of BPE, and a corpus repeats its words. So the texts are split into words, each
 distinct word of the corpus is encoded once, and its ids are joined back to every position where it stands.
+Decoding joins the ids with the vocabulary's pieces.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tabwright.errors import SettingsError
-from tabwright.functions.columns import column
+from tabwright.functions.columns import all_quoted, column
 from tabwright.kernels.arrays import groups, to_lists
 from tabwright.llm.frames import text_of
-from tabwright.llm.kernels.runs import pack_integers, reduce_runs, unpack_integers
+from tabwright.llm.kernels.runs import pack_integers, reduce_runs, stretches, unpack_integers
 from tabwright.llm.kernels.words import IS_SPACE, strings_of, text_bytes
 from tabwright.llm.word_blocks import WordBlocks
 from tabwright.session import rows_per_task, task_slots
@@ -40,6 +41,7 @@ _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\x
 # A byte that UTF-8 never uses.
 _WORD_SEPARATOR = b"\xff"
 _WORDS_PER_CALL = 1000
+_IDS_PER_JOIN = 1_000_000
 _PROBE = "It's  a probe:\n\n  naïve words,  12 345 and\ttabs. \n"
 
 
@@ -81,15 +83,11 @@ class BpeCodec:
         Null or empty ids give an empty text. An id that is null or unknown is skipped, and bytes that are not UTF-8
         become U+FFFD. Each row gives one row, with its other columns unchanged; one named ``text_col`` is replaced.
         """
-        kept = encoded.drop(ids_col, text_col).schema
-        # The row travels with its first id only. The constant keeps the struct from being empty.
-        row = F.struct(*[column(name).alias(f"_{index}") for index, name in enumerate(kept.names)], F.lit(True))
-        ids = encoded.select(row.alias("row"), F.posexplode_outer(column(ids_col)).alias("position", "id"))
-        # The table has one row per id of the vocabulary. Joining it by broadcast leaves the ids in their order.
-        pieces = F.broadcast(report_frame(encoded.sparkSession, self._pieces().items(), "id int, piece binary"))
-        is_first = F.coalesce("position", F.lit(0)) == 0
-        spelled = ids.join(pieces, "id", "left").select(F.when(is_first, F.col("row")).alias("row"), "piece")
-        return spelled.mapInArrow(_join_pieces, StructType(list(kept)).add(text_col, "string").toNullable())
+        pieces = encoded.sparkSession.sparkContext.broadcast(self._pieces())
+        others = encoded.drop(ids_col, text_col)
+        rows = encoded.select(*all_quoted(others.columns), column(ids_col).alias(text_col))
+        schema = StructType(list(others.schema)).add(text_col, "string")
+        return rows.mapInArrow(lambda batches: _join_pieces(batches, pieces.value), schema)
 
     def _encoded_words(self, blocks: WordBlocks) -> DataFrame:
         """The ids of each block's words. A word's hash names the one task that encodes it for all blocks.
@@ -106,8 +104,8 @@ class BpeCodec:
             lambda rows: _encode_once(rows, definition.value), "block bigint, gaps binary, lengths binary, ids binary"
         )
 
-    def _pieces(self) -> dict[int, bytes]:
-        """The bytes that each id stands for."""
+    def _pieces(self) -> pa.Table:
+        """The ``piece`` of bytes that each ``id`` stands for. The vocabulary bounds its size, so it is broadcast."""
         document = json.loads(self.definition)
         if "ByteLevel" not in json.dumps(document["pre_tokenizer"]):
             raise SettingsError("only the ids of a byte-level tokenizer can be decoded")
@@ -119,7 +117,8 @@ class BpeCodec:
             token_id: token.replace(word_end, " ").translate(stand_ins).encode("latin-1", "replace")
             for token, token_id in document["model"]["vocab"].items()
         }
-        return pieces | {token["id"]: token["content"].encode() for token in document["added_tokens"]}
+        pieces |= {token["id"]: token["content"].encode() for token in document["added_tokens"]}
+        return pa.table({"id": list(pieces), "piece": list(pieces.values())})
 
 
 def _tokenizer(definition: str) -> Tokenizer:
@@ -188,27 +187,15 @@ def _ids_by_position(slots: np.ndarray, words_per_text: np.ndarray, answers: pa.
     return [to_lists(word_ids.take(rows).values, reduce_runs(np.add, ids_per_word[rows], words_per_text))]
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Glue consecutive pieces together. A text begins wherever ``row`` is set, and may go on in the next batches."""
+def _join_pieces(batches: Iterator[pa.RecordBatch], pieces: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A map-side hash join of the ids in the last column with ``pieces``, whose matches are glued together in order.
 
-    def finished(rows: pa.StructArray, texts: list[bytearray]) -> pa.RecordBatch:
-        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch([*rows.flatten()[:-1], decoded], names=[field.name for field in rows.type])
-
-    rows, texts = None, []
+    The ids stay in their lists. Making a row of each and regrouping them would cost more than all of the encoding.
+    """
     for batch in batches:
-        pieces = batch["piece"].cast(pa.large_binary())
-        bounds = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1)
-        firsts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        data = memoryview(pieces.buffers()[2] or b"")
-        rest, *begun = (bytearray(data[start:stop]) for start, stop in pairwise(bounds[[0, *firsts, -1]]))
-        if texts:
-            texts[-1] += rest
-        if begun:
-            new_rows = batch["row"].take(firsts)
-            rows, texts = pa.concat_arrays([rows, new_rows]) if texts else new_rows, texts + begun
-            if len(texts) > 1:
-                yield finished(rows[:-1], texts[:-1])
-            rows, texts = rows[-1:], texts[-1:]
-    if texts:
-        yield finished(rows, texts)
+        for part in stretches(pc.list_value_length(batch.columns[-1]).fill_null(0).to_numpy(), _IDS_PER_JOIN):
+            *others, lists = batch[part].columns
+            matches = pieces["piece"].take(pc.index_in(lists.flatten(), pieces["id"])).fill_null(b"").combine_chunks()
+            glued = pc.binary_join(to_lists(matches, pc.list_value_length(lists).fill_null(0).to_numpy()), b"")
+            texts = pa.array([text.decode(errors="replace") for text in glued.to_pylist()], pa.string())
+            yield pa.record_batch([*others, texts], names=batch.column_names)

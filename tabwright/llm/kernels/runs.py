@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def stretches(lengths: np.ndarray, total: int) -> Iterator[slice]:
+    """Consecutive stretches of whole runs that hold about ``total`` values each."""
+    stretch = bounds_of(lengths)[:-1] // total
+    cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(lengths)]
+    return (slice(start, stop) for start, stop in pairwise(cuts))
+
+
 def reduce_runs(function: np.ufunc, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each run reduced by ``function``, such as ``np.add``. An empty run gives 0."""
     filled = lengths > 0

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabwright.llm.kernels.runs import bounds_of
+from tabwright.llm.kernels.runs import bounds_of, stretches
 
 _SLICE_BYTES = 2**20
 
@@ -22,11 +21,9 @@ def byte_set(members: bytes) -> np.ndarray:
 IS_SPACE = byte_set(b" \t\n\v\f\r")
 
 
-def slices(values: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive stretches of about ``max_bytes``, which bound a kernel's memory. No value is cut."""
-    stretch = bounds_of(pc.binary_length(values).to_numpy())[:-1] // max_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(values)]
-    return (slice(start, stop) for start, stop in pairwise(cuts))
+def slices(values: pa.Array) -> Iterator[slice]:
+    """Consecutive stretches of about a megabyte, which bound a kernel's memory. No value is cut."""
+    return stretches(pc.binary_length(values).to_numpy(), _SLICE_BYTES)
 
 
 def text_bytes(texts: pa.Array, ending: str = "\n") -> tuple[np.ndarray, np.ndarray]:
