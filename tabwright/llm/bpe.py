@@ -32,7 +32,7 @@ from tabwright.kernels.arrays import groups, to_lists
 from tabwright.llm.frames import text_of
 from tabwright.llm.kernels.runs import pack_integers, reduce_runs, stretches, unpack_integers
 from tabwright.llm.kernels.words import IS_SPACE, strings_of, text_bytes
-from tabwright.llm.word_blocks import WordBlocks
+from tabwright.llm.word_blocks import Resolver, WordBlocks
 from tabwright.session import rows_per_task, task_slots
 from tabwright.sources.tables import report_frame
 
@@ -176,15 +176,19 @@ def _encode_once(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator
         yield pa.record_batch({"block": batch["block"], "gaps": batch["gaps"], "lengths": lengths, "ids": ids})
 
 
-def _ids_by_position(slots: np.ndarray, words_per_text: np.ndarray, answers: pa.Table) -> list[pa.Array]:
+def _ids_by_position(answers: pa.Table) -> Resolver:
     def unpacked(name: str) -> list[np.ndarray]:
         return [unpack_integers(packed).view(np.int32) for packed in answers[name].to_pylist()] or [np.zeros(0, "i4")]
 
-    answered_slots = np.concatenate([np.cumsum(gaps) for gaps in unpacked("gaps")])
+    row_of_slot = np.argsort(np.concatenate([np.cumsum(gaps) for gaps in unpacked("gaps")]))
     ids_per_word = np.concatenate(unpacked("lengths"))
     word_ids = to_lists(pa.array(np.concatenate(unpacked("ids"))), ids_per_word)
-    rows = np.argsort(answered_slots).astype(np.int32)[slots]
-    return [to_lists(word_ids.take(rows).values, reduce_runs(np.add, ids_per_word[rows], words_per_text))]
+
+    def resolve(slots: np.ndarray, words_per_text: np.ndarray) -> list[pa.Array]:
+        rows = row_of_slot[slots]
+        return [to_lists(word_ids.take(rows).values, reduce_runs(np.add, ids_per_word[rows], words_per_text))]
+
+    return resolve
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch], pieces: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ from tabwright.llm.frames import text_function, text_of
 from tabwright.llm.kernels.bilinear import END, LogBilinear, histories
 from tabwright.llm.kernels.runs import reduce_runs, whole_groups
 from tabwright.llm.kernels.words import lower_case_words
-from tabwright.llm.word_blocks import WordBlocks
+from tabwright.llm.word_blocks import Resolver, WordBlocks
 from tabwright.session import task_slots
 from tabwright.sources.scratch import scratch_table
 from tabwright.sources.tables import report_frame
@@ -144,23 +144,21 @@ def _as_symbols(blocks: WordBlocks, vocabulary: _Vocabulary, smoothing: float) -
     masses, end_is_known = vocabulary.masses, vocabulary.texts > 0
     end = END if end_is_known else _UNKNOWN
 
-    def resolve(word_slots: np.ndarray, words_per_text: np.ndarray, known: pa.Table) -> list[pa.Array]:
+    def resolver_for(known: pa.Table) -> Resolver:
         known = known.sort_by("slot")
         counts, symbols = known["count"].to_numpy(), known["symbol"].to_numpy().astype(_SYMBOL_TYPE)
-
-        def total(per_slot: np.ndarray) -> np.ndarray:
-            return reduce_runs(np.add, per_slot[word_slots], words_per_text)
-
-        return [
-            pa.array(words_per_text + 1),
-            pa.array(total(counts > 0) + end_is_known),
-            pa.array(total(np.log10((counts + smoothing) / masses.sum())) + np.log10(masses[end] / masses.sum())),
-            pa.array(total(np.log10((counts + smoothing) / masses[symbols]))),
-            to_blobs(np.insert(symbols[word_slots], np.cumsum(words_per_text), end), words_per_text + 1),
+        overall, within_symbol = (np.log10((counts + smoothing) / mass) for mass in (masses.sum(), masses[symbols]))
+
+        return lambda word_slots, lengths: [
+            pa.array(lengths + 1),
+            pa.array(reduce_runs(np.add, counts[word_slots] > 0, lengths) + end_is_known),
+            pa.array(reduce_runs(np.add, overall[word_slots], lengths) + np.log10(masses[end] / masses.sum())),
+            pa.array(reduce_runs(np.add, within_symbol[word_slots], lengths)),
+            to_blobs(np.insert(symbols[word_slots], np.cumsum(lengths), end), lengths + 1),
         ]
 
     columns = "n_tokens bigint, n_known bigint, unigram_score double, within_symbols double, symbols binary"
-    return blocks.join_back(answers, resolve, columns)
+    return blocks.join_back(answers, resolver_for, columns)
 
 
 def _train(texts: DataFrame, vocabulary: _Vocabulary, settings: ModelSettings) -> LogBilinear:

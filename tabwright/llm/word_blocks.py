@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tabwright.llm.frames import spread
-from tabwright.llm.kernels.runs import pack_integers, unpack_integers
+from tabwright.llm.kernels.runs import bounds_of, pack_integers, stretches, unpack_integers
 from tabwright.llm.kernels.words import slices
 from tabwright.sources.scratch import bucketed_table
 
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
-Resolver = Callable[[np.ndarray, np.ndarray, pa.Table], list[pa.Array]]
+Resolver = Callable[[np.ndarray, np.ndarray], list[pa.Array]]
 
-_BLOCK_BYTES = 32 * 2**20
+_BLOCK_BYTES = 40 * 2**20
+_WORDS_RESOLVED_AT_ONCE = 250_000
 _BLOCK_COLUMNS = "block bigint, words array<string>, counts array<int>, slots binary, lengths binary"
 
 
@@ -44,58 +47,72 @@ class WordBlocks:
         is_counted = F.lit(False) if counted is None else F.coalesce(counted, F.lit(False))
         rows = spread(docs).select(key.alias("key"), text.alias("text"), is_counted.alias("counted"))
         schema = StructType.fromDDL(_BLOCK_COLUMNS).add("keys", ArrayType(rows.schema["key"].dataType))
+        return cls(bucketed_table(rows.mapInArrow(lambda batches: _block_rows(batches, splitter), schema), "block"))
 
-        def make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, parts in enumerate(_in_blocks(batches), TaskContext.get().partitionId() << 32):
-                yield _block_row(number, parts, splitter)
-
-        return cls(bucketed_table(rows.mapInArrow(make_blocks, schema), "block"))
-
-    def join_back(self, answers: DataFrame, resolve: Resolver, columns: str) -> DataFrame:
+    def join_back(self, answers: DataFrame, resolver_for: Callable[[pa.Table], Resolver], columns: str) -> DataFrame:
         """One row per text: the fields of its key, then ``columns``.
 
-        ``answers`` says something about each block's words and has a ``block`` column. ``resolve`` gets the slots of
-        a block's texts, the number of words per text and the block's answers, and returns one array per column.
+        ``answers`` says something about each block's words and has a ``block`` column. From a block's answers,
+        ``resolver_for`` makes a function from the slots of some texts and their word counts to one array per column.
         """
         added = StructType.fromDDL(columns)
         schema = StructType(list(added)).add("key", self.table.schema["keys"].dataType.elementType)
 
         def resolve_block(block: pa.Table, block_answers: pa.Table) -> pa.Table:
             slots, lengths = (unpack_integers(block[name][0].as_py()) for name in ("slots", "lengths"))
-            arrays = resolve(slots, lengths.astype(np.int64), block_answers)
+            resolve, bounds = resolver_for(block_answers), bounds_of(lengths)
+            resolved = [
+                resolve(slots[bounds[texts.start] : bounds[texts.stop]], lengths[texts].astype(np.int64))
+                for texts in stretches(lengths, _WORDS_RESOLVED_AT_ONCE)
+            ]
+            arrays = map(pa.chunked_array, zip(*resolved))
             return pa.table([*arrays, block["keys"][0].values], schema=to_arrow_schema(schema))
 
         # The answers may derive from the same table, and Spark tells the two sides' keys apart only by an alias.
-        texts = self.table.select(F.col("block").alias("number"), "keys", "slots", "lengths").groupBy("number")
-        return texts.cogroup(answers.groupBy("block")).applyInArrow(resolve_block, schema).select("key.*", *added.names)
+        blocks = self.table.select(F.col("block").alias("number"), "keys", "slots", "lengths").groupBy("number")
+        joined = blocks.cogroup(answers.groupBy("block")).applyInArrow(resolve_block, schema)
+        return joined.select("key.*", *added.names)
+
+
+class _Part(NamedTuple):
+    """A slice of texts after splitting."""
+
+    keys: pa.Array
+    counted: np.ndarray
+    words: pa.Array
+    lengths: np.ndarray
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    parts, size = [], 0
+def _block_rows(batches: Iterator[pa.RecordBatch], splitter: Splitter) -> Iterator[pa.RecordBatch]:
+    numbers = count(TaskContext.get().partitionId() << 32)
+    parts: list[_Part] = []
     for batch in batches:
-        for part in slices(batch["text"]):
-            parts.append(batch[part])
-            size += parts[-1].nbytes
-            if size >= _BLOCK_BYTES:
-                yield parts
-                parts, size = [], 0
+        for rows in slices(batch["text"]):
+            # Taking the keys copies them, whereas a slice would keep the whole batch alive.
+            keys = batch["key"].take(np.arange(rows.start, rows.stop))
+            parts.append(_Part(keys, np.asarray(batch["counted"][rows]), *splitter(batch["text"][rows])))
+            if sum(part.words.nbytes + part.keys.nbytes for part in parts) >= _BLOCK_BYTES:
+                yield _block_row(next(numbers), parts)
+                parts.clear()
     if parts:
-        yield parts
+        yield _block_row(next(numbers), parts)
+        parts.clear()
+    pa.default_memory_pool().release_unused()
 
 
-def _block_row(number: int, parts: list[pa.RecordBatch], splitter: Splitter) -> pa.RecordBatch:
-    words, lengths = zip(*(splitter(part["text"]) for part in parts))
-    words, lengths = pa.concat_arrays(words).dictionary_encode(), np.concatenate(lengths)
-    slots = words.indices.to_numpy()
-    counted = np.concatenate([part["counted"].to_numpy(zero_copy_only=False) for part in parts])
-    counts = np.bincount(slots[np.repeat(counted, lengths)], minlength=len(words.dictionary))
+def _block_row(number: int, parts: list[_Part]) -> pa.RecordBatch:
+    chunks = pa.chunked_array([part.words for part in parts]).dictionary_encode().chunks
+    words = chunks[-1].dictionary if chunks else pa.array([], pa.string())
+    slots = np.concatenate([np.zeros(0, np.int32), *(chunk.indices.to_numpy() for chunk in chunks)])
+    counts = np.zeros(len(words), np.int32)
+    np.add.at(counts, slots[np.concatenate([np.repeat(part.counted, part.lengths) for part in parts])], np.int32(1))
     return pa.record_batch({
         "block": [number],
-        "words": _as_one_list(words.dictionary),
-        "counts": _as_one_list(pa.array(counts, pa.int32())),
+        "words": _as_one_list(words),
+        "counts": _as_one_list(pa.array(counts)),
         "slots": [pack_integers(slots)],
-        "lengths": [pack_integers(lengths)],
-        "keys": _as_one_list(pa.concat_arrays([part["key"] for part in parts])),
+        "lengths": [pack_integers(np.concatenate([part.lengths for part in parts]))],
+        "keys": _as_one_list(pa.concat_arrays([part.keys for part in parts])),
     })
 
 
