@@ -30,6 +30,8 @@ _FOLDS = 4
 # A marker is this many times as frequent among toxic examples, and gains this much by Schwarz's information criterion.
 _MIN_LIFT = 5
 _MIN_STRENGTH = 2
+# The other words are in nearly every text, many times over, and so weigh less than any marker can.
+_OTHER_WORDS_IDF = 0.5
 # The intercept and slope that calibration is drawn towards when examples are few: a vote is taken at face value.
 _PRIOR_CALIBRATION = (0.0, 1.0)
 # Keeps the log odds of a unanimous vote finite.
@@ -54,7 +56,7 @@ class ToxicityModel:
         id_col: str = "doc_id",
         text_col: str = "text",
         label_col: str = "toxic",
-        neighbours: int = 15,
+        neighbours: int = 25,
         max_examples: int = 50_000,
         max_markers: int = 4096,
     ) -> ToxicityModel:
@@ -194,11 +196,11 @@ def _inverse_document_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarr
 
 
 def _narrowed(counts: Vectors, idf: np.ndarray, is_marker: np.ndarray) -> tuple[Vectors, np.ndarray]:
-    """Counts and weights over the markers alone. The other words are in nearly every text, so they weigh 1."""
+    """Counts and weights over the markers and the one term for all other words."""
     others = is_marker.sum()
     numbers = np.append(np.where(is_marker, np.cumsum(is_marker) - 1, others), others)
     narrowed = Vectors.summed(owners(counts.lengths), numbers[counts.terms], counts.values, len(counts.lengths))
-    return narrowed, np.append(idf[is_marker], 1.0)
+    return narrowed, np.append(idf[is_marker], _OTHER_WORDS_IDF)
 
 
 def _log_odds(votes: np.ndarray) -> np.ndarray:
