@@ -1,103 +1,60 @@
-"""One web page as blocks of text in a tree of elements, with the elements that are not content marked."""
+"""One web page as blocks of text in a tree of scored containers."""
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
 from collections import Counter
 from html import unescape
-from typing import NamedTuple
-
-_ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*"""
-_MARKUP = re.compile(
-    rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) (?:[^>]*/> | .*?(?:</\1[^>]*>|\Z))
-           | (/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)
-           | [!?/][^>]*(?:>|\Z) )""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
-_STATE_NAME = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
-# Tags by their part in a page.
-_CONTAINERS = frozenset("article main section div td center form".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FRAME_TAGS = frozenset("nav header form menu".split())
-_CLUTTER_TAGS = frozenset("aside footer dialog template button select label svg object video audio canvas".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | _FRAME_TAGS | frozenset(
-    "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer hgroup hr legend li "
-    "ol p pre summary table th tr ul".split()
-)
-# The open elements that a start tag ends, besides a paragraph, which every block ends.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDED_BY["tr"] = {"td", "th", "tr"}
-
-# Words in classes, ids and roles. A frame may also be a wrapper around the article; clutter never is.
-_CONTENT_WORDS = frozenset("article post entry story content main".split())
-_FRAME_WORDS = frozenset("nav navbar navigation menu sidebar side header masthead topbar widget widgets".split())
-_CLUTTER_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising adsbygoogle banner sponsor sponsored promo
-    comment comments reply replies respond discussion disqus cookie cookies consent gdpr notice alert modal popup dialog
-    share sharing social newsletter subscribe signup login related recommended breadcrumb breadcrumbs pagination pager
-    footer foot copyright contentinfo complementary""".split()
-)
-
-_CHILD_SHARE = 0.5
-_CONTENT_BONUS = 1.3
-_WRAPPER_SHARE = 0.6
-_MENU_LINKS, _MENU_LINK_SHARE = 2, 0.8
 
+from tabwright.llm.kernels.markup import BLOCKS, CONTAINERS, HEADINGS, VOID, Kind, kind_of, tags
 
-class _Kind(NamedTuple):
-    """What a start tag says about its element. ``step`` is its part of a path, without serial numbers and states."""
+# The open elements that a start tag ends, besides a paragraph, which every block ends.
+_CELLS, _TERMS = {"td", "th"}, {"dt", "dd"}
+_ENDED_BY = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
-    step: str
-    is_content: bool
-    is_frame: bool
-    is_clutter: bool
+_NAMED_SHARE, _UNNAMED_SHARE = 0.7, 0.5
+_CONTENT_BONUS, _TITLE_BONUS = 1.3, 2
+_BLOCKS_FROM_TITLE = 2
+_WRAPPER_SHARE = 0.6
+_MENU_LINK_SHARE, _MENU_CAPTION_CHARS = 0.7, 40
 
 
 class _Element:
-    __slots__ = ("tag", "kind", "parent", "path", "in_link", "in_content", "blocks", "prose", "linked", "links",
-                 "has_landmark", "is_dropped", "score")
-
-    def __init__(self, tag: str, kind: _Kind, parent: _Element | None, path: int, first_block: int):
-        self.tag, self.kind, self.parent, self.path, self.blocks = tag, kind, parent, path, slice(first_block, None)
-        self.in_link = tag == "a" or bool(parent and parent.in_link)
+    def __init__(self, tag: str, kind: Kind, parent: _Element | None, path: int, first_block: int):
+        self.tag, self.kind, self.parent, self.path = tag, kind, parent, path
+        self.first_block, self.end_block = first_block, None
+        self.in_link = kind.is_link or bool(parent and parent.in_link)
         self.in_content = kind.is_content or bool(parent and parent.in_content)
-        self.links, self.has_landmark = int(tag == "a"), tag in ("h1", "main", "article")
-        self.prose = self.linked = self.score = 0
-        self.is_dropped = False
+        self.has_title, self.has_article, self.is_dropped = tag in ("h1", "main"), tag == "article", False
+        self.is_part = tag == "section" or (kind.is_content and tag != "article")
+        self.links = int(kind.is_link)
+        self.own_prose = self.prose = self.linked = self.score = 0
 
 
 class Page:
     """A parsed page. Like a browser, it takes any text: tags may be left open, closed twice or cut off."""
 
     def __init__(self, html: str):
-        self._elements = [_Element("", _Kind("body", False, False, False), None, 0, 0)]
+        self._elements = [_Element("", Kind("body"), None, 0, 0)]
         self._paths: dict[tuple[int, str], int] = {}
-        self._blocks: list[tuple[_Element, str, int]] = []
+        self._blocks: list[tuple[_Element, str]] = []
+        self._families: dict[_Element, Counter[str]] = {}
         self._parse(html)
         self._drop_boilerplate()
+        self._kept = [number for number, (owner, _) in enumerate(self._blocks) if not owner.is_dropped]
         self._score()
 
     def best_path(self) -> str | None:
-        """The path of the container with the most prose close to it; None if the page has no prose."""
-        containers = (element for element in self._elements[::-1] if element.tag in _CONTAINERS or not element.parent)
-        element = max(containers, key=lambda one: one.score * (_CONTENT_BONUS if one.kind.is_content else 1))
-        if not element.score:
-            return None
-        steps = []
+        """The path of the container with the most prose, near the title if possible; None if there is no prose."""
+        scored = [one for one in reversed(self._elements) if one.score and (one.tag in CONTAINERS or not one.parent)]
+        element, steps = max(scored, key=self._merit, default=None), []
         while element:
             steps.append(element.kind.step)
             element = element.parent
-        return " ".join(reversed(steps))
+        return " ".join(reversed(steps)) or None
 
     def text_at(self, path: str) -> str | None:
-        """The title and the blocks in the container at ``path``, one per line; None if the page has no such container.
+        """The title and the blocks of the container at ``path``, one per line; None if there is no such container.
 
         Of several such containers the best is taken, with its siblings if their name says that they are content.
         """
@@ -107,27 +64,33 @@ class Page:
         matches = [element for element in self._elements if element.path == number and not element.is_dropped]
         if not matches:
             return None
-        best = max(matches, key=lambda element: element.score)
-        is_part = best.tag == "section" or (best.kind.is_content and best.tag != "article")
-        parts = [element for element in matches if element is best or (is_part and element.parent is best.parent)]
-        blocks = [block for part in parts for block in self._kept(part.blocks)]
-        if blocks and all(owner.tag != "h1" for owner, _ in blocks):
-            blocks[:0] = [block for block in self._kept(slice(parts[0].blocks.start))[-2:] if block[0].tag == "h1"][-1:]
-        return "\n".join(text for _, text in blocks)
-
-    def _kept(self, blocks: slice) -> list[tuple[_Element, str]]:
-        return [(owner, text) for owner, text, _ in self._blocks[blocks] if not owner.is_dropped]
+        best = max(matches, key=self._merit)
+        parts = [one for one in matches if one is best or (best.is_part and one.parent is best.parent)]
+        blocks = [block for part in parts for block in self._blocks[part.first_block : part.end_block]]
+        blocks = [(owner, text) for owner, text in blocks if not owner.is_dropped]
+        lacks_title = blocks and all(owner.tag != "h1" for owner, _ in blocks)
+        return "\n".join([*(self._titles_near(parts[0])[-1:] if lacks_title else []), *(text for _, text in blocks)])
+
+    def _merit(self, element: _Element) -> float:
+        family = self._families.get(element.parent, {}).get(element.kind.step, 0) if element.is_part else 0
+        bonus = _CONTENT_BONUS**element.kind.is_content * _TITLE_BONUS ** bool(self._titles_near(element))
+        return max(element.score, family) * bonus
+
+    def _titles_near(self, element: _Element) -> list[str]:
+        start = bisect_left(self._kept, element.first_block)
+        around = self._kept[max(0, start - _BLOCKS_FROM_TITLE) : start + 1]
+        return [text for owner, text in map(self._blocks.__getitem__, around) if owner.tag == "h1"]
 
     def _parse(self, html: str) -> None:
+        """Within a block, only links and what is to be left out become elements."""
         current, open_tags = self._elements[0], Counter()
         owner, pieces, linked, muted_by = current, [], 0, None
 
         def end_block() -> None:
             nonlocal linked
             if text := " ".join("".join(pieces).split()):
-                linked = min(linked, len(text))
-                self._blocks.append((owner, text, len(text) - linked))
-                owner.prose += len(text) - linked
+                self._blocks.append((owner, text))
+                owner.own_prose += max(len(text) - linked, 0)
                 owner.linked += linked
             pieces.clear()
             linked = 0
@@ -135,104 +98,89 @@ class Page:
         def close() -> str:
             nonlocal current, muted_by
             closed, current = current, current.parent
-            if pieces and closed.tag in _BLOCKS:
+            if pieces and closed.tag in BLOCKS:
                 end_block()
-            closed.blocks = slice(closed.blocks.start, len(self._blocks))
-            open_tags[closed.tag] -= 1
+            closed.end_block = len(self._blocks)
             muted_by = None if closed is muted_by else muted_by
+            open_tags[closed.tag] -= 1
             return closed.tag
 
-        parts = [*_MARKUP.split(html.removeprefix("\ufeff")), None, None, None, None]
-        for text, _, is_end, tag, attributes in zip(*[iter(parts)] * 5):
+        for text, tag, is_end, attributes in tags(html):
             if text and not muted_by:
-                if not pieces:
-                    owner = _outside_link(current)
+                owner = owner if pieces else _outside_link(current)
                 pieces.append(unescape(text))
-                linked += len(pieces[-1]) if current.in_link else 0
-            if not tag:
-                continue
-            tag = tag.lower()
-            is_block = tag in _BLOCKS
-            if is_block and pieces:
+                linked += len(pieces[-1].strip()) if current.in_link else 0
+            if pieces and tag in BLOCKS:
                 end_block()
             if is_end:
                 while open_tags[tag] and close() != tag:
                     pass
-            elif tag not in _VOID:
-                kind = _kind_of(tag, attributes)
-                if is_block:
+            elif tag and tag not in VOID:
+                kind, mutes = kind_of(tag, attributes), False
+                if tag in BLOCKS:
                     while open_tags["p"] or _outside_link(current).tag in _ENDED_BY.get(tag, ()):
                         close()
-                elif not _matters_inline(tag, attributes, kind):
-                    continue
-                elif tag == current.tag == "a":
-                    close()
+                else:
+                    mutes = (kind.is_clutter or kind.is_barred) and tag not in ("html", "body") and not open_tags["pre"]
+                    if not (mutes or kind.is_link) or f" {attributes}".endswith((" /", '"/', "'/")):
+                        continue
+                    if tag == current.tag == "a":
+                        close()
                 path = self._paths.setdefault((current.path, kind.step), len(self._paths) + 1)
                 current = _Element(tag, kind, current, path, len(self._blocks))
                 self._elements.append(current)
                 open_tags[tag] += 1
-                if kind.is_clutter and not is_block and not muted_by:
-                    muted_by = current
+                muted_by = muted_by or (current if mutes else None)
         end_block()
 
     def _drop_boilerplate(self) -> None:
-        """Drop clutter, lists of links, and frames unless they hold the article. An article's header keeps its title."""
+        """Drop lists of links, and frames and clutter unless they hold the article. Its own header keeps its title."""
         root, *others = self._elements
-        for element in reversed(others):
-            if not element.kind.is_clutter:
-                parent = element.parent
+        for element in reversed(self._elements):
+            parent = element.parent
+            element.prose += element.own_prose
+            element.is_dropped = element.kind.is_barred or (element.kind.is_clutter and not element.has_title)
+            if parent and not element.is_dropped:
                 parent.prose += element.prose
-                parent.has_landmark |= element.has_landmark
-                if not _is_menu(element) and not element.kind.is_frame:
-                    parent.linked += element.linked
-                    parent.links += element.links
+                parent.linked += element.linked
+                parent.links += element.links
+                parent.has_title |= element.has_title
+                parent.has_article |= element.has_article
         for element in others:
-            parent = element.parent
-            is_wrapper = element.has_landmark and element.prose > _WRAPPER_SHARE * root.prose
-            is_wrapper = is_wrapper and len(range(len(self._blocks))[element.blocks]) > 1
-            is_frame = element.kind.is_frame and not is_wrapper
-            element.is_dropped = parent.is_dropped or element.kind.is_clutter or is_frame or _is_menu(element)
-            if element.tag in _HEADINGS and "header" in parent.kind.step and parent.parent.in_content:
-                element.is_dropped = parent.parent.is_dropped or parent.kind.is_clutter
+            parent, kind = element.parent, element.kind
+            holds_most = element.prose > _WRAPPER_SHARE * root.prose and element.end_block != element.first_block + 1
+            is_wrapper = (element.has_title or element.has_article) and holds_most
+            element.is_dropped |= ((kind.is_frame or kind.is_clutter) and not is_wrapper) or _is_menu(element)
+            is_title = element.tag in HEADINGS and "header" in parent.kind.step and parent.parent.in_content
+            element.is_dropped |= (parent.parent if is_title and not parent.kind.is_clutter else parent).is_dropped
 
     def _score(self) -> None:
-        """A container scores its own prose and a share of its inner containers' scores; an article scores them whole."""
-        for owner, _, prose in self._blocks:
-            owner.score += 0 if owner.is_dropped else prose
-        for element in reversed(self._elements[1:]):
-            is_whole = element.tag not in _CONTAINERS or element.parent.tag == "article"
-            element.parent.score += element.score * (1 if is_whole else _CHILD_SHARE)
-            element.score *= not element.is_dropped
+        """A container scores its own prose, and a share of the best family of like containers inside it.
+
+        So the parts of an article add up, whereas a wrapper gains nothing from the sidebar next to it.
+        """
+        for element in reversed(self._elements):
+            parent = element.parent
+            if not element.is_dropped:
+                families = self._families.get(element, {}).items()
+                shares = (score * (_UNNAMED_SHARE if step in ("div", "td") else _NAMED_SHARE) for step, score in families)
+                element.score += element.own_prose + max(shares, default=0)
+            if not parent or parent.is_dropped:
+                continue
+            if element.tag not in CONTAINERS or parent.tag == "article":
+                parent.score += element.score
+            else:
+                self._families.setdefault(parent, Counter())[element.kind.step] += element.score
 
 
 def _outside_link(element: _Element) -> _Element:
     return element.parent if element.tag == "a" else element
 
 
-def _matters_inline(tag: str, attribute_text: str, kind: _Kind) -> bool:
-    """Within a block only links and clutter need an element, and not even those if they close themselves."""
-    is_link = tag == "a" and "href" in attribute_text.lower()
-    return (is_link or kind.is_clutter) and not f" {attribute_text}".endswith((" /", '"/', "'/"))
-
-
 def _is_menu(element: _Element) -> bool:
-    is_list = element.links >= _MENU_LINKS and element.tag in ("ul", "ol", "div", "td", "section")
-    return is_list and not element.has_landmark and element.linked > _MENU_LINK_SHARE * (element.linked + element.prose)
-
-
-def _kind_of(tag: str, attribute_text: str) -> _Kind:
-    step, words, is_hidden = tag, {tag} & _CONTENT_WORDS, False
-    if attribute_text:
-        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-        classes = [name for name in attributes.get("class", "").split() if not _STATE_NAME.match(name)]
-        # A heading's id repeats its text, and says nothing about its part in the page.
-        ids = [] if tag in _HEADINGS else attributes.get("id", "").split()
-        if names := [*classes, *ids, *attributes.get("role", "").split(), *attributes.get("itemprop", "").split()]:
-            words |= {word.lower() for word in _NAME_PART.findall(" ".join(names))}
-            marks = {f".{name}" for name in classes} or {f"#{name}" for name in ids}
-            step += "".join(sorted({_SERIAL_NUMBER.sub("0", mark) for mark in marks}))
-        is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        is_hidden = is_hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    is_frame = tag in _FRAME_TAGS or (tag not in _HEADINGS and not words.isdisjoint(_FRAME_WORDS))
-    is_clutter = is_hidden or tag in _CLUTTER_TAGS or not words.isdisjoint(_CLUTTER_WORDS)
-    return _Kind(step, not words.isdisjoint(_CONTENT_WORDS), is_frame, is_clutter)
+    """Links with little more than a caption and the marks between them."""
+    if not element.links or element.tag not in ("ul", "ol", "div", "td", "section") or element.has_title:
+        return False
+    is_mostly_links = element.linked > _MENU_LINK_SHARE * (element.linked + element.prose)
+    has_several = element.links > 1 or element.tag == "div"
+    return is_mostly_links and has_several and element.prose < _MENU_CAPTION_CHARS + len(" | ") * element.links
