@@ -21,6 +21,7 @@ from tabwright.functions.columns import column
 from tabwright.kernels.arrays import to_lists, to_matrix
 from tabwright.llm.kernels.graph import Graph, build_graph
 from tabwright.llm.kernels.runs import bounds_of, owners, ranges
+from tabwright.session import shuffle_partitions
 from tabwright.sources.scratch import scratch_table
 
 _QUERIES_PER_BLOCK = 16384
@@ -102,11 +103,13 @@ class GraphIndex:
         asked = _usable(queries, id_col, vector_col)
         blocks = max(1, math.ceil(asked.count() / _QUERIES_PER_BLOCK))
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
+        tasks = min(shards * blocks, max(shards, shuffle_partitions(queries.sparkSession)))
         asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
 
         def meetings(side: DataFrame, name: str, count: int):
             repeated = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-            return repeated.repartitionById(shards, "shard").groupBy("shard", "block", "dimensions")
+            dealt = repeated.withColumn("task", F.expr(f"int((bigint(block) * {shards} + shard) % {tasks})"))
+            return dealt.repartitionById(tasks, "task").groupBy("task", "shard", "block", "dimensions")
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _search_shard(block, shard, k, max(beam, k + 1), recall)
