@@ -62,7 +62,8 @@ class LogBilinear:
     def gradient(self, before: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling the symbols, and their rows, from the noise."""
         inputs, weights, rows, outputs = self._parts(self.state[0])
-        gradient = np.zeros_like(self.state[0])
+        # Not zeros_like: an unpickled array has its own copy of the dtype, which sends np.add.at down its slow path.
+        gradient = np.zeros(self.state.shape[1], np.float32)
         for_inputs, for_weights, for_rows, for_outputs = self._parts(gradient)
         vectors = inputs.take(before, axis=0)
         predicted = np.einsum("cnd,cd->nd", vectors, weights)
