@@ -34,7 +34,6 @@ from tabwright.llm.kernels.runs import pack_integers, reduce_runs, stretches, un
 from tabwright.llm.kernels.words import IS_SPACE, strings_of, text_bytes
 from tabwright.llm.word_blocks import Resolver, WordBlocks
 from tabwright.session import rows_per_task, task_slots
-from tabwright.sources.tables import report_frame
 
 # In UTF-8, the characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")

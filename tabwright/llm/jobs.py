@@ -41,7 +41,9 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
 
-def group_near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Every document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
     grouped = SimHash(shingle_words, max_distance).components(read_table(spark, data_dir, "documents"))
     return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

@@ -12,7 +12,8 @@ from tabwright.llm.kernels.markup import BLOCKS, CONTAINERS, HEADINGS, VOID, Kin
 _CELLS, _TERMS = {"td", "th"}, {"dt", "dd"}
 _ENDED_BY = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
-_NAMED_SHARE, _UNNAMED_SHARE = 0.7, 0.5
+# Containers without a name look alike even if they have nothing to do with each other.
+_FAMILY_SHARE, _UNNAMED_SHARES = 0.7, {"div": 0.5, "td": 0.5}
 _CONTENT_BONUS, _TITLE_BONUS = 1.3, 2
 _BLOCKS_FROM_TITLE = 2
 _WRAPPER_SHARE = 0.6
@@ -163,7 +164,7 @@ class Page:
             parent = element.parent
             if not element.is_dropped:
                 families = self._families.get(element, {}).items()
-                shares = (score * (_UNNAMED_SHARE if step in ("div", "td") else _NAMED_SHARE) for step, score in families)
+                shares = (score * _UNNAMED_SHARES.get(step, _FAMILY_SHARE) for step, score in families)
                 element.score += element.own_prose + max(shares, default=0)
             if not parent or parent.is_dropped:
                 continue

@@ -84,7 +84,7 @@ class LabelledExamples:
         self.labels = np.append(np.bincount(row_of_example, labels) / copies, 0)
 
     def vote(self, counts: Vectors, k: int) -> Votes:
-        """The ``k`` nearest examples vote, each with the inverse of its cosine distance. Without any, the share is 0."""
+        """The ``k`` nearest examples vote, each with its inverse cosine distance. Without any, the share is 0."""
         queries, number = counts.tf_idf(self.idf).distinct()
         batches = np.array_split(np.arange(len(queries.lengths)), len(queries.lengths) // _QUERIES_PER_BATCH + 1)
         rows, cosines = map(np.vstack, zip(*(self.index.nearest(queries.take(batch), k) for batch in batches)))

@@ -22,7 +22,7 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vectors(NamedTuple):
-    """Sparse rows: ``lengths`` says how many of the ``terms``, which are sorted within a row, and ``values`` each has."""
+    """Sparse rows: each has ``lengths`` of the ``terms``, which are sorted within it, and of the ``values``."""
 
     lengths: np.ndarray
     terms: np.ndarray

@@ -102,7 +102,7 @@ class QualityModel:
         return F.expr(f"1 / (1 + exp(-{sum_sql([double_sql(_log_odds(self.good_share)), *terms])}))")
 
     def judge(self, signals: DataFrame, threshold: float = 0.5, floor: str = FLOOR) -> DataFrame:
-        """Add ``quality``, ``below_floor`` and ``kept``: not below the floor, and a quality of ``threshold`` or more."""
+        """Add ``quality``, ``below_floor`` and ``kept``: not below the floor, nor of a quality under ``threshold``."""
         judged = signals.withColumns({"quality": self.quality(), "below_floor": F.expr(floor)})
         return judged.withColumn("kept", ~F.col("below_floor") & (F.col("quality") >= threshold))
 

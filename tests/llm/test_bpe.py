@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_cl
 from tests.support import physical_plan, session_settings
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
+TRICKY = st.sampled_from([*" \n\t\r\x1c\x85\xa0\u2003\u3000a'sÉΣ\u03011.", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module", params=[BYTE_LEVEL, WORD_LEVEL])
@@ -33,7 +34,7 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.sampled_from([*" \n\t\r\x1c\x85\xa0\u2003\u3000a'sÉΣ\u03011.", "<|endoftext|>"]) | st.characters(codec="utf-8")))
+@given(st.lists(TRICKY | st.characters(codec="utf-8")))
 def test_words_encode_alone_as_they_do_in_their_text(any_codec, parts):
     _, tokenizer = any_codec
     text = "".join(parts)
@@ -104,6 +105,7 @@ def test_job_digests(spark, small_tables, codec):
         return hashlib.sha256(text.encode()).hexdigest()
 
     tokenizer = Tokenizer.from_str(codec.definition)
-    encoded = [(doc_id, text, ids_of(tokenizer, text)) for doc_id, text in stored(small_tables, "documents").text.items()]
+    texts = stored(small_tables, "documents").text
+    encoded = [(doc_id, text, ids_of(tokenizer, text)) for doc_id, text in texts.items()]
     wanted = [(doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)) for doc_id, text, ids in encoded]
     assert list(map(tuple, by_id(jobs.encode_and_decode(spark, small_tables)))) == wanted

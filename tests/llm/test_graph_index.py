@@ -86,5 +86,6 @@ def test_a_stored_index_holds_every_row_and_answers_like_the_job(spark, small_ta
     index = GraphIndex(spark.read.parquet(f"{tmp_path}/index"))
     assert index.nodes.selectExpr("explode(ids)").distinct().count() == rows.count()
     found = index.search(rows.where("vec_id % 20 = 0"), 20)
-    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, jobs.search_embeddings(spark, small_tables).collect()))
-    assert recall_of(found.toPandas(), np.vstack(stored(small_tables, "embeddings").embedding).astype(float), 20) >= 0.95
+    assert sorted(found.collect()) == sorted(jobs.search_embeddings(spark, small_tables).collect())
+    vectors = np.vstack(stored(small_tables, "embeddings").embedding).astype(float)
+    assert recall_of(found.toPandas(), vectors, 20) >= 0.95

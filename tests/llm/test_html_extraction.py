@@ -14,13 +14,13 @@ ONE, TWO, NOISE = (prose(np.random.default_rng(seed), 36) for seed in range(3))
 BODY = f"<p>{ONE}</p><h2>Part two</h2><p>{TWO}"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><h1>Title</h1>{BODY}</article>"
-    f"<section id='comments'><article><p>{NOISE * 5}</article></section></main><aside><p>{NOISE}</aside><footer>{NOISE}",
+    f"<section id='comments'><article><p>{NOISE * 5}</article></section></main><aside>{NOISE}</aside><footer>{NOISE}",
     "named divs": f"<div class='top-menu'>{MENU}</div><div class='content has-sidebar'><div class='post post-17'>"
     f"<h1>Title</h1><div class='entryContent'>{BODY}</div></div><div class='sidebar'><p>{NOISE * 3}</div></div>",
     "unnamed divs": f"<div>{MENU}</div><div><div><h1>Title</h1>{BODY}</div><div><p>{NOISE}</div></div><div>Legal</div>",
     "generated names": f"<div class='q1'>{MENU}</div><div class='c4ad1f'><h1>Title</h1>{BODY}<div class='q2'><h3>More"
-    f"</h3>{MENU}</div></div><div class='q3'>{f'<div class=q4><p>{NOISE}</div>' * 3}</div><div class='q5'>{NOISE}</div>",
-    "clutter as wrapper": f"<body class='comments-open'><div class='page ads-on'><main><h1>Title</h1>{BODY}</main></div>",
+    f"</h3>{MENU}</div></div><div class='q3'>{f'<div class=q4><p>{NOISE}</div>' * 3}</div><div class='q5'>{NOISE}",
+    "clutter as wrapper": f"<body class='comments-open'><div class='page ads-on'><main><h1>Title</h1>{BODY}</main>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<br><br><h2>Part two</h2>{TWO}<tr><td>Legal</table>",
     "wrapping form": f"<form><div class='menu'>{MENU}</div><div id='story'><h1>Title</h1>{BODY}</div></form>",
     "clutter inside": f"<article><header><h1>Title</h1><p>By someone</p></header><section><p>{ONE}<span class='ad'>Buy"
@@ -70,8 +70,8 @@ def test_markup(html, text):
 @given(
     st.lists(
         st.sampled_from(
-            "<p>|</p>|<div>|</div>|<a href=x>|</a>|<li>|<td>|<tr>|<h1>|</h1>|<header>|<article>|</article>|<form>|<span "
-            "class=ad>|</span>|<div class=header>|<!--|-->|<script>|</script>|<br>|<|>|'|=|&|word | ".split("|")
+            "<p>|</p>|<div>|</div>|<a href=x>|</a>|<li>|<td>|<tr>|<h1>|</h1>|<header>|<article>|</article>|<form>|"
+            "<span class=ad>|</span>|<div class=header>|<!--|-->|<script>|</script>|<br>|<|>|'|=|&|word | ".split("|")
         ),
         max_size=25,
     )

@@ -17,7 +17,7 @@ STATED = {
     "unigram_scores": jobs.score_language,
 }
 # Made up for the test.
-ODD_URLS = [None, "", "no scheme", "://", "HTTP://A.Example.NET/en/X?a=/de/", "x://net", "a://net/#b://c", "a://İ.org/fr/"]
+ODD_URLS = [None, "", "bare", "://", "HTTP://A.Example.NET/en/X?a=/de/", "x://net", "a://net/#b://c", "a://İ.org/fr/"]
 NOTICES = ["CC-BY-NC cc by nc, (cc by NC-SA)", "Under the MIT_license: Apache License, Version 2.0", "écc by nc"]
 
 
@@ -25,7 +25,8 @@ NOTICES = ["CC-BY-NC cc by nc, (cc by NC-SA)", "Under the MIT_license: Apache Li
 def odd_corpus(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd_corpus")
     documents(spark, [*ODD_TEXTS, *NOTICES] * 2).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(list(enumerate(ODD_URLS)), "page_id bigint, url string").write.parquet(f"{folder}/pages.parquet")
+    pages = spark.createDataFrame(list(enumerate(ODD_URLS)), "page_id bigint, url string")
+    pages.write.parquet(f"{folder}/pages.parquet")
     return str(folder)
 
 

@@ -111,7 +111,8 @@ def test_sequences_hold_the_pieces_at_their_offsets(spark):
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():
         sequence = sequences[piece.sequence_id]
-        assert sequence.ids[piece.offset : piece.offset + piece.length] == piece.ids and piece.offset in sequence.offsets
+        assert sequence.ids[piece.offset : piece.offset + piece.length] == piece.ids
+        assert piece.offset in sequence.offsets
 
 
 def test_manifest_of_odd_and_long_texts(spark):

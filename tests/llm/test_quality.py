@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from tabwright.llm import jobs
-from tabwright.llm.quality import RULES, SIGNALS, QualityModel, Rule, drop_low_quality, estimate_accuracies, with_signals
+from tabwright.llm.kernels.signals import SIGNALS
+from tabwright.llm.quality import RULES, QualityModel, Rule, drop_low_quality, estimate_accuracies, with_signals
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_clashes
 
 

@@ -78,7 +78,7 @@ def test_odd_urls_repeated_rows_and_clashing_columns(spark, classifier):
 
 
 def test_unusable_and_repeated_labels_change_nothing(spark, classifier):
-    unusable = spark.createDataFrame([(None, 1), ("x://a.example.org/", None), ("x://b/", 7)], "url string, blocked int")
+    unusable = spark.createDataFrame([(None, 1), ("x://a/", None), ("x://b/", 7)], "url string, blocked int")
     labels = starter_labels(spark)
     np.testing.assert_array_equal(UrlClassifier.fit(labels.union(unusable).union(labels)).weights, classifier.weights)
     untrained = judge_urls(labels, UrlClassifier.fit(unusable))
