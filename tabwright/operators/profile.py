@@ -15,7 +15,19 @@ from tabwright.operators.ordering import running_totals
 from tabwright.operators.quantiles import MEDIAN, QUARTILES, Distribution
 from tabwright.sources.scratch import materialize
 
-SUMMARY = {"n": "count({x})", "mean": "avg({x})", "std": "stddev_samp({x})", "min": "min({x})", "max": "max({x})"}
+
+def spread_sql(aggregate: str) -> str:
+    """A variance or deviation of ``{x}`` that is exactly 0 for a constant. Merging partitions leaves rounding noise."""
+    return f"{aggregate}({{x}}) * int(min({{x}}) < max({{x}}))"
+
+
+SUMMARY = {
+    "n": "count({x})",
+    "mean": "avg({x})",
+    "std": spread_sql("stddev_samp"),
+    "min": "min({x})",
+    "max": "max({x})",
+}
 # Spark generates no code for a much wider aggregation, so beyond this the columns are stacked into one.
 _AGGREGATES_SIDE_BY_SIDE = 32
 

@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import double_sql, number_sql
-from tabwright.operators.profile import column_statistics
+from tabwright.operators.profile import column_statistics, spread_sql
 from tabwright.operators.quantiles import QUARTILES, column_quantiles
 
-SCALING_STATISTICS = {"mean": "avg({x})", "std": "stddev_pop({x})", "min": "min({x})", "range": "max({x}) - min({x})"}
+SCALING_STATISTICS = {
+    # Kept between the extremes, so that the mean of a constant is that constant.
+    "mean": "least(greatest(avg({x}), min({x})), max({x}))",
+    "std": spread_sql("stddev_pop"),
+    "min": "min({x})",
+    "range": "max({x}) - min({x})",
+}
 
 
 @dataclass(frozen=True)

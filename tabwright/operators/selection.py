@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.boruta import Verdict
-from tabwright.operators.profile import column_statistics
+from tabwright.operators.profile import column_statistics, spread_sql
 from tabwright.sources.tables import report_frame
 
 MIN_VARIANCE = 0.01
@@ -16,7 +16,7 @@ TOP_FEATURES = 15
 
 def variances(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """Population variances. MLlib's selector uses the sample variance, which can pass a feature that this does not."""
-    statistics = column_statistics(df, features, {"variance": "var_pop({x})"})
+    statistics = column_statistics(df, features, {"variance": spread_sql("var_pop")})
     return {name: statistics[name]["variance"] for name in features}
 
 
