@@ -36,3 +36,11 @@ def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys, kind="stable")
     values, starts = np.unique(keys[order], return_index=True)
     return zip(values.tolist(), np.split(order, starts[1:]))
+
+
+def mixed(hashes: np.ndarray, stream: int) -> np.ndarray:
+    """An independent unsigned 64-bit draw from each hash for each ``stream``, by the SplitMix64 mix."""
+    value = hashes.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (stream + 1) % 2**64)
+    value = (value ^ (value >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    value = (value ^ (value >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return value ^ (value >> np.uint64(31))

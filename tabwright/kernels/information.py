@@ -1,4 +1,4 @@
-"""The neighbour counts behind the mutual information estimate of Ross (2014), on one range of one feature.
+"""The neighbour counts behind the mutual information estimate of Ross (2014), on one sorted run of one feature.
 
 A position is a complex number: the value in whole steps, plus tie-breaking noise as the imaginary part. NumPy orders
 complex numbers by real and then imaginary part, and both parts hold integers, so all comparisons are exact. Noise
@@ -7,19 +7,52 @@ added to the value itself would run out of float digits once a few hundred thous
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator, Mapping
+
 import numpy as np
+import pyarrow as pa
+
+from tabwright.kernels.arrays import groups, mixed, to_matrix
 
 POINT = np.dtype([("at", np.complex128), ("label", np.int8)])
-RIM_POINT = np.dtype([("at", np.complex128), ("label", np.int8), ("open", np.bool_)])
+RANKED_POINT = np.dtype([("at", np.complex128), ("rank", np.int32)])
 _FAR = 1e300
 
 
-def positions(values: np.ndarray, step: float, row_hashes: np.ndarray, stream: int) -> np.ndarray:
-    """Place one feature's values. The noise is the SplitMix64 mix of each row's hash and the feature's ``stream``."""
-    mixed = row_hashes.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (stream + 1) % 2**64)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return np.rint(values / step) + 1j * (mixed >> np.uint64(14)).astype(np.float64)
+def feature_points(batches: Iterator[pa.RecordBatch], steps: Mapping[str, float]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each batch of ``vector``, ``label`` and ``hash`` as points, feature by feature.
+
+    The noise comes from the hash and the feature's name, so no score depends on which other features are scored.
+    """
+    for batch in batches:
+        values, hashes = to_matrix(batch["vector"]), batch["hash"].to_numpy()
+        for feature, (name, step) in enumerate(steps.items()):
+            noise = (mixed(hashes, zlib.crc32(name.encode())) >> np.uint64(14)).astype(np.float64)
+            yield feature, _points(np.rint(values[:, feature] / step), noise, batch["label"].to_numpy())
+
+
+def sorted_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Sorted batches of ``feature``, ``value``, ``noise`` and ``label`` as runs of up to ``length`` of one feature."""
+    current, waiting = None, np.empty(0, POINT)
+    for batch in batches:
+        features, *columns = (values.to_numpy() for values in batch.columns)
+        for feature, rows in groups(features):
+            if feature != current and len(waiting):
+                yield current, waiting
+                waiting = waiting[:0]
+            current, waiting = feature, np.concatenate([waiting, _points(*columns)[rows]])
+            while len(waiting) > length:
+                yield current, waiting[:length]
+                waiting = waiting[length:]
+    if len(waiting):
+        yield current, waiting
+
+
+def _points(values: np.ndarray, noise: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    points = np.empty(len(values), POINT)
+    points["at"], points["label"] = values + 1j * noise, labels
+    return points
 
 
 def in_order(points: np.ndarray) -> np.ndarray:
@@ -37,41 +70,37 @@ def kth_distance(ordered: np.ndarray, k: int) -> np.ndarray:
     ])
 
 
-def settle_range(
-    points: np.ndarray, neighbours: dict[int, int], has_lower: bool, has_upper: bool
-) -> tuple[float, np.ndarray]:
-    """The sum of digamma terms over the points whose neighbourhood lies inside this range, and the range's rim.
+def settle_run(points: np.ndarray, neighbours: dict[int, int], is_whole: bool) -> float:
+    """The sum of digamma terms over those of the sorted ``points`` whose neighbourhood lies among them.
 
-    Only a class's outermost ``k`` points can reach into another range. They are returned as ``open``, together with
-    the next ``k``, which they may need as neighbours.
+    Unless the run is the feature's whole, a class's outermost ``k`` points on each side may reach beyond it.
     """
-    points = in_order(points)
-    everyone = np.ascontiguousarray(points["at"])
-    total, rims = 0.0, []
+    everyone, total = np.ascontiguousarray(points["at"]), 0.0
     for label, k in neighbours.items():
-        at = everyone[points["label"] == label]
-        place, deep = np.arange(len(at)), np.full(len(at), 2 * k)
-        depth = np.minimum(place if has_lower else deep, place[::-1] if has_upper else deep)
-        centres, radii = at[depth >= k], kth_distance(at, k)[depth >= k]
+        at, inner = everyone[points["label"] == label], slice(None) if is_whole else slice(k, -k)
+        centres, radii = at[inner], kth_distance(at, k)[inner]
         closer = everyone.searchsorted(centres + radii, "left") - everyone.searchsorted(centres - radii, "right")
         total += digamma(np.maximum(closer, 1)).sum()
-        rim = np.empty(np.count_nonzero(depth < 2 * k), RIM_POINT)
-        rim["at"], rim["label"], rim["open"] = at[depth < 2 * k], label, depth[depth < 2 * k] < k
-        rims.append(rim)
-    return float(total), np.concatenate(rims)
+    return float(total)
+
 
+def run_borders(points: np.ndarray, neighbours: dict[int, int]) -> tuple[list[tuple], bytes]:
+    """What other runs need to know of this one: its rim and its margin.
 
-def open_intervals(rims: np.ndarray, neighbours: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """From the rims of all of a feature's ranges, both ends of each open point's neighbourhood."""
-    rims = in_order(rims)
-    lows, highs = [], []
+    The rim has each class's outermost ``2k`` points as ``(value, noise, label, is_open)``: the unsettled ones and those
+    that they may have as neighbours. The margin has all points out there, of any class, with their ranks.
+    """
+    rim, ranks = [], np.arange(len(points))
+    in_margin = np.zeros(len(points), bool)
     for label, k in neighbours.items():
-        members = rims[rims["label"] == label]
-        centres, radii = members["at"][members["open"]], kth_distance(members["at"], k)[members["open"]]
-        # One unit of noise turns the excluded lower end into an included one.
-        lows.append(centres - radii + 1j)
-        highs.append(centres + radii)
-    return np.concatenate(lows), np.concatenate(highs)
+        is_member = points["label"] == label
+        depth = np.minimum(is_member.cumsum(), is_member[::-1].cumsum()[::-1]) - is_member
+        in_margin |= depth < 2 * k
+        on_rim = is_member & (depth < 2 * k)
+        rim += [(at.real, at.imag, label, bool(deep < k)) for at, deep in zip(points["at"][on_rim], depth[on_rim])]
+    margin = np.empty(in_margin.sum() + 1, RANKED_POINT)
+    margin["at"], margin["rank"] = np.append(points["at"][in_margin], _FAR), np.append(ranks[in_margin], len(points))
+    return rim, margin.tobytes()
 
 
 def digamma(x, log=np.log):

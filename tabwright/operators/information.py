@@ -1,35 +1,39 @@
 """Mutual information between numeric features and a class label, by the neighbour estimate of Ross (2014).
 
 Each row needs the distance to its k-th nearest value of the same class and the number of values closer than that.
-Every feature is cut into value ranges that are sorted separately; tie-breaking noise spreads even a constant over many
-ranges. The few rows whose neighbourhood crosses a range border are settled in a second pass, so the result does not
-depend on where the cuts fall.
+Spark sorts the values of all features in one shuffle, over which tie-breaking noise spreads even a constant, and each
+task reads its share in runs of bounded length. The few rows whose neighbourhood crosses a run's border are settled
+from the runs' outermost values, so the result does not depend on where the borders fall.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import column, vector
 from tabwright.functions.numeric import seeded_hash
 from tabwright.kernels import information as kernel
-from tabwright.kernels.arrays import from_blobs, to_blobs, to_matrix
-from tabwright.operators.ordering import bounded_sample
-from tabwright.operators.profile import column_statistics
+from tabwright.kernels.arrays import from_blobs
+from tabwright.operators.profile import column_statistics, spread_sql
 from tabwright.operators.splitting import class_counts
-from tabwright.session import concurrently, rows_per_task
-from tabwright.sources.scratch import materialize
+from tabwright.session import concurrently, rows_per_task, task_slots
+from tabwright.sources.scratch import scratch_table
 
 # Values closer than this many standard deviations count as tied.
 _TIE_WIDTH = 1e-10
-_MAX_RANGES = 30_000
-_SAMPLED_PER_RANGE = 20
+_RUNS_PER_TASK = 16
+_RUN_COLUMNS = (
+    "feature int, value double, noise double, size bigint, total double, "
+    "rim array<struct<value: double, noise: double, label: int, is_open: boolean>>, margin binary"
+)
 
 
 def mutual_information(
@@ -44,7 +48,7 @@ def mutual_information(
     counts, spreads = concurrently(
         df.sparkSession,
         lambda: class_counts(df, label),
-        lambda: column_statistics(df, features, {"std": "stddev_pop({x})"}),
+        lambda: column_statistics(df, features, {"std": spread_sql("stddev_pop")}),
     )
     # A class of one row has no neighbour and is ignored, which leaves nothing to tell apart.
     if min(counts.values()) < 2:
@@ -52,95 +56,100 @@ def mutual_information(
     n = sum(counts.values())
     neighbours = {value: min(k, count - 1) for value, count in counts.items()}
     # A power of two is not moved by the rounding noise in the deviation.
-    steps = [2.0 ** math.floor(math.log2(_TIE_WIDTH * (spreads[name]["std"] or 1))) for name in features]
+    steps = {name: 2.0 ** math.floor(math.log2(_TIE_WIDTH * (spreads[name]["std"] or 1))) for name in features}
     rows = df.select(
         vector(features).alias("vector"),
         column(label).cast("tinyint").alias("label"),
         seeded_hash(seed, "ties", keys).alias("hash"),
     )
-    totals = _digamma_totals(rows, steps, _range_cuts(rows, n, steps), neighbours)
+    fits_a_task = n <= rows_per_task(df.sparkSession)
+    totals = _whole_totals(rows, steps, neighbours) if fits_a_task else _totals_by_runs(rows, n, steps, neighbours)
+    totals = dict(totals.collect())
     constant = kernel.digamma(n) + sum(
         count / n * (kernel.digamma(neighbours[value]) - kernel.digamma(count)) for value, count in counts.items()
     )
     return {name: max(0.0, float(constant - totals[index] / n)) for index, name in enumerate(features)}
 
 
-def _range_cuts(rows: DataFrame, n: int, steps: Sequence[float]) -> list[np.ndarray]:
-    """Per feature, the positions at which its ranges after the first begin."""
-    ranges = min(_MAX_RANGES, math.ceil(n / rows_per_task(rows.sparkSession)))
-    sample = bounded_sample(rows, n, _SAMPLED_PER_RANGE * ranges).toArrow() if ranges > 1 else None
-    if not sample:
-        return [np.empty(0, complex)] * len(steps)
-    values, hashes = to_matrix(sample["vector"]), sample["hash"].to_numpy()
-    placed = [np.sort(kernel.positions(values[:, index], step, hashes, index)) for index, step in enumerate(steps)]
-    return [positions[_SAMPLED_PER_RANGE::_SAMPLED_PER_RANGE] for positions in placed]
-
-
-def _digamma_totals(
-    rows: DataFrame, steps: Sequence[float], cuts: Sequence[np.ndarray], neighbours: dict[int, int]
-) -> dict[int, float]:
+def _whole_totals(rows: DataFrame, steps: Mapping[str, float], neighbours: dict[int, int]) -> DataFrame:
     """Per feature, the sum over all rows of digamma(number of values closer than the k-th same-class one)."""
-    last_range = len(cuts[0])
-
-    def cut_into_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch for batch in batches if batch.num_rows):
-            values, hashes = to_matrix(batch["vector"]), batch["hash"].to_numpy()
-            points = np.empty(batch.num_rows, kernel.POINT)
-            points["label"] = batch["label"].to_numpy()
-            for feature, step in enumerate(steps):
-                points["at"] = kernel.positions(values[:, feature], step, hashes, feature)
-                part = np.searchsorted(cuts[feature], points["at"], "right")
-                parts, sizes = np.unique(part, return_counts=True)
-                blobs = to_blobs(points[np.argsort(part)], sizes)
-                yield pa.record_batch({"feature": np.full(len(parts), feature), "part": parts, "points": blobs})
+
+    def by_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for feature, points in kernel.feature_points(batches, steps):
+            yield pa.record_batch({"feature": [feature], "points": [points.tobytes()]})
 
     def settle(pieces: pa.Table) -> pa.Table:
-        points, part = from_blobs(pieces["points"], kernel.POINT), pieces["part"][0].as_py()
-        total, rim = kernel.settle_range(points, neighbours, part > 0, part < last_range)
-        summary = {"part": [part], "size": [len(points)], "total": [total], "rim": [rim.tobytes()]}
-        return pa.table({"feature": pieces["feature"][:1], **summary})
-
-    pieces = rows.mapInArrow(cut_into_ranges, "feature bigint, part bigint, points binary")
-    ranges = pieces.groupBy("feature", "part").applyInArrow(
-        settle, "feature bigint, part bigint, size bigint, total double, rim binary"
+        points = kernel.in_order(from_blobs(pieces["points"], kernel.POINT))
+        return pa.table({"feature": pieces["feature"][:1], "total": [kernel.settle_run(points, neighbours, True)]})
+
+    pieces = rows.mapInArrow(by_feature, "feature bigint, points binary")
+    return pieces.groupBy("feature").applyInArrow(settle, "feature bigint, total double")
+
+
+def _totals_by_runs(rows: DataFrame, n: int, steps: Mapping[str, float], neighbours: dict[int, int]) -> DataFrame:
+    """The sums of :func:`_whole_totals` for features of any length."""
+    spark, schema = rows.sparkSession, StructType.fromDDL(_RUN_COLUMNS)
+    run_length, run_type = rows_per_task(spark), pa.struct(to_arrow_schema(schema))
+
+    def one_row_per_value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for feature, points in kernel.feature_points(batches, steps):
+            columns = [np.full(len(points), feature, np.int32), points["at"].real, points["at"].imag, points["label"]]
+            yield pa.record_batch([values.copy() for values in columns], ["feature", "value", "noise", "label"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for feature, points in kernel.sorted_runs(batches, run_length):
+            start, total = points["at"][0], kernel.settle_run(points, neighbours, False)
+            run = (feature, start.real, start.imag, len(points), total, *kernel.run_borders(points, neighbours))
+            yield pa.RecordBatch.from_struct_array(pa.array([run], run_type))
+
+    values = rows.mapInArrow(one_row_per_value, "feature int, value double, noise double, label tinyint")
+    tasks, order = max(task_slots(spark), n * len(steps) // (_RUNS_PER_TASK * run_length)), values.columns[:3]
+    runs = values.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(settle, schema)
+    runs = scratch_table(runs.withColumn("run", F.monotonically_increasing_id()))
+    terms = runs.select("feature", "total").unionByName(_border_terms(runs, neighbours))
+    return terms.groupBy("feature").agg(F.sum("total"))
+
+
+def _open_ends(runs: DataFrame, neighbours: dict[int, int]) -> DataFrame:
+    """Both ends of the neighbourhood of each ``point`` that its run left open, with the ``sign`` of their ranks."""
+
+    def gap_sql(places: int) -> str:
+        """The distance to the class's point so many places on or back, as a struct that compares like a position."""
+        gap = "lead({name}, {n}) over ({kin}) - {name}" if places >= 0 else "{name} - lag({name}, {n}) over ({kin})"
+        terms = {"n": abs(places), "kin": "partition by feature, label order by value, noise"}
+        parts = [f"coalesce({gap.format(name=name, **terms)}, double('inf')) as {name}" for name in ("value", "noise")]
+        return f"struct({', '.join(parts)})"
+
+    def radius_sql(k: int) -> str:
+        choices = [f"greatest({gap_sql(-back)}, {gap_sql(k - back)})" for back in range(k + 1)]
+        return f"least({', '.join(choices)})"
+
+    radius = " ".join(f"when {label} then {radius_sql(k)}" for label, k in neighbours.items())
+    rim = runs.select("feature", F.inline("rim")).withColumn("radius", F.expr(f"case label {radius} end"))
+    # One unit of noise turns the excluded lower end into an included one.
+    low = "struct(value - radius.value as value, noise - radius.noise + 1 as noise, -1 as sign)"
+    high = "struct(value + radius.value as value, noise + radius.noise as noise, 1 as sign)"
+    return rim.where("is_open").selectExpr("feature", "struct(value, noise) as point", f"inline(array({low}, {high}))")
+
+
+def _border_terms(runs: DataFrame, neighbours: dict[int, int]) -> DataFrame:
+    """The digamma term of each open point, from the overall ranks of its neighbourhood's two ends."""
+    starts = runs.select("feature", "value", "noise", "size", "run")
+    so_far = Window.partitionBy("feature").orderBy("value", "noise", "sign").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_rows = F.sum("size").over(so_far) - F.last("size", ignorenulls=True).over(so_far)
+    ends = (
+        starts.unionByName(_open_ends(runs, neighbours), allowMissingColumns=True)
+        .withColumns({"in_run": F.last("run", ignorenulls=True).over(so_far), "offset": earlier_rows})
+        .where("sign is not null and in_run is not null")
     )
-    if last_range:
-        ranges = materialize(ranges).frame
-        ranges = ranges.select("feature", "total").unionByName(_border_terms(pieces, ranges, cuts, neighbours))
-        ranges = ranges.groupBy("feature").agg(F.sum("total").alias("total"))
-    return dict(ranges.select("feature", "total").collect())
-
-
-def _border_terms(
-    pieces: DataFrame, ranges: DataFrame, cuts: Sequence[np.ndarray], neighbours: dict[int, int]
-) -> DataFrame:
-    """The digamma term of each row near a range border, from the overall ranks of its neighbourhood's two ends."""
-
-    def list_ends(summaries: pa.Table) -> pa.Table:
-        feature = summaries["feature"][0].as_py()
-        lows, highs = kernel.open_intervals(from_blobs(summaries["rim"], kernel.RIM_POINT), neighbours)
-        ends = np.concatenate([lows, highs])
-        part = np.searchsorted(cuts[feature], ends, "right")
-        sizes = np.zeros(len(cuts[feature]) + 1, np.int64)
-        sizes[summaries["part"].to_numpy()] = summaries["size"].to_numpy()
-        return pa.table({
-            "feature": np.full(len(ends), feature),
-            "part": part,
-            "row": np.tile(np.arange(len(lows)), 2),
-            "sign": np.repeat([-1, 1], len(lows)),
-            "offset": (np.cumsum(sizes) - sizes)[part],
-            "end": to_blobs(ends, np.ones(len(ends), int)),
-        })
-
-    def rank_ends(ends: pa.Table, points: pa.Table) -> pa.Table:
-        ordered = kernel.in_order(from_blobs(points["points"], kernel.POINT))["at"]
-        ranks = ends["offset"].to_numpy() + np.searchsorted(ordered, from_blobs(ends["end"], np.complex128))
-        return pa.table({"feature": ends["feature"], "row": ends["row"], "rank": ranks * ends["sign"].to_numpy()})
-
-    ends = ranges.groupBy("feature").applyInArrow(
-        list_ends, "feature bigint, part bigint, row bigint, sign bigint, offset bigint, end binary"
-    )
-    by_range = [side.groupBy("feature", "part") for side in (ends, pieces)]
-    ranks = by_range[0].cogroup(by_range[1]).applyInArrow(rank_ends, "feature bigint, row bigint, rank bigint")
-    closer = ranks.groupBy("feature", "row").agg(F.expr("greatest(sum(rank), 1) as closer"))
+
+    def rank_ends(asked: pa.Table, run: pa.Table) -> pa.Table:
+        margin = from_blobs(run["margin"], kernel.RANKED_POINT)
+        places = np.searchsorted(margin["at"], asked["value"].to_numpy() + 1j * asked["noise"].to_numpy())
+        ranks = (asked["offset"].to_numpy() + margin["rank"][places]) * asked["sign"].to_numpy()
+        return asked.select(["feature", "point"]).append_column("rank", [ranks])
+
+    by_run = ends.groupBy("in_run").cogroup(runs.selectExpr("run as number", "margin").groupBy("number"))
+    ranks = by_run.applyInArrow(rank_ends, "feature int, point struct<value: double, noise: double>, rank bigint")
+    closer = ranks.groupBy("feature", "point").agg(F.expr("greatest(sum(rank), 1) as closer"))
     return closer.select("feature", kernel.digamma(F.col("closer"), F.log).alias("total"))
