@@ -1,51 +1,59 @@
-"""The importance of features and of their shuffled copies in random trees grown on one block of rows."""
+"""Counting the rows of one block that candidate splits would send to the left.
+
+A set of rows is a row of bits, so a tree node is the conjunction of the splits above it. Every draw for a row comes
+from that row's own hash, and so the counts of all blocks add up to the same whichever way the rows are divided.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 
-_BINS = 32
-_DEPTH = 6
-FEWEST_COPIES = 5
-
-
-def to_bins(features: np.ndarray) -> np.ndarray:
-    """Each column as the number of its quantile bin; trees only ever cut between bins."""
-    edges = np.quantile(features, np.linspace(0, 1, _BINS)[:-1], axis=0, method="lower")
-    return np.column_stack([
-        np.searchsorted(np.unique(column_edges), values) for column_edges, values in zip(edges.T, features.T)
-    ]).astype(np.uint8)
-
-
-def importances(bins: np.ndarray, labels: np.ndarray, trees: int, random: np.random.Generator) -> np.ndarray:
-    """The summed importance over ``trees`` trees of each column, followed by those of freshly shuffled copies."""
-    copies = np.resize(np.arange(bins.shape[1]), max(bins.shape[1], FEWEST_COPIES))
-    extended = np.hstack([bins, random.permuted(bins[:, copies], axis=0)])
-    # Half of the rows without replacement vary as much as a bootstrap sample, at half the cost.
-    halves = (random.permutation(len(labels))[:(len(labels) + 1) // 2] for _ in range(trees))
-    return sum(_tree_importances(extended[half], labels[half], random) for half in halves)
-
-
-def _tree_importances(bins: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Grow one tree level by level, and return each column's share of the Gini impurity that it removes."""
-    rows, width = bins.shape
-    tries = max(1, int(np.sqrt(width)))
-    cells, row_start = bins.ravel(), np.arange(rows) * width
-    node, removed = np.zeros(rows, np.intp), np.zeros(width)
-    for nodes in (2**level for level in range(_DEPTH)):
-        tried = random.random((nodes, width)).argsort(axis=1)[:, :tries]
-        slots = ((labels * nodes + node) * tries * _BINS)[:, None] + np.arange(tries) * _BINS
-        slots += cells[row_start[:, None] + tried[node]]
-        counts = np.bincount(slots.ravel(), minlength=2 * nodes * tries * _BINS).reshape(2, nodes, tries, _BINS)
-        left = counts.cumsum(axis=3, dtype=np.float64)
-        whole = left[..., -1:]
-        gains = (_impurity(whole) - _impurity(left) - _impurity(whole - left)).reshape(nodes, -1)
-        best = gains.argmax(axis=1)
-        feature, last_left_bin = tried[np.arange(nodes), best // _BINS], best % _BINS
-        removed += np.bincount(feature, gains.max(axis=1), width)
-        node = 2 * node + (cells[row_start + feature[node]] > last_left_bin[node])
-    return removed / (removed.sum() or 1.0)
-
-
-def _impurity(counts: np.ndarray) -> np.ndarray:
-    return counts[0] * counts[1] / np.maximum(counts[0] + counts[1], 1)
+from tabwright.kernels.arrays import mixed
+
+_CANDIDATES_AT_ONCE = 512
+
+
+class Frontier(NamedTuple):
+    """The open level of one forest.
+
+    Split 0 keeps all rows; then come the features' splits, and then those of the shuffled copies. ``copy_shares`` has
+    for each copy the shares of all rows that its feature's splits send left. ``chosen`` has the split of each node on
+    the levels so far, and ``nodes`` and ``splits`` pair up the candidates for this one.
+    """
+
+    stream: int
+    trees: int
+    copy_shares: Sequence[np.ndarray]
+    chosen: Sequence[np.ndarray]
+    nodes: np.ndarray
+    splits: np.ndarray
+
+
+def row_sets(members: np.ndarray) -> np.ndarray:
+    """Each row of a boolean matrix as 64-bit words."""
+    packed = np.packbits(members, axis=1)
+    return np.ascontiguousarray(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))).view(np.uint64)
+
+
+def left_counts(feature_splits: np.ndarray, row_hashes: np.ndarray, frontier: Frontier) -> np.ndarray:
+    """For each candidate, the block's rows that are in its node and go left."""
+    draws = mixed(row_hashes, frontier.stream)
+    factors = mixed(np.arange(frontier.trees + len(frontier.copy_shares)), frontier.stream) | np.uint64(1)
+    uniform = (draws * factors[:, None] >> np.uint64(32)).astype(np.uint32)
+    # Half of the rows vary as much as a bootstrap sample. A row's value in a copy is that of a random rank.
+    members = row_sets(uniform[: frontier.trees] < 2**31)
+    copies = [
+        ranks < (shares[:, None] * 2**32).astype(np.uint32)
+        for ranks, shares in zip(uniform[frontier.trees :], frontier.copy_shares)
+    ]
+    splits = np.vstack([feature_splits, row_sets(np.vstack(copies))])
+    for chosen in frontier.chosen:
+        members = np.vstack([members & splits[chosen], members & ~splits[chosen]])
+    parts = (slice(at, at + _CANDIDATES_AT_ONCE) for at in range(0, len(frontier.nodes), _CANDIDATES_AT_ONCE))
+    return np.concatenate([
+        np.bitwise_count(members[frontier.nodes[part]] & splits[frontier.splits[part]]).sum(axis=1, dtype=np.uint32)
+        for part in parts
+    ])

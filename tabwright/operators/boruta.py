@@ -1,37 +1,38 @@
 """Boruta (Kursa and Rudnicki, 2010): is a feature more important than shuffled copies of the features?
 
-Every round needs a new forest, and an MLlib forest costs a pass over the data per tree level. Here the rows are dealt
-into random blocks once. Each block grows its share of a round's trees, so every row is used, and one pass serves
-several rounds.
+Every round needs a new forest, and every tree is grown on a random half of the whole table. The trees grow a level
+per pass: Spark adds up how many rows of each class each candidate split sends left, and the best splits are chosen
+from those sums. One pass serves all trees of several rounds, where MLlib would take its passes forest by forest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.functions.columns import column, vector
 from tabwright.functions.numeric import seeded_hash
-from tabwright.kernels import shadows
-from tabwright.kernels.arrays import to_matrix
+from tabwright.kernels.arrays import groups, to_matrix
+from tabwright.kernels.shadows import Frontier, left_counts, row_sets
 from tabwright.operators.blockwise import block_sum
-from tabwright.operators.splitting import class_counts
-from tabwright.session import task_slots
+from tabwright.operators.quantiles import column_quantiles
+from tabwright.operators.splitting import CLASSES, class_counts
+from tabwright.session import concurrently, rows_per_task, task_slots
 from tabwright.sources.scratch import materialize
 
 CONFIRMED, TENTATIVE, REJECTED = "confirmed", "tentative", "rejected"
 
-_ROWS_PER_BLOCK = 4096
-_BLOCKS_PER_TASK = 256
 _FEWEST_ROUNDS_PER_PASS = 8
+# A noise feature keeps its chance link to the label in every round, and would beat a handful of copies too often.
+_FEWEST_COPIES = 20
+_FEWEST_ROWS_PER_TASK = 5000
 
 
 class Verdict(NamedTuple):
@@ -49,24 +50,29 @@ def boruta_rank(
     label: str,
     keys: Sequence[str],
     max_rounds: int = 100,
-    trees: int = 48,
+    trees: int = 32,
+    depth: int = 5,
+    bins: int = 32,
     alpha: float = 0.05,
     seed: int = 42,
 ) -> dict[str, Verdict]:
     """Confirm or reject each feature. Rank 1 is confirmed, 2 tentative, and the rejected follow by median importance.
 
-    A forest has at least ``trees`` trees, and at least one per block. ``keys`` tell the rows apart, and the features
-    must hold no missing values.
+    A forest has ``trees`` trees of ``depth`` levels, which split between a feature's ``bins`` quantile bins. ``keys``
+    tell the rows apart, and the features must hold no missing values. Partitioning does not affect the verdicts.
     """
-    forests = _Forests.over(df, features, label, keys, trees, seed)
+    rows = _BinnedRows.of(df, features, label, keys, bins, seed)
     status = np.full(len(features), TENTATIVE, object)
     hits, rounds = np.zeros(len(features), int), np.zeros(len(features), int)
     history = [[] for _ in features]
     played = 0
     while played < max_rounds and (status == TENTATIVE).any():
         active = np.flatnonzero(status != REJECTED)
-        ahead = min(max(_FEWEST_ROUNDS_PER_PASS, played // 2), max_rounds - played)
-        for importances in forests.importances(active, range(played, played + ahead)):
+        ahead = min(max(_FEWEST_ROUNDS_PER_PASS, played), max_rounds - played)
+        forests = [_Forest(rows.shares, active, trees, seed, number) for number in range(played, played + ahead)]
+        for _ in range(depth):
+            rows.grow(forests)
+        for importances in (forest.importances() for forest in forests):
             played += 1
             own, best_copy = importances[:len(active)], importances[len(active):].max()
             undecided = status == TENTATIVE
@@ -85,60 +91,106 @@ def boruta_rank(
     return dict(zip(features, map(Verdict, status, hits.tolist(), rounds.tolist(), ranks.tolist())))
 
 
+class _Forest:
+    """One round's trees, over the ``active`` features and their shuffled copies."""
+
+    def __init__(self, shares: list[np.ndarray], active: np.ndarray, trees: int, seed: int, number: int):
+        self._random, self._number, self._trees = np.random.default_rng([seed % 2**32, number]), number, trees
+        self._copy_shares = [shares[feature] for feature in np.resize(active, max(len(active), _FEWEST_COPIES))]
+        split_counts = np.array([1, *map(len, shares), *map(len, self._copy_shares)])
+        # Column 0 has the one split that keeps all rows. Every node tries it, and so learns its own class counts.
+        columns = np.concatenate([[0], active + 1, np.arange(len(shares) + 1, len(split_counts))])
+        self._split_counts, self._first_splits = split_counts[columns], (split_counts.cumsum() - split_counts)[columns]
+        self._chosen, self._removed = [], np.zeros((trees, len(columns)))
+
+    def propose(self) -> Frontier:
+        """Have each open node try all splits of a random square root of the columns."""
+        nodes, width = self._trees << len(self._chosen), len(self._split_counts) - 1
+        tried = np.pad(self._random.random((nodes, width)).argsort(axis=1)[:, :math.isqrt(width)] + 1, ((0, 0), (1, 0)))
+        sizes = self._split_counts[tried].ravel()
+        splits = np.repeat(self._first_splits[tried].ravel() - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum())
+        in_node = np.repeat(np.arange(nodes, dtype=np.int32), self._split_counts[tried].sum(axis=1))
+        return Frontier(self._number, self._trees, self._copy_shares, self._chosen, in_node, splits.astype(np.int32))
+
+    def choose(self, frontier: Frontier, left: np.ndarray) -> None:
+        """Split each node where that removes most Gini impurity. ``left`` has each candidate's rows by class."""
+        firsts = np.flatnonzero(frontier.splits == 0)
+        whole = left[:, firsts[frontier.nodes]]
+        gains = _impurity(whole) - _impurity(left) - _impurity(whole - left)
+        best = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts)[frontier.nodes])
+        best = best[np.searchsorted(best, firsts)]
+        columns = np.searchsorted(self._first_splits, frontier.splits[best], "right") - 1
+        np.add.at(self._removed, (np.arange(len(best)) % self._trees, columns), gains[best])
+        self._chosen = [*self._chosen, frontier.splits[best]]
+
+    def importances(self) -> np.ndarray:
+        """Each column's share of the impurity that a tree removes, summed over the trees."""
+        return (self._removed / np.maximum(self._removed.sum(axis=1, keepdims=True), 1e-300)).sum(axis=0)[1:]
+
+
 @dataclass(frozen=True)
-class _Forests:
-    """The rows as random blocks, each packed into one row of bin numbers with the label in the last column."""
+class _BinnedRows:
+    """Blocks of rows of one class, as the rows' hashes and the set of rows that each possible split sends left.
+
+    ``shares`` has, per feature, the shares of all rows that its splits send left.
+    """
 
     blocks: DataFrame
-    width: int
-    trees_per_block: int
-    seed: int
+    shares: list[np.ndarray]
 
     @classmethod
-    def over(
-        cls, df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], trees: int, seed: int
-    ) -> _Forests:
-        rows = sum(class_counts(df, label).values())
-        if not rows:
-            raise InputError("there are no rows to rank the features on")
-        count = math.ceil(rows / _ROWS_PER_BLOCK)
-
-        def pack(block: pa.Table) -> pa.Table:
-            block = block.sort_by("draw")
-            packed = np.column_stack([shadows.to_bins(to_matrix(block["vector"])), block["label"].to_numpy()])
-            return pa.table({"block": block["block"][:1], "packed": [packed.astype(np.uint8).tobytes()]})
-
-        draw = seeded_hash(seed, "blocks", keys)
-        dealt = df.select(
-            vector(features).alias("vector"),
-            column(label).alias("label"),
-            draw.alias("draw"),
-            F.pmod(draw, F.lit(count)).alias("block"),
+    def of(
+        cls, df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], bins: int, seed: int
+    ) -> _BinnedRows:
+        spark, levels = df.sparkSession, {f"q{step}": step / bins for step in range(bins + 1)}
+        counts, found = concurrently(
+            spark, lambda: class_counts(df, label), lambda: column_quantiles(df, features, levels)
         )
-        packed = dealt.groupBy("block").applyInArrow(pack, "block bigint, packed binary")
-        # A table with few blocks has each of them worked on by several tasks, for different rounds.
-        slots = task_slots(df.sparkSession)
-        lanes = max(1, min(_FEWEST_ROUNDS_PER_PASS, slots // math.gcd(slots, count))) if count < 4 * slots else 1
-        spread = packed.selectExpr("*", f"explode(sequence(0, {lanes - 1})) as lane", f"{lanes} as lanes")
-        tasks = max(min(slots, count * lanes), math.ceil(count / _BLOCKS_PER_TASK))
-        blocks = materialize(spread.repartitionById(tasks, F.expr(f"int((block * {lanes} + lane) % {tasks})"))).frame
-        return cls(blocks, len(features) + 1, math.ceil(trees / count), seed)
-
-    def importances(self, active: np.ndarray, rounds: range) -> np.ndarray:
-        """One row per round: the importances of the ``active`` features, then those of their copies."""
-        width, trees, seed = self.width, self.trees_per_block, self.seed
-        shape = (len(rounds), len(active) + max(len(active), shadows.FEWEST_COPIES))
-
-        def grow(batch: pa.RecordBatch) -> np.ndarray:
-            total = np.zeros(shape)
+        total = sum(counts.values())
+        if not total:
+            raise InputError("there are no rows to rank the features on")
+        edges = [np.unique(list(found[name].values()))[:-1] for name in features]
+        ends = np.cumsum([1, *map(len, edges)])
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x, hashes = to_matrix(batch["vector"]), batch["hash"].to_numpy()
+                for value, rows in groups(batch["label"].to_numpy()):
+                    goes_left = [x[rows, feature] <= at[:, None] for feature, at in enumerate(edges)]
+                    sets = row_sets(np.vstack([np.ones(len(rows), bool), *goes_left])).tobytes()
+                    yield pa.record_batch({"label": [value], "hashes": [hashes[rows].tobytes()], "sets": [sets]})
+
+        def set_sizes(batch: pa.RecordBatch) -> np.ndarray:
+            blocks = (np.frombuffer(sets, np.uint64).reshape(ends[-1], -1) for sets in batch["sets"].to_pylist())
+            return sum(np.bitwise_count(sets).sum(axis=1) for sets in blocks)
+
+        row_hash = seeded_hash(seed, "rows", keys)
+        rows = df.select(vector(features), column(label), row_hash).toDF("vector", "label", "hash")
+        tasks = max(1, min(task_slots(spark), total // _FEWEST_ROWS_PER_TASK), total // rows_per_task(spark))
+        blocks = materialize(rows.mapInArrow(pack, "label bigint, hashes binary, sets binary").repartition(tasks)).frame
+        return cls(blocks, np.split(block_sum(blocks, set_sizes, (ends[-1],)) / total, ends[:-1])[1:])
+
+    def grow(self, forests: Sequence[_Forest]) -> None:
+        """Add a level to every tree, in one pass over the rows."""
+        frontiers = [forest.propose() for forest in forests]
+        ends = np.cumsum([len(frontier.splits) for frontier in frontiers])
+        shape = (len(CLASSES), int(ends[-1]))
+
+        def count(batch: pa.RecordBatch) -> np.ndarray:
+            left = np.zeros(shape)
             for block in batch.to_pylist():
-                packed = np.frombuffer(block["packed"], np.uint8).reshape(-1, width)
-                for place in range(block["lane"], len(rounds), block["lanes"]):
-                    random = np.random.default_rng([seed % 2**32, block["block"], rounds[place]])
-                    total[place] += shadows.importances(packed[:, active], packed[:, -1].astype(np.intp), trees, random)
-            return total
+                hashes = np.frombuffer(block["hashes"], np.uint64)
+                sets = np.frombuffer(block["sets"], np.uint64).reshape(-1, math.ceil(len(hashes) / 64))
+                left[block["label"]] += np.concatenate([left_counts(sets, hashes, frontier) for frontier in frontiers])
+            return left
+
+        sums = np.split(block_sum(self.blocks, count, shape), ends[:-1], axis=1)
+        for forest, frontier, left in zip(forests, frontiers, sums):
+            forest.choose(frontier, left)
+
 
-        return block_sum(self.blocks, grow, shape)
+def _impurity(counts: np.ndarray) -> np.ndarray:
+    return counts[0] * counts[1] / np.maximum(counts[0] + counts[1], 1)
 
 
 def _decide(hits: np.ndarray, rounds: int, alpha: float) -> np.ndarray:

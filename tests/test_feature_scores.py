@@ -65,6 +65,16 @@ def test_boruta_tells_signal_from_noise(spark, planted):
     assert boruta_rank(df.coalesce(1), features, "y", ["id"]) == verdicts
 
 
+def test_boruta_confirms_a_faint_feature_that_only_the_whole_table_shows(spark):
+    random = np.random.default_rng(0)
+    x = np.column_stack([random.normal(size=100_000), random.random(100_000) < 0.3, random.normal(size=(100_000, 3))])
+    df, features = matrix_frame(spark, x, x[:, 0] + 0.3 * x[:, 1] - 0.5 + random.logistic(size=100_000) > 0)
+    verdicts = boruta_rank(df, features, "y", ["id"], max_rounds=30)
+    assert [verdict.status == "confirmed" for verdict in verdicts.values()] == [True, True, False, False, False]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3000, ROWS_PER_TASK: 15_000}):
+        assert boruta_rank(df.repartition(2), features, "y", ["id"], max_rounds=30) == verdicts
+
+
 def test_boruta_finds_an_interaction_across_many_blocks(spark):
     x = np.random.default_rng(7).integers(0, 2, (20_000, 4))
     df, features = matrix_frame(spark, x, x[:, 0] ^ x[:, 1])
