@@ -10,7 +10,7 @@ import sys
 from collections.abc import Sequence
 
 from tabwright.catalogue import Job, jobs
-from tabwright.errors import InputError, SettingsError
+from tabwright.errors import ConvergenceError, InputError, SettingsError
 from tabwright.session import build_session
 
 
@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None, catalogue: dict[str, Job] | Non
     logging.getLogger("tabwright").setLevel(logging.INFO)
     try:
         result = job(build_session(options.master), options.data_dir, **settings)
-    except (InputError, SettingsError) as error:
+    except (ConvergenceError, InputError, SettingsError) as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
     if options.result:

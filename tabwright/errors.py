@@ -5,5 +5,9 @@ class InputError(ValueError):
     """The data cannot serve the requested step: a table, column, split or class is absent."""
 
 
+class ConvergenceError(RuntimeError):
+    """An iterative fit used up its steps before it reached the optimum."""
+
+
 class SettingsError(ValueError):
     """A parameter or session setting has a value that the step does not support."""

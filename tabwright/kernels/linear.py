@@ -28,30 +28,3 @@ def log_loss_terms(x: np.ndarray, y: np.ndarray, weight: np.ndarray, coefficient
     border = curvature @ x
     hessian = np.block([[curvature.sum(), border], [border[:, None], (x.T * curvature) @ x]])
     return np.concatenate([[loss, error.sum()], error @ x, hessian.ravel()])
-
-
-def minimise_quadratic(curvature: np.ndarray, target: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The minimum of ``x' curvature x / 2 - target' x + l1' |x|``, by the active set method of Osborne et al. (2000).
-
-    The matrix has a row per feature, however many rows of data went into it.
-    """
-    # A trace of ridge keeps duplicate columns solvable.
-    curvature = curvature + np.diag(1e-12 * np.diag(curvature) + 1e-100)
-    x, sign, unpenalised = start.copy(), np.sign(start), l1 == 0
-    for _ in range(100 * len(x)):
-        active = (sign != 0) | unpenalised
-        goal = np.zeros_like(x)
-        goal[active] = np.linalg.solve(curvature[np.ix_(active, active)], (target - l1 * sign)[active])
-        crossing = np.flatnonzero((goal * sign < 0) & ~unpenalised)
-        if len(crossing):
-            fractions = x[crossing] / (x[crossing] - goal[crossing])
-            x += fractions.min() * (goal - x)
-            x[crossing[fractions.argmin()]] = sign[crossing[fractions.argmin()]] = 0
-            continue
-        x = goal
-        pull = target - curvature @ x
-        excess = np.where(active, 0, np.abs(pull) - l1 * (1 + 1e-9))
-        if excess.max() <= 0:
-            break
-        sign[excess.argmax()] = np.sign(pull[excess.argmax()])
-    return x

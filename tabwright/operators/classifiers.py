@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 
@@ -11,29 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError, SettingsError
-from tabwright.functions.columns import column, vector
+from tabwright.functions.columns import all_quoted, column, vector
 from tabwright.operators.logistic import LogisticModel, LogisticSettings, train_logistic
 from tabwright.operators.metrics import with_prediction
-from tabwright.operators.splitting import balanced_weights, class_counts
-from tabwright.session import task_slots
+from tabwright.operators.splitting import checked_class_weights, class_counts, training_weights
 from tabwright.sources import files
 from tabwright.sources.scratch import materialize
 
 PROBABILITY = "probability"
-_FOREST_ROWS_PER_TASK = 5000
+_FEATURE_SUBSETS = ("sqrt", "log2", "onethird", "all")
+# MLlib draws its samples partition by partition, so the layout must follow from the rows alone.
+_FEWEST_PARTITIONS = 8
+_ROWS_PER_PARTITION = 250_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """MLlib takes a pass over the data per level and holds all nodes in memory, so the trees' depth is bounded."""
+    """MLlib takes a pass over the data per level and holds all nodes in memory, so the trees' depth is bounded.
+
+    Each node tries a ``feature_subset``: ``sqrt``, ``log2``, ``onethird``, ``all``, a count or a share.
+    ``class_weights`` may give the weights of class 0 and class 1, in place of ``balanced`` ones.
+    """
 
     trees: int = 100
     max_depth: int = 8
     max_bins: int = 32
     balanced: bool = True
     seed: int = 42
+    min_leaf_rows: int = 1
+    feature_subset: str | float = "sqrt"
+    class_weights: tuple[float, float] | None = None
 
     def __post_init__(self):
+        object.__setattr__(self, "class_weights", checked_class_weights(self.class_weights))
+        subset = self.feature_subset
+        if self.min_leaf_rows < 1 or not (subset in _FEATURE_SUBSETS if isinstance(subset, str) else subset > 0):
+            raise SettingsError(f"a leaf needs a row, and a feature subset is positive or among {_FEATURE_SUBSETS}")
         if self.trees < 1 or not 0 <= self.max_depth <= 30 or self.max_bins < 2:
             raise SettingsError(f"a forest needs at least 1 tree and 2 bins, and a depth from 0 to 30; got {self}")
 
@@ -56,19 +70,23 @@ ClassifierSettings = LogisticSettings | ForestSettings
 def train_forest(
     df: DataFrame, features: Sequence[str], label: str, settings: ForestSettings | None = None
 ) -> ForestModel:
-    """Fit a random forest on all the given rows, whose features must hold no missing values."""
+    """Fit a random forest on all the given rows, whose features must hold no missing values.
+
+    The rows are laid out by a hash of all their columns, which should include an id, so a seed gives the same forest
+    on any cluster and for any partitioning.
+    """
     settings, counts = settings or ForestSettings(), class_counts(df, label)
     if not all(counts.values()):
         raise InputError(f"fitting a classifier needs rows of both classes, but the train rows have {counts}")
-    weights = balanced_weights(counts) if settings.balanced else dict.fromkeys(counts, 1.0)
+    weights = training_weights(counts, settings.balanced, settings.class_weights)
     rows = df.select(
         array_to_vector(vector(features)).alias("_features"),
         column(label).cast("double").alias("label"),
         F.when(column(label) == 1, weights[1]).otherwise(weights[0]).alias("weight"),
+        F.xxhash64(*all_quoted(df.columns)).alias("place"),
     )
-    tasks = min(task_slots(df.sparkSession), sum(counts.values()) // _FOREST_ROWS_PER_TASK)
-    if tasks >= 2 * rows.rdd.getNumPartitions():
-        rows = rows.repartition(tasks)
+    partitions = max(_FEWEST_PARTITIONS, math.ceil(sum(counts.values()) / _ROWS_PER_PARTITION))
+    rows = rows.repartition(partitions, "place").sortWithinPartitions("place").drop("place")
     estimator = RandomForestClassifier(
         featuresCol="_features",
         weightCol="weight",
@@ -76,7 +94,8 @@ def train_forest(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
-        featureSubsetStrategy="sqrt",
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(settings.feature_subset),
         seed=settings.seed,
     )
     # MLlib plans its input anew for each of its preparatory passes, and rereads it after the loss of an executor.

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from tabwright.errors import InputError
 from tabwright.functions.columns import column, vector
 from tabwright.kernels.arrays import to_matrix
-from tabwright.kernels.linear import gram_per_part, minimise_quadratic
+from tabwright.kernels.linear import gram_per_part
 from tabwright.operators.blockwise import block_sum, origin_of
+from tabwright.operators.quadratic import minimise_quadratic
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,6 @@ of a cross-validated grid share them. The cost per row grows with the square of
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -17,15 +16,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.errors import InputError, SettingsError
+from tabwright.errors import ConvergenceError, InputError, SettingsError
 from tabwright.functions.columns import double_sql, quoted, sum_sql
-from tabwright.kernels.linear import log_loss_terms, minimise_quadratic
-from tabwright.operators.splitting import CLASSES, balanced_weights
+from tabwright.kernels.linear import log_loss_terms
+from tabwright.operators.quadratic import minimise_quadratic
+from tabwright.operators.splitting import CLASSES, checked_class_weights, training_weights
 from tabwright.operators.training_rows import TrainingRows
 
-logger = logging.getLogger("tabwright")
-
-_MAX_PASSES = 100
 # Newton's method converges quadratically, so the error after a step this small is far smaller still.
 _FINAL_STEP = 2e-3
 
@@ -35,14 +32,18 @@ class LogisticSettings:
     """A fit minimises ``c`` times the summed log loss plus the penalty; the intercept is free.
 
     ``l2`` is half the sum of squared coefficients and ``l1`` the sum of absolute ones. With ``balanced``, rows are
-    weighted so that both classes count equally.
+    weighted so that both classes count equally, unless ``class_weights`` gives the weights of class 0 and class 1.
+    A fit that has not converged after ``max_passes`` raises :class:`ConvergenceError`.
     """
 
     c: float = 1.0
     penalty: str = "l2"
     balanced: bool = True
+    class_weights: tuple[float, float] | None = None
+    max_passes: int = 100
 
     def __post_init__(self):
+        object.__setattr__(self, "class_weights", checked_class_weights(self.class_weights))
         if self.penalty not in ("l1", "l2") or not 0 < self.c < math.inf:
             raise SettingsError(f"the penalty must be l1 or l2 and c positive, got {self.penalty!r} and {self.c}")
 
@@ -84,14 +85,9 @@ def train_logistic(
 def fit_logistic_models(rows: TrainingRows, fits: Sequence[Fit]) -> list[LogisticModel]:
     """Fit several models together. Each pass serves all that have not converged yet."""
     searches = [_NewtonSearch(rows, fit) for fit in fits]
-    for _ in range(_MAX_PASSES):
-        unfinished = [search for search in searches if not search.converged]
-        if not unfinished:
-            break
+    while unfinished := [search for search in searches if not search.converged]:
         for search, terms in zip(unfinished, _loss_terms(rows, unfinished)):
             search.advance(terms)
-    else:
-        logger.warning("logistic regression stopped after %d passes without converging", _MAX_PASSES)
     return [search.model() for search in searches]
 
 
@@ -101,7 +97,7 @@ def _row_weights(counts: np.ndarray, fit: Fit) -> np.ndarray:
     per_class = dict(zip(CLASSES, counts[used].sum(axis=0).tolist()))
     if not all(per_class.values()):
         raise InputError(f"fitting a classifier needs rows of both classes, but the train rows have {per_class}")
-    class_weights = list(balanced_weights(per_class).values()) if fit.settings.balanced else [1.0, 1.0]
+    class_weights = training_weights(per_class, fit.settings.balanced, fit.settings.class_weights)
     return fit.settings.c * np.outer(used, class_weights)
 
 
@@ -123,19 +119,23 @@ class _NewtonSearch:
     """One model's way to its optimum. ``trial`` is the point at which the next pass evaluates the loss."""
 
     def __init__(self, rows: TrainingRows, fit: Fit):
-        self._features, self._settings = tuple(fit.features or rows.features), fit.settings
+        self._features = rows.features if fit.features is None else tuple(fit.features)
+        self._settings = fit.settings
         self.columns = [rows.features.index(name) for name in self._features]
         self.weights = _row_weights(rows.counts, fit)
         penalised = np.array([0.0] + [1.0] * len(self._features))
         self._l1, self._l2 = penalised * (fit.settings.penalty == "l1"), penalised * (fit.settings.penalty == "l2")
         self._best, self._best_objective = np.zeros_like(penalised), math.inf
-        self.trial, self.converged = self._best, False
+        self.trial, self.converged, self._passes = self._best, False, 0
 
     def model(self) -> LogisticModel:
         return LogisticModel(self._features, tuple(self.trial[1:].tolist()), float(self.trial[0]), self._settings)
 
     def advance(self, terms: np.ndarray) -> None:
         """Step towards the minimum of the loss's quadratic model, or halfway back if the last step overshot."""
+        self._passes += 1
+        if self._passes > self._settings.max_passes:
+            raise ConvergenceError(f"no convergence under {self._settings}; scale the features or raise max_passes")
         width = len(self.trial)
         loss, gradient, hessian = terms[0], terms[1:width + 1], terms[width + 1:].reshape(width, width)
         objective = loss + self._l1 @ np.abs(self.trial) + self._l2 @ self.trial**2 / 2

@@ -41,6 +41,20 @@ def balanced_weights(counts: Mapping[int, int]) -> dict[int, float]:
     return {value: sum(present.values()) / (len(present) * count) for value, count in present.items()}
 
 
+def checked_class_weights(weights: Sequence[float] | None) -> tuple[float, ...] | None:
+    """Explicit weights of class 0 and class 1 as a tuple. Anything but two positive numbers is refused."""
+    if weights is None:
+        return None
+    if not isinstance(weights, (list, tuple)) or len(weights) != len(CLASSES) or not min(weights) > 0:
+        raise SettingsError(f"class_weights must be two positive numbers, got {weights!r}")
+    return tuple(map(float, weights))
+
+
+def training_weights(counts: dict[int, int], balanced: bool, explicit: Sequence[float] | None) -> list[float]:
+    """The weight of a row of each class: the ``explicit`` ones, else balanced ones or 1."""
+    return list(explicit or (balanced_weights(counts).values() if balanced else [1.0] * len(CLASSES)))
+
+
 def class_weights(df: DataFrame, label: str, output: str = "weight") -> DataFrame:
     """Add each row's balanced weight. The weights add up to the number of rows."""
     weights = balanced_weights(class_counts(df, label))

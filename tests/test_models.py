@@ -6,8 +6,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tabwright.errors import InputError, SettingsError
-from tabwright.operators import classifiers, metrics, tuning
+from tabwright.errors import ConvergenceError, InputError, SettingsError
+from tabwright.operators import classifiers, metrics, quadratic, tuning
 from tabwright.operators.logistic import LogisticModel, LogisticSettings, train_logistic
 from tests import brute_force
 from tests.support import matrix_frame, values
@@ -154,3 +154,17 @@ def test_approximate_area_keeps_its_bound_whatever_the_scale(spark):
     for group in (0, 1):
         assert quick[group] == pytest.approx(exact[group], abs=0.0014)
     assert (quick[2], quick[3]) == (exact[2], exact[3]) and (quick[2].auc, quick[3].auc) == (0.5, None)
+
+
+def test_a_seed_gives_the_same_forest_for_any_partitioning(spark, sample):
+    df, features = matrix_frame(spark, *sample)
+    settings = classifiers.ForestSettings(trees=5)
+    forests = [classifiers.train_forest(rows, features, "y", settings) for rows in (df.coalesce(1), df.repartition(11))]
+    one, other = (values(classifiers.predict(forest, df), "probability") for forest in forests)
+    assert one == pytest.approx(other)
+
+
+def test_an_l1_search_that_runs_out_of_steps_raises(monkeypatch):
+    monkeypatch.setattr(quadratic, "_STEPS_PER_FEATURE", 1)
+    with pytest.raises(ConvergenceError):
+        quadratic.minimise_quadratic(np.eye(2), np.full(2, 5.0), np.ones(2), np.zeros(2))
