@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import number
+from tabwright.functions.columns import column, number
 from tabwright.operators.quantiles import column_quantiles
 
 
@@ -43,8 +43,9 @@ class Bounds:
 
     def outliers(self, df: DataFrame) -> DataFrame:
         """The rows beyond a bound, with their ``side``, ``low`` or ``high``. Works on a stream too."""
-        value, (lower, upper) = number(self.name), self._ends()
-        outside = df.where((value < lower) | (value > upper))
+        # Plain comparisons of the stored value can be pushed into the scan.
+        value, (lower, upper) = column(self.name).cast("double"), self._ends()
+        outside = df.where(((value < lower) | (value > upper)) & ~F.isnan(value))
         return outside.withColumn("side", F.when(value < lower, "low").otherwise("high"))
 
     def cap(self, df: DataFrame, among: Column | None = None, flag: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from tabwright.operators.outliers import Bounds
 from tabwright.operators.splitting import CLASSES
 from tabwright.plans import passengers as px
 from tabwright.sources.runs import Run
+from tabwright.sources.tables import stored_table
 from tabwright.sources.tables import report_frame
 
 SHEET_NUMBERS = (px.LABEL, *px.MEASURES)
@@ -78,7 +79,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The passengers whose fare lies outside the interquartile fences. Reports how many they are."""
     run = Run(spark, "iqr_outliers", output_dir, data_dir=data_dir)
-    fares = px.read(spark, data_dir, px.SHEET).select(px.ROW_ID, "fare")
+    fares = stored_table(spark, data_dir, px.SHEET).select(px.ROW_ID, "fare")
     fences = Bounds.fences(fares, "fare")
     outliers = fences.outliers(fares)
     run.report("outliers", {"count": outliers.count(), "lower_fence": fences.lower, "upper_fence": fences.upper})

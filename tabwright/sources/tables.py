@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, table_path(data_dir, name))
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table with its NaN still in it. A filter on floats reaches the scan only before the conversion."""
+    return _open(spark, table_path(data_dir, name), "parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table ``name`` as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(_open(spark, table_path(data_dir, name), "parquet").schema)
@@ -43,8 +48,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return nan_as_null(reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}"))
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{file_format}"
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
