@@ -1,7 +1,7 @@
 """NumPy arithmetic on one block of rows. Spark forms the blocks, moves them and combines the results.
 
 These modules travel to the executors inside the tasks, so the package need not be installed there. They must
-therefore import nothing from the rest of the package.
+therefore import only each other from this package.
 """
 
 import sys

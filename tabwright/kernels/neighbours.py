@@ -1,7 +1,8 @@
-"""Cutting space into cells, and finding nearest points within one cell."""
+"""Cutting space into cells, and finding the nearest points in a tree of such cells."""
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,170 +12,163 @@ from tabwright.kernels.arrays import groups
 
 # Squared distances are compared at this resolution, so that float noise does not decide between equal ones.
 RESOLUTION = 1e-9
-_LEAF_SIZE = 128
-_QUERIES_AT_ONCE = 4096
-_SPARE_CANDIDATES = 1_000_000
+LAST_ID = np.iinfo(np.int64).max
+_LEAF_SIZE = 256
+_QUERIES_PER_SCAN = 4096
+_QUERIES_PER_WALK = 16384
 
 
-class _Cut(NamedTuple):
-    """Along ``axis``, the low child spans ``floor`` to ``below`` and the high child ``above`` to ``ceiling``."""
+class Cuts(NamedTuple):
+    """A binary tree of axis-parallel cuts. A node's two children are numbered from ``children``; a cell has axis -1."""
 
-    axis: int
-    at: float
-    floor: float
-    below: float
-    above: float
-    ceiling: float
-    low_child: int
+    axes: np.ndarray
+    places: np.ndarray
+    children: np.ndarray
 
-
-class CellTree:
-    """Axis-parallel cuts that leave each cell from ``fewest`` to about ``most`` of the given points.
-
-    If the points are only a ``sample``, no gap between them is assumed to be empty.
-    """
-
-    def __init__(self, points: np.ndarray, fewest: int, most: int, sample: bool = False):
-        self.size = 0
-        self._nodes: list[_Cut | int | None] = [None]
-        pending = [(0, np.arange(len(points)), {})]
+    @classmethod
+    def of(cls, points: np.ndarray, most: int) -> Cuts:
+        """Cut until no cell has over ``most`` of the points, unless they are equal."""
+        nodes, pending = [(-1, 0.0, 0)], [(0, np.arange(len(points)))]
         while pending:
-            node, members, spans = pending.pop()
-            gap = _middle_gap(points, members, fewest) if len(members) > most else None
-            if gap is None:
-                self._nodes[node], self.size = self.size, self.size + 1
-                continue
-            axis, below, above = gap
-            at = max(below / 2 + above / 2, np.nextafter(below, above))
-            below, above = (at, at) if sample else (below, above)
-            floor, ceiling = spans.get(axis, (-np.inf, np.inf))
-            child, is_low = len(self._nodes), points[members, axis] < at
-            self._nodes[node] = _Cut(axis, at, floor, below, above, ceiling, child)
-            self._nodes += [None, None]
-            pending.append((child, members[is_low], {**spans, axis: (floor, below)}))
-            pending.append((child + 1, members[~is_low], {**spans, axis: (above, ceiling)}))
+            node, members = pending.pop()
+            if len(members) > most and (cut := _middle_cut(points, members)):
+                axis, place = cut
+                is_low = points[members, axis] < place
+                nodes[node] = (axis, place, len(nodes))
+                pending += [(len(nodes), members[is_low]), (len(nodes) + 1, members[~is_low])]
+                nodes += [(-1, 0.0, 0)] * 2
+        return cls(*map(np.array, zip(*nodes)))
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
-        cells = np.empty(len(points), np.int32)
-        pending = [(self._nodes[0], np.arange(len(points)))]
-        while pending:
-            node, members = pending.pop()
-            if isinstance(node, int):
-                cells[members] = node
-            elif len(members):
-                is_low = points[members, node.axis] < node.at
-                pending.append((self._nodes[node.low_child], members[is_low]))
-                pending.append((self._nodes[node.low_child + 1], members[~is_low]))
-        return cells
-
-    def within_reach(self, points: np.ndarray, reach: np.ndarray, slack: float) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the points from other cells whose squared ``reach`` touches it.
-
-        The caller may shrink ``reach`` between steps. With ``slack``, a cell must be that much nearer to count.
-        """
-        home, stretch = self.locate(points), (1 + slack) ** 2 * (1 - 1e-12)
-        pending = [(self._nodes[0], np.arange(len(points)), np.zeros(len(points)))]
-        while pending:
-            node, members, distance = pending.pop()
-            touches = distance * stretch <= reach[members]
-            members, distance = members[touches], distance[touches]
-            if isinstance(node, int):
-                visitors = members[home[members] != node]
-                if len(visitors):
-                    yield node, visitors
-            elif len(members):
-                x = points[members, node.axis]
-                current = _squared_gap(x, node.floor, node.ceiling)
-                for child, span in enumerate([(node.floor, node.below), (node.above, node.ceiling)], node.low_child):
-                    pending.append((self._nodes[child], members, distance + (_squared_gap(x, *span) - current)))
-
-
-class _Candidates:
-    """Pairs of a query and a point that may be among its ``k`` nearest.
-
-    Any number of points can tie at the resolution of distances, so the pairs are thinned out whenever they pile up.
-    ``reach`` is the caller's shrinking bound on each query's squared distance to its k-th nearest point.
+        nodes, moving = np.zeros(len(points), np.int64), np.arange(len(points))
+        while len(moving := moving[self.axes[nodes[moving]] >= 0]):
+            at = nodes[moving]
+            nodes[moving] = self.children[at] + (points[moving, self.axes[at]] >= self.places[at])
+        return nodes
+
+
+class Nearest(NamedTuple):
+    """Each query's best ``k`` so far, by rounded squared distance and then id. An open place has the position -1."""
+
+    distances: np.ndarray
+    ids: np.ndarray
+    positions: np.ndarray
+
+    @classmethod
+    def within(cls, queries: int, k: int, distance: np.ndarray | float = np.inf, id_: np.ndarray | int = LAST_ID):
+        """Open places, for points that come no later than ``distance`` and ``id_``."""
+        return cls(*(np.full((k, queries), value).T.copy() for value in (distance, id_, -1)))
+
+    def admits(self, queries: np.ndarray, distances: np.ndarray, ids: np.ndarray | int) -> np.ndarray:
+        last = self.distances[queries, -1]
+        return (distances < last) | ((distances == last) & (ids <= self.ids[queries, -1]))
+
+    def offer(self, queries: np.ndarray, *offered: np.ndarray) -> None:
+        """Take in the distances, ids and positions of those offers that are good enough."""
+        admitted = self.admits(queries, *offered[:2])
+        changed, k = np.unique(queries[admitted]), self.ids.shape[1]
+        asking = np.concatenate([queries[admitted], np.repeat(changed, k)])
+        merged = [np.concatenate([new[admitted], held[changed].ravel()]) for new, held in zip(offered, self)]
+        order = np.lexsort((merged[1], merged[0], asking))
+        best = order[np.searchsorted(asking[order], changed)[:, None] + np.arange(k)]
+        for held, values in zip(self, merged):
+            held[changed] = values[best]
+
+
+class PointTree:
+    """Points in the cells of ``cuts``, with the bounding box and the lowest id under each node.
+
+    A node is skipped if it is too far, and also if it could only tie with higher ids. That settles a cloud of nearly
+    equal points without comparing all its pairs. A point may stand for a whole box, from ``lows`` to ``highs``.
     """
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, reach: np.ndarray):
-        self._points, self._ids, self._queries, self._k, self._reach = points, ids, queries, k, reach
-        self._pairs, self._count = [], 0
-
-    def add(self, query: np.ndarray, point: np.ndarray, at_least: np.ndarray) -> None:
-        """Take pairs of positions, with a lower bound on each pair's squared distance."""
-        self._pairs.append((query, point, at_least))
-        self._count += len(query)
-        if self._count > 4 * self._k * len(self._queries) + _SPARE_CANDIDATES:
-            query, point, distance = self.best()
-            self._pairs, self._count = [(query, point, distance - RESOLUTION)], len(query)
-
-    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Up to ``k`` pairs per query with their rounded squared distance, by query, then distance, then id."""
-        query, point, at_least = (np.concatenate(part) for part in zip(*self._pairs))
-        in_reach = at_least <= self._reach[query]
-        query, point = query[in_reach], point[in_reach]
-        exact = sum((asked[query] - stored[point]) ** 2 for asked, stored in zip(self._queries.T, self._points.T))
-        distance = np.floor(exact / RESOLUTION + 0.5) * RESOLUTION
-        order = np.lexsort((self._ids[point], distance, query))
-        first = np.searchsorted(query[order], np.arange(len(self._queries)))
-        chosen = order[np.arange(len(order)) - first[query[order]] < self._k]
-        return query[chosen], point[chosen], distance[chosen]
-
-
-def nearest_within(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int, slack: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``k`` nearest points within each query's squared distance ``bounds``: query, point and squared distance.
-
-    A query scans its own leaf of a small tree, then only the leaves that could still hold something nearer.
-    """
-    k = min(k, len(points))
-    tree = CellTree(points, k, max(_LEAF_SIZE, 2 * k))
-    leaves = dict(groups(tree.locate(points)))
-    smallest, reach = np.repeat(bounds[:, None], k, axis=1), bounds + 2 * RESOLUTION
-    candidates = _Candidates(points, ids, queries, k, reach)
-
-    def scan(leaf: int, visitors: np.ndarray) -> None:
-        for start in range(0, len(visitors), _QUERIES_AT_ONCE):
-            who = visitors[start:start + _QUERIES_AT_ONCE]
-            estimate, error = _estimate_distances(queries[who], points[leaves[leaf]])
-            improves = estimate.min(axis=1) - error <= reach[who]
-            who, estimate, error = who[improves], estimate[improves], error[improves, None]
-            smallest[who] = np.partition(np.hstack([smallest[who], estimate + error]), k - 1, axis=1)[:, :k]
-            reach[who] = smallest[who, -1] + 2 * RESOLUTION
-            rows, columns = np.nonzero(estimate <= reach[who, None] + error)
-            candidates.add(who[rows], leaves[leaf][columns], estimate[rows, columns] - error[rows, 0])
-
-    for leaf, visitors in groups(tree.locate(queries)):
-        scan(leaf, visitors)
-    for leaf, visitors in tree.within_reach(queries, reach, slack):
-        scan(leaf, visitors)
-    return candidates.best()
-
-
-def _middle_gap(points: np.ndarray, members: np.ndarray, fewest: int) -> tuple[int, float, float] | None:
-    """On the widest axis that can be cut, the two neighbouring values nearest to the median."""
+    def __init__(self, cuts: Cuts, points: np.ndarray, ids: np.ndarray, lows: np.ndarray, highs: np.ndarray):
+        self._cuts, self._points, self._ids = cuts, points, ids
+        self._members = dict(groups(cuts.locate(points)))
+        self._low, self._high = np.empty((2, len(cuts.axes), points.shape[1]))
+        self._first_id = np.empty(len(cuts.axes), np.int64)
+        for node in reversed(range(len(cuts.axes))):
+            if cuts.axes[node] < 0:
+                low, high, first_id = (values[self._members[node]] for values in (lows, highs, ids))
+            else:
+                both = slice(cuts.children[node], cuts.children[node] + 2)
+                low, high, first_id = self._low[both], self._high[both], self._first_id[both]
+            self._low[node], self._high[node], self._first_id[node] = low.min(axis=0), high.max(axis=0), first_id.min()
+
+    @classmethod
+    def of(cls, points: np.ndarray, ids: np.ndarray) -> PointTree:
+        return cls(Cuts.of(points, _LEAF_SIZE), points, ids, points, points)
+
+    def search(self, queries: np.ndarray, nearest: Nearest) -> Nearest:
+        """Fill ``nearest``. A query scans its own cell, then only those that could still hold something better."""
+        home = self._cuts.locate(queries)
+        for cell, visitors in groups(home):
+            self._scan(cell, queries, visitors, nearest)
+        for start in range(0, len(queries), _QUERIES_PER_WALK):
+            part = slice(start, start + _QUERIES_PER_WALK)
+            for cell, visitors, _ in self.within_reach(queries[part], Nearest(*(held[part] for held in nearest))):
+                self._scan(cell, queries, start + visitors[home[start + visitors] != cell], nearest)
+        return nearest
+
+    def within_reach(self, queries: np.ndarray, nearest: Nearest) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each cell with the queries that it could serve, and its distance from them.
+
+        Cells come in the order of their lowest ids, and ``nearest`` may improve between them.
+        """
+        pending = [(self._first_id[0], 0, np.arange(len(queries)))]
+        while pending:
+            _, node, visitors = heapq.heappop(pending)
+            at = queries.take(visitors, axis=0)
+            at -= np.minimum(np.maximum(at, self._low[node]), self._high[node])
+            distances = _rounded(np.einsum("ij,ij->i", at, at) * (1 - 1e-12))
+            admitted = nearest.admits(visitors, distances, self._first_id[node])
+            if self._cuts.axes[node] < 0:
+                yield node, visitors[admitted], distances[admitted]
+            elif admitted.any():
+                for child in self._cuts.children[node] + np.arange(2):
+                    heapq.heappush(pending, (self._first_id[child], child, visitors[admitted]))
+
+    def _scan(self, cell: int, queries: np.ndarray, visitors: np.ndarray, nearest: Nearest) -> None:
+        """A matrix product narrows the cell's points down to the few whose distance is then computed exactly."""
+        members, k = self._members[cell], nearest.ids.shape[1]
+        for start in range(0, len(visitors), _QUERIES_PER_SCAN):
+            who = visitors[start:start + _QUERIES_PER_SCAN]
+            estimate, error = _estimate_distances(queries[who], self._points[members])
+            limit = nearest.distances[who, -1] + error
+            hopeful = estimate.min(axis=1) <= limit
+            if hopeful.any():
+                who, estimate, limit = who[hopeful], estimate[hopeful], limit[hopeful]
+                if len(members) > k:
+                    limit = np.minimum(limit, np.partition(estimate, k - 1, axis=1)[:, k - 1] + 2 * error[hopeful])
+                rows, columns = np.nonzero(estimate <= limit[:, None])
+                asking, found = who[rows], members[columns]
+                exact = np.cumsum((queries[asking] - self._points[found]) ** 2, axis=1)[:, -1]
+                nearest.offer(asking, _rounded(exact), self._ids[found], found)
+
+
+def _rounded(distances: np.ndarray) -> np.ndarray:
+    return np.floor(distances / RESOLUTION + 0.5) * RESOLUTION
+
+
+def _middle_cut(points: np.ndarray, members: np.ndarray) -> tuple[int, float] | None:
+    """On the widest axis that can be cut, the place between the two neighbouring values nearest to the median."""
     spread = points[members[::max(1, len(members) // 256)]].var(axis=0)
     for axis in np.argsort(-spread, kind="stable").tolist():
         values = np.sort(points[members, axis])
         rises = np.flatnonzero(values[1:] > values[:-1]) + 1
-        rises = rises[(rises >= fewest) & (rises <= len(values) - fewest)]
         if len(rises):
             position = rises[np.abs(2 * rises - len(values)).argmin()]
-            return axis, float(values[position - 1]), float(values[position])
+            below, above = values[position - 1], values[position]
+            return axis, float(max(below / 2 + above / 2, np.nextafter(below, above)))
     return None
 
 
-def _squared_gap(x: np.ndarray, low: float, high: float) -> np.ndarray:
-    return (x - np.minimum(np.maximum(x, low), high)) ** 2
-
-
 def _estimate_distances(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances by one matrix product, and a bound per query on the rounding error of that shortcut."""
+    """Squared distances by one matrix product, and a bound per query on how far they are from the rounded ones."""
     queries, points = queries - points[0], points - points[0]
     query_norms, point_norms = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", points, points)
     estimate = queries @ (-2 * points.T)
     estimate += point_norms
     estimate += query_norms[:, None]
-    return estimate, 1e-15 * (points.shape[1] + 4) * (query_norms + point_norms.max())
+    return estimate, 1e-15 * (points.shape[1] + 4) * (query_norms + point_norms.max()) + RESOLUTION

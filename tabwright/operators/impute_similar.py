@@ -25,21 +25,6 @@ from tabwright.sources.scratch import materialize
 _FEWEST_DONORS = 2
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """How far an approximate search may stray: to ``(1 + relative) * distance + absolute`` of the true neighbour."""
-
-    relative: float = 0.0
-    absolute: float = 0.0
-
-    def grid(self, dimensions: int) -> float:
-        """The grid on which points may be rounded within the absolute tolerance."""
-        return self.absolute / ((2 + self.relative) * math.sqrt(dimensions))
-
-
-EXACT = Tolerance()
-
-
 @dataclass(frozen=True)
 class NeighbourImputer:
     """Fills with the commonest category among the nearest donors; tied votes go to the smallest category.
@@ -51,7 +36,7 @@ class NeighbourImputer:
     default: str
     scaler: Scaler
     donors: NeighbourIndex
-    tolerance: Tolerance = EXACT
+    tolerance: float = 0.0
 
     @classmethod
     def fit(
@@ -62,9 +47,12 @@ class NeighbourImputer:
         row_id: str,
         k: int = 5,
         default: str = "Unknown",
-        tolerance: Tolerance = EXACT,
+        tolerance: float = 0.0,
     ) -> NeighbourImputer:
-        """An absolute ``tolerance`` rounds points onto a grid, so the search stops growing with the number of rows."""
+        """With a ``tolerance``, a donor may be that much further away than the true one.
+
+        Points are then rounded onto a grid, so the search stops growing with the number of rows.
+        """
         scaler = Scaler.fit(df, standard=features)
         donors = df.where(_is_known(name, default)).select(
             column(row_id).cast("bigint").alias("id"),
@@ -89,7 +77,7 @@ class NeighbourImputer:
         if self.can_vote:
             placed = df.withColumns({axis: F.when(unknown, at) for axis, at in axes.items()})
             points = placed.where(unknown).select(*axes).distinct().select(F.array(*axes).alias("vector"))
-            votes = self.donors.search(materialize(points), self.tolerance.relative).selectExpr(
+            votes = self.donors.search(materialize(points)).selectExpr(
                 *[f"vector[{index}] as {axis}" for index, axis in enumerate(axes)],
                 f"{_vote_sql(min(self.donors.k, self.donors.size))} as _vote",
                 *(["sort_array(neighbours.id) as _donors"] if donor_ids else []),
@@ -159,15 +147,15 @@ def _is_known(name: str, default: str) -> Column:
     return column(name).isNotNull() & (column(name) != default)
 
 
-def _axes_sql(scaler: Scaler, tolerance: Tolerance = EXACT) -> list[str]:
+def _axes_sql(scaler: Scaler, tolerance: float = 0.0) -> list[str]:
     coordinates = [scaler.scaled_sql(name) for name in scaler.centres]
-    if not tolerance.absolute:
+    if not tolerance:
         return coordinates
-    grid = double_sql(tolerance.grid(len(coordinates)))
+    grid = double_sql(tolerance / (2 * math.sqrt(len(coordinates))))
     return [f"rint({coordinate} / {grid}) * {grid}" for coordinate in coordinates]
 
 
-def _point(scaler: Scaler, tolerance: Tolerance = EXACT) -> Column:
+def _point(scaler: Scaler, tolerance: float = 0.0) -> Column:
     return F.expr(f"array({', '.join(_axes_sql(scaler, tolerance))})")
 
 

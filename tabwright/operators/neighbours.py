@@ -1,165 +1,137 @@
-"""The k nearest points of each query, exactly, without comparing all pairs.
+"""The k nearest points of each query, without comparing all pairs.
 
 Space is cut into cells of bounded size. A query first meets the points of its own cell, which bounds how far its
 neighbours can be, and then visits only the cells within that reach. Few queries lie so near a border, and a visit
 brings back only the points that could displace a neighbour found at home.
 
 No task grows with a hot spot: copies of one point are reduced to the ``k`` that could ever win, a cell with too many
-points deals them into annexes, and a cell with many queries is salted over several tasks.
+points is cut again, and a cell with many queries is salted over several tasks.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from tabwright.errors import SettingsError
 from tabwright.functions.columns import all_quoted
-from tabwright.kernels.arrays import to_lists, to_matrix
-from tabwright.kernels.neighbours import RESOLUTION, CellTree, nearest_within
-from tabwright.operators.ordering import bounded_sample
-from tabwright.session import rows_per_task, task_slots
+from tabwright.kernels.levels import CELL, HOME, REACH, move_down, search_cell, search_home, visit_below
+from tabwright.kernels.neighbours import LAST_ID
+from tabwright.operators.cells import SAMPLED_PER_CELL, Level, cut_space, meet, meet_level
+from tabwright.session import rows_per_task
+from tabwright.sources import files
 from tabwright.sources.scratch import Materialized, materialize
 
-_MAX_CELLS = 20_000
-_SAMPLED_PER_CELL = 40
-_CELLS_PER_TASK = 4
-_FEWEST_QUERIES_PER_TASK = 8000
-_POINTS_PER_QUERY = 6
+_CELLS_PER_TASK = 5
 
 
 @dataclass(frozen=True)
-class NeighbourIndex:
-    """Points with a unique bigint ``id``, a ``vector`` and any ``tag``, arranged for searches of up to ``k``.
+class Probing:
+    """Makes a search approximate, with a cost per query that is bounded however many dimensions the points have.
 
-    ``annexes`` gives, for each overfull cell, the further cell numbers that share its points.
+    Besides its own cell of about ``cell_rows`` points, a query visits only the ``probes`` closest cells of each cut.
+    The cells follow from the points and the ``seed`` alone, so the result ignores partitioning and session settings.
     """
 
+    probes: int = 3
+    cell_rows: int = 8192
+    seed: int = 42
+
+    def __post_init__(self):
+        if self.probes < 0 or self.cell_rows < 1:
+            raise SettingsError(f"probes must not be negative, and cell_rows must be positive; got {self}")
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """Points with a unique bigint ``id``, a ``vector`` and any ``tag``, arranged for searches of up to ``k``."""
+
     points: DataFrame
     size: int
     k: int
-    cells: CellTree | None = None
-    annexes: dict[int, range] = field(default_factory=dict)
+    levels: tuple[Level, ...] = ()
+    probing: Probing | None = None
 
     @classmethod
-    def build(cls, points: DataFrame, k: int) -> NeighbourIndex:
+    def build(cls, points: DataFrame, k: int, probing: Probing | None = None) -> NeighbourIndex:
         kept = materialize(reduce_copies(points, k))
-        return cls.of_reduced(kept.frame, kept.rows, k)
+        return cls.of_reduced(kept.frame, kept.rows, k, probing)
 
     @classmethod
-    def of_reduced(cls, points: DataFrame, size: int, k: int) -> NeighbourIndex:
+    def of_reduced(cls, points: DataFrame, size: int, k: int, probing: Probing | None = None) -> NeighbourIndex:
         """An index over ``size`` stored ``points`` that have been through :func:`reduce_copies`."""
-        sampled_per_cell = max(_SAMPLED_PER_CELL, 4 * k)
-        cell_size = max(rows_per_task(points.sparkSession) // _CELLS_PER_TASK, sampled_per_cell)
-        room = _CELLS_PER_TASK * cell_size
-        if size <= room // 2:
-            return cls(points.withColumn("_cell", F.lit(0)), size, k)
-        wanted_cells = min(_MAX_CELLS, math.ceil(size / cell_size))
-        sample = bounded_sample(points.select("vector"), size, sampled_per_cell * wanted_cells).toArrow()
-        # With k sampled points in every cell, each query finds k points in its own.
-        cells = CellTree(to_matrix(sample["vector"]), k, sampled_per_cell, sample=True)
-        placed = materialize(_with_cell(points, cells)).frame
-        placed, annexes = (placed, {}) if size <= room else _deal_into_annexes(placed, cells.size, room)
-        return cls(placed, size, k, cells, annexes)
-
-    @property
-    def stored_points(self) -> DataFrame:
-        """What to keep in order to restore the index with :meth:`of_reduced`."""
-        return self.points.drop("_cell")
+        cell_rows = probing.cell_rows if probing else rows_per_task(points.sparkSession) // _CELLS_PER_TASK
+        seed = probing.seed if probing else 0
+        placed, levels = cut_space(points, size, max(cell_rows, SAMPLED_PER_CELL, 4 * k), k, seed)
+        return cls(placed, size, k, levels, probing)
 
-    def search(self, queries: Materialized, slack: float = 0.0) -> DataFrame:
+    def search(self, queries: Materialized) -> DataFrame:
         """Add ``neighbours`` to distinct rows with a ``vector``: ``(distance, id, tag)`` of each, nearest first.
 
-        Distances are squared and rounded to 9 decimals, and ties go to the lower id. With ``slack`` the search stops
-        early, and no neighbour is more than ``1 + slack`` times as far as the true one of its rank.
+        Distances are squared and rounded to 9 decimals, and ties go to the lower id.
         """
-        if self.cells is None:
-            return self._search_cells(queries.frame.withColumn("_cell", F.lit(0)), {0: queries.rows}, slack)
         keys = all_quoted(queries.frame.columns)
-        placed = materialize(_with_cell(queries.frame, self.cells)).frame
-        at_home = materialize(self._search_cells(placed, _rows_per_cell(placed), slack, list_visits=True)).frame
-        reach = f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf')) as _reach"
-        visitors = at_home.selectExpr(*keys, reach, "explode(_visits) as _cell")
-        abroad = self._search_cells(visitors, _rows_per_cell(visitors), slack)
-        merged = (
-            at_home.where("size(_visits) > 0")
-            .drop("_visits")
-            .unionByName(abroad)
-            .groupBy(*keys)
-            .agg(F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k}) as neighbours"))
-        )
-        return at_home.where("size(_visits) = 0").drop("_visits").unionByName(merged)
-
-    def _search_cells(
-        self, queries: DataFrame, load: dict[int, int], slack: float, list_visits: bool = False
-    ) -> DataFrame:
-        """Search the ``_cell`` of each query. ``_visits`` lists the other cells that could hold a nearer point.
-
-        A query with a ``_reach`` looks no further than that squared distance, and gives no row if nothing is so near.
-        """
-        k, cells, annexes = self.k, self.cells, self.annexes
-        passed = [name for name in queries.columns if name not in ("_cell", "_reach")]
-        neighbour = StructType().add("distance", DoubleType()).add("id", LongType()).add(self.points.schema["tag"])
-        added = [StructField("neighbours", ArrayType(neighbour))]
-        added += [StructField("_visits", ArrayType(IntegerType()))] if list_visits else []
-        schema = StructType([*(queries.schema[name] for name in passed), *added]).toNullable()
-        arrow_schema = to_arrow_schema(schema)
-
-        def visits_of(vectors: np.ndarray, distances: np.ndarray) -> pa.Array:
-            reach = distances[:, -1] + (2 * RESOLUTION if distances.shape[1] == k else np.inf)
-            visits = list(cells.within_reach(vectors, reach, slack))
-            home = (cells.locate(vectors[:1])[0], np.arange(len(vectors)))
-            visits += [(annex, visitors) for cell, visitors in [home, *visits] for annex in annexes.get(cell, ())]
-            who = np.concatenate([np.empty(0, int), *(visitors for _, visitors in visits)])
-            where = np.repeat([cell for cell, _ in visits], [len(visitors) for _, visitors in visits])
-            return to_lists(where[np.argsort(who)].astype(np.int32), np.bincount(who, minlength=len(vectors)))
-
-        def search_block(block: pa.Table, points: pa.Table) -> pa.Table:
-            if not block.num_rows or not points.num_rows:
-                return arrow_schema.empty_table()
-            vectors, ids = to_matrix(block["vector"]), points["point_id"].to_numpy()
-            bounds = block["_reach"].to_numpy() if "_reach" in block.column_names else np.full(len(vectors), np.inf)
-            asker, found, distances = nearest_within(to_matrix(points["point_vector"]), ids, vectors, bounds, k, slack)
-            tags = points["point_tag"].combine_chunks().take(found)
-            flat = pa.StructArray.from_arrays([distances, ids[found], tags], ["distance", "id", "tag"])
-            counts = np.bincount(asker, minlength=len(vectors))
-            columns = [*(block[name] for name in passed), to_lists(flat, counts)]
-            columns += [visits_of(vectors, distances.reshape(len(vectors), -1))] if list_visits else []
-            answers = pa.Table.from_arrays(columns, schema=arrow_schema)
-            return answers if counts.all() else answers.take(np.flatnonzero(counts))
-
-        query_blocks, point_blocks = self._in_blocks(queries, load)
-        return query_blocks.groupBy("_block").cogroup(point_blocks.groupBy("_block")).applyInArrow(search_block, schema)
-
-    def _in_blocks(self, queries: DataFrame, load: dict[int, int]) -> list[DataFrame]:
-        """Queries and points by ``_block``, one block per task: a cell's points with a share of its queries."""
-        spark = queries.sparkSession
-        cell_count = (self.cells.size if self.cells else 1) + sum(map(len, self.annexes.values()))
-        even_share = sum(load.values()) // task_slots(spark) + 1
-        # Each block gets its own copy of the cell's points, which pays only if it has enough queries to answer.
-        worthwhile = max(_FEWEST_QUERIES_PER_TASK, self.size // cell_count // _POINTS_PER_QUERY)
-        block_size = min(rows_per_task(spark), max(worthwhile, even_share))
-        salts = [math.ceil(load.get(cell, 0) / block_size) for cell in range(cell_count)]
-        first_block, blocks = _of_cell_sql(np.cumsum([0, *salts[:-1]])), _of_cell_sql(salts)
-        passed = all_quoted(name for name in queries.columns if name != "_cell")
-        query_blocks = queries.selectExpr(
-            *passed, f"int({first_block} + pmod(xxhash64({', '.join(passed)}), {blocks})) as _block"
-        )
-        point_blocks = self.points.where(f"{blocks} > 0").selectExpr(
-            "id as point_id",
-            "vector as point_vector",
-            "tag as point_tag",
-            f"explode(sequence({first_block}, {first_block} + {blocks} - 1)) as _block",
-        )
-        # The work per block is out of proportion to its bytes, so adaptive execution must not merge blocks.
-        return [side.repartitionById(max(1, sum(salts)), "_block") for side in (query_blocks, point_blocks)]
+        at_home = self._search_at_home(queries)
+        if not self.levels:
+            return at_home.select(*keys, "neighbours")
+        visitors = self._visitors(at_home)
+        abroad = meet(visitors, self.points, partial(search_cell, k=self.k), self._with_neighbours(visitors))
+        found = at_home.where("size(_visits) > 0").drop("_visits").unionByName(abroad.where("size(neighbours) > 0"))
+        best = F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k}) as neighbours")
+        settled_at_home = at_home.where("size(_visits) = 0").select(*keys, "neighbours")
+        return settled_at_home.unionByName(found.groupBy(*keys).agg(best))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write into a new folder. The points are stored by cell, so a small search reads only those that it needs."""
+        by_cell = self.points.repartitionByRange(CELL).sortWithinPartitions(CELL) if self.levels else self.points
+        by_cell.write.parquet(f"{folder}/points")
+        for number, level in enumerate(self.levels):
+            table = spark.createDataFrame(level) if isinstance(level, pa.Table) else level
+            table.write.parquet(f"{folder}/level-{number}")
+        probing = self.probing and asdict(self.probing)
+        facts = {"size": self.size, "k": self.k, "levels": len(self.levels), "probing": probing}
+        files.write_json(spark, f"{folder}/index.json", facts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NeighbourIndex:
+        stored = files.read_json(spark, f"{folder}/index.json")
+        tables = [spark.read.parquet(f"{folder}/level-{number}") for number in range(stored["levels"])]
+        levels = tuple(table if number else table.toArrow() for number, table in enumerate(tables))
+        probing = stored["probing"] and Probing(**stored["probing"])
+        return cls(spark.read.parquet(f"{folder}/points"), stored["size"], stored["k"], levels, probing)
+
+    def _search_at_home(self, queries: Materialized) -> DataFrame:
+        """Search each query's own cell. If there are others, ``_visits`` lists those of the first level in reach."""
+        unbounded = dict(zip(REACH, (F.lit(float("inf")), F.lit(LAST_ID))))
+        rows = queries.frame.withColumns({CELL: F.lit(0).cast("bigint"), **unbounded})
+        if not self.levels:
+            return meet(rows, self.points, partial(search_cell, k=self.k), self._with_neighbours(rows), queries.rows)
+        for level in self.levels:
+            rows = meet_level(rows, level, move_down)
+        rows = rows.withColumn(HOME, F.col(CELL))
+        search = partial(search_home, first_level=self.levels[0], k=self.k, most=self._probes)
+        return materialize(meet(rows, self.points, search, self._with_neighbours(rows, "_visits array<bigint>"))).frame
+
+    def _visitors(self, at_home: DataFrame) -> DataFrame:
+        """One row for each query and each other cell that it has to search."""
+        visitors = at_home.withColumn(CELL, F.explode("_visits")).drop("_visits", "neighbours")
+        for level in self.levels[1:]:
+            visitors = meet_level(visitors, level, partial(visit_below, k=self.k, most=self._probes))
+        return visitors
+
+    @property
+    def _probes(self) -> int | None:
+        return self.probing.probes if self.probing else None
+
+    def _with_neighbours(self, rows: DataFrame, further: str | None = None) -> StructType:
+        neighbour = StructType().add("distance", "double").add("id", "long").add(self.points.schema["tag"])
+        schema = StructType(list(rows.schema)).add("neighbours", ArrayType(neighbour))
+        return StructType([*schema, *(StructType.fromDDL(further) if further else [])]).toNullable()
 
 
 def reduce_copies(points: DataFrame, k: int, per_tag: bool = False) -> DataFrame:
@@ -172,33 +144,3 @@ def reduce_copies(points: DataFrame, k: int, per_tag: bool = False) -> DataFrame
     copies = Window.partitionBy(F.xxhash64("vector"), "vector", *(["tag"] if per_tag else [])).orderBy("id")
     numbered = points.select("id", "vector", "tag", F.row_number().over(copies).alias("copy"))
     return numbered.where(f"copy <= {k}").drop("copy")
-
-
-def _with_cell(df: DataFrame, cells: CellTree) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.append_column("_cell", pa.array(cells.locate(to_matrix(batch["vector"]))))
-
-    return df.mapInArrow(place, StructType([*df.schema, StructField("_cell", IntegerType())]))
-
-
-def _deal_into_annexes(points: DataFrame, cells: int, room: int) -> tuple[DataFrame, dict[int, range]]:
-    """Share each cell of over ``room`` points evenly between itself and new cell numbers."""
-    sizes = _rows_per_cell(points)
-    extra = [(sizes.get(cell, 1) - 1) // room for cell in range(cells)]
-    starts = np.cumsum([cells, *extra]).tolist()
-    annexes = {cell: range(starts[cell], starts[cell + 1]) for cell in range(cells) if extra[cell]}
-    if not annexes:
-        return points, annexes
-    share = f"pmod(xxhash64(id), {_of_cell_sql(extra)} + 1)"
-    dealt = F.expr(f"int(if({share} = 0, _cell, {_of_cell_sql(starts)} + {share} - 1))")
-    return points.withColumn("_cell", dealt), annexes
-
-
-def _of_cell_sql(numbers: Sequence[int]) -> str:
-    return f"array({', '.join(map(str, numbers))})[_cell]"
-
-
-def _rows_per_cell(df: DataFrame) -> dict[int, int]:
-    return dict(df.groupBy("_cell").count().collect())

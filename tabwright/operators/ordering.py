@@ -84,18 +84,18 @@ def with_next(df: DataFrame, by: Sequence[str], rank: str, names: Sequence[str])
     )
 
 
-def repeat_rows(df: DataFrame, times: str, output: str, burst: int) -> DataFrame:
-    """One row per number from 1 to the column ``times``.
+def repeat_rows(df: DataFrame, times: str, output: str, total: int, burst: int | None = None) -> DataFrame:
+    """One row per number from 1 to the column ``times``, which makes ``total`` rows.
 
-    ``burst`` bounds the rows that any one task of ``df`` would grow to. If that is more than a task should hold, the
-    rows are cut into runs that are shuffled before they are expanded.
+    ``burst`` may bound the rows that any one task of ``df`` would grow to. If that is more than a task should hold,
+    the rows are cut into runs, which are shuffled into as many tasks as the total needs before they are expanded.
     """
     spark = df.sparkSession
     count = f"bigint({quoted(times)})"
     last_run = f"({count} - 1) div {_NUMBERS_PER_RUN}"
     runs = df.where(f"{count} > 0").withColumn("_run", F.expr(f"explode(sequence(0L, {last_run}))"))
-    if burst > _TOLERATED_GROWTH * rows_per_task(spark):
-        runs = runs.repartition(2 * task_slots(spark))
+    if min(total, burst or total) > _TOLERATED_GROWTH * rows_per_task(spark):
+        runs = runs.repartition(math.ceil(total / rows_per_task(spark)))
     numbers = f"sequence(_run * {_NUMBERS_PER_RUN} + 1, least((_run + 1) * {_NUMBERS_PER_RUN}, {count}))"
     return runs.withColumn(output, F.expr(f"explode({numbers})")).drop("_run")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, quoted, vector
 from tabwright.functions.numeric import seeded_hash, seeded_uniform
-from tabwright.operators.neighbours import NeighbourIndex, reduce_copies
+from tabwright.operators.neighbours import NeighbourIndex, Probing, reduce_copies
 from tabwright.operators.ordering import repeat_rows
 from tabwright.operators.splitting import CLASSES, class_counts
 from tabwright.session import concurrently, rows_per_task
@@ -42,17 +42,23 @@ class Rebalanced:
 
 
 def adasyn(
-    df: DataFrame, features: Sequence[str], label: str, row_id: str, k: int = 5, seed: int = 42, slack: float = 0.0
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    row_id: str,
+    k: int = 5,
+    seed: int = 42,
+    probing: Probing | None = None,
 ) -> Rebalanced:
     """Close the gap between the class sizes with rows that lie between neighbouring minority rows.
 
     A minority row yields rows in proportion to the majority rows among its ``k`` nearest, so the classes end up only
-    about equal. Give it the train rows alone, without missing values. ``slack`` allows neighbours that much further
-    away than the true ones, for a cheaper search.
+    about equal. Give it the train rows alone, without missing values; they are read several times, so they should be
+    a table or a checkpoint. With ``probing`` the neighbours are approximate, which suits many continuous features.
     """
     spark = df.sparkSession
-    packed = df.select(column(row_id).cast("bigint"), vector(features), column(label)).toDF("id", "vector", "tag")
-    points, before = concurrently(spark, lambda: materialize(packed).frame, lambda: class_counts(df, label))
+    points = df.select(column(row_id).cast("bigint"), vector(features), column(label)).toDF("id", "vector", "tag")
+    before = class_counts(df, label)
     minority, majority = sorted(CLASSES, key=before.get)
 
     def unpacked(rows: DataFrame, copy_no: str, neighbour_id: str, gap: str, values: str) -> DataFrame:
@@ -77,8 +83,8 @@ def adasyn(
     kin_points = candidates.frame.where(f"tag = {minority}").withColumn("tag", F.col("vector"))
     (contested, rows_by_rivals), kin = concurrently(
         spark,
-        lambda: _contested(sources, NeighbourIndex.of_reduced(candidates.frame, candidates.rows, k + 1), slack),
-        lambda: NeighbourIndex.of_reduced(kin_points, candidates.observed["kin"], k + 1),
+        lambda: _contested(sources, NeighbourIndex.of_reduced(candidates.frame, candidates.rows, k + 1, probing)),
+        lambda: NeighbourIndex.of_reduced(kin_points, candidates.observed["kin"], k + 1, probing),
     )
     all_rivals = sum(rivals * rows for rivals, rows in rows_by_rivals.items())
     if not all_rivals:
@@ -92,28 +98,28 @@ def adasyn(
         contested.selectExpr("id", "vector", "tag", yield_sql).where("yield > 0"),
         sum(rows for rivals, rows in rows_by_rivals.items() if yields[rivals]),
     )
-    drawn = _draw_neighbours(parents, max(yields.values()), kin, seed, slack)
+    drawn = _draw_neighbours(parents, max(yields.values()), added, kin, seed)
     between = "vector[{0}] + gap * (neighbour.tag[{0}] - vector[{0}])"
     after = {**before, minority: before[minority] + added}
     return Rebalanced(real, unpacked(drawn, COPY_NO, "neighbour.id", "gap", between), before, after)
 
 
-def _contested(sources: Materialized, everyone: NeighbourIndex, slack: float) -> tuple[DataFrame, dict[int, int]]:
+def _contested(sources: Materialized, everyone: NeighbourIndex) -> tuple[DataFrame, dict[int, int]]:
     """The sources with ``rivals`` of the other class among their neighbours, and how many have each number."""
     rivals = f"size(filter({_others_sql(everyone)}, neighbour -> neighbour.tag != tag)) as rivals"
-    counted = everyone.search(sources, slack).selectExpr("id", "vector", "tag", rivals)
+    counted = everyone.search(sources).selectExpr("id", "vector", "tag", rivals)
     tallies = {str(number): F.count_if(F.col("rivals") == number) for number in range(1, everyone.k)}
     kept = materialize(counted.where("rivals > 0"), **tallies)
     return kept.frame, {int(number): kept.observed[number] for number in tallies}
 
 
-def _draw_neighbours(parents: Materialized, most: int, kin: NeighbourIndex, seed: int, slack: float) -> DataFrame:
+def _draw_neighbours(parents: Materialized, most: int, total: int, kin: NeighbourIndex, seed: int) -> DataFrame:
     """Each parent's ``yield`` of numbered rows, ``most`` at most, with the ``neighbour`` and ``gap`` drawn for each."""
     burst = most * min(parents.rows, rows_per_task(parents.frame.sparkSession))
-    with_kin = kin.search(parents, slack).selectExpr("id", "vector", "tag", "yield", f"{_others_sql(kin)} as kin")
+    with_kin = kin.search(parents).selectExpr("id", "vector", "tag", "yield", f"{_others_sql(kin)} as kin")
     draw_keys = ["id", COPY_NO]
     choice = F.pmod(seeded_hash(seed, "neighbour", draw_keys), F.lit(kin.k - 1)).cast("int")
-    return repeat_rows(with_kin, "yield", COPY_NO, burst).select(
+    return repeat_rows(with_kin, "yield", COPY_NO, total, burst).select(
         "id",
         "vector",
         "tag",

@@ -8,7 +8,7 @@ returns each labelled passenger's split, probability and prediction, and writes
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,13 +24,14 @@ from tabwright.operators.normality import normality_test
 from tabwright.operators.splitting import SPLIT, STRATIFIED_FOLD, is_train
 from tabwright.plans import passengers as px
 from tabwright.plans.exploration import SHEET_NUMBERS, SPREAD_COLUMNS, explorer
-from tabwright.plans.ingestion import keep_uploads, load_passengers
+from tabwright.plans.ingestion import keep_uploads, load_sheet
 from tabwright.plans.preparation import Preparation, prepare
 from tabwright.sources.runs import Run
+from tabwright.sources.scratch import scratch_scope
 from tabwright.sources.sheets import LINE_KEYS, with_positions
 from tabwright.sources.tables import report_frame
 from tabwright.workflow import stages
-from tabwright.workflow.matrix import BalancedTrain, FeatureMatrix
+from tabwright.workflow.matrix import BalancedTrain, FeatureMatrix, SelectionSettings
 from tabwright.workflow.table import TableSpec, classify_table
 
 _PLAIN_COLUMNS = TableSpec(
@@ -41,6 +42,17 @@ _PLAIN_COLUMNS = TableSpec(
 )
 
 
+@dataclass(frozen=True)
+class _Choices:
+    selection: SelectionSettings
+    model: ClassifierSettings
+    seed: int
+
+    @classmethod
+    def of(cls, model_type: str, seed: int, overrides: dict) -> _Choices:
+        return cls(SelectionSettings.taken_from(overrides), classifier_settings(model_type, **overrides), seed)
+
+
 def classify_passengers(
     spark: SparkSession,
     data_dir: str,
@@ -52,13 +64,14 @@ def classify_passengers(
     """Explore, split, prepare, rebalance, select 15 features, fit the logistic model and evaluate it.
 
     Reports the exploration and the selected features. ``Scorer.load`` applies the output folder to new passengers.
-    ``model_type`` may be ``forest`` instead, and ``overrides`` replace the model's default settings.
+    ``model_type`` may be ``forest`` instead, and ``overrides`` replace the model's default settings or the
+    selection's: ``variance_threshold``, ``max_features`` and ``rebalancing``.
     """
-    settings = classifier_settings(model_type, **overrides)
-    run = Run(spark, "classify_passengers", output_dir, data_dir=data_dir, seed=seed, model=asdict(settings))
+    choices = _Choices.of(model_type, seed, overrides)
+    run = Run(spark, "classify_passengers", output_dir, data_dir=data_dir, **asdict(choices))
     with run.stage("load"):
-        sheet = load_passengers(spark, data_dir)
-    return _classify_sheet(run, sheet, settings, seed)
+        sheet = load_sheet(run, data_dir)
+    return _classify_sheet(run, sheet, choices)
 
 
 def classify_manifests(
@@ -73,11 +86,11 @@ def classify_manifests(
 
     Besides the outputs of :func:`classify_passengers`, it writes the loaded ``rows`` and their ``quarantine``.
     """
-    settings = classifier_settings(model_type, **overrides)
-    run = Run(spark, "classify_manifests", output_dir, data_dir=data_dir, seed=seed, model=asdict(settings))
+    choices = _Choices.of(model_type, seed, overrides)
+    run = Run(spark, "classify_manifests", output_dir, data_dir=data_dir, **asdict(choices))
     with run.stage("load"):
         sheet = with_positions(keep_uploads(run, data_dir), px.ROW_ID)
-    predictions = _classify_sheet(run, sheet.drop(*LINE_KEYS), settings, seed)
+    predictions = _classify_sheet(run, sheet.drop(*LINE_KEYS), choices)
     return sheet.select(*LINE_KEYS, px.ROW_ID).join(predictions, px.ROW_ID).drop(px.ROW_ID)
 
 
@@ -87,16 +100,17 @@ def classify_plain_columns(
     output_dir: str | None = None,
     seed: int = px.SEED,
     model_type: str = "logistic",
+    **overrides,
 ) -> DataFrame:
     """The run for any table, on the sheet's columns as they are: the baseline that derived features must beat.
 
     With the same seed it has the split of :func:`classify_passengers`, so their ``metrics`` can be compared.
     """
-    settings = classifier_settings(model_type)
+    choices = _Choices.of(model_type, seed, overrides)
     run = Run(spark, "classify_plain_columns", output_dir, data_dir=data_dir)
     with run.stage("load"):
         sheet = px.read(spark, data_dir, px.SHEET)
-    return classify_table(run, sheet, _PLAIN_COLUMNS, settings, seed)
+    return classify_table(run, sheet, _PLAIN_COLUMNS, choices.model, seed, choices.selection)
 
 
 def classify_with_tuning(
@@ -110,7 +124,7 @@ def classify_with_tuning(
     """
     run = Run(spark, "classify_with_tuning", output_dir, data_dir=data_dir, seed=seed)
     with run.stage("load"):
-        sheet = drop_columns(load_passengers(spark, data_dir), px.LEAKING)
+        sheet = drop_columns(load_sheet(run, data_dir), px.LEAKING)
     with run.stage("profile"):
         _report_sheet(run, sheet)
     with run.stage("split"):
@@ -123,26 +137,27 @@ def classify_with_tuning(
         _report_splits(run, sheet, splits, matrix)
     if not run.has(stages.MODEL):
         chosen = _chosen_features(Preparation.load_encoder(spark, run.path(stages.PREPARATION)))
-        with run.stage("rebalance"):
-            train = matrix.balanced(run, seed).with_folds()
-        with run.stage("score_and_tune"):
-            _report_scores_and_tuning(run, train, chosen)
-        with run.stage("train"):
-            stages.keep_model(run, train, chosen, LogisticSettings())
+        with scratch_scope(spark):
+            with run.stage("rebalance"):
+                train = matrix.balanced(run, seed).with_folds()
+            with run.stage("score_and_tune"):
+                _report_scores_and_tuning(run, train, chosen)
+            with run.stage("train"):
+                stages.keep_model(run, train, chosen, LogisticSettings())
     with run.stage("evaluate"):
         predictions = stages.keep_predictions(run, matrix)
         _report_quality(run, predictions.where(~is_train()))
     return predictions
 
 
-def _classify_sheet(run: Run, sheet: DataFrame, settings: ClassifierSettings, seed: int) -> DataFrame:
+def _classify_sheet(run: Run, sheet: DataFrame, choices: _Choices) -> DataFrame:
     with run.stage("explore"):
         run.keep_document("exploration", lambda: [finding._asdict() for finding in explorer(sheet).all_findings()])
     with run.stage("split"):
-        splits = stages.keep_split(run, drop_columns(sheet, px.LEAKING), px.ROLES, seed)
+        splits = stages.keep_split(run, drop_columns(sheet, px.LEAKING), px.ROLES, choices.seed)
     with run.stage("prepare"):
         matrix = stages.keep_features(run, px.ROLES, lambda: prepare(splits, sheet))
-    return stages.select_train_evaluate(run, matrix, settings, seed)
+    return stages.select_train_evaluate(run, matrix, choices.selection, choices.model, choices.seed)
 
 
 def _chosen_features(encoder: OneHotEncoder) -> list[str]:

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
+from tabwright.functions.columns import nan_as_null
 from tabwright.operators import columns, impute, outliers
-from tabwright.operators.impute_similar import ClusterImputer, Tolerance
+from tabwright.operators.impute_similar import ClusterImputer
 from tabwright.operators.outliers import Bounds
 from tabwright.operators.splitting import SPLIT, is_train
 from tabwright.plans import passengers as px
 from tabwright.plans.preparation import FILLED_COLUMNS, fit_deck_imputer, impute_splits
 from tabwright.sources.runs import Run
 from tabwright.sources.scratch import materialize, scratch_table
+from tabwright.sources.tables import stored_table
 from tabwright.workflow.stages import keep_split
 
-# An approximate donor may be 8% further away than the true one, plus 0.008 standard deviations.
-_DONOR_TOLERANCE = Tolerance(relative=0.08, absolute=0.008)
+# An approximate donor may be this many standard deviations further away than the true one.
+_DONOR_TOLERANCE = 0.009
 
 
 def filter_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ def filter_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort that estimates a missing fare: older men travelling alone in third class from the usual port."""
-    return px.read(spark, data_dir, px.SPLIT_SHEET).where(px.fare_cohort()).select(px.ROW_ID, SPLIT, "age", "fare")
+    cohort = stored_table(spark, data_dir, px.SPLIT_SHEET).where(px.fare_cohort())
+    return nan_as_null(cohort.select(px.ROW_ID, SPLIT, "age", "fare"))
 
 
 def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import columns, derive, impute
-from tabwright.operators.encode import OneHotEncoder
+from tabwright.operators.encode import MAX_CATEGORIES, OneHotEncoder
 from tabwright.operators.scale import Scaler
 from tabwright.operators.splitting import SPLIT, is_train
 from tabwright.plans import passengers as px
@@ -67,14 +67,17 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_features(sheet, ticket_table(sheet))
 
 
-def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def one_hot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """Encode the five category features with the train rows' categories, and list each row's indicators.
 
-    Writes ``encoded`` with one 0/1 column per indicator, and reports the indicators in order.
+    Writes ``encoded`` with one 0/1 column per indicator, and reports the indicators in order. More than
+    ``max_categories`` categories are refused, since each becomes a column.
     """
     run = Run(spark, "one_hot", output_dir, data_dir=data_dir)
     rows = px.with_common_destinations(px.with_deck(px.with_title(px.read(spark, data_dir, px.SPLIT_SHEET))))
-    encoder = OneHotEncoder.fit(rows.where(is_train()), px.CATEGORY_FEATURES)
+    encoder = OneHotEncoder.fit(rows.where(is_train()), px.CATEGORY_FEATURES, max_categories=max_categories)
     run.report("indicators", [indicator._asdict() for indicator in encoder.indicators])
     return _with_indicator_list(run.write_table("encoded", encoder.transform(rows)), encoder, [px.ROW_ID, SPLIT])
 
@@ -97,19 +100,23 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return Scaler.fit(rows.where(is_train()), robust=["fare"]).transform(rows)
 
 
-def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """From raw rows with a split to numeric features without gaps: derive, fill, group, encode and scale.
 
     Writes ``features`` with one column per feature for all splits, and reports the feature names in order.
     """
     run = Run(spark, "prepare_features", output_dir, data_dir=data_dir)
-    preparation, rows = prepare(px.read(spark, data_dir, px.SPLIT_SHEET))
+    preparation, rows = prepare(px.read(spark, data_dir, px.SPLIT_SHEET), max_categories=max_categories)
     run.report("feature_names", preparation.features)
     features = run.write_table("features", rows)
     return _with_indicator_list(features, preparation.encoder, [px.ROW_ID, SPLIT, px.LABEL, *px.NUMERIC_FEATURES])
 
 
-def prepare_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_new_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """Give new, unlabelled passengers the features of the training table.
 
     Writes ``preparation`` unless it is there already, and applies the copy that it loads from there.
@@ -117,7 +124,7 @@ def prepare_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     run = Run(spark, "prepare_new_rows", output_dir, data_dir=data_dir)
 
     def fit_and_save(path: str) -> None:
-        Preparation.fit(clean(px.read(spark, data_dir, px.SPLIT_SHEET))).save(spark, path)
+        Preparation.fit(clean(px.read(spark, data_dir, px.SPLIT_SHEET)), max_categories).save(spark, path)
 
     preparation, boardings = concurrently(
         spark,

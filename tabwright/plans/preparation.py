@@ -16,9 +16,9 @@ from tabwright.errors import InputError
 from tabwright.functions.columns import require_columns
 from tabwright.operators.columns import drop_columns
 from tabwright.operators.derive import summarise_keys
-from tabwright.operators.encode import OneHotEncoder, category_counts
+from tabwright.operators.encode import MAX_CATEGORIES, OneHotEncoder, category_counts
 from tabwright.operators.impute import GroupMedianImputer, MedianImputer, impute_constant
-from tabwright.operators.impute_similar import EXACT, NeighbourImputer, Tolerance
+from tabwright.operators.impute_similar import NeighbourImputer
 from tabwright.operators.lookup import LookupTable
 from tabwright.operators.neighbours import NeighbourIndex
 from tabwright.operators.scale import Scaler
@@ -75,7 +75,7 @@ class GapFiller:
         return _with_port_and_deck(numbers)
 
 
-def fit_deck_imputer(filled: DataFrame, tolerance: Tolerance = EXACT) -> NeighbourImputer:
+def fit_deck_imputer(filled: DataFrame, tolerance: float = 0.0) -> NeighbourImputer:
     train = filled.where(is_train())
     return NeighbourImputer.fit(train, "deck", px.DECK_PREDICTORS, px.ROW_ID, default=px.UNKNOWN, tolerance=tolerance)
 
@@ -122,13 +122,13 @@ class Preparation:
     scaler: Scaler
 
     @classmethod
-    def fit(cls, cleaned: Cleaned) -> Preparation:
+    def fit(cls, cleaned: Cleaned, max_categories: int = MAX_CATEGORIES) -> Preparation:
         train = cleaned.rows.where(is_train())
         decks, scaler, categories = concurrently(
             train.sparkSession,
             lambda: fit_deck_imputer(train),
             lambda: Scaler.fit(train, standard=px.STANDARDISED, minmax=px.RANGE_SCALED),
-            lambda: category_counts(train, px.CATEGORY_FEATURES),
+            lambda: category_counts(train, px.CATEGORY_FEATURES, max_categories),
         )
         # Votes bring in no new deck, so the categories are known without running the neighbour search.
         unknown_decks = categories.pop(("deck", None), 0)
@@ -161,12 +161,14 @@ class Preparation:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write into a new folder. What grows with the data is kept as tables, and the rest as JSON."""
-        ages, donors = self.ages.medians, self.decks.donors
-        tables = {"tickets": self.tickets.frame, "ages": ages.frame, "donors": donors.stored_points}
-        concurrently(spark, *[lambda name=name: tables[name].write.parquet(f"{folder}/{name}") for name in tables])
+        concurrently(
+            spark,
+            lambda: self.tickets.frame.write.parquet(f"{folder}/tickets"),
+            lambda: self.ages.medians.frame.write.parquet(f"{folder}/ages"),
+            lambda: self.decks.donors.save(spark, f"{folder}/donors"),
+        )
         files.write_json(spark, f"{folder}/preparation.json", {
-            "sizes": {"tickets": self.tickets.size, "ages": ages.size, "donors": donors.size},
-            "neighbours": donors.k,
+            "sizes": {"tickets": self.tickets.size, "ages": self.ages.medians.size},
             "medians": self.medians.medians,
             "deck_scaler": asdict(self.decks.scaler),
             "encoder": asdict(self.encoder),
@@ -177,8 +179,8 @@ class Preparation:
     def load(cls, spark: SparkSession, folder: str) -> Preparation:
         stored = files.read_json(spark, f"{folder}/preparation.json")
         sizes = stored["sizes"]
-        tickets, ages, donors = (spark.read.parquet(f"{folder}/{name}") for name in ("tickets", "ages", "donors"))
-        index = NeighbourIndex.of_reduced(donors, sizes["donors"], stored["neighbours"])
+        tickets, ages = (spark.read.parquet(f"{folder}/{name}") for name in ("tickets", "ages"))
+        index = NeighbourIndex.load(spark, f"{folder}/donors")
         return cls(
             tickets=LookupTable(tickets, ("ticket",), sizes["tickets"]),
             ages=GroupMedianImputer(LookupTable(ages, (SPLIT, *px.AGE_GROUP), sizes["ages"]), ("age",)),
@@ -194,10 +196,12 @@ class Preparation:
         return OneHotEncoder.from_dict(files.read_json(spark, f"{folder}/preparation.json")["encoder"])
 
 
-def prepare(rows: DataFrame, sheet: DataFrame | None = None) -> tuple[Preparation, DataFrame]:
+def prepare(
+    rows: DataFrame, sheet: DataFrame | None = None, max_categories: int = MAX_CATEGORIES
+) -> tuple[Preparation, DataFrame]:
     """Fit the preparation on rows that have their split, and return it with their features."""
     cleaned = clean(rows, sheet)
-    preparation = Preparation.fit(cleaned)
+    preparation = Preparation.fit(cleaned, max_categories)
     return preparation, preparation.finish(cleaned.rows)
 
 

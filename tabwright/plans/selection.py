@@ -5,18 +5,20 @@ Held-out rows never affect a result here. Unless a job says otherwise, missing f
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators import boruta, information, rebalance, selection
 from tabwright.operators.correlation import Correlations
 from tabwright.operators.lasso import cross_validated_lasso
+from tabwright.operators.neighbours import Probing
+from tabwright.operators.selection import MIN_VARIANCE, TOP_FEATURES
 from tabwright.operators.splitting import PLAIN_FOLD, assign_folds
 from tabwright.plans import passengers as px
 from tabwright.sources.runs import Run
 from tabwright.sources.tables import report_frame
-
-# An approximate neighbour may be this share further away than the true one.
-_NEIGHBOUR_SLACK = 0.2
+from tabwright.workflow.matrix import SelectionSettings
 
 
 def adasyn(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = px.SEED) -> DataFrame:
@@ -28,24 +30,29 @@ def adasyn(spark: SparkSession, data_dir: str, output_dir: str | None = None, se
     return px.read_features(spark, data_dir).filled().oversample(run, seed).rows
 
 
-def approx_adasyn(spark: SparkSession, data_dir: str, seed: int = px.SEED) -> DataFrame:
-    """Only the synthetic rows, from neighbours that may be a fifth further away than the true ones."""
+def approx_adasyn(spark: SparkSession, data_dir: str, seed: int = px.SEED, **probing) -> DataFrame:
+    """Only the synthetic rows, from the neighbours in each row's own cell of space and the few closest cells.
+
+    ``probing`` may set ``probes`` and ``cell_rows``, which bound the cost per row.
+    """
     matrix = px.read_features(spark, data_dir).filled()
-    result = rebalance.adasyn(matrix.train, matrix.features, px.LABEL, px.ROW_ID, seed=seed, slack=_NEIGHBOUR_SLACK)
-    return result.synthetic
+    search = Probing(seed=seed, **probing)
+    return rebalance.adasyn(matrix.train, matrix.features, px.LABEL, px.ROW_ID, seed=seed, probing=search).synthetic
 
 
-def variance_select(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def variance_select(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variance_threshold: float = MIN_VARIANCE
+) -> DataFrame:
     """Find the features that vary too little to be of use, with and without sparing the indicators.
 
     Writes ``features``: all splits with only the kept features.
     """
-    run = Run(spark, "variance_select", output_dir, data_dir=data_dir)
+    run = Run(spark, "variance_select", output_dir, data_dir=data_dir, variance_threshold=variance_threshold)
     matrix = px.read_features(spark, data_dir).filled()
     variances = selection.variances(matrix.train, matrix.features)
-    kept = selection.above_threshold(variances)
+    kept = selection.above_threshold(variances, variance_threshold)
     indicators = [name for name in matrix.features if name not in px.NUMERIC_FEATURES]
-    spared = selection.above_threshold(variances, exempt=indicators)
+    spared = selection.above_threshold(variances, variance_threshold, exempt=indicators)
     run.write_table("features", matrix.only(kept).rows)
     rows = [(name, variance, name in kept, name in spared) for name, variance in variances.items()]
     return report_frame(spark, rows, "feature string, variance double, kept boolean, kept_sparing_indicators boolean")
@@ -78,26 +85,32 @@ def prune_correlated(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def mutual_information(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = px.SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = px.SEED,
+    max_features: int = TOP_FEATURES,
 ) -> DataFrame:
-    """Score each feature by the information it shares with survival, and select the best 15.
+    """Score each feature by the information it shares with survival, and select the best, by default 15.
 
     Writes ``features``: all splits with only the selected features, best first.
     """
-    run = Run(spark, "mutual_information", output_dir, data_dir=data_dir, seed=seed)
+    run = Run(spark, "mutual_information", output_dir, data_dir=data_dir, seed=seed, max_features=max_features)
     matrix = px.read_features(spark, data_dir).filled()
     scores = information.mutual_information(matrix.train, matrix.features, px.LABEL, [px.ROW_ID], seed=seed)
-    selected = selection.top_features(scores)
+    selected = selection.top_features(scores, max_features)
     run.write_table("features", matrix.only(selected).rows)
     rows = [(name, scores[name], rank, name in selected) for name, rank in selection.rank_features(scores).items()]
     return report_frame(spark, rows, "feature string, score double, rank int, selected boolean")
 
 
-def top_features(spark: SparkSession, data_dir: str, seed: int = px.SEED) -> DataFrame:
-    """All splits with only the 15 features that tell most about survival, best first."""
+def top_features(
+    spark: SparkSession, data_dir: str, seed: int = px.SEED, max_features: int = TOP_FEATURES
+) -> DataFrame:
+    """All splits with only the features that tell most about survival, by default 15, best first."""
     matrix = px.read_features(spark, data_dir).filled()
     scores = information.mutual_information(matrix.train, matrix.features, px.LABEL, [px.ROW_ID], seed=seed)
-    return matrix.only(selection.top_features(scores)).rows
+    return matrix.only(selection.top_features(scores, max_features)).rows
 
 
 def select_chosen_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,16 +145,18 @@ def importance_table(
 
 
 def select_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = px.SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = px.SEED, **overrides
 ) -> DataFrame:
     """Rebalance the train rows, drop the features of low variance and select the 15 most informative.
 
     Reports the train size before and after rebalancing. Writes ``features``: the rebalanced train rows and the real
-    held-out rows with only the selected features, best first.
+    held-out rows with only the selected features, best first. ``overrides`` may set ``variance_threshold``,
+    ``max_features`` and ``rebalancing``.
     """
-    run = Run(spark, "select_features", output_dir, data_dir=data_dir, seed=seed)
-    train = px.read_features(spark, data_dir).filled().balanced(run, seed)
-    shortlist = train.shortlist()
+    settings = SelectionSettings(**overrides)
+    run = Run(spark, "select_features", output_dir, data_dir=data_dir, seed=seed, **asdict(settings))
+    train = px.read_features(spark, data_dir).filled().balanced(run, seed, settings.rebalancing)
+    shortlist = train.shortlist(settings)
     run.write_table("features", train.with_held_out(shortlist.selected))
     ranks = selection.rank_features(shortlist.scores)
     rows = [

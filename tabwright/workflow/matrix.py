@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.errors import SettingsError
 from tabwright.operators import selection
 from tabwright.operators.boruta import boruta_rank
 from tabwright.operators.columns import select_columns
 from tabwright.operators.impute import MedianImputer
 from tabwright.operators.information import mutual_information
 from tabwright.operators.lasso import cross_validated_lasso
+from tabwright.operators.neighbours import Probing
 from tabwright.operators.rebalance import COPY_NO, Rebalanced, adasyn
 from tabwright.operators.splitting import CLASSES, PLAIN_FOLD, SPLIT, TRAIN, assign_folds, is_train
 from tabwright.session import concurrently
 from tabwright.sources.runs import Run
-from tabwright.sources.scratch import materialize
+from tabwright.sources.scratch import scratch_table
+
+EXACT, APPROXIMATE, UNBALANCED = "exact", "approximate", "none"
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,30 @@ class Roles:
         return dict(zip(self.class_names, CLASSES))
 
 
+@dataclass(frozen=True)
+class SelectionSettings:
+    """How the train rows are rebalanced, and which features the model then gets.
+
+    ``rebalancing`` is ``exact``; ``approximate``, which suits many continuous features; or ``none``. Of the features
+    with a variance above ``variance_threshold``, the ``max_features`` most informative are kept.
+    """
+
+    variance_threshold: float = selection.MIN_VARIANCE
+    max_features: int = selection.TOP_FEATURES
+    rebalancing: str = EXACT
+
+    def __post_init__(self):
+        if self.rebalancing not in (EXACT, APPROXIMATE, UNBALANCED):
+            raise SettingsError(f"rebalancing is {EXACT}, {APPROXIMATE} or {UNBALANCED}, not {self.rebalancing!r}")
+        if not self.variance_threshold >= 0 or self.max_features < 1:
+            raise SettingsError(f"the threshold must not be negative, and one feature must be kept; got {self}")
+
+    @classmethod
+    def taken_from(cls, options: dict) -> SelectionSettings:
+        """The settings among a job's ``options``, which lose those entries."""
+        return cls(**{field.name: options.pop(field.name) for field in fields(cls) if field.name in options})
+
+
 @dataclass(frozen=True)
 class FeatureMatrix:
     """Rows with an id, a split and a label; every other column is a feature."""
@@ -73,19 +101,21 @@ class FeatureMatrix:
         """All splits with just these features, in this order."""
         return replace(self, rows=select_columns(self.rows, features, keep=self.roles.key_columns))
 
-    def oversample(self, run: Run, seed: int) -> Rebalanced:
+    def oversample(self, run: Run, seed: int, probing: Probing | None = None) -> Rebalanced:
         """The train rows and their synthetic companions. Reports the class counts before and after."""
-        result = adasyn(self.train, self.features, self.roles.label, self.roles.row_id, seed=seed)
+        result = adasyn(self.train, self.features, self.roles.label, self.roles.row_id, seed=seed, probing=probing)
         run.report("class_counts", {
             moment: {"rows": sum(counts.values()), **{name: counts[n] for name, n in self.roles.classes.items()}}
             for moment, counts in (("before", result.before), ("after", result.after))
         })
         return result
 
-    def balanced(self, run: Run, seed: int) -> BalancedTrain:
+    def balanced(self, run: Run, seed: int, rebalancing: str = EXACT) -> BalancedTrain:
         """The rows of :meth:`oversample`, computed once, to score features and fit models on."""
-        rows = self.oversample(run, seed).rows.drop("neighbour_id", "gap")
-        return BalancedTrain(materialize(rows).frame, self, seed)
+        if rebalancing == UNBALANCED:
+            return BalancedTrain(self.train.drop(SPLIT).withColumn(COPY_NO, F.lit(0)), self, seed)
+        rows = self.oversample(run, seed, Probing(seed=seed) if rebalancing == APPROXIMATE else None).rows
+        return BalancedTrain(scratch_table(rows.drop("neighbour_id", "gap")), self, seed)
 
 
 @dataclass(frozen=True)
@@ -96,6 +126,11 @@ class Shortlist:
     scores: dict[str, float]
     selected: list[str]
 
+    def selected_under(self, stricter: SelectionSettings) -> list[str]:
+        """What other settings would select. Their threshold must not be lower than that of this list."""
+        varying = selection.above_threshold(self.variances, stricter.variance_threshold)
+        return selection.top_features({name: self.scores[name] for name in varying}, stricter.max_features)
+
 
 @dataclass(frozen=True)
 class BalancedTrain:
@@ -105,11 +140,11 @@ class BalancedTrain:
     matrix: FeatureMatrix
     seed: int
 
-    def shortlist(self) -> Shortlist:
+    def shortlist(self, settings: SelectionSettings = SelectionSettings()) -> Shortlist:
         variances = selection.variances(self.rows, self.matrix.features)
-        varying = selection.above_threshold(variances)
+        varying = selection.above_threshold(variances, settings.variance_threshold)
         scores = mutual_information(self.rows, varying, self._label, self._keys, seed=self.seed)
-        return Shortlist(variances, scores, selection.top_features(scores))
+        return Shortlist(variances, scores, selection.top_features(scores, settings.max_features))
 
     def with_folds(self) -> BalancedTrain:
         """The same rows with their folds. Synthetic rows come after the real ones."""

@@ -21,7 +21,7 @@ from tabwright.session import concurrently
 from tabwright.sources import files
 from tabwright.sources.runs import Run
 from tabwright.workflow import stages
-from tabwright.workflow.matrix import Roles
+from tabwright.workflow.matrix import Roles, SelectionSettings
 
 MISSING_CATEGORY = "Unknown"
 RARE_CATEGORY = "Other"
@@ -113,14 +113,19 @@ class TablePreparation:
 
 
 def classify_table(
-    run: Run, df: DataFrame, spec: TableSpec, settings: ClassifierSettings | None = None, seed: int = 42
+    run: Run,
+    df: DataFrame,
+    spec: TableSpec,
+    settings: ClassifierSettings | None = None,
+    seed: int = 42,
+    selection: SelectionSettings = SelectionSettings(),
 ) -> DataFrame:
     """Split, prepare, rebalance, select, train and evaluate. Returns every labelled row's split and prediction.
 
     The run's folder then holds ``splits``, ``preparation``, ``features``, ``model``, ``predictions`` and ``metrics``.
     """
     settings, roles = settings or LogisticSettings(), spec.roles
-    run.insist_on("spec", {**asdict(spec), "model": asdict(settings), "seed": seed})
+    run.insist_on("spec", {**asdict(spec), **asdict(selection), "model": asdict(settings), "seed": seed})
     with run.stage("split"):
         splits = stages.keep_split(run, select_columns(df, spec.columns), roles, seed)
 
@@ -130,7 +135,7 @@ def classify_table(
 
     with run.stage("prepare"):
         matrix = stages.keep_features(run, roles, prepare)
-    return stages.select_train_evaluate(run, matrix, settings, seed)
+    return stages.select_train_evaluate(run, matrix, selection, settings, seed)
 
 
 def _as_categories(df: DataFrame, names: Sequence[str]) -> DataFrame:

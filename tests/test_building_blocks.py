@@ -59,6 +59,7 @@ def test_rows_are_repeated_exactly(spark):
 def test_many_modest_counts_are_not_expanded_by_one_task(spark):
     counts = spark.range(0, 100, 1, 1).withColumn("times", F.lit(100))
     assert largest_partition_share(repeat_rows(counts, "times", "copy", 100 * 100)) < 0.5
+    assert repeat_rows(counts, "times", "copy", 100 * 100).rdd.getNumPartitions() == 84
 
 
 @pytest.mark.usefixtures("at_any_size")

@@ -1,5 +1,3 @@
-import tracemalloc
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,14 +5,17 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from tabwright.kernels.neighbours import nearest_within
-from tabwright.operators import neighbours
+from tabwright.kernels import neighbours as kernel
+from tabwright.kernels.neighbours import Nearest, PointTree
+from tabwright.operators import cells
 from tabwright.operators.impute_similar import ClusterImputer, NeighbourImputer
-from tabwright.operators.neighbours import NeighbourIndex
+from tabwright.operators.neighbours import NeighbourIndex, Probing
 from tabwright.operators.rebalance import adasyn
+from tabwright.plans import cleaning, selection
+from tabwright.session import ROWS_PER_TASK
 from tabwright.sources.scratch import materialize
 from tests import brute_force
-from tests.support import matrix_frame, values
+from tests.support import matrix_frame, physical_plan, session_settings, values
 
 
 def awkward_points(random: np.random.Generator, count: int) -> np.ndarray:
@@ -28,8 +29,21 @@ def awkward_points(random: np.random.Generator, count: int) -> np.ndarray:
 
 
 def nearest_ids(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int) -> list[list[int]]:
-    _, found, _ = nearest_within(points, ids, queries, np.full(len(queries), np.inf), k, slack=0.0)
-    return ids[found].reshape(len(queries), -1).tolist()
+    return PointTree.of(points, ids).search(queries, Nearest.within(len(queries), k)).ids[:, :len(points)].tolist()
+
+
+def point_frame(spark, points: np.ndarray, ids: np.ndarray | None = None):
+    ids = range(len(points)) if ids is None else ids.tolist()
+    return spark.createDataFrame(zip(ids, points.tolist(), ids), "id bigint, vector array<double>, tag bigint")
+
+
+def found_ids(index: NeighbourIndex, queries) -> list[list[int]]:
+    return [[item.id for item in row] for row in values(index.search(materialize(queries)), "neighbours")]
+
+
+def visits_per_query(index: NeighbourIndex, queries) -> float:
+    asked = materialize(queries)
+    return index._visitors(index._search_at_home(asked)).count() / asked.rows
 
 
 @settings(deadline=None, max_examples=40, database=None)
@@ -51,39 +65,34 @@ def test_search_within_a_cell_equals_brute_force(points, k):
 def test_a_bounded_search_keeps_ties_on_the_bound_and_nothing_beyond():
     points, ids = np.array([[0.0], [1.0], [-1.0], [2.0], [5.0]]), np.array([4, 3, 2, 1, 0])
     queries, bounds = np.array([[0.0], [3.5], [9.0]]), np.array([1.0, 2.0, np.inf])
-    asker, found, distances = nearest_within(points, ids, queries, bounds, 4, slack=0.0)
-    assert list(zip(asker, ids[found])) == [(0, 4), (0, 2), (0, 3), (2, 0), (2, 1), (2, 3), (2, 4)]
-    assert distances == pytest.approx([0, 1, 1, 16, 49, 64, 81])
+    nearest = PointTree.of(points, ids).search(queries, Nearest.within(3, 4, bounds))
+    found = np.nonzero(nearest.positions >= 0)
+    assert list(zip(found[0], nearest.ids[found])) == [(0, 4), (0, 2), (0, 3), (2, 0), (2, 1), (2, 3), (2, 4)]
+    assert nearest.distances[found] == pytest.approx([0, 1, 1, 16, 49, 64, 81])
 
 
-def test_points_that_differ_by_float_noise_tie_without_all_pairs_being_held():
+@pytest.mark.parametrize("noise", [1e-12, 1e-7, 1e-5])
+def test_a_cloud_of_nearly_equal_points_is_settled_without_comparing_all_pairs(noise, monkeypatch):
+    compared, estimate = [], kernel._estimate_distances
+    monkeypatch.setattr(kernel, "_estimate_distances", lambda a, b: compared.append(len(a) * len(b)) or estimate(a, b))
     random = np.random.default_rng(12)
-    points = np.vstack([1 + 1e-7 * random.normal(size=(3000, 2)), random.normal(size=(500, 2))])
+    points = np.vstack([1 + noise * random.normal(size=(20_000, 2)), random.normal(size=(500, 2))])
     ids = random.permutation(len(points))
-    tracemalloc.start()
-    try:
-        found = nearest_ids(points, ids, points, 5)
-        _, peak_bytes = tracemalloc.get_traced_memory()
-    finally:
-        tracemalloc.stop()
-    assert found[::7] == [brute_force.nearest(points, ids, query, 5)[0].tolist() for query in points[::7]]
-    assert peak_bytes < 3000 * 3000 * 24
+    found = nearest_ids(points, ids, points, 5)
+    assert found[::47] == [brute_force.nearest(points, ids, query, 5)[0].tolist() for query in points[::47]]
+    assert sum(compared) < 1500 * len(points)
 
 
 @pytest.mark.usefixtures("at_any_size")
-@pytest.mark.parametrize("slack", [0.0, 0.5])
-def test_distributed_search_equals_brute_force(spark, slack):
+def test_distributed_search_equals_brute_force(spark):
     random = np.random.default_rng(2)
     points, queries, ids = awkward_points(random, 900), awkward_points(random, 600), random.permutation(900)
-    index = NeighbourIndex.build(
-        spark.createDataFrame(zip(ids.tolist(), points.tolist(), ids.tolist()), ["id", "vector", "tag"]), 5
-    )
-    asked = materialize(spark.createDataFrame(enumerate(queries.tolist()), ["id", "vector"]))
-    for query, found in zip(queries, values(index.search(asked, slack), "neighbours"), strict=True):
+    index = NeighbourIndex.build(point_frame(spark, points, ids), 5)
+    answers = values(index.search(materialize(point_frame(spark, queries))), "neighbours")
+    for query, found in zip(queries, answers, strict=True):
         wanted_ids, wanted_distances = brute_force.nearest(points, ids, query, 5)
-        assert [item.id for item in found] == [item.tag for item in found]
-        assert np.all(np.sqrt([item.distance for item in found]) <= (1 + slack) * wanted_distances + 1e-6)
-        assert slack or [item.id for item in found] == wanted_ids.tolist()
+        assert [item.id for item in found] == [item.tag for item in found] == wanted_ids.tolist()
+        assert np.sqrt([item.distance for item in found]) == pytest.approx(wanted_distances, abs=1e-6)
 
 
 def test_copies_of_a_point_are_reduced_before_the_search(spark):
@@ -169,15 +178,53 @@ def test_adasyn_adds_nothing_where_it_cannot(spark, labels):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_overfull_cells_are_shared_out_and_still_searched_exactly(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_MAX_CELLS", 2)
+def test_overfull_cells_are_cut_again_and_a_saved_index_is_searched_exactly(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cells, "_CELLS_PER_CUT", 2)
     random = np.random.default_rng(11)
     points, queries = random.normal(size=(1200, 3)).round(1), awkward_points(random, 200)
-    rows = spark.createDataFrame(enumerate(points.tolist()), ["id", "vector"]).withColumn("tag", F.lit(0))
-    index = NeighbourIndex.build(rows, 5)
-    assert index.annexes and index.points.groupBy("_cell").count().agg(F.max("count")).first()[0] < 220
-    found = values(
-        index.search(materialize(spark.createDataFrame(enumerate(queries.tolist()), ["id", "vector"]))), "neighbours"
-    )
+    built = NeighbourIndex.build(point_frame(spark, points), 5)
+    assert len(built.levels) > 1 and built.points.groupBy("_cell").count().agg(F.max("count")).first()[0] <= 120
+    built.save(spark, str(tmp_path))
+    index = NeighbourIndex.load(spark, str(tmp_path))
     wanted = [brute_force.nearest(points, np.arange(1200), query, 5)[0].tolist() for query in queries]
-    assert [[item.id for item in row] for row in found] == wanted
+    assert found_ids(index, point_frame(spark, queries)) == wanted
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        assert "In(_cell" in physical_plan(index.search(materialize(point_frame(spark, queries[-40:]))))
+
+
+@pytest.mark.parametrize("spread", [1.0, 1e-8], ids=["scattered", "nearly equal"])
+def test_visits_per_query_stay_flat_as_the_points_grow_tenfold(spark, monkeypatch, spread):
+    monkeypatch.setattr(cells, "_CELLS_PER_CUT", 16)
+    points = point_frame(spark, spread * np.random.default_rng(13).random((30_000, 2)))
+    with session_settings(spark, {ROWS_PER_TASK: 1000}):
+        indexes = [NeighbourIndex.build(points.where(f"id < {size}"), 5) for size in (3000, 30_000)]
+        few, many = (visits_per_query(index, points.where("id < 1000")) for index in indexes)
+    assert [len(index.levels) for index in indexes] == [1, 2] and many < 1.6 * few and many <= 5
+
+
+def test_probing_bounds_the_visits_in_many_dimensions(spark):
+    points = np.random.default_rng(14).normal(size=(4000, 25))
+    rows = point_frame(spark, points)
+    index = NeighbourIndex.build(rows, 6, Probing(probes=3, cell_rows=200))
+    assert visits_per_query(index, rows.where("id < 200")) == 3
+    furthest = [ids[-1] for ids in found_ids(index, rows.where("id < 200"))]
+    wanted = [brute_force.nearest(points, np.arange(4000), query, 6)[1][-1] for query in points[:200]]
+    assert np.mean(np.linalg.norm(points[furthest] - points[:200], axis=1) <= 1.2 * np.array(wanted)) > 0.95
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "options"),
+    [
+        (selection.approx_adasyn, "feature_rows", {"probes": 1, "cell_rows": 300}),
+        (cleaning.approx_impute_knn, "split_passengers", {}),
+    ],
+    ids=["adasyn", "impute"],
+)
+def test_approximate_jobs_ignore_task_size_partitions_and_files(spark, tables, tmp_path, job, table, options):
+    spark.read.parquet(f"{tables}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    wanted = sorted(job(spark, tables, **options).collect())
+    other = spark.newSession()
+    other.conf.set(ROWS_PER_TASK, 2000)
+    other.conf.set("spark.sql.shuffle.partitions", 7)
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert sorted(job(other, str(tmp_path), **options).collect()) == wanted

@@ -52,7 +52,12 @@ def test_scans_read_only_the_columns_they_need(spark, small_tables, job, columns
 
 def test_the_cohort_is_filtered_in_the_scan(spark, small_tables):
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", full_plan(cleaning.filter_cohort(spark, small_tables)))
-    assert "EqualTo(pclass,3)" in pushed and "EqualTo(sex,male)" in pushed
+    assert "EqualTo(pclass,3)" in pushed and "EqualTo(sex,male)" in pushed and "GreaterThan(age,60.0)" in pushed
+
+
+def test_the_fences_are_applied_in_the_scan(spark, small_tables):
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", full_plan(exploration.iqr_outliers(spark, small_tables)))
+    assert re.search(r"Or\(LessThan\(fare,.+\),GreaterThan\(fare,.+\)\)", pushed)
 
 
 @pytest.mark.usefixtures("as_if_large")
