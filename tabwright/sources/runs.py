@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.errors import SettingsError
 from tabwright.sources import files
-from tabwright.sources.scratch import new_folder
+from tabwright.sources.scratch import new_folder, scratch_scope
 
 logger = logging.getLogger("tabwright")
 
@@ -26,6 +26,8 @@ class Run:
 
     Without a folder, the run gets a new one under ``spark.checkpoint.dir``. ``settings`` identify the run: a folder
     that was started with other settings is refused, because what it holds would not belong to this run.
+
+    The intermediate results that go into an output are removed as soon as it is written.
     """
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None, **settings: Any):
@@ -52,7 +54,8 @@ class Run:
     def save(self, name: str, write: Callable[[str], None]) -> str:
         """Call ``write`` with a path to fill, unless the output exists already. Returns the output's path."""
         if not self.has(name):
-            files.publish(self.spark, self.path(name), write)
+            with scratch_scope(self.spark):
+                files.publish(self.spark, self.path(name), write)
         return self.path(name)
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +67,8 @@ class Run:
         """Like :meth:`write_table`, but a restart does not even call ``build``."""
         if self.has(name):
             return self.spark.read.parquet(self.path(name))
-        return self.write_table(name, build(), partition_by)
+        with scratch_scope(self.spark):
+            return self.write_table(name, build(), partition_by)
 
     def report(self, name: str, document: Any) -> None:
         """Log a small result and keep it as ``<name>.json``."""
@@ -75,7 +79,8 @@ class Run:
     def keep_document(self, name: str, build: Callable[[], Any]) -> Any:
         """A report that later steps rely on. A restart reads it back instead of calling ``build``."""
         if not self.has(f"{name}.json"):
-            self.report(name, build())
+            with scratch_scope(self.spark):
+                self.report(name, build())
         return self.read_document(name)
 
     def read_document(self, name: str) -> Any:

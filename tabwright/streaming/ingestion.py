@@ -15,7 +15,7 @@ from tabwright.sources.runs import Run
 from tabwright.sources.scratch import materialize
 from tabwright.sources.sheets import SheetLayout
 from tabwright.sources.tables import stream_table
-from tabwright.streaming.sinks import AppendTable, CompactedTable, run_stream
+from tabwright.streaming.sinks import AppendTable, CompactedTable, in_own_scope, run_stream
 
 _LINE_FIELDS = "file_id bigint, line_no int, line string"
 _BATCHES_PER_SNAPSHOT = 20
@@ -91,7 +91,7 @@ def stream_load_manifests(
     run = Run(spark, "stream_load_manifests", output_dir, data_dir=data_dir)
     loader = SheetLoader.at(run, px.MANIFEST_LAYOUT)
     lines = stream_table(spark, data_dir, px.MANIFEST_LINES, files_per_batch).select(*sheets.LINE_KEYS, "line")
-    run_stream(run, lines.dropDuplicates(sheets.LINE_KEYS).writeStream.foreachBatch(loader.load))
+    run_stream(run, lines.dropDuplicates(sheets.LINE_KEYS).writeStream.foreachBatch(in_own_scope(loader.load)))
     return loader.rows.read()
 
 

@@ -12,7 +12,7 @@ from tabwright.plans.scoring import saved_scorer
 from tabwright.sources.runs import Run
 from tabwright.sources.scratch import materialize
 from tabwright.sources.tables import stream_table
-from tabwright.streaming.sinks import AppendTable, run_stream
+from tabwright.streaming.sinks import AppendTable, in_own_scope, run_stream
 
 _KEPT = (px.BOARDING_ID, "boarded_at")
 
@@ -40,5 +40,5 @@ def stream_score_boardings(
         arrivals = materialize(batch).frame
         scores.append(batch_id, lambda: scorer.score(arrivals, _KEPT))
 
-    run_stream(run, boardings.writeStream.foreachBatch(score))
+    run_stream(run, boardings.writeStream.foreachBatch(in_own_scope(score)))
     return scores.read()

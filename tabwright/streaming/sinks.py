@@ -1,14 +1,15 @@
 """Parquet tables that a stream appends to or upserts into, exactly once.
 
 Each micro-batch is published whole, as the partition ``batch=<id>``. Spark replays a batch with the same id and
-rows after a failure, so a partition that exists already is simply kept.
+rows after a failure, so a partition that exists already is simply kept. Snapshots and changes expire once two newer
+snapshots exist; those that an earlier run of the stream wrote are left to their owner.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tabwright.functions.columns import all_quoted
 from tabwright.session import trigger_interval, unless_set
 from tabwright.sources import files
 from tabwright.sources.runs import Run
-from tabwright.sources.scratch import materialize
+from tabwright.sources.scratch import materialize, scratch_scope
 
 _BATCH = "batch"
 # The state holds every id seen so far, which the default store would keep on the executors' heaps.
@@ -39,6 +40,7 @@ class AppendTable:
     spark: SparkSession
     folder: str
     schema: StructType
+    _written: dict[int, str] = field(default_factory=dict, compare=False)
 
     @classmethod
     def at(cls, run: Run, name: str, schema: StructType) -> AppendTable:
@@ -53,6 +55,12 @@ class AppendTable:
         path = f"{self.folder}/{_BATCH}={batch_id}"
         if not files.exists(self.spark, path):
             files.publish(self.spark, path, build().select(all_quoted(self.schema.names)).write.parquet)
+            self._written[batch_id] = path
+
+    def expire(self, before: int) -> None:
+        """Remove the partitions of earlier batches, as far as this very object wrote them."""
+        for batch_id in [number for number in self._written if number < before]:
+            files.remove(self.spark, self._written.pop(batch_id))
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """All batches or the given ones; ``numbered`` keeps the ``batch`` column."""
@@ -88,6 +96,7 @@ class CompactedTable:
             self.changes.append(batch_id, lambda: rows)
         else:
             self.snapshots.append(batch_id, lambda: needed(self.read(before=batch_id).unionByName(rows)))
+            _expire_history(self.snapshots, self.changes)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a batch."""
@@ -99,7 +108,7 @@ class CompactedTable:
 class UpsertTable:
     """A table with one row per key. A batch writes only its changed rows, and now and then a whole ``snapshot``.
 
-    Readers merge the latest snapshot with the ``changes`` after it; everything older is history and can be expired.
+    Readers merge the latest snapshot with the ``changes`` after it; everything older is history.
     """
 
     snapshots: AppendTable
@@ -119,6 +128,7 @@ class UpsertTable:
             self.changes.append(batch_id, lambda: changed)
         elif self.snapshots.batches():
             self.snapshots.append(batch_id, lambda: self._merged(self.read(), changed))
+            _expire_history(self.snapshots, self.changes)
         else:
             self.snapshots.append(batch_id, lambda: changed)
 
@@ -137,6 +147,16 @@ class UpsertTable:
         return rows.join(changed.select(key.alias("_key")), key == F.col("_key"), "anti").unionByName(changed)
 
 
+def in_own_scope(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``handle`` for ``foreachBatch``, with each batch's intermediate results removed when the batch ends."""
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return scoped
+
+
 def run_stream(run: Run, writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the run's checkpoint.
 
@@ -157,7 +177,7 @@ def keep_up_to_date(
 ) -> DataFrame:
     """Upsert a streaming aggregation into the run's table ``name``, and return that table."""
     table = UpsertTable.at(run, name, aggregates.schema, keys, snapshot_every)
-    run_stream(run, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
+    run_stream(run, aggregates.writeStream.outputMode("update").foreachBatch(in_own_scope(table.upsert)))
     return table.read()
 
 
@@ -165,6 +185,13 @@ def _snapshots_and_changes(run: Run, name: str, schema: StructType) -> list[Appe
     return [AppendTable.at(run, f"{name}/{part}", schema) for part in ("snapshots", "changes")]
 
 
+def _expire_history(snapshots: AppendTable, changes: AppendTable) -> None:
+    """The snapshot before the latest stays, with its changes: a replay or a reader under way may still need them."""
+    for previous in snapshots.batches()[-2:-1]:
+        snapshots.expire(before=previous)
+        changes.expire(before=previous)
+
+
 def _current_batches(
     snapshots: AppendTable, changes: AppendTable, before: float = math.inf
 ) -> tuple[list[int], list[int]]:
