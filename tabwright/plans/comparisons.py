@@ -6,27 +6,34 @@ The variants share one table, in which each adds only the columns that it change
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.errors import SettingsError
 from tabwright.functions.columns import text_sql
 from tabwright.operators import metrics, outliers
-from tabwright.operators.classifiers import PROBABILITY
+from tabwright.operators.classifiers import PROBABILITY, save_classifier
 from tabwright.operators.encode import OneHotEncoder
 from tabwright.operators.impute import impute_constant
 from tabwright.operators.impute_similar import ClusterImputer
-from tabwright.operators.logistic import Fit, fit_logistic_models
+from tabwright.operators.logistic import Fit, LogisticModel, fit_logistic_models
 from tabwright.operators.outliers import Bounds
 from tabwright.operators.quantiles import QUARTILES, column_quantiles
 from tabwright.operators.scale import Scaler
 from tabwright.operators.splitting import SPLIT, VAL, is_train
 from tabwright.operators.training_rows import TrainingRows
 from tabwright.plans import passengers as px
-from tabwright.plans.preparation import Preparation, clean
+from tabwright.plans.preparation import Preparation, clean, prepare
 from tabwright.session import concurrently
+from tabwright.sources.runs import Run
+from tabwright.sources.scratch import scratch_scope, scratch_table
+from tabwright.sources.tables import report_frame
+from tabwright.workflow import stages
+from tabwright.workflow.matrix import SelectionSettings
 
+_DERIVED_GROUPS = ("ticket_count", "title", "deck", "home_dest")
 _WITHIN_FENCES, _BEYOND_FENCES = 0, 1
 # The numeric features that each treatment changes. Removing rows moves the scaling of all of them.
 _CHANGED_BY = {
@@ -54,9 +61,7 @@ def compare_outlier_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for treatment, changed in _CHANGED_BY.items()
     }
-    rows = preparation.finish(treated)
-    train = TrainingRows.of(rows.where(is_train()), _all_features(fits), px.LABEL, "fare_side", parts=2)
-    results = _evaluate_variants(train, rows.where(~is_train()), fits)
+    results = _evaluate_variants(scratch_table(preparation.finish(treated)), fits, "fare_side", parts=2)
     return results.selectExpr("variant as treatment", SPLIT, "n_train", "n_rows", "accuracy", "auc")
 
 
@@ -75,14 +80,77 @@ def compare_deck_imputers(spark: SparkSession, data_dir: str, seed: int = px.SEE
         "clusters": Fit(features=[*px.NUMERIC_FEATURES, *others, *cluster_decks]),
     }
     rows = preparation.finish(clustered.where(is_train() | (F.col(SPLIT) == VAL)))
-    train = TrainingRows.of(rows.where(is_train()), _all_features(fits), px.LABEL)
-    results = _evaluate_variants(train, rows.where(~is_train()), fits)
+    results = _evaluate_variants(scratch_table(rows), fits)
     methods = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(fits))).alias("variant"))
     return methods.join(results, "variant", "left").selectExpr(
         "variant as method", f"{n_imputed}L as n_imputed", f"{n_val}L as n_val", "accuracy", "auc"
     )
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ticket count, title, deck and destination each add to a model on the plain columns.
+
+    Each group is added to the ``plain`` features and taken from ``all``. ``auc_gain`` is measured against ``plain``.
+    """
+    preparation, rows = prepare(px.read(spark, data_dir, px.SPLIT_SHEET))
+    sources = {indicator.output: indicator.source for indicator in preparation.encoder.indicators}
+
+    def without(*groups: str) -> Fit:
+        return Fit(features=[name for name in preparation.features if sources.get(name, name) not in groups])
+
+    fits = {"plain": without(*_DERIVED_GROUPS), "all": without()}
+    for group in _DERIVED_GROUPS:
+        fits |= {f"with_{group}": without(*set(_DERIVED_GROUPS) - {group}), f"without_{group}": without(group)}
+    results = _evaluate_variants(scratch_table(rows), fits)
+    gain = f"auc - max(if(variant = 'plain', auc, null)) over (partition by {SPLIT}) as auc_gain"
+    return results.selectExpr("variant as feature_set", SPLIT, "n_features", "n_rows", "accuracy", "auc", gain)
+
+
+def tune_feature_selection(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Sequence[float] = (0, 0.01, 0.05),
+    feature_counts: Sequence[int] = (5, 10, 15, 25),
+    seed: int = px.SEED,
+) -> DataFrame:
+    """Choose the variance threshold and the number of features by the validation accuracy of their model.
+
+    Ties go to fewer features, then to the higher threshold. The rows are rebalanced and the features scored once, and
+    all models are fitted in the same passes. For the best setting it reports ``selected_features`` and writes
+    ``model``, ``predictions`` and the ``metrics`` of validation and test.
+    """
+    grid = sorted(
+        {SelectionSettings(float(threshold), count) for threshold in thresholds for count in feature_counts},
+        key=lambda settings: (settings.max_features, -settings.variance_threshold),
+    )
+    if not grid:
+        raise SettingsError("name at least one threshold and one number of features")
+    run = Run(spark, "tune_feature_selection", output_dir, data_dir=data_dir, seed=seed, grid=list(map(asdict, grid)))
+    matrix = px.read_features(spark, data_dir).filled(run)
+    with scratch_scope(spark):
+        train = matrix.balanced(run, seed)
+        shortlist = train.shortlist(SelectionSettings(min(thresholds)))
+        chosen = {settings: tuple(shortlist.selected_under(settings)) for settings in grid}
+        distinct = list(dict.fromkeys(chosen.values()))
+        rows = TrainingRows.of(train.rows, matrix.features, px.LABEL).spread_for(len(distinct))
+        models = fit_logistic_models(rows, [Fit(features=features) for features in distinct])
+        found = {row.slot: row for row in _evaluate_models(models, matrix.rows.where(F.col(SPLIT) == VAL)).collect()}
+
+    figures = dict.fromkeys(distinct, (0, None, None))
+    figures |= {distinct[slot]: (row.n_rows, row.accuracy, row.auc) for slot, row in found.items()}
+    best = max(grid, key=lambda settings: figures[chosen[settings]][1] or 0)
+    run.report("selected_features", chosen[best])
+    run.save(stages.MODEL, lambda path: save_classifier(spark, models[distinct.index(chosen[best])], path))
+    stages.keep_predictions(run, matrix)
+    table = [
+        (tried.variance_threshold, tried.max_features, "|".join(names), len(names), *figures[names], tried == best)
+        for tried, names in chosen.items()
+    ]
+    setting = "threshold double, max_features int, features string, n_features int"
+    return report_frame(spark, table, f"{setting}, n_val bigint, val_accuracy double, val_auc double, best boolean")
+
+
 def _with_treatments(rows: DataFrame) -> DataFrame:
     """Add the scaled ``<feature>_<treatment>`` of each changed feature, and the ``fare_side`` of the fences."""
     fare = column_quantiles(rows.where(is_train()), ["fare"], {"low": 0.05, **QUARTILES, "high": 0.95})["fare"]
@@ -114,18 +182,22 @@ def _with_cluster_decks(rows: DataFrame, seed: int) -> tuple[DataFrame, Sequence
     return encoder.transform(imputer.transform(rows)), encoder.outputs
 
 
-def _all_features(fits: Mapping[str, Fit]) -> list[str]:
-    return list(dict.fromkeys(name for fit in fits.values() for name in fit.features))
-
-
-def _evaluate_variants(train: TrainingRows, held_out: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:
-    """Fit each variant's logistic model, and evaluate it per held-out split."""
+def _evaluate_variants(rows: DataFrame, fits: Mapping[str, Fit], part: str | None = None, parts: int = 1) -> DataFrame:
+    """Fit each variant's logistic model on the train rows, and evaluate it per held-out split."""
+    features = list(dict.fromkeys(name for fit in fits.values() for name in fit.features))
+    train = TrainingRows.of(rows.where(is_train()), features, px.LABEL, part, parts)
     models = fit_logistic_models(train.spread_for(len(fits)), list(fits.values()))
     variants = [
-        f"struct({text_sql(name)} as variant, {train.counts[list(fit.parts)].sum()}L as n_train)"
+        f"struct({text_sql(name)} as variant, {train.counts[list(fit.parts)].sum()}L as n_train, "
+        f"{len(fit.features)} as n_features)"
         for name, fit in fits.items()
     ]
+    evaluation = _evaluate_models(models, rows.where(~is_train()))
+    return evaluation.selectExpr("*", f"inline(slice(array({', '.join(variants)}), slot + 1, 1))")
+
+
+def _evaluate_models(models: Sequence[LogisticModel], held_out: DataFrame) -> DataFrame:
+    """The quality of each model, by its ``slot`` in the list, on each split."""
     probabilities = F.array(*[model.probability() for model in models])
     scored = held_out.select(SPLIT, px.LABEL, F.posexplode(probabilities).alias("slot", PROBABILITY))
-    evaluation = metrics.evaluate(scored, px.LABEL, PROBABILITY, ["slot", SPLIT])
-    return evaluation.selectExpr("*", f"inline(slice(array({', '.join(variants)}), slot + 1, 1))")
+    return metrics.evaluate(scored, px.LABEL, PROBABILITY, ["slot", SPLIT])
