@@ -48,6 +48,10 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 def statement_for(job: Job) -> str | None:
-    """The text of ``sql/<job>.sql`` in the job's package: DuckDB SQL over views named like the input tables."""
-    path = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return path.read_text() if path.is_file() else None
+    """The text of ``sql/<job>.sql`` in the job's package: DuckDB SQL over views named like the input tables.
+
+    A stream without such a file has the result of the batch job of the same name.
+    """
+    own = resources.files(job.__module__.rpartition(".")[0] or __package__) / "sql" / f"{job.__name__}.sql"
+    of_batch_twin = resources.files("tabwright.plans") / "sql" / f"{job.__name__.removeprefix('stream_')}.sql"
+    return next((path.read_text() for path in (own, of_batch_twin) if path.is_file()), None)
