@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -71,6 +72,18 @@ def matrix_frame(spark: SparkSession, x: np.ndarray, y: np.ndarray, **extra: np.
     return spark.createDataFrame(pd.DataFrame(columns)).repartition(3), names
 
 
+def unreliable(df: DataFrame) -> DataFrame:
+    """The same rows, but whenever they are read, one task fails after passing its rows on and has to run again."""
+
+    def relay(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 0 and task.attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    return df.mapInArrow(relay, df.schema)
+
+
 def read_report(folder: Path, name: str):
     return json.loads((folder / f"{name}.json").read_text())
 

@@ -178,7 +178,8 @@ def test_grid_search_delivers_its_best_setting(spark, small_tables, tmp_path):
     (best,) = table[table.best].itertuples()
     assert len(table) == 24 and best.mean_accuracy == table.mean_accuracy.max()
     saved = read_report(tmp_path / "model", "model")["settings"]
-    assert saved == {"c": best.c, "penalty": best.penalty, "balanced": best.class_weight == "balanced"}
+    untuned = {"class_weights": None, "max_passes": 100}
+    assert saved == {"c": best.c, "penalty": best.penalty, "balanced": best.class_weight == "balanced", **untuned}
 
 
 def test_new_rows_get_the_exact_fit(spark, small_tables):

@@ -1,5 +1,3 @@
-from dataclasses import asdict
-
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -66,7 +64,8 @@ def test_grid_search_equals_separate_fits(spark, sample):
     df, features = matrix_frame(spark, x, y, fold=fold)
     result = tuning.grid_search(df, features, "y", "fold", tuning.settings_grid([0.01, 1]), folds=3)
     for settings, accuracy in result.accuracies.items():
-        fits = [brute_force.logistic_fit(x[fold != n], y[fold != n], **asdict(settings)) for n in range(3)]
+        tuned = settings.c, settings.penalty, settings.balanced
+        fits = [brute_force.logistic_fit(x[fold != n], y[fold != n], *tuned) for n in range(3)]
         wanted = np.mean(
             [(brute_force.probabilities(x[fold == n], fit) > 0.5) == y[fold == n] for n, fit in enumerate(fits)]
         )

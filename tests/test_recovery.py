@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,19 +9,7 @@ from tabwright.operators.logistic import train_logistic
 from tabwright.operators.rebalance import adasyn
 from tabwright.operators.splitting import stratified_split
 from tabwright.sources.scratch import CHECKPOINT_DIR, materialize
-from tests.support import assert_same_rows, matrix_frame
-
-
-def unreliable(df: DataFrame) -> DataFrame:
-    """The same rows, but whenever they are read, one task fails after passing its rows on and has to run again."""
-
-    def relay(batches):
-        yield from batches
-        task = TaskContext.get()
-        if task.partitionId() == 0 and task.attemptNumber() == 0:
-            raise RuntimeError("lost")
-
-    return df.mapInArrow(relay, df.schema)
+from tests.support import assert_same_rows, matrix_frame, unreliable
 
 
 @pytest.fixture
