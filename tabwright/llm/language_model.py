@@ -4,7 +4,7 @@ Spark counts every training token. The most frequent words get vectors of their
 ending, within which they are told apart by their counts. Every known word, the end of a text and "an unknown word"
 thus have a probability, and these add up to 1 after any history.
 
-Training reads every training token once. The texts are dealt into shards by id; in each round, some shards continue
+Training reads every training token once. The texts are dealt into shards by hash; in each round, some shards continue
 from the current parameters in parallel, and Spark averages what they reach (McDonald et al., 2010).
 """
 
@@ -168,7 +168,7 @@ def _train(texts: DataFrame, vocabulary: _Vocabulary, settings: ModelSettings) -
         shards = math.ceil(vocabulary.tokens / (rounds * settings.shard_tokens))
         tasks = max(min(shards, task_slots(texts.sparkSession)), shards // _SHARDS_PER_TASK)
         dealt = (
-            texts.withColumn("shard", F.pmod(F.xxhash64("id"), rounds * shards))
+            texts.withColumn("shard", F.pmod(F.xxhash64("id", "symbols"), rounds * shards))
             .where(F.col("shard").between(number * shards, (number + 1) * shards - 1))
             .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         )
