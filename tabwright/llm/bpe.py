@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import os
-import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -31,12 +31,13 @@ from tabwright.functions.columns import all_quoted, column
 from tabwright.kernels.arrays import groups, to_lists
 from tabwright.llm.frames import text_of
 from tabwright.llm.kernels.runs import pack_integers, reduce_runs, stretches, unpack_integers
-from tabwright.llm.kernels.words import IS_SPACE, strings_of, text_bytes
+from tabwright.llm.kernels.words import IS_SPACE, byte_set, strings_of, text_bytes
 from tabwright.llm.word_blocks import Resolver, WordBlocks
 from tabwright.session import rows_per_task, task_slots
 
-# In UTF-8, the characters beyond ASCII that Unicode counts as white space.
-_WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+# In UTF-8, the last byte but one of every white space character beyond ASCII.
+_MAY_BE_WIDE_SPACE = byte_set(b"\x80\x81\x9a\xc2")
+_IS_LETTER = byte_set(string.ascii_letters.encode())
 # A byte that UTF-8 never uses.
 _WORD_SEPARATOR = b"\xff"
 _WORDS_PER_CALL = 1000
@@ -61,8 +62,9 @@ class BpeCodec:
             raise SettingsError(f"there is no tokenizer at {path}; name its folder or set TOKENIZER_DIR")
         codec = cls(path.read_text(encoding="utf-8"))
         tokenizer = _tokenizer(codec.definition)
-        words = _spaced_words(pa.array([_PROBE]))[0].to_pylist()
-        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *words))
+        probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+        words = _spaced_words(pa.array([probe]))[0].to_pylist()
+        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, *words))
         if whole != [token for ids in parts for token in ids]:
             raise SettingsError(f"{path} does not encode words independently of each other")
         return codec
@@ -130,12 +132,16 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each word with the white space before it. No token reaches from a word into the space that follows it."""
+    """Cut where no token can reach across: from a word into white space, or from a letter into a stop or comma.
+
+    The tokenizer splits each word further by its own rules, so leaving out a cut is always safe.
+    """
     data, bounds = text_bytes(texts, ending="")
     is_space = IS_SPACE.take(data)
+    spaces = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_cut[[space.end() for space in _WIDE_SPACE.finditer(data)]] = False
+    is_cut[spaces], is_cut[marks] = ~_MAY_BE_WIDE_SPACE[data[spaces - 2]], _IS_LETTER[data[marks - 1]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return strings_of(data, cuts), np.diff(np.searchsorted(cuts, bounds))
