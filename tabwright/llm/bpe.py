@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from tabwright.errors import SettingsError
 from tabwright.functions.columns import all_quoted, column
-from tabwright.kernels.arrays import groups, to_lists
+from tabwright.kernels.arrays import groups, to_blobs, to_lists
 from tabwright.llm.frames import text_of
 from tabwright.llm.kernels.runs import pack_integers, reduce_runs, stretches, unpack_integers
 from tabwright.llm.kernels.words import IS_SPACE, byte_set, strings_of, text_bytes
@@ -69,14 +69,18 @@ class BpeCodec:
             raise SettingsError(f"{path} does not encode words independently of each other")
         return codec
 
-    def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", as_bytes: bool = False
+    ) -> DataFrame:
         """``id_col`` and ``ids``: what the tokenizer gives for the whole text, with no padding, cut or added token.
 
+        The ids are a list or, ``as_bytes``, little-endian unsigned 32-bit integers as training loaders read them.
         Each row gives one row, also if it is repeated or its id is null. A null or empty text has no ids, a text of
         any length is encoded whole, and an empty table gives an empty one. Other columns are ignored.
         """
         blocks = WordBlocks.split(docs, F.struct(column(id_col)), text_of(text_col), _spaced_words)
-        return blocks.join_back(self._encoded_words(blocks), _ids_by_position, "ids array<int>")
+        ids = "ids binary" if as_bytes else "ids array<int>"
+        return blocks.join_back(self._encoded_words(blocks), lambda answers: _ids_by_position(answers, as_bytes), ids)
 
     def decode(self, encoded: DataFrame, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
         """Replace ``ids_col`` by ``text_col``. Special tokens are spelled out, and an end-of-word mark becomes a space.
@@ -181,7 +185,7 @@ def _encode_once(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator
         yield pa.record_batch({"block": batch["block"], "gaps": batch["gaps"], "lengths": lengths, "ids": ids})
 
 
-def _ids_by_position(answers: pa.Table) -> Resolver:
+def _ids_by_position(answers: pa.Table, as_bytes: bool) -> Resolver:
     def unpacked(name: str) -> list[np.ndarray]:
         return [unpack_integers(packed).view(np.int32) for packed in answers[name].to_pylist()] or [np.zeros(0, "i4")]
 
@@ -191,7 +195,8 @@ def _ids_by_position(answers: pa.Table) -> Resolver:
 
     def resolve(slots: np.ndarray, words_per_text: np.ndarray) -> list[pa.Array]:
         rows = row_of_slot[slots]
-        return [to_lists(word_ids.take(rows).values, reduce_runs(np.add, ids_per_word[rows], words_per_text))]
+        ids, ids_per_text = word_ids.take(rows).values, reduce_runs(np.add, ids_per_word[rows], words_per_text)
+        return [to_blobs(ids.to_numpy().astype("<u4"), ids_per_text) if as_bytes else to_lists(ids, ids_per_text)]
 
     return resolve
 

@@ -6,11 +6,6 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``pages
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,14 +148,6 @@ def packing_manifest(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Tokenise, cut and pack ``docs``. A checksum stands in for each piece's ids, so the ids are never shuffled."""
-    pieces = packing.cut_pieces(BpeCodec.load(tokenizer, tokenizer_dir).encode(docs), capacity, end_id)
-    summed = pieces.mapInArrow(_with_checksums, pieces.drop("ids").schema.add("ids_crc32", "long"))
-    return packing.pack_pieces(summed, capacity)
-
-
-def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``ids`` by their CRC-32 as little-endian unsigned 32-bit integers."""
-    for batch in batches:
-        ids = batch["ids"].values.to_numpy().astype("<u4")
-        sums = [zlib.crc32(ids[start:stop]) for start, stop in pairwise(batch["ids"].offsets.to_pylist())]
-        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
+    encoded = BpeCodec.load(tokenizer, tokenizer_dir).encode(docs, as_bytes=True)
+    pieces = packing.cut_pieces(encoded, capacity, end_id)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tabwright.errors import InputError, SettingsError
 from tabwright.functions.columns import all_quoted, column
@@ -25,6 +26,7 @@ _PLAN_COLUMNS = (
     "first_offset bigint, fixed boolean"
 )
 _PLAN_ROW_BYTES = 80
+_ID_BYTES = 4
 
 
 def cut_pieces(
@@ -32,21 +34,24 @@ def cut_pieces(
 ) -> DataFrame:
     """End each document with ``end_id`` and cut it into pieces of ``capacity`` ids, of which the last may be shorter.
 
-    Returns ``id_col``, ``piece`` (from 0), ``start``, ``length`` and ``ids``. Null or empty ids give one piece that
-    holds ``end_id`` alone. Repeated rows and null ids are cut like any others, and other columns are ignored.
+    Returns ``id_col``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, which stay a list or, if they came so,
+    little-endian 32-bit bytes. Null or empty ids give one piece that holds ``end_id`` alone.
+    Repeated rows and null ids are cut like any others, and other columns are ignored.
     """
     if capacity < 1:
         raise SettingsError("a sequence must hold at least one token")
-    ids = F.concat(F.coalesce(column(ids_col), F.array().cast("array<int>")), F.array(F.lit(end_id)))
-    ended = encoded.select(column(id_col).alias("id"), ids.alias("ids"))
-    numbers = F.sequence(F.lit(0), F.expr(f"int((size(ids) - 1) div {capacity})"))
-    start = F.col("piece") * capacity
-    return ended.withColumn("piece", F.explode(numbers)).select(
+    if isinstance(encoded.schema[ids_col].dataType, BinaryType):
+        end, width, size, part = F.lit(end_id.to_bytes(_ID_BYTES, "little")), _ID_BYTES, F.length, F.substring
+    else:
+        end, width, size, part = F.array(F.lit(end_id)), 1, F.size, F.slice
+    ended = encoded.select(column(id_col).alias("id"), F.coalesce(F.concat(column(ids_col), end), end).alias("ids"))
+    tokens, start = (size("ids") / width).cast("int"), F.col("piece") * capacity
+    return ended.withColumn("piece", F.explode(F.sequence(F.lit(0), ((tokens - 1) / capacity).cast("int")))).select(
         F.col("id").alias(id_col),
         "piece",
         start.cast("bigint").alias("start"),
-        F.least(F.size("ids") - start, F.lit(capacity)).cast("bigint").alias("length"),
-        F.slice("ids", start + 1, capacity).alias("ids"),
+        F.least(tokens - start, F.lit(capacity)).cast("bigint").alias("length"),
+        part("ids", start * width + 1, capacity * width).alias("ids"),
     )
 
 
@@ -86,7 +91,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """From packed pieces with ``ids``, one row per sequence: its ``ids`` and the ``offsets`` where its pieces begin."""
     parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-    return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))
+    joined = F.reduce(F.slice("parts.ids", 2, F.size("parts")), F.col("parts.ids")[0], lambda a, b: F.concat(a, b))
+    return parts.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
 def _places(fixed: list[Bins], fitted: list[Bins]) -> Iterator[tuple]:

@@ -105,13 +105,15 @@ def test_repeated_rows_nulls_and_clashing_columns(spark):
         pack_pieces(pieces, 3)
 
 
-def test_sequences_hold_the_pieces_at_their_offsets(spark):
-    encoded = spark.createDataFrame([(n, [n + 2] * n) for n in range(12)], "doc_id bigint, ids array<int>")
+@pytest.mark.parametrize(("ids_type", "form", "width"), [("array<int>", list, 1), ("binary", bytes, 4)])
+def test_sequences_hold_the_pieces_at_their_offsets(spark, ids_type, form, width):
+    rows = [(number, form([number + 2] * number * width)) for number in range(12)]
+    encoded = spark.createDataFrame(rows, f"doc_id bigint, ids {ids_type}")
     packed = pack_pieces(cut_pieces(encoded, 8, end_id=1), 8)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():
         sequence = sequences[piece.sequence_id]
-        assert sequence.ids[piece.offset : piece.offset + piece.length] == piece.ids
+        assert sequence.ids[piece.offset * width : (piece.offset + piece.length) * width] == piece.ids
         assert piece.offset in sequence.offsets
 
 
