@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tabwright.functions.columns import all_quoted, quoted
+from tabwright.functions.columns import all_quoted, column, quoted
 from tabwright.session import broadcast_bytes, rows_per_task
 from tabwright.sources.scratch import materialize
 
@@ -18,6 +18,7 @@ _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
 _SAMPLED_ROWS_PER_TASK = 50
 _ROW_OVERHEAD_BYTES = 24
+_KEYS_NAMED_IN_A_FILTER = 1000
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,24 @@ class LookupTable:
         return F.broadcast(self.frame) if self._is_small() else self.frame
 
     def narrowed_to(self, rows: DataFrame) -> LookupTable:
-        """A table that serves ``rows`` just as well. If they have few keys, this one is scanned but never shuffled."""
+        """A table that serves ``rows`` just as well. If they have few keys, this one is never shuffled.
+
+        Very few keys are also named in a filter, so that a saved table is read only where they can lie.
+        """
         if self._is_small():
             return self
         wanted = LookupTable.build(rows.select(all_quoted(self.keys)).distinct(), self.keys)
         if not wanted._is_small():
             return self
-        return LookupTable.build(self.frame.join(wanted.join_side(), list(self.keys), "semi"), self.keys)
+        first_key, table = column(self.keys[0]), self.frame
+        named = [value for value, in wanted.frame.select(first_key).take(_KEYS_NAMED_IN_A_FILTER + 1)]
+        if len(named) <= _KEYS_NAMED_IN_A_FILTER:
+            table = table.where(first_key.isin([value for value in named if value is not None]))
+        return LookupTable.build(table.join(wanted.join_side(), list(self.keys), "semi"), self.keys)
+
+    def save(self, path: str) -> None:
+        """Write as Parquet; a large table in the order of its keys."""
+        (self.frame if self._is_small() else self.frame.orderBy(all_quoted(self.keys))).write.parquet(path)
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
         """Add the table's other columns to ``rows``. A null key matches nothing.

@@ -163,8 +163,8 @@ class Preparation:
         """Write into a new folder. What grows with the data is kept as tables, and the rest as JSON."""
         concurrently(
             spark,
-            lambda: self.tickets.frame.write.parquet(f"{folder}/tickets"),
-            lambda: self.ages.medians.frame.write.parquet(f"{folder}/ages"),
+            lambda: self.tickets.save(f"{folder}/tickets"),
+            lambda: self.ages.medians.save(f"{folder}/ages"),
             lambda: self.decks.donors.save(spark, f"{folder}/donors"),
         )
         files.write_json(spark, f"{folder}/preparation.json", {
