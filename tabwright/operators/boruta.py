@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.functions.columns import column, vector
@@ -22,9 +23,9 @@ from tabwright.functions.numeric import seeded_hash
 from tabwright.kernels.arrays import groups, to_matrix
 from tabwright.kernels.shadows import Frontier, left_counts, row_sets
 from tabwright.operators.blockwise import block_sum
-from tabwright.operators.quantiles import column_quantiles
+from tabwright.operators.quantiles import Distribution
 from tabwright.operators.splitting import CLASSES, class_counts
-from tabwright.session import concurrently, rows_per_task, task_slots
+from tabwright.session import rows_per_task, task_slots
 from tabwright.sources.scratch import materialize
 
 CONFIRMED, TENTATIVE, REJECTED = "confirmed", "tentative", "rejected"
@@ -142,15 +143,16 @@ class _BinnedRows:
     def of(
         cls, df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], bins: int, seed: int
     ) -> _BinnedRows:
-        spark, levels = df.sparkSession, {f"q{step}": step / bins for step in range(bins + 1)}
-        counts, found = concurrently(
-            spark, lambda: class_counts(df, label), lambda: column_quantiles(df, features, levels)
-        )
-        total = sum(counts.values())
+        spark, total = df.sparkSession, sum(class_counts(df, label).values())
         if not total:
             raise InputError("there are no rows to rank the features on")
-        edges = [np.unique(list(found[name].values()))[:-1] for name in features]
-        ends = np.cumsum([1, *map(len, edges)])
+        holds_a_quantile = f"(n_before * {bins} + n_total - 1) div n_total * n_total < (n_before + n) * {bins}"
+        found = Distribution.of_columns(df, features).ranked(F.expr(holds_a_quantile)).where("n_before + n < n_total")
+        found = sorted(found.selectExpr("value", "(n_before + n) / n_total as share", "column_name").collect())
+        edges, shares = (
+            [np.array([row[figure] for row in found if row.column_name == name]) for name in features]
+            for figure in ("value", "share")
+        )
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -160,15 +162,11 @@ class _BinnedRows:
                     sets = row_sets(np.vstack([np.ones(len(rows), bool), *goes_left])).tobytes()
                     yield pa.record_batch({"label": [value], "hashes": [hashes[rows].tobytes()], "sets": [sets]})
 
-        def set_sizes(batch: pa.RecordBatch) -> np.ndarray:
-            blocks = (np.frombuffer(sets, np.uint64).reshape(ends[-1], -1) for sets in batch["sets"].to_pylist())
-            return sum(np.bitwise_count(sets).sum(axis=1) for sets in blocks)
-
         row_hash = seeded_hash(seed, "rows", keys)
         rows = df.select(vector(features), column(label), row_hash).toDF("vector", "label", "hash")
         tasks = max(1, min(task_slots(spark), total // _FEWEST_ROWS_PER_TASK), total // rows_per_task(spark))
         blocks = materialize(rows.mapInArrow(pack, "label bigint, hashes binary, sets binary").repartition(tasks)).frame
-        return cls(blocks, np.split(block_sum(blocks, set_sizes, (ends[-1],)) / total, ends[:-1])[1:])
+        return cls(blocks, shares)
 
     def grow(self, forests: Sequence[_Forest]) -> None:
         """Add a level to every tree, in one pass over the rows."""

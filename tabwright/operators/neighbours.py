@@ -39,7 +39,7 @@ class Probing:
     """
 
     probes: int = 3
-    cell_rows: int = 8192
+    cell_rows: int = 20_000
     seed: int = 42
 
     def __post_init__(self):
