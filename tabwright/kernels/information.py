@@ -7,8 +7,7 @@ added to the value itself would run out of float digits once a few hundred thous
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +19,12 @@ RANKED_POINT = np.dtype([("at", np.complex128), ("rank", np.int32)])
 _FAR = 1e300
 
 
-def feature_points(batches: Iterator[pa.RecordBatch], steps: Mapping[str, float]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each batch of ``vector``, ``label`` and ``hash`` as points, feature by feature.
-
-    The noise comes from the hash and the feature's name, so no score depends on which other features are scored.
-    """
+def feature_points(batches: Iterator[pa.RecordBatch], steps: Sequence[float]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each batch of ``vector``, ``label`` and ``hash`` as points, feature by feature. The hash seeds the noise."""
     for batch in batches:
         values, hashes = to_matrix(batch["vector"]), batch["hash"].to_numpy()
-        for feature, (name, step) in enumerate(steps.items()):
-            noise = (mixed(hashes, zlib.crc32(name.encode())) >> np.uint64(14)).astype(np.float64)
+        for feature, step in enumerate(steps):
+            noise = (mixed(hashes, feature) >> np.uint64(14)).astype(np.float64)
             yield feature, _points(np.rint(values[:, feature] / step), noise, batch["label"].to_numpy())
 
 

@@ -9,7 +9,7 @@ from the runs' outermost values, so the result does not depend on where the bord
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,7 @@ def mutual_information(
     n = sum(counts.values())
     neighbours = {value: min(k, count - 1) for value, count in counts.items()}
     # A power of two is not moved by the rounding noise in the deviation.
-    steps = {name: 2.0 ** math.floor(math.log2(_TIE_WIDTH * (spreads[name]["std"] or 1))) for name in features}
+    steps = [2.0 ** math.floor(math.log2(_TIE_WIDTH * (spreads[name]["std"] or 1))) for name in features]
     rows = df.select(
         vector(features).alias("vector"),
         column(label).cast("tinyint").alias("label"),
@@ -71,7 +71,7 @@ def mutual_information(
     return {name: max(0.0, float(constant - totals[index] / n)) for index, name in enumerate(features)}
 
 
-def _whole_totals(rows: DataFrame, steps: Mapping[str, float], neighbours: dict[int, int]) -> DataFrame:
+def _whole_totals(rows: DataFrame, steps: Sequence[float], neighbours: dict[int, int]) -> DataFrame:
     """Per feature, the sum over all rows of digamma(number of values closer than the k-th same-class one)."""
 
     def by_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def _whole_totals(rows: DataFrame, steps: Mapping[str, float], neighbours: dict[
     return pieces.groupBy("feature").applyInArrow(settle, "feature bigint, total double")
 
 
-def _totals_by_runs(rows: DataFrame, n: int, steps: Mapping[str, float], neighbours: dict[int, int]) -> DataFrame:
+def _totals_by_runs(rows: DataFrame, n: int, steps: Sequence[float], neighbours: dict[int, int]) -> DataFrame:
     """The sums of :func:`_whole_totals` for features of any length."""
     spark, schema = rows.sparkSession, StructType.fromDDL(_RUN_COLUMNS)
     run_length, run_type = rows_per_task(spark), pa.struct(to_arrow_schema(schema))

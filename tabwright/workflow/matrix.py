@@ -143,6 +143,8 @@ class BalancedTrain:
     def shortlist(self, settings: SelectionSettings = SelectionSettings()) -> Shortlist:
         variances = selection.variances(self.rows, self.matrix.features)
         varying = selection.above_threshold(variances, settings.variance_threshold)
+        # A feature's place seeds its tie-breaking noise, so those that only a lower threshold lets in come last.
+        varying.sort(key=lambda name: variances[name] <= selection.MIN_VARIANCE)
         scores = mutual_information(self.rows, varying, self._label, self._keys, seed=self.seed)
         return Shortlist(variances, scores, selection.top_features(scores, settings.max_features))
 
