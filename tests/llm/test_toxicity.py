@@ -78,12 +78,13 @@ def test_near_copies_do_not_turn_their_words_into_markers(model):
     assert len(model.example_ids) < 410
 
 
-def test_new_texts_are_told_apart_with_evidence(spark, model):
+def test_new_texts_are_told_apart_with_evidence(spark, labelled, model):
     random = np.random.default_rng(2)
     texts = [(prose if number % 2 else insulting)(random, words) for number, words in enumerate([10, 80, 300] * 20)]
     scored = by_id(model.score(documents(spark, texts)))
     assert [row.score >= 0.5 for row in scored] == [True, False] * 30
-    assert set(scored[0].markers) & set(INSULTS) and scored[0].evidence[0].example % 8 == 0
+    nearest, labels = scored[0].evidence[0], dict(labelled[1].collect())
+    assert set(scored[0].markers) & set(INSULTS) and labels[nearest.example] == nearest.toxic == 1
     cosines = [voter.cosine for voter in scored[0].evidence]
     assert cosines == sorted(cosines, reverse=True) and 0 < cosines[-1]
 
