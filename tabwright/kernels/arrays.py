@@ -31,6 +31,19 @@ def from_blobs(blobs: ArrowColumn, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they fill ``size`` bytes."""
+    waiting, filled = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        filled += batch.nbytes
+        if filled >= size:
+            yield pa.Table.from_batches(waiting)
+            waiting, filled = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key with the positions that hold it."""
     order = np.argsort(keys, kind="stable")

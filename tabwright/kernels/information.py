@@ -7,53 +7,42 @@ added to the value itself would run out of float digits once a few hundred thous
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from tabwright.kernels.arrays import groups, mixed, to_matrix
+from tabwright.kernels.arrays import mixed, to_blobs, to_matrix
 
 POINT = np.dtype([("at", np.complex128), ("label", np.int8)])
 RANKED_POINT = np.dtype([("at", np.complex128), ("rank", np.int32)])
 _FAR = 1e300
 
-
-def feature_points(batches: Iterator[pa.RecordBatch], steps: Sequence[float]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each batch of ``vector``, ``label`` and ``hash`` as points, feature by feature. The hash seeds the noise."""
-    for batch in batches:
-        values, hashes = to_matrix(batch["vector"]), batch["hash"].to_numpy()
-        for feature, step in enumerate(steps):
-            noise = (mixed(hashes, feature) >> np.uint64(14)).astype(np.float64)
-            yield feature, _points(np.rint(values[:, feature] / step), noise, batch["label"].to_numpy())
+FeaturePoints = tuple[int, np.ndarray]
 
 
-def sorted_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Sorted batches of ``feature``, ``value``, ``noise`` and ``label`` as runs of up to ``length`` of one feature."""
-    current, waiting = None, np.empty(0, POINT)
-    for batch in batches:
-        features, *columns = (values.to_numpy() for values in batch.columns)
-        for feature, rows in groups(features):
-            if feature != current and len(waiting):
-                yield current, waiting
-                waiting = waiting[:0]
-            current, waiting = feature, np.concatenate([waiting, _points(*columns)[rows]])
-            while len(waiting) > length:
-                yield current, waiting[:length]
-                waiting = waiting[length:]
-    if len(waiting):
-        yield current, waiting
+def feature_points(blocks: Iterable[pa.RecordBatch | pa.Table], steps: Sequence[float]) -> Iterator[FeaturePoints]:
+    """Each block of ``vector``, ``label`` and ``hash`` as points, feature by feature. The hash seeds the noise."""
+    for block in blocks:
+        values, hashes, labels = to_matrix(block["vector"]), block["hash"].to_numpy(), block["label"].to_numpy()
+        for feature, step in enumerate(steps):
+            points = np.empty(len(values), POINT)
+            points["at"].real = np.rint(values[:, feature] / step)
+            points["at"].imag = mixed(hashes, feature) >> np.uint64(14)
+            points["label"] = labels
+            yield feature, points
 
 
-def _points(values: np.ndarray, noise: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    points = np.empty(len(values), POINT)
-    points["at"], points["label"] = values + 1j * noise, labels
-    return points
+def by_range(points: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The numbers of those ranges between the sorted ``cuts`` that hold points, and each one's points as a blob."""
+    ranges = cuts.searchsorted(points["at"], "right").astype(np.min_scalar_type(len(cuts)))
+    sizes = np.bincount(ranges)
+    return np.flatnonzero(sizes), to_blobs(points.take(np.argsort(ranges, kind="stable")), sizes[sizes > 0])
 
 
 def in_order(points: np.ndarray) -> np.ndarray:
-    by_noise = np.argsort(points["at"].imag)
-    return points[by_noise[np.argsort(points["at"].real[by_noise], kind="stable")]]
+    by_noise = points.take(np.argsort(points["at"].imag))
+    return by_noise.take(np.argsort(by_noise["at"].real, kind="stable"))
 
 
 def kth_distance(ordered: np.ndarray, k: int) -> np.ndarray:
@@ -72,11 +61,15 @@ def settle_run(points: np.ndarray, neighbours: dict[int, int], is_whole: bool) -
     Unless the run is the feature's whole, a class's outermost ``k`` points on each side may reach beyond it.
     """
     everyone, total = np.ascontiguousarray(points["at"]), 0.0
+    if everyone[0].real == everyone[-1].real:
+        # Among equal values only the noise counts, and real numbers compare several times faster.
+        everyone = everyone.imag.copy()
     for label, k in neighbours.items():
         at, inner = everyone[points["label"] == label], slice(None) if is_whole else slice(k, -k)
         centres, radii = at[inner], kth_distance(at, k)[inner]
         closer = everyone.searchsorted(centres + radii, "left") - everyone.searchsorted(centres - radii, "right")
-        total += digamma(np.maximum(closer, 1)).sum()
+        tally = np.bincount(np.maximum(closer, 1))
+        total += (tally[tally > 0] * digamma(np.flatnonzero(tally))).sum()
     return float(total)
 
 
@@ -86,16 +79,19 @@ def run_borders(points: np.ndarray, neighbours: dict[int, int]) -> tuple[list[tu
     The rim has each class's outermost ``2k`` points as ``(value, noise, label, is_open)``: the unsettled ones and those
     that they may have as neighbours. The margin has all points out there, of any class, with their ranks.
     """
-    rim, ranks = [], np.arange(len(points))
-    in_margin = np.zeros(len(points), bool)
+    rim, in_margin = [], np.zeros(len(points), bool)
     for label, k in neighbours.items():
-        is_member = points["label"] == label
-        depth = np.minimum(is_member.cumsum(), is_member[::-1].cumsum()[::-1]) - is_member
-        in_margin |= depth < 2 * k
-        on_rim = is_member & (depth < 2 * k)
-        rim += [(at.real, at.imag, label, bool(deep < k)) for at, deep in zip(points["at"][on_rim], depth[on_rim])]
-    margin = np.empty(in_margin.sum() + 1, RANKED_POINT)
-    margin["at"], margin["rank"] = np.append(points["at"][in_margin], _FAR), np.append(ranks[in_margin], len(points))
+        members = np.flatnonzero(points["label"] == label)
+        if len(members) > 4 * k:
+            members = np.concatenate([members[:2 * k], members[-2 * k:]])
+            in_margin[:members[2 * k - 1] + 1] = in_margin[members[2 * k]:] = True
+        else:
+            in_margin[:] = True
+        for place, at in enumerate(points["at"][members].tolist()):
+            rim.append((at.real, at.imag, label, not k <= place < len(members) - k))
+    ranks = np.flatnonzero(in_margin)
+    margin = np.empty(len(ranks) + 1, RANKED_POINT)
+    margin["at"], margin["rank"] = np.append(points["at"][ranks], _FAR), np.append(ranks, len(points))
     return rim, margin.tobytes()
 
 

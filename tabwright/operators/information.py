@@ -1,9 +1,10 @@
 """Mutual information between numeric features and a class label, by the neighbour estimate of Ross (2014).
 
 Each row needs the distance to its k-th nearest value of the same class and the number of values closer than that.
-Spark sorts the values of all features in one shuffle, over which tie-breaking noise spreads even a constant, and each
-task reads its share in runs of bounded length. The few rows whose neighbourhood crosses a run's border are settled
-from the runs' outermost values, so the result does not depend on where the borders fall.
+Each feature is cut into ranges of about a task's rows, over which tie-breaking noise spreads even a constant. One
+shuffle brings each range's values together, packed as blobs, and there they are sorted into a run. The few rows whose
+neighbourhood crosses a run's border are settled from the runs' outermost values, so the result does not depend on
+where the borders fall.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql.types import StructType
 from tabwright.functions.columns import column, vector
 from tabwright.functions.numeric import seeded_hash
 from tabwright.kernels import information as kernel
-from tabwright.kernels.arrays import from_blobs
+from tabwright.kernels.arrays import from_blobs, gathered
+from tabwright.operators.ordering import bounded_sample
 from tabwright.operators.profile import column_statistics, spread_sql
 from tabwright.operators.splitting import class_counts
 from tabwright.session import concurrently, rows_per_task, task_slots
@@ -30,8 +32,11 @@ from tabwright.sources.scratch import scratch_table
 # Values closer than this many standard deviations count as tied.
 _TIE_WIDTH = 1e-10
 _RUNS_PER_TASK = 16
+_MAX_RUNS_PER_FEATURE = 10_000
+_SAMPLED_PER_RUN = 20
+_BYTES_PACKED_AT_ONCE = 8 * 2**20
 _RUN_COLUMNS = (
-    "feature int, value double, noise double, size bigint, total double, "
+    "run int, feature int, value double, noise double, size bigint, total double, "
     "rim array<struct<value: double, noise: double, label: int, is_open: boolean>>, margin binary"
 )
 
@@ -88,28 +93,42 @@ def _whole_totals(rows: DataFrame, steps: Sequence[float], neighbours: dict[int,
 
 def _totals_by_runs(rows: DataFrame, n: int, steps: Sequence[float], neighbours: dict[int, int]) -> DataFrame:
     """The sums of :func:`_whole_totals` for features of any length."""
-    spark, schema = rows.sparkSession, StructType.fromDDL(_RUN_COLUMNS)
-    run_length, run_type = rows_per_task(spark), pa.struct(to_arrow_schema(schema))
+    schema = StructType.fromDDL(_RUN_COLUMNS)
+    run_type = pa.struct(to_arrow_schema(schema))
 
-    def one_row_per_value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for feature, points in kernel.feature_points(batches, steps):
-            columns = [np.full(len(points), feature, np.int32), points["at"].real, points["at"].imag, points["label"]]
-            yield pa.record_batch([values.copy() for values in columns], ["feature", "value", "noise", "label"])
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for feature, points in kernel.sorted_runs(batches, run_length):
-            start, total = points["at"][0], kernel.settle_run(points, neighbours, False)
-            run = (feature, start.real, start.imag, len(points), total, *kernel.run_borders(points, neighbours))
-            yield pa.RecordBatch.from_struct_array(pa.array([run], run_type))
-
-    values = rows.mapInArrow(one_row_per_value, "feature int, value double, noise double, label tinyint")
-    tasks, order = max(task_slots(spark), n * len(steps) // (_RUNS_PER_TASK * run_length)), values.columns[:3]
-    runs = values.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(settle, schema)
-    runs = scratch_table(runs.withColumn("run", F.monotonically_increasing_id()))
+    def settle(pieces: pa.Table) -> pa.Table:
+        points = kernel.in_order(from_blobs(pieces["points"], kernel.POINT))
+        start, total = points["at"][0], kernel.settle_run(points, neighbours, False)
+        numbers = pieces["run"][0].as_py(), pieces["feature"][0].as_py()
+        run = (*numbers, start.real, start.imag, len(points), total, *kernel.run_borders(points, neighbours))
+        return pa.Table.from_struct_array(pa.array([run], run_type))
+
+    runs = scratch_table(_run_pieces(rows, n, steps).groupBy("run").applyInArrow(settle, schema))
     terms = runs.select("feature", "total").unionByName(_border_terms(runs, neighbours))
     return terms.groupBy("feature").agg(F.sum("total"))
 
 
+def _run_pieces(rows: DataFrame, n: int, steps: Sequence[float]) -> DataFrame:
+    """Every value of the ``n`` rows, in blobs of ``points`` of one ``feature``, partitioned by their ``run``.
+
+    The sample only steers where the runs' borders fall.
+    """
+    spark = rows.sparkSession
+    per_feature = min(_MAX_RUNS_PER_FEATURE, math.ceil(n / rows_per_task(spark)))
+    sample = bounded_sample(rows, n, _SAMPLED_PER_RUN * per_feature).toArrow()
+    places = np.arange(1, per_feature) * sample.num_rows // per_feature
+    cuts = [np.sort(points["at"])[places] for _, points in kernel.feature_points([sample], steps)]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for feature, points in kernel.feature_points(gathered(batches, _BYTES_PACKED_AT_ONCE), steps):
+            ranges, blobs = kernel.by_range(points, cuts[feature])
+            runs = (feature * per_feature + ranges).astype(np.int32)
+            yield pa.record_batch({"run": runs, "feature": np.full_like(runs, feature), "points": blobs})
+
+    tasks = max(task_slots(spark), per_feature * len(steps) // _RUNS_PER_TASK)
+    return rows.mapInArrow(pack, "run int, feature int, points binary").repartitionById(tasks, "run")
+
+
 def _open_ends(runs: DataFrame, neighbours: dict[int, int]) -> DataFrame:
     """Both ends of the neighbourhood of each ``point`` that its run left open, with the ``sign`` of their ranks."""
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabwright.operators import selection
+from tabwright.operators import information, selection
 from tabwright.operators.boruta import boruta_rank
 from tabwright.operators.correlation import Correlations
 from tabwright.operators.information import mutual_information
@@ -48,6 +48,16 @@ def test_information_survives_a_million_tied_values(spark):
     assert mutual_information(df, ["x"], "y", ["id"])["x"] == pytest.approx(exact, abs=0.002)
 
 
+def test_information_shuffles_blobs_in_bounded_runs_instead_of_a_row_per_value(spark):
+    columns = ["array(0D, double(id % 2), double(id)) as vector", "tinyint(id % 3 = 0) as label", "xxhash64(id) hash"]
+    rows = spark.range(0, 50_000, 1, 2).selectExpr(*columns)
+    with session_settings(spark, {ROWS_PER_TASK: 5000}):
+        pieces = information._run_pieces(rows, 50_000, [1.0] * 3).toPandas()
+    pieces["size"] = pieces.points.map(len) // information.kernel.POINT.itemsize
+    assert pieces.groupby("feature")["size"].sum().tolist() == [50_000] * 3
+    assert len(pieces) <= 60 and pieces.groupby("run")["size"].sum().max() < 10_000
+
+
 def test_information_without_a_second_class(spark, planted):
     df, features = matrix_frame(spark, planted[0][:50], np.arange(50) == 0)
     assert set(mutual_information(df, features, "y", ["id"]).values()) == {0}
