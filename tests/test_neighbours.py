@@ -6,11 +6,13 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tabwright.kernels import neighbours as kernel
+from tabwright.kernels.arrays import to_points
 from tabwright.kernels.neighbours import Nearest, PointTree
-from tabwright.operators import cells
+from tabwright.operators import cells, rebalance
 from tabwright.operators.impute_similar import ClusterImputer, NeighbourImputer
 from tabwright.operators.neighbours import NeighbourIndex, Probing
 from tabwright.operators.rebalance import adasyn
+from tabwright.operators.vectors import VectorLayout
 from tabwright.plans import cleaning, selection
 from tabwright.session import ROWS_PER_TASK
 from tabwright.sources.scratch import materialize
@@ -154,6 +156,35 @@ def test_adasyn_follows_its_definition(spark, minority):
     assert result.after == dict(result.rows.groupBy("y").count().collect())
 
 
+@pytest.mark.parametrize(("width", "numbers"), [(3, []), (3, [0, 1, 2]), (6, [1, 4]), (70, [0, 65])])
+def test_packed_vectors_keep_every_axis_in_its_place(spark, width, numbers):
+    x = np.random.default_rng(15).integers(0, 2, (20, width)).astype(float)
+    x[-1, numbers] = 0.5
+    df, features = matrix_frame(spark, x, np.zeros(20))
+    layout = VectorLayout.fit(df, features)
+    packed = materialize(df.select("id", layout.pack(features).alias("vector"))).frame.orderBy("id")
+    assert layout.flags == sum(1 << axis for axis in range(min(width, 63)) if axis not in numbers)
+    assert VectorLayout.of(packed.first().vector) == layout
+    np.testing.assert_array_equal(to_points(packed.toArrow()["vector"]), x)
+    np.testing.assert_array_equal(packed.selectExpr(*layout.axes_sql("vector")).collect(), x)
+    corners = packed.where("id >= 18").selectExpr(*layout.box_sql("vector")).toArrow().columns
+    np.testing.assert_array_equal(np.vstack(list(map(to_points, corners))), [x[18:].min(axis=0), x[18:].max(axis=0)])
+
+
+def test_adasyn_searches_with_its_indicators_packed(spark, monkeypatch):
+    searched, reduce_copies = [], rebalance.reduce_copies
+    monkeypatch.setattr(
+        rebalance, "reduce_copies", lambda df, *args, **more: searched.append(df) or reduce_copies(df, *args, **more)
+    )
+    random = np.random.default_rng(16)
+    x, y = np.column_stack([random.normal(size=100), random.random((100, 30)) < 0.2]), random.random(100) < 0.3
+    df, features = matrix_frame(spark, x, y)
+    yields, _ = brute_force.adasyn_yields(x, y.astype(int), np.arange(100))
+    found = dict(adasyn(df, features, "y", "id").synthetic.groupBy("id").count().collect())
+    assert found == {id_: count for id_, count in yields.items() if count}
+    assert searched[0].toArrow()["vector"].nbytes < x.nbytes / 4
+
+
 def test_adasyn_depends_on_the_seed_and_not_on_the_partitioning(spark):
     random = np.random.default_rng(4)
     df, features = matrix_frame(spark, random.normal(size=(120, 2)), random.random(120) < 0.3)
