@@ -64,6 +64,14 @@ def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(values.tolist(), np.split(order, starts[1:]))
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of one row of each kind, and for every row the number of its kind."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix))]
+    rows = pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), buffers)
+    kinds = rows.dictionary_encode().indices.to_numpy()
+    return np.unique(kinds, return_index=True)[1], kinds
+
+
 def mixed(hashes: np.ndarray, stream: int) -> np.ndarray:
     """An independent unsigned 64-bit draw from each hash for each ``stream``, by the SplitMix64 mix."""
     value = hashes.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (stream + 1) % 2**64)

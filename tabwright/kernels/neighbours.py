@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabwright.kernels.arrays import groups
+from tabwright.kernels.arrays import distinct_rows, groups
 
 # Squared distances are compared at this resolution, so that float noise does not decide between equal ones.
 RESOLUTION = 1e-9
@@ -101,7 +101,16 @@ class PointTree:
         return cls(Cuts.of(points, _LEAF_SIZE), points, ids, points, points)
 
     def search(self, queries: np.ndarray, nearest: Nearest) -> Nearest:
-        """Fill ``nearest``. A query scans its own cell, then only those that could still hold something better."""
+        """Fill the open places of ``nearest``. Equal queries with equal bounds are searched once."""
+        keys = [queries.astype(np.float64, copy=False), nearest.distances[:, -1], nearest.ids[:, -1]]
+        firsts, kinds = distinct_rows(np.column_stack([key.view(np.int64) for key in keys]))
+        found = self._search_each(queries[firsts], Nearest(*(held[firsts] for held in nearest)))
+        for held, values in zip(nearest, found):
+            held[:] = values[kinds]
+        return nearest
+
+    def _search_each(self, queries: np.ndarray, nearest: Nearest) -> Nearest:
+        """A query scans its own cell, then only those that could still hold something better."""
         home = self._cuts.locate(queries)
         for cell, visitors in groups(home):
             self._scan(cell, queries, visitors, nearest)

@@ -85,6 +85,15 @@ def test_a_cloud_of_nearly_equal_points_is_settled_without_comparing_all_pairs(n
     assert sum(compared) < 1500 * len(points)
 
 
+def test_copies_of_a_query_are_searched_once_for_each_bound(monkeypatch):
+    asked, estimate = [], kernel._estimate_distances
+    monkeypatch.setattr(kernel, "_estimate_distances", lambda a, b: asked.append(len(a)) or estimate(a, b))
+    queries, bounds = np.tile([[0.0], [9.0], [0.0]], (1000, 1)), np.tile([np.inf, np.inf, 0.5], 1000)
+    nearest = PointTree.of(np.arange(10.0)[:, None], np.arange(10)).search(queries, Nearest.within(3000, 2, bounds))
+    assert nearest.positions.tolist() == [[0, 1], [9, 8], [0, -1]] * 1000
+    assert sum(asked) == 3
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_distributed_search_equals_brute_force(spark):
     random = np.random.default_rng(2)
