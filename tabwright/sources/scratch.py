@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import SettingsError
@@ -22,6 +22,7 @@ from tabwright.session import rows_per_task, shuffle_partitions
 from tabwright.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ROWS_PER_ROW_GROUP = 2**17
 _CHOOSING_FOLDER = threading.Lock()
 _SCOPE_FOLDERS: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
@@ -71,10 +72,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, folder)
 
 
+def splittable_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer whose Parquet files can be shared among tasks.
+
+    One task reads a row group, and features compress so well that the default size would hold millions of rows.
+    """
+    return df.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into Parquet. That is several times smaller than a checkpoint and can be read by column."""
     spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(_write_temporary(spark, df.write.parquet))
+    return spark.read.schema(df.schema).parquet(_write_temporary(spark, splittable_writer(df).parquet))
 
 
 def bucketed_table(df: DataFrame, key: str) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 
 from tabwright.plans import classification
 from tabwright.session import concurrently
+from tabwright.sources.runs import Run
 from tabwright.sources.scratch import bucketed_table, materialize, scratch_root, scratch_scope, scratch_table
 from tabwright.streaming import monitors, scoring
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, session_settings
 
 
 def intermediate_results(spark) -> set[Path]:
@@ -63,3 +64,11 @@ def test_only_the_last_two_snapshots_stay(spark, small_tables, ten_deliveries, t
     report = monitors.stream_null_report(spark, ten_deliveries, str(tmp_path), files_per_batch=1)
     assert sorted(path.name for path in tmp_path.glob("report/*/batch=*")) == ["batch=8", "batch=9"]
     assert_same_rows(report.toArrow(), monitors.stream_null_report(spark, small_tables).toArrow())
+
+
+def test_what_one_task_wrote_is_read_by_several(spark, tmp_path):
+    rows = spark.range(0, 600_000, 1, 1)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": 1}):
+        for table in (scratch_table(rows), Run(spark, "job", str(tmp_path)).write_table("rows", rows)):
+            shares = dict(table.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()).values()
+            assert sum(shares) == 600_000 and max(shares) < 300_000
