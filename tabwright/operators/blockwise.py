@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import vector
 from tabwright.kernels.arrays import to_lists
 from tabwright.operators.profile import column_statistics
-from tabwright.session import broadcast_bytes
+from tabwright.session import batches_of, broadcast_bytes
 
 _ROWS_FOR_ORIGIN = 100
+# A row may be a packed block of megabytes, so the limit on a batch's rows does not keep it small.
+_BYTES_PER_BATCH = 2 * 2**20
 
 
 def block_sum(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
@@ -27,11 +29,12 @@ def block_sum(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray],
         yield pa.record_batch({"total": to_lists(pa.array(total), np.array([size]))})
 
     partials = df.mapInArrow(sum_partition, "total array<double>")
-    # Asking the frame that is fetched, rather than df, lets the fetch reuse any shuffle that the question runs.
-    if partials.rdd.getNumPartitions() * size * 8 <= broadcast_bytes(df.sparkSession):
-        return partials.toArrow().column("total").combine_chunks().flatten().to_numpy().reshape(-1, *shape).sum(axis=0)
-    # Too many partial sums to fetch, so Spark adds them up cell by cell first.
-    cells = partials.select(F.posexplode("total")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
+    with batches_of(df.sparkSession, _BYTES_PER_BATCH):
+        # Asking the frame that is fetched, rather than df, lets the fetch reuse any shuffle that the question runs.
+        if partials.rdd.getNumPartitions() * size * 8 <= broadcast_bytes(df.sparkSession):
+            return partials.toArrow()["total"].combine_chunks().flatten().to_numpy().reshape(-1, *shape).sum(axis=0)
+        # Too many partial sums to fetch, so Spark adds them up cell by cell first.
+        cells = partials.select(F.posexplode("total")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
     return np.bincount(cells["pos"].to_numpy(), cells["total"].to_numpy(), size).reshape(shape)
 
 

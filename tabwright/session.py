@@ -15,6 +15,7 @@ ROWS_PER_TASK = "spark.tabwright.rowsPerTask"
 BROADCAST_BYTES = "spark.tabwright.broadcastBytes"
 TRIGGER_INTERVAL = "spark.tabwright.triggerInterval"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -65,6 +66,21 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Have this thread's jobs hand rows to Python in batches of about ``size`` bytes, unless the session sets a size.
+
+    A session setting would also reach the jobs of other threads, and end for them when this block does.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_BATCH_BYTES)
+    context.setLocalProperty(_BATCH_BYTES, str(size))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BATCH_BYTES, outer)
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

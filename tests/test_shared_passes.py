@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tabwright.kernels import linear, shadows
+from tabwright.operators.blockwise import block_sum
 from tabwright.operators.logistic import Fit, LogisticSettings, fit_logistic_models
 from tabwright.operators.training_rows import TrainingRows
 from tests.support import matrix_frame
@@ -37,3 +38,10 @@ def test_a_model_fitted_in_a_grid_equals_the_one_fitted_alone(spark):
     fits = [Fit(LogisticSettings(c), parts, ["x2", "x0"]) for c in (0.1, 1, 10) for parts in ([0, 1], [1, 2])]
     in_grid, alone = fit_logistic_models(rows, fits)[3], fit_logistic_models(rows, fits[3:4])[0]
     assert [in_grid.intercept, *in_grid.coefficients] == pytest.approx([alone.intercept, *alone.coefficients], abs=1e-9)
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_a_pass_holds_only_a_few_packed_blocks_at_a_time(spark):
+    blocks = spark.range(0, 40, 1, 1).selectExpr("binary(repeat(string(id % 10), 1000000)) as block")
+    rows, oversized = block_sum(blocks, lambda batch: np.array([batch.num_rows, batch.nbytes > 4e6]), (2,))
+    assert (rows, oversized) == (40, 0)
