@@ -50,19 +50,28 @@ def search_home(rows: pa.Table, points: pa.Table, first_level: pa.Table, k: int,
 def _plan_visits(rows: pa.Table, level: pa.Table, k: int, most: int | None) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """The rows, and pairs of a row and a part of its cell, other than its home, that could hold a nearer point.
 
-    The parts' delegates narrow the reach first. With ``most``, a row that has ``k`` neighbours already visits only so
-    many of the closest parts. It may then never meet those delegates, and so keeps its own reach.
+    The parts' delegates narrow the reach of the few rows that would leave home. With ``most``, a row that has ``k``
+    neighbours already visits only so many of the closest parts. It may then never meet those delegates, and so keeps
+    its own reach.
     """
     ids, *vectors = level["delegates"][0].values.flatten()
     points, lows, highs = map(to_points, vectors)
     tree, queries = PointTree(_cuts(level), points, ids.to_numpy(), lows, highs), to_points(rows["vector"])
-    nearest = tree.search(queries, _open_places(rows, k))
-    visits = [(np.full(len(who), node), who, how_far) for node, who, how_far in tree.within_reach(queries, nearest)]
-    nodes, visitors, distances = map(np.concatenate, zip(_NO_VISITS, *visits))
-    cells = _cell_numbers(level, nodes)
-    order = np.lexsort((nodes, distances, visitors))
-    order = order[cells[order] != rows[HOME].to_numpy()[visitors[order]]]
-    visitors, cells = visitors[order], cells[order]
+    nearest, homes = _open_places(rows, k), rows[HOME].to_numpy()
+
+    def visits_of(asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        reached = tree.within_reach(queries[asking], nearest.of(asking))
+        visits = [(np.full(len(who), node), asking[who], how_far) for node, who, how_far in reached]
+        nodes, visitors, distances = map(np.concatenate, zip(_NO_VISITS, *visits))
+        cells = _cell_numbers(level, nodes)
+        away = np.flatnonzero(cells != homes[visitors])
+        order = away[np.lexsort((nodes[away], distances[away], visitors[away]))]
+        return visitors[order], cells[order]
+
+    leaving = np.unique(visits_of(np.arange(rows.num_rows))[0])
+    for held, narrowed in zip(nearest, tree.search(queries[leaving], nearest.of(leaving))):
+        held[leaving] = narrowed
+    visitors, cells = visits_of(leaving)
     if most is None:
         return _with_reach(rows, nearest), visitors, cells
     is_close = np.arange(len(visitors)) - np.searchsorted(visitors, visitors) < most

@@ -60,6 +60,9 @@ class Nearest(NamedTuple):
         """Open places, for points that come no later than ``distance`` and ``id_``."""
         return cls(*(np.full((k, queries), value).T.copy() for value in (distance, id_, -1)))
 
+    def of(self, queries: np.ndarray | slice) -> Nearest:
+        return Nearest(*(held[queries] for held in self))
+
     def admits(self, queries: np.ndarray, distances: np.ndarray, ids: np.ndarray | int) -> np.ndarray:
         last = self.distances[queries, -1]
         return (distances < last) | ((distances == last) & (ids <= self.ids[queries, -1]))
@@ -104,7 +107,7 @@ class PointTree:
         """Fill the open places of ``nearest``. Equal queries with equal bounds are searched once."""
         keys = [queries.astype(np.float64, copy=False), nearest.distances[:, -1], nearest.ids[:, -1]]
         firsts, kinds = distinct_rows(np.column_stack([key.view(np.int64) for key in keys]))
-        found = self._search_each(queries[firsts], Nearest(*(held[firsts] for held in nearest)))
+        found = self._search_each(queries[firsts], nearest.of(firsts))
         for held, values in zip(nearest, found):
             held[:] = values[kinds]
         return nearest
@@ -116,7 +119,7 @@ class PointTree:
             self._scan(cell, queries, visitors, nearest)
         for start in range(0, len(queries), _QUERIES_PER_WALK):
             part = slice(start, start + _QUERIES_PER_WALK)
-            for cell, visitors, _ in self.within_reach(queries[part], Nearest(*(held[part] for held in nearest))):
+            for cell, visitors, _ in self.within_reach(queries[part], nearest.of(part)):
                 self._scan(cell, queries, start + visitors[home[start + visitors] != cell], nearest)
         return nearest
 

@@ -1,10 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from tabwright.kernels import levels
 from tabwright.kernels import neighbours as kernel
 from tabwright.kernels.arrays import to_points
 from tabwright.kernels.neighbours import Nearest, PointTree
@@ -242,6 +244,21 @@ def test_visits_per_query_stay_flat_as_the_points_grow_tenfold(spark, monkeypatc
     assert [len(index.levels) for index in indexes] == [1, 2] and many < 1.6 * few and many <= 5
 
 
+@pytest.mark.parametrize(("last", "visits"), [(9.9, [3]), (5.0, [])])
+def test_only_queries_near_a_border_are_compared_with_other_cells_delegates(monkeypatch, last, visits):
+    asked, search = [], PointTree.search
+    monkeypatch.setattr(PointTree, "search", lambda tree, at, found: asked.append(len(at)) or search(tree, at, found))
+    starts, ends = [[0.0], [10.0]], [[9.0], [19.0]]
+    delegates = pa.StructArray.from_arrays([[0, 10], starts, starts, ends], ["id", "vector", "low", "high"])
+    cuts = {"axes": [[0, -1, -1]], "places": [[9.95, 0, 0]], "children": [[1, 0, 0]]}
+    level = pa.table({levels.CELL: [0], **cuts, "delegates": pa.ListArray.from_arrays([0, 2], delegates)})
+    points = pa.table({"id": range(10), "vector": [[float(at)] for at in range(10)], "tag": range(10)})
+    unbounded = {levels.HOME: 2, **dict(zip(levels.REACH, (np.inf, kernel.LAST_ID)))}
+    rows = pa.Table.from_pylist([{"vector": [at], **unbounded} for at in (1.2, 2.2, 3.2, last)])
+    assert levels.search_home(rows, points, level, 1, None)["_visits"].to_pylist() == [[], [], [], visits]
+    assert asked == [4, len(visits)]
+
+
 def test_probing_bounds_the_visits_in_many_dimensions(spark):
     points = np.random.default_rng(14).normal(size=(4000, 25))
     rows = point_frame(spark, points)
