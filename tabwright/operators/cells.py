@@ -34,7 +34,9 @@ SAMPLED_PER_CELL = 40
 
 _CELLS_PER_CUT = 1024
 _TOLERATED_OVERFILL = 3
-_FEWEST_ROWS_PER_BLOCK = 8000
+_FEWEST_ROWS_PER_TASK = 8000
+# A worker holds one block at a time, with all its answers.
+_MOST_ROWS_PER_BLOCK = 50_000
 _CELLS_NAMED_IN_A_FILTER = 1000
 _LOAD_ROW_BYTES = 40
 
@@ -108,9 +110,9 @@ def meet(
         rows, table = (side.withColumn("_load", F.lit(max(total, 1))) for side in (rows, table))
 
     slots = task_slots(spark)
-    block_rows = min(rows_per_task(spark), max(_FEWEST_ROWS_PER_BLOCK, total // slots + 1))
-    tasks = max(1, min(cells, slots), math.ceil(total / block_rows))
-    salts = F.ceil(F.col("_load") / block_rows)
+    task_rows = min(rows_per_task(spark), max(_FEWEST_ROWS_PER_TASK, total // slots + 1))
+    tasks = max(1, min(cells, slots), math.ceil(total / task_rows))
+    salts = F.ceil(F.col("_load") / min(task_rows, _MOST_ROWS_PER_BLOCK))
 
     def in_blocks(side: DataFrame, salt: Column) -> GroupedData:
         salted = side.withColumn("_salt", salt)

@@ -60,7 +60,9 @@ class Run:
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as Parquet and return the written copy."""
-        path = self.save(name, lambda draft: splittable_writer(df).parquet(draft, partitionBy=list(partition_by) or None))
+        path = self.save(
+            name, lambda draft: splittable_writer(df).parquet(draft, partitionBy=list(partition_by) or None)
+        )
         return self.spark.read.schema(df.schema).parquet(path)
 
     def keep_table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:

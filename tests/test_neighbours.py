@@ -108,6 +108,13 @@ def test_distributed_search_equals_brute_force(spark):
         assert np.sqrt([item.distance for item in found]) == pytest.approx(wanted_distances, abs=1e-6)
 
 
+def test_a_crowded_cell_is_worked_on_in_small_blocks(spark):
+    rows, table = (spark.range(size).selectExpr("id", "0L as _cell") for size in (600_000, 1))
+    blocks = cells.meet(rows, table, lambda block, _: pa.table({"id": [block.num_rows]}), spark.range(0).schema)
+    sizes = values(blocks, "id")
+    assert sum(sizes) == 600_000 and max(sizes) < 52_000
+
+
 def test_copies_of_a_point_are_reduced_before_the_search(spark):
     copies = spark.range(10_000).selectExpr("id", "array(1.0D, 2.0D) as vector", "id as tag")
     assert values(NeighbourIndex.build(copies, 3).points, "id") == [0, 1, 2]
